@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -100,17 +101,24 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         return a == b
 
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual_rows, expected_rows):
+    for got, wanted in zip_longest(actual_rows, expected_rows, fillvalue=()):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"got {got}, wanted {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, wanted {len(expected_rows)}"
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the named plain SQL statement."""
-    expected = duck(data_dir).sql(plain_sql(name)).to_arrow_table()
-    expected_types = from_arrow_schema(expected.schema).simpleString()
-    assert result.schema.simpleString() == expected_types, f"got {result.schema.simpleString()}, wanted {expected_types}"
-    assert_same_rows(result, zip(*(column.to_pylist() for column in expected.columns)))
+    connection = duck(data_dir)
+    expected = connection.sql(plain_sql(name)).to_arrow_table()
+    got_types, wanted_types = result.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert got_types == wanted_types, f"got {got_types}, wanted {wanted_types}"
+
+    # Identical rows cancel out quickly; only the rest is compared with a tolerance.
+    connection.register("actual", result.toArrow())
+    connection.register("expected", expected)
+    assert_same_rows(
+        connection.sql("FROM actual EXCEPT ALL FROM expected").fetchall(),
+        connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall(),
+    )
 
 
 @contextmanager
