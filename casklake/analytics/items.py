@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from casklake.functions.numbers import ratio, sum_units
 from casklake.operators.frames import filled
+from casklake.operators.joins import join_lookup
 from casklake.operators.quantiles import exact_percentiles
 from casklake.sources.scratch import materialize
 
 
 def margins(sales: DataFrame) -> DataFrame:
     """What stores paid against what the wholesaler paid, per item and year, at each line's own prices."""
-    bottles = F.col("bottles_sold")
+    prices = ["item_retail_price", "item_cost_price"]
+    retail_value, cost_value = (F.sum(F.col("bottles") * F.col(price)).cast("decimal(31,2)") for price in prices)
     return (
-        filled(sales, "item_number", "sales_date", "bottles_sold", "item_cost_price", "item_retail_price")
-        .groupBy("item_number", F.year("sales_date").alias("year"))
-        .agg(
-            F.sum(bottles).alias("total_bottles"),
-            F.sum(bottles * F.col("item_retail_price")).alias("retail_value"),
-            F.sum(bottles * F.col("item_cost_price")).alias("cost_value"),
-        )
+        filled(sales, "item_number", "sales_date", "bottles_sold", *prices)
+        .groupBy("item_number", F.year("sales_date").alias("year"), *prices)
+        .agg(F.sum("bottles_sold").alias("bottles"))
+        .groupBy("item_number", "year")
+        .agg(F.sum("bottles").alias("total_bottles"), retail_value.alias("retail_value"), cost_value.alias("cost_value"))
         .withColumn("margin", F.col("retail_value") - F.col("cost_value"))
         .withColumn("markup", ratio("margin", "cost_value"))
     )
@@ -77,13 +77,13 @@ def launch_uptake(sales: DataFrame, weeks: int = 13, quiet_days: int = 90) -> Da
     periods = materialize(
         bought.groupBy("item_number").agg(F.min("sales_date").alias("launch_date"), F.max("sales_date").alias("last"))
     )
-    first_date, last_date = periods.agg(F.min("launch_date")).scalar(), periods.agg(F.max("last")).scalar()
+    first_date, last_date = (F.lit(date).cast("date") for date in periods.agg(F.min("launch_date"), F.max("last")).first())
     launches = periods.where(F.datediff("launch_date", first_date) >= quiet_days).drop("last")
 
     item_week = ["item_number", "week_number"]
     first_week = F.min("week_number").over(Window.partitionBy("item_number", "store_number"))
     uptake = (
-        bought.join(launches, "item_number")
+        join_lookup(bought, launches, ["item_number"])
         .withColumn("week_number", (F.datediff("sales_date", "launch_date") / 7).cast("int"))
         .where(F.col("week_number") < weeks)
         .groupBy(*item_week, "store_number")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casklake.analytics import geography, holidays, items, orders, stores, totals, vendors, weather
+from casklake.analytics import geography, holidays, items, orders, returns, stores, totals, vendors, weather
 from casklake.plans import star
 from casklake.plans.staging import Staging
 from casklake.sources.scratch import scratch_path
-from casklake.sources.stored_table import StoredTable
+from casklake.sources.versioned_table import VersionedTable
 
 
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,11 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.monthly_trend(Staging(spark, data_dir).sales())
 
 
+def spend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in spend, split into volume, price, new items and dropped items."""
+    return totals.spend_change_drivers(Staging(spark, data_dir).sales())
+
+
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per trading day on holidays against other days."""
     staging = Staging(spark, data_dir)
@@ -127,7 +132,7 @@ def vendor_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per vendor and month, and estimate the stores reached from those alone."""
-    summaries = StoredTable(spark, scratch_path(spark, "vendor-months"))
+    summaries = VersionedTable(spark, scratch_path(spark, "vendor-months"))
     summaries.write(vendors.monthly_reach_sketches(Staging(spark, data_dir).sales()))
     return vendors.reach(summaries.read())
 
@@ -160,3 +165,8 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundles of two to four items that often appear in one order."""
     return orders.frequent_bundles(Staging(spark, data_dir).sales())
+
+
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the purchase that it came from, flagging those that have none or exceed it."""
+    return returns.match_returns(Staging(spark, data_dir).sales())

@@ -106,3 +106,35 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
         ratio(F.col("total_spend") - year_before, year_before).alias("yearly_growth"),
         F.sum("total_spend").over(this_year).cast(TOTAL).alias("year_to_date_spend"),
     )
+
+
+def spend_change_drivers(sales: DataFrame) -> DataFrame:
+    """Why each category's spend changed from one year to the next, returns aside.
+
+    ``previous_spend + volume_effect + price_effect + new_item_spend - dropped_item_spend = total_spend``.
+    The two effects cover the items sold in both years: more bottles at the old price, and the rest.
+    """
+    item_year = ["category_name", "item_number", "year"]
+    items = materialize(
+        filled(sales, "category_name", "item_number", "sales_date", "sales_usd")
+        .where(F.col("bottles_sold") > 0)
+        .withColumn("year", F.year("sales_date"))
+        .groupBy(*item_year)
+        .agg(F.sum("bottles_sold").alias("bottles"), F.sum("sales_usd").alias("spend"))
+    )
+    year, bottles, spend = F.col("year"), F.col("bottles"), F.col("spend")
+    before = items.withColumn("year", year + 1).toDF(*item_year, "old_bottles", "old_spend")
+    old_price = ratio("old_spend", "old_bottles")
+    return (
+        items.join(before, item_year, "full")
+        .where((year > items.agg(F.min(year)).scalar()) & (year <= items.agg(F.max(year)).scalar()))
+        .groupBy("category_name", "year")
+        .agg(
+            sum_amounts("old_spend").alias("previous_spend"),
+            sum_units((bottles - F.col("old_bottles")) * old_price).alias("volume_effect"),
+            sum_units(spend - bottles * old_price).alias("price_effect"),
+            sum_amounts(F.when(F.isnull("old_spend"), spend)).alias("new_item_spend"),
+            sum_amounts(F.when(F.isnull(spend), F.col("old_spend"))).alias("dropped_item_spend"),
+            sum_amounts(spend).alias("total_spend"),
+        )
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from casklake.functions.numbers import is_finite, ratio, sum_amounts
 from casklake.operators.frames import filled
-from casklake.plans.star import COUNTY_MONTH, temperature_readings, with_month
+from casklake.plans.star import temperature_readings, with_month
+from casklake.schemas import COUNTY_MONTH
 
 
 def monthly_temperatures(weather: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def finite(value: Column | str) -> Column:
 
 
 def sum_units(value: Column | str) -> Column:
-    """Aggregate: the sum of whole numbers, with nulls as 0."""
+    """Aggregate: the sum of plain numbers, with nulls as 0."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 

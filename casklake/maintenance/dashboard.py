@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from casklake.functions.numbers import sum_amounts, sum_units
 from casklake.maintenance.deliveries import LINE_FIGURES, LineLedger
 from casklake.operators.frames import filled, stack
+from casklake.operators.joins import join_lookup
 from casklake.sources.scratch import materialize
-from casklake.sources.stored_table import StoredTable
+from casklake.sources.versioned_table import VersionedTable
 
 
 def daily_county_totals(lines: DataFrame) -> DataFrame:
@@ -29,16 +30,19 @@ def daily_county_totals(lines: DataFrame) -> DataFrame:
 class DailyDashboard:
     """Stored totals of a fixed sales ``history`` together with all deliveries since.
 
-    The history is neither copied nor rewritten: delivered lines go to a ledger under ``root``, and hide
-    the history's rows with their invoice number.
+    The history is neither copied nor rewritten. Delivered lines go to a ledger under ``root``, and a short
+    table beside it names the history's lines that they hide.
     """
 
     def __init__(self, root: str, history: DataFrame):
+        spark = history.sparkSession
         self._history = history.select("invoice_number", *LINE_FIGURES)
-        self._totals = StoredTable(history.sparkSession, f"{root}/daily_totals")
-        self._ledger = LineLedger(history.sparkSession, f"{root}/ledger")
+        self._totals = VersionedTable(spark, f"{root}/daily_totals")
+        self._hidden = VersionedTable(spark, f"{root}/hidden_lines")
+        self._ledger = LineLedger(spark, f"{root}/ledger")
 
     def read(self) -> DataFrame:
+        """The totals after the latest complete refresh."""
         return self._totals.read()
 
     def start(self) -> None:
@@ -51,14 +55,23 @@ class DailyDashboard:
 
         Those dates are summed from their lines, because a count of distinct stores cannot be adjusted.
         """
+        self.start()
         self._ledger.record(deliveries)
-        changes = self._ledger.changes_since(self._totals.mark)
-        hidden = self._history.join(changes, "invoice_number", "left_semi")
-        dates = materialize(stack([changes.select("sales_date"), hidden.select("sales_date")]).distinct())
+        hidden = self._hide_corrected_lines()
+        changed = [self._ledger.changes_since(self._totals.mark), hidden.where(F.col("entry") > self._totals.mark)]
+        dates = materialize(stack(lines.select("sales_date") for lines in changed).distinct())
 
-        from_history = self._history.join(dates, "sales_date", "left_semi").join(
-            self._ledger.invoice_numbers(), "invoice_number", "left_anti"
-        )
-        summed_again = daily_county_totals(stack([from_history, self._ledger.current_lines(dates)]))
+        from_history = join_lookup(self._history, dates, ["sales_date"], "left_semi")
+        still_valid = join_lookup(from_history, hidden, ["invoice_number"], "left_anti")
+        summed_again = daily_county_totals(stack([still_valid, self._ledger.current_lines(dates)]))
         unaffected = self.read().join(dates, "sales_date", "left_anti")
         self._totals.write(stack([unaffected, summed_again]), mark=self._ledger.last_entry)
+
+    def _hide_corrected_lines(self) -> DataFrame:
+        """Look the newly delivered numbers up in the history, and return all lines hidden so far."""
+        entry = self._ledger.last_entry
+        numbers = self._ledger.new_numbers_since(self._hidden.mark or 0)
+        found = join_lookup(filled(self._history, "invoice_number"), numbers, ["invoice_number"], "left_semi")
+        lines = found.select("invoice_number", "sales_date").distinct()
+        self._hidden.append(lines.withColumn("entry", F.lit(entry)), mark=entry)
+        return self._hidden.read()

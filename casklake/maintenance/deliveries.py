@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import stack
+from casklake.operators.frames import filled, stack
+from casklake.operators.joins import fits_broadcast, join_lookup
 from casklake.operators.ranking import first_per_group
-from casklake.sources.stored_table import StoredTable
-
-# Of several records with one invoice number, the greatest by these columns wins.
-VERSION = ["delivery_date", "record_id"]
+from casklake.schemas import VERSION
+from casklake.sources.versioned_table import VersionedTable
 
 # What the running totals need to know about a line.
 LINE_FIGURES = ["sales_date", "county_number", "store_number", "bottles_sold", "sales_usd"]
@@ -18,8 +17,8 @@ LINE_FIGURES = ["sales_date", "county_number", "store_number", "bottles_sold", "
 
 def latest_records(deliveries: DataFrame) -> DataFrame:
     """The winning record of each invoice number. Records without a number are left out."""
-    numbered = deliveries.where(F.col("invoice_number").isNotNull())
-    return first_per_group(numbered, ["invoice_number"], [F.desc(name) for name in VERSION])
+    newest_first = [F.desc(name) for name in VERSION]
+    return first_per_group(filled(deliveries, "invoice_number"), ["invoice_number"], newest_first)
 
 
 class LineLedger:
@@ -31,7 +30,7 @@ class LineLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path)
+        self._table = VersionedTable(spark, path)
 
     @property
     def last_entry(self) -> int:
@@ -39,13 +38,10 @@ class LineLedger:
 
     def record(self, deliveries: DataFrame) -> None:
         """Add one entry with the lines that the delivered records change."""
-        offered = deliveries.where(F.col("invoice_number").isNotNull()).select(
-            "invoice_number", F.struct(*VERSION, *LINE_FIGURES).alias("line")
-        )
-        known = self._table.read().select(*offered.columns) if self._table.exists() else offered.limit(0)
-        rivals = known.join(offered.select("invoice_number").distinct(), "invoice_number", "left_semi")
+        line = F.struct(*VERSION, *LINE_FIGURES).alias("line")
+        offered = filled(deliveries, "invoice_number").select("invoice_number", line)
         changes = (
-            stack([offered, rivals.withColumn("displaced", F.col("line"))])
+            stack([offered, self._rivals(offered).withColumn("displaced", F.col("line"))])
             .groupBy("invoice_number")
             .agg(F.max("line").alias("line"), F.max("displaced").alias("displaced"))
             .where(~F.col("line").eqNullSafe(F.col("displaced")))
@@ -55,17 +51,26 @@ class LineLedger:
 
     def changes_since(self, entry: int) -> DataFrame:
         """The figures that later entries added (``sign`` 1) and withdrew (``sign`` -1)."""
-        later = self._table.read().where(F.col("entry") > entry)
         signed = F.create_map(F.lit(1), "line", F.lit(-1), "displaced")
-        changes = later.select("invoice_number", F.explode(signed).alias("sign", "figures"))
-        return changes.where(F.col("figures").isNotNull()).select("invoice_number", "sign", "figures.*")
+        changes = self._since(entry).select("invoice_number", F.explode(signed).alias("sign", "figures"))
+        return filled(changes, "figures").select("invoice_number", "sign", "figures.*")
 
-    def invoice_numbers(self) -> DataFrame:
-        """The numbers of all lines that a delivery has brought or corrected."""
-        return self._table.read().where(F.col("displaced").isNull()).select("invoice_number")
+    def new_numbers_since(self, entry: int) -> DataFrame:
+        """The invoice numbers that were first delivered in a later entry, each once."""
+        return self._since(entry).where(F.isnull("displaced.record_id")).select("invoice_number")
 
     def current_lines(self, dates: DataFrame) -> DataFrame:
         """The winning versions whose ``sales_date`` is among ``dates``."""
-        changes = self.changes_since(0).join(dates, "sales_date", "left_semi")
+        changes = join_lookup(self.changes_since(0), dates, ["sales_date"], "left_semi")
         balances = changes.groupBy("invoice_number", *LINE_FIGURES).agg(F.sum("sign").alias("balance"))
         return balances.where(F.col("balance") > 0).drop("balance")
+
+    def _since(self, entry: int) -> DataFrame:
+        return self._table.read().where(F.col("entry") > entry)
+
+    def _rivals(self, offered: DataFrame) -> DataFrame:
+        """Stored versions that the offered ones compete with. A small offer spares the rest their shuffle."""
+        if not self._table.exists():
+            return offered.limit(0)
+        known, numbers = self._table.read().select(*offered.columns), offered.select("invoice_number")
+        return known.join(F.broadcast(numbers), "invoice_number", "left_semi") if fits_broadcast(numbers) else known

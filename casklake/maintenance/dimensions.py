@@ -9,6 +9,7 @@ from casklake.functions.numbers import sum_units
 from casklake.operators.frames import run_side_by_side, stack
 from casklake.plans import cleansing, star
 from casklake.plans.lake import Lake
+from casklake.sources.parquet import append_missing
 
 
 def extend_dimensions(lake: Lake, deliveries: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -19,10 +20,9 @@ def extend_dimensions(lake: Lake, deliveries: DataFrame, holidays: DataFrame) ->
     delivered = star.dimensions(cleansing.cleanse_sales(deliveries), holidays)
 
     def extend(name: str) -> DataFrame:
-        table = lake.stored(name)
-        before = table.read()
-        table.append_missing(delivered[name])
-        return _growth(name, before, table.read())
+        before = lake.read(name)
+        append_missing(delivered[name], lake.path(name))
+        return _growth(name, before, lake.read(name))
 
     return stack(run_side_by_side(lake.spark, extend, list(delivered)))
 

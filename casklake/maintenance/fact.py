@@ -1,89 +1,75 @@
 """Updating a stored fact in place of a rebuild: weekly upserts and late temperatures.
 
 An updatable fact is partitioned by month, and an update rewrites only the months in which it changes
-a row. Each update is one commit, so a stop leaves the fact as it was and a rerun is safe.
+a row. Each update is one new version, so a stop leaves the fact as it was and a rerun is safe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casklake.maintenance.deliveries import VERSION, latest_records
-from casklake.operators.frames import filled
+from casklake.maintenance.deliveries import latest_records
+from casklake.operators.frames import filled, stack
+from casklake.operators.joins import join_lookup
 from casklake.plans import cleansing, star
-from casklake.schemas import DELIVERIES, FACT_COLUMNS
+from casklake.schemas import COUNTY_MONTH, MONTH, VERSION
+from casklake.sources.parquet import append_missing
 from casklake.sources.scratch import materialize
-from casklake.sources.stored_table import StoredTable
+from casklake.sources.versioned_table import VersionedTable
 
-# Kept beside each fact row: the county name that weather is matched on, which of several readings the
-# row carries, and the delivered record that it came from (null for the starting load).
-LINEAGE_COLUMNS = ("county", "reading_number", *VERSION)
 
-
-def updatable_fact(sales: DataFrame, weather: DataFrame) -> DataFrame:
-    """The fact of cleansed sales, with its month and the :data:`LINEAGE_COLUMNS`."""
-    absent = {name: F.lit(None).cast(DELIVERIES[name].dataType) for name in VERSION if name not in sales.columns}
-    return (
-        star.with_month(sales.withColumns(absent))
-        .join(_numbered_readings(weather), star.COUNTY_MONTH, "left")
-        .select(*FACT_COLUMNS, *LINEAGE_COLUMNS, *star.MONTH)
-    )
-
-
-def start_fact(fact: StoredTable, sales: DataFrame, weather: DataFrame) -> None:
+def start_fact(fact: VersionedTable, sales: DataFrame, weather: DataFrame) -> None:
     """Store the starting fact, unless an earlier run has."""
     if not fact.exists():
-        fact.write(updatable_fact(sales, weather), star.MONTH)
+        fact.write(star.updatable_fact(sales, weather), MONTH)
 
 
-def merge_deliveries(fact: StoredTable, deliveries: DataFrame, weather: DataFrame, rejects: StoredTable) -> None:
-    """Upsert delivered records by invoice number, and set those without one aside in ``rejects``.
+def merge_deliveries(fact: VersionedTable, deliveries: DataFrame, weather: DataFrame, quarantine_path: str) -> None:
+    """Upsert delivered records by invoice number, and set those without one aside in ``quarantine_path``.
 
     The latest record of a number replaces all stored rows with it, in whichever month they lie. A record
     that is no newer than the stored one is ignored, so deliveries may be merged in any order, and again.
     """
-    _require_updatable(fact)
-    rejects.append_missing(deliveries.where(F.col("invoice_number").isNull()))
+    append_missing(deliveries.where(F.isnull("invoice_number")), quarantine_path)
+    offered = materialize(star.updatable_fact(cleansing.cleanse_sales(latest_records(deliveries)), weather))
+    known = materialize(_known_numbers(fact.read(), offered))
+    corrected, outdated = known.where("corrected"), known.where(~F.col("corrected"))
 
-    stored = fact.read()
-    applied = stored.where(F.col("record_id").isNotNull()).select(
-        F.col("invoice_number").alias("applied_number"), F.struct(*VERSION).alias("applied_version")
-    )
-    outdated = (F.col("invoice_number") == F.col("applied_number")) & (F.struct(*VERSION) <= F.col("applied_version"))
-    winners = latest_records(deliveries).join(applied, outdated, "left_anti")
-    new_rows = materialize(updatable_fact(cleansing.cleanse_sales(winners), weather))
-
-    corrected_months = fact.partitions_of(stored.join(new_rows, "invoice_number", "left_semi"))
-    untouched = fact.read(corrected_months).join(new_rows, "invoice_number", "left_anti")
-    fact.append(untouched.unionByName(new_rows), replacing=corrected_months)
+    months = fact.partitions_of(corrected)
+    kept = join_lookup(fact.read(months), corrected, ["invoice_number"], "left_anti")
+    accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti")
+    fact.append(stack([kept, accepted]), replacing=months)
 
 
-def backfill_temperatures(fact: StoredTable, measured: DataFrame) -> None:
+def backfill_temperatures(fact: VersionedTable, measured: DataFrame) -> None:
     """Give the sales of each measured county-month its readings, in place of those they had.
 
     Incomplete weather rows are ignored. The job needs only the fact, so earlier merges stay in force.
     """
-    _require_updatable(fact)
-    readings = materialize(_numbered_readings(filled(measured, "county", "year", "month", "climate_temp")))
+    readings = materialize(star.numbered_readings(filled(measured, "county", "year", "month", "climate_temp")))
     months = fact.partitions_of(readings)
     renamed = readings.withColumnsRenamed({"climate_temp": "new_temp", "reading_number": "new_number"})
-    # A sale that had several readings is stored once for each; only its first row takes the new ones.
     rows = (
-        fact.read(months)
-        .join(renamed, star.COUNTY_MONTH, "left")
-        .where(F.col("new_number").isNull() | (F.coalesce("reading_number", F.lit(1)) == 1))
+        join_lookup(fact.read(months), renamed, COUNTY_MONTH, "left")
+        .where(F.isnull("new_number") | _first_row_of_sale())
         .withColumn("climate_temp", F.coalesce("new_temp", "climate_temp"))
         .withColumn("reading_number", F.coalesce("new_number", "reading_number"))
     )
     fact.append(rows, replacing=months)
 
 
-def _numbered_readings(weather: DataFrame) -> DataFrame:
-    number = F.row_number().over(Window.partitionBy(*star.COUNTY_MONTH).orderBy("climate_temp"))
-    return star.temperature_readings(weather).withColumn("reading_number", number)
+def _first_row_of_sale() -> Column:
+    """A sale with several readings is stored once for each; this picks one row for it."""
+    return F.coalesce("reading_number", F.lit(1)) == 1
 
 
-def _require_updatable(fact: StoredTable) -> None:
-    if not set(LINEAGE_COLUMNS) <= set(fact.schema.names):
-        raise ValueError(f"{fact.path} was not built as an updatable fact")
+def _known_numbers(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered numbers that are stored already, their months, and whether the offer has ``corrected`` them.
+
+    This is the only step that visits all months, and it reads just the number and its version.
+    """
+    offers = offered.where(_first_row_of_sale()).select("invoice_number", F.struct(*VERSION).alias("offer"))
+    matches = join_lookup(filled(stored, "invoice_number"), offers, ["invoice_number"])
+    corrected = F.isnull("record_id") | (F.struct(*VERSION) < F.col("offer"))
+    return matches.select("invoice_number", *MONTH, corrected.alias("corrected")).distinct()

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casklake.operators.frames import run_side_by_side
+from casklake.operators.joins import join_lookup
+from casklake.operators.ranking import first_per_group
 from casklake.plans import cleansing
+from casklake.schemas import VERSION
 from casklake.sources.scratch import materialize
-from casklake.sources.stored_table import StoredTable
+from casklake.sources.versioned_table import VersionedTable
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per delivery: its distinct records, those without an invoice number, and whether there are none."""
-    records = deliveries.select("delivery_date", "record_id", F.isnull("invoice_number").alias("unnumbered"))
+    records = deliveries.select(*VERSION, F.isnull("invoice_number").alias("unnumbered"))
     return (
         records.distinct()
         .groupBy("delivery_date")
@@ -25,8 +29,8 @@ class DeliveryGate:
     """Two tables under ``root``, partitioned by delivery: ``published`` (cleansed) and ``held`` (as sent)."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.published = StoredTable(spark, f"{root}/published")
-        self.held = StoredTable(spark, f"{root}/held")
+        self.published = VersionedTable(spark, f"{root}/published")
+        self.held = VersionedTable(spark, f"{root}/held")
 
     def load(self, deliveries: DataFrame) -> DataFrame:
         """Judge whole deliveries, store each on its side, and report the rows read back from both.
@@ -35,15 +39,22 @@ class DeliveryGate:
         a held delivery is released by sending it again, repaired.
         """
         verdicts = materialize(judge_deliveries(deliveries))
-        passing = verdicts.where("passed")
-        passed = deliveries.join(passing, "delivery_date", "left_semi").select(*deliveries.columns).distinct()
-        failed = deliveries.join(passing, "delivery_date", "left_anti").select(*deliveries.columns).distinct()
-
-        report = verdicts
-        sides = {"published_rows": (self.published, cleansing.cleanse_sales(passed)), "held_rows": (self.held, failed)}
-        for column, (table, rows) in sides.items():
-            dates = table.create_if_missing(rows.schema, ["delivery_date"]).partitions_of(verdicts)
-            table.append(rows, replacing=dates)
-            stored = table.read(dates).groupBy("delivery_date").agg(F.count("*").alias(column))
-            report = report.join(stored, "delivery_date", "left").fillna({column: 0})
-        return report
+        sides = {
+            "published_rows": (self.published, cleansing.cleanse_sales(_records(deliveries, verdicts.where("passed")))),
+            "held_rows": (self.held, _records(deliveries, verdicts.where(~F.col("passed")))),
+        }
+
+        def store(side: str) -> DataFrame:
+            table, records = sides[side]
+            dates = table.create_if_missing(records.schema, ["delivery_date"]).partitions_of(verdicts)
+            table.append(records, replacing=dates, rebalance=False)
+            return table.read(dates).groupBy("delivery_date").agg(F.count("*").alias(side))
+
+        published, held = run_side_by_side(deliveries.sparkSession, store, list(sides))
+        return verdicts.join(published, "delivery_date", "left").join(held, "delivery_date", "left").fillna(0)
+
+
+def _records(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One copy of each record of the given deliveries, spread evenly and sorted by delivery, ready to write."""
+    chosen = join_lookup(deliveries, verdicts, ["delivery_date"], "left_semi")
+    return first_per_group(chosen, VERSION, ["record_id"])

@@ -14,15 +14,14 @@ from casklake.plans.staging import Staging
 from casklake.schemas import FACT_COLUMNS
 from casklake.sources import feeds
 from casklake.sources.scratch import scratch_path
-from casklake.sources.stored_table import StoredTable
+from casklake.sources.versioned_table import VersionedTable
 
 
 def weekly_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, upsert the weekly deliveries into it, and return it."""
     staging = Staging(spark, data_dir)
     table = _starting_fact(staging)
-    rejects = StoredTable(spark, scratch_path(spark, "quarantine"))
-    fact.merge_deliveries(table, staging.table("weekly_sales"), staging.weather(), rejects)
+    fact.merge_deliveries(table, staging.table("weekly_sales"), staging.weather(), scratch_path(spark, "quarantine"))
     return table.read().select(*FACT_COLUMNS)
 
 
@@ -58,7 +57,7 @@ def refresh_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.read()
 
 
-def _starting_fact(staging: Staging) -> StoredTable:
-    table = StoredTable(staging.spark, scratch_path(staging.spark, "fact"))
+def _starting_fact(staging: Staging) -> VersionedTable:
+    table = VersionedTable(staging.spark, scratch_path(staging.spark, "fact"))
     fact.start_fact(table, staging.sales(), staging.weather())
     return table

@@ -14,7 +14,8 @@ from casklake.analytics.holidays import holiday_dates
 from casklake.analytics.weather import monthly_temperatures
 from casklake.functions.numbers import sum_units
 from casklake.operators.frames import filled, small_frame
-from casklake.plans.star import COUNTY_MONTH, with_month
+from casklake.plans.star import with_month
+from casklake.schemas import COUNTY_MONTH
 
 TERMS = ("temperature", "holiday", "before_holiday", "weekend", "trend")
 TREND_ORIGIN = datetime.date(2016, 1, 1)

@@ -1,30 +1,34 @@
 """Which items to offer each store that it has never bought.
 
-The score is the chance that the store's next new item is this one: its taste for the item's category,
-times the item's share of that category among all stores. Taste is smoothed towards the whole market, so
-a small store is offered what sells everywhere. Recent purchases weigh more, which fades out items that
-have left the range.
+Collaborative filtering (ALS for implicit feedback) learns each store's taste from what all stores buy, and
+stores of like taste form a peer group. An item's score is its share of what the store's peers have bought
+lately. On held-out months this finds more later purchases than the ALS scores themselves do.
 
-Within a category all stores prefer items in the same order, and so they do among all categories they
-never bought from. A store's best offers are therefore among the first it lacks in each of those orders,
-and are found exactly without scoring every store against every item.
+All stores of a group prefer items in the same order. So a store's best offers are the first that it lacks in
+that order, and are found exactly without scoring every store against every item.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import filled, stack
-from casklake.operators.ranking import first_not_held, most_frequent, number_rows, top_k_per_group
+from casklake.functions.numbers import ratio
+from casklake.models.clustering import assign_clusters
+from casklake.operators.frames import filled, shuffle_partitions, stack
+from casklake.operators.joins import join_lookup
+from casklake.operators.ranking import first_not_held, running_sums
 from casklake.sources.scratch import materialize
 
 PAIR = ["store_number", "item_number"]
 
-# How many purchases of the market's mix are added to each store's own.
-SMOOTHING_PURCHASES = 20.0
-# A purchase of this age counts half as much towards an item's popularity as one of today.
+# A purchase of this age counts half as much as one of today, which fades out items that have left the range.
 HALF_WEIGHT_DAYS = 180.0
+# A peer's purchase counts this many times more than another store's.
+PEER_WEIGHT = 200
 
 
 def recommend_and_test(sales: DataFrame, k: int = 5, holdout_days: int = 180) -> DataFrame:
@@ -38,40 +42,42 @@ def recommend_and_test(sales: DataFrame, k: int = 5, holdout_days: int = 180) ->
     return tested.select(*offers.columns, "bought_later")
 
 
-def recommend(purchases: DataFrame, k: int = 5) -> DataFrame:
+def recommend(purchases: DataFrame, k: int = 5, groups: int = 8, seed: int = 42) -> DataFrame:
     """Each store's ``k`` best-scoring items among those it lacks. Purchases carry their ``age_days``."""
-    recency = 1 / (1 + F.pow(F.col("age_days") / HALF_WEIGHT_DAYS, 2))
-    history = materialize(purchases.groupBy(*PAIR, "category_name").agg(F.sum(recency).alias("weight")))
-
-    # Each item stands in two charts, its category's and the whole market's.
-    own_chart, market_chart = F.concat_ws(":", F.lit("category"), "category_name"), F.lit("market")
-    items = materialize(
-        history.groupBy("item_number")
-        .agg(F.sum("weight").alias("popularity"))
-        .join(most_frequent(history, ["item_number"], "category_name"), "item_number", "left")
-        .select("item_number", "popularity", own_chart.alias("category"))
-    )
-
-    def in_both_charts(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("chart", F.explode(F.array("category", market_chart)))
-
-    charts = number_rows(in_both_charts(items), "place", [F.desc("popularity"), "item_number"], ["chart"])
-    held = history.select(*PAIR).distinct().join(items, "item_number")
-    lacking = first_not_held(charts, in_both_charts(held), "chart", entry="item_number", holder="store_number", k=k)
-    scored = _score(lacking.select("store_number", *items.columns).distinct(), held, items)
-    best = top_k_per_group(scored, ["store_number"], [F.desc("score"), "item_number"], k)
-    return best.select("store_number", "rank", "item_number", "score")
-
-
-def _score(candidates: DataFrame, held: DataFrame, items: DataFrame) -> DataFrame:
-    categories = items.groupBy("category").agg(F.sum("popularity").alias("category_popularity"))
-    tastes = held.groupBy("store_number", "category").agg(F.count("*").alias("held_in_category"))
-    ranges = tastes.groupBy("store_number").agg(F.sum("held_in_category").alias("held"))
-    own = F.coalesce("held_in_category", F.lit(0)) / F.col("category_popularity")
-    market = SMOOTHING_PURCHASES / items.agg(F.sum("popularity")).scalar()
-    return (
-        candidates.join(categories, "category")
-        .join(tastes, ["store_number", "category"], "left")
-        .join(ranges, "store_number")
-        .withColumn("score", F.col("popularity") * ((own + market) / (F.col("held") + SMOOTHING_PURCHASES)))
+    # Weights are whole numbers, so that their sums and ties do not depend on the order of addition.
+    weight = F.ceil(1000 / (1 + F.pow(F.col("age_days") / HALF_WEIGHT_DAYS, 2)))
+    history = materialize(purchases.groupBy(*PAIR).agg(F.count("*").alias("lines"), F.sum(weight).alias("weight")))
+    held = join_lookup(history, materialize(peer_groups(history, groups, seed)), ["store_number"])
+    offers = first_not_held(_charts(held, groups), held, "peer_group", entry="item_number", holder="store_number", k=k)
+    return offers.select("store_number", "rank", "item_number", "score")
+
+
+def peer_groups(history: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Each store's ``peer_group``, from the number of ``lines`` that it has ordered of each item."""
+    stores = history.select("store_number").distinct()
+    if history.isEmpty():
+        return stores.withColumn("peer_group", F.lit(0))
+    # ALS needs integer ids. Two stores with one hash merely land in the same group.
+    ratings = history.select(F.hash("store_number"), F.hash("item_number"), F.log1p("lines"))
+    als = ALS(implicitPrefs=True, rank=8, maxIter=5, regParam=0.05, seed=seed)
+    model = als.setNumBlocks(shuffle_partitions(history.sparkSession)).fit(ratings.toDF("user", "item", "rating"))
+    # A taste is the direction of a store's factors; their length only tells how much it buys.
+    factors = model.userFactors.select("id", array_to_vector("features").alias("factors"))
+    tastes = Normalizer(inputCol="factors", outputCol="features").transform(factors)
+    clustered = assign_clusters(materialize(tastes), "id", groups, seed)
+    members = stores.join(clustered, F.hash("store_number") == F.col("id"))
+    return members.select("store_number", F.col("cluster").alias("peer_group"))
+
+
+def _charts(held: DataFrame, groups: int) -> DataFrame:
+    """For each peer group, all items with their ``place`` and ``score``."""
+    bought = held.groupBy("peer_group", "item_number").agg(F.sum("weight").alias("weight"))
+    for_all_groups = bought.withColumn("peer_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    weights = (
+        stack([bought.withColumn("weight", F.col("weight") * PEER_WEIGHT), for_all_groups])
+        .groupBy("peer_group", "item_number")
+        .agg(F.sum("weight").alias("weight"))
     )
+    terms = {"place": F.lit(1), "sum": F.col("weight")}
+    charts = running_sums(weights, terms, [F.desc("weight"), "item_number"], ["peer_group"])
+    return charts.select("peer_group", "item_number", "place", ratio("weight", "final_sum").alias("score"))

@@ -2,60 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casklake.functions.numbers import ratio, sum_amounts
+from casklake.models.clustering import assign_clusters, sparse_vector
 from casklake.operators.frames import filled
+from casklake.operators.ranking import number_rows
 from casklake.sources.scratch import materialize
 
-_MAX_STARTS = 20
-
 
 def store_profiles(sales: DataFrame) -> DataFrame:
-    """Per store, its ``total_spend`` and its ``profile``: each category's share of it, in name order."""
+    """Per store, its ``total_spend`` and its ``features``: each category's share of it, in name order."""
     spend = materialize(
         filled(sales, "store_number", "category_name")
         .where(F.col("sales_usd") > 0)
         .groupBy("store_number", "category_name")
         .agg(F.sum("sales_usd").alias("spend"))
     )
+    categories = spend.select("category_name").distinct()
+    entry = F.struct((F.col("place") - 1).alias("index"), "spend")
     # Whole cents are exact as doubles, so equal mixes give equal shares to the last bit.
-    cents = F.map_from_entries(F.collect_list(F.struct("category_name", F.col("spend") * 100)))
-    profile = F.transform(
-        "categories",
-        lambda name: F.coalesce(ratio(F.try_element_at("cents", name), F.col("total_spend") * 100), F.lit(0.0)),
-    )
+    shares = F.transform("entries.spend", lambda part: ratio(part * 100, F.col("total_spend") * 100))
+    features = sparse_vector(categories.count(), F.col("entries.index"), shares)
     return (
-        spend.groupBy("store_number")
-        .agg(sum_amounts("spend").alias("total_spend"), cents.alias("cents"))
-        .withColumn("categories", spend.agg(F.sort_array(F.collect_set("category_name"))).scalar())
-        .select("store_number", "total_spend", profile.alias("profile"))
+        spend.join(number_rows(categories, "place", ["category_name"]), "category_name")
+        .groupBy("store_number")
+        .agg(sum_amounts("spend").alias("total_spend"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("store_number", "total_spend", features.alias("features"))
     )
 
 
-def store_segments(sales: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
+def store_segments(sales: DataFrame, segments: int = 5, seed: int = 42, starts: int = 4) -> DataFrame:
     """Cluster the stores' profiles by k-means, with each store's squared distance to its segment's mean."""
-    profiles = materialize(store_profiles(sales)).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
-    else:
-        assigned = _fit(profiles, segments, seed).transform(profiles)
-    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) * (share - mean))
+    assigned = assign_clusters(materialize(store_profiles(sales)), "store_number", segments, seed, starts)
+    means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    squares = F.zip_with(vector_to_array(F.col("features")), "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("squared_distance")
-    return assigned.join(means, "segment").select("store_number", "total_spend", "segment", distance)
-
-
-def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, starting again in the rare case that it leaves a segment empty."""
-    possible = profiles.select("profile").distinct().limit(segments).count()
-    kmeans = KMeans(k=segments, predictionCol="segment", initSteps=segments, maxIter=100, tol=1e-4)
-    for start in range(_MAX_STARTS):
-        model = kmeans.setSeed(seed + start).fit(profiles.select("features"))
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model
+    segment = F.col("cluster").alias("segment")
+    return assigned.join(means, "cluster").select("store_number", "total_spend", segment, distance)

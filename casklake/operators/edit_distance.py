@@ -1,4 +1,9 @@
-"""Pairs of texts at most one edit apart, found without comparing all texts with each other."""
+"""Pairs of texts at most one edit apart, found without comparing all texts with each other.
+
+Each text is hashed once for every character, with that character left out. A text with one character more
+than another then yields the other's hash, and texts that differ in one place yield the same hash at that
+place. So only true matches ever meet, apart from hash collisions, which a last comparison removes.
+"""
 
 from __future__ import annotations
 
@@ -7,39 +12,46 @@ from pyspark.sql import functions as F
 
 from casklake.operators.frames import spread, stack
 
+# A long text is worked through in blocks of this many characters. What lies outside a block is hashed once
+# for the block, and not again for every character in it.
+BLOCK_LENGTH = 256
+
 
-def pairs_within_one_edit(rows: DataFrame, text: str, group: str) -> DataFrame:
-    """Match rows of one ``group`` whose ``text`` is equal or differs by one character.
+def pairs_within_one_edit(rows: DataFrame, text: str, group: str, block_length: int = BLOCK_LENGTH) -> DataFrame:
+    """Match rows of one ``group`` whose whole ``text`` is equal or differs by one character.
 
     Returns the two rows as the structs ``a`` and ``b``, with ``a < b``, and their ``distance``. Rows
     must be distinct, and are read several times.
-
-    Each text is hashed once for every character, with that character left out. A text with one
-    character more then yields the hash of the shorter text, and texts that differ in one place yield
-    the same hash at that place. So only true matches ever meet, apart from hash collisions, which a
-    last comparison of the whole texts removes.
     """
     fingerprint = F.xxhash64(group, text)
-    texts = spread(rows.select(group, text), group, text).distinct().withColumn("first", fingerprint)
-    places = F.explode(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))))
-    shortened = texts.withColumn("place", places).select(
-        "first", "place", F.xxhash64(group, F.overlay(text, F.lit(""), "place", 1)).alias("rest")
+    texts = rows.select(fingerprint.alias("first"), F.col(group).alias("group"), F.col(text).alias("text"))
+    texts = spread(texts, "first").distinct()
+
+    shortened = (
+        _blocks(texts, block_length, block_length)
+        .where(F.col("inside") != "")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("inside"))))
+        .select("first", "place", F.xxhash64("outside", F.overlay("inside", F.lit(""), "place", 1)).alias("rest"))
+        .hint("merge")
+    )
+    one_short = _blocks(texts, block_length, block_length - 1).select(
+        F.col("first").alias("second"), F.xxhash64("outside", "inside").alias("rest")
     )
-    others = shortened.withColumnRenamed("first", "second")
+    equal = texts.withColumn("second", F.col("first"))
+    deleted = shortened.join(one_short, "rest")
+    replaced = shortened.join(shortened.withColumnRenamed("first", "second"), ["place", "rest"])
     candidates = stack(
-        [
-            texts.select("first", F.col("first").alias("second")),
-            shortened.select("first", F.col("rest").alias("second")),
-            shortened.join(others, ["place", "rest"]).where(F.col("first") < F.col("second")).select("first", "second"),
-        ]
-    ).distinct()
+        matches.select("first", "second")
+        for matches in (equal, deleted, replaced.where(F.col("first") < F.col("second")))
+    )
 
     def side(name: str) -> DataFrame:
         return rows.select(fingerprint.alias(name), F.struct(*rows.columns).alias(f"{name}_row"))
 
     a, b = F.col("a"), F.col("b")
     return (
-        candidates.join(side("second"), "second")
+        candidates.distinct()
+        .join(side("second"), "second")
         .join(side("first"), "first")
         .select(F.least("first_row", "second_row").alias("a"), F.greatest("first_row", "second_row").alias("b"))
         .where((a != b) & (a[group] == b[group]))
@@ -47,3 +59,14 @@ def pairs_within_one_edit(rows: DataFrame, text: str, group: str) -> DataFrame:
         .withColumn("distance", F.levenshtein(a[text], b[text], 1))
         .where(F.col("distance") >= 0)
     )
+
+
+def _blocks(texts: DataFrame, step: int, length: int) -> DataFrame:
+    """From every ``step``-th place of each text: the ``length`` characters ``inside``, and a hash of the ``outside``."""
+    start = F.col("start")
+    before, after = F.left("text", start), F.substr("text", start + length + 1)
+    return texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(step)))).select(
+        "first",
+        F.substr("text", start + 1, F.lit(length)).alias("inside"),
+        F.xxhash64("group", before, after).alias("outside"),
+    )

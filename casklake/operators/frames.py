@@ -31,6 +31,11 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(operator.and_, (F.isnotnull(name) for name in columns)))
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value to select as a column. Spark will not copy it into each later filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of known rows as a frame. Sent through Arrow, they need no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -38,11 +43,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, with nulls equal to each other. The left keys are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -50,13 +53,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     The count is explicit because Spark would otherwise merge partitions by their present size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def count_up(rows: DataFrame, limit: Column, name: str) -> DataFrame:
     """Repeat each row with the numbers from 1 to its ``limit`` in the column ``name``.
 
-    Numbers are made in chunks that go to different tasks, so a limit may run into the billions.
+    Numbers are made in chunks that go to different tasks, so a limit may run into the billions. Spark
+    still takes the result for as small as its input, so it must not be left to choose it for a broadcast.
     """
     size = F.lit(_NUMBERS_PER_CHUNK).cast("long")
     first = F.col("_first")

@@ -5,8 +5,8 @@ Algorithms for Mining Association Rules", 1994). Unlike FP-growth this stops at
 few equal baskets of a hundred items cannot blow it up.
 
 An ordinary basket is packed into one short array, whose sets are counted inside the task before any
-shuffle. A bulk basket is too long for that. It stays as one row per item and is only asked whether it
-holds the sets that can still reach the threshold.
+shuffle. A bulk basket has too many items for that, and is never expanded into its pairs. It stays as one
+row per item and is only asked whether it holds the sets that can still reach the threshold.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import spread, stack
+from casklake.operators.joins import broadcast_if_small, join_lookup
 from casklake.sources.scratch import materialize
 
-BULK_LINES = 256
+BULK_SIZE = 256
 _SALTS = 32
 
 
@@ -35,16 +36,18 @@ class Baskets:
     bulk_total: int
 
 
-def gather_baskets(lines: DataFrame, bulk_lines: int = BULK_LINES) -> Baskets:
-    """Sort non-null ``basket`` and ``item`` rows into baskets, which hold each item once."""
-    bulk_baskets = materialize(lines.groupBy("basket").count().where(F.col("count") > bulk_lines))
-    bulk_total = bulk_baskets.count()
-    ordinary, bulk = lines, lines.limit(0)
+def gather_baskets(lines: DataFrame, bulk_size: int = BULK_SIZE) -> Baskets:
+    """Sort non-null ``basket`` and ``item`` rows into baskets, which hold each item once.
+
+    ``bulk_size`` is the most items that a packed basket has. It changes the cost and never a count.
+    """
+    ordinary, bulk, bulk_total = _split_by_length(lines, bulk_size)
     if bulk_total:
-        ordinary = lines.join(bulk_baskets, "basket", "left_anti")
-        bulk = materialize(lines.join(bulk_baskets, "basket", "left_semi").distinct())
+        # A basket may be long only because its lines repeat.
+        repetitive, bulk, bulk_total = _split_by_length(materialize(bulk.distinct()), bulk_size)
+        ordinary = stack([ordinary, repetitive])
     items = F.sort_array(F.collect_set("item")).alias("items")
-    packed = materialize(ordinary.groupBy("basket").agg(items).select("items"))
+    packed = materialize(spread(ordinary, "basket").groupBy("basket").agg(items).select("items"))
     return Baskets(packed, bulk, packed.count() + bulk_total, bulk_total)
 
 
@@ -60,8 +63,9 @@ def frequent_sets(baskets: Baskets, min_count: int) -> Iterator[DataFrame]:
     bulk_only = _sets_frequent_in_bulk(baskets.bulk, min_count)
     for size in count(2):
         yield frequent
-        occurrences = _add_later_item(occurrences.join(frequent, _items(size - 1), "left_semi"), size)
-        counts = _with_frequent_subsets(occurrences, frequent, size).groupBy(*_items(size)).count()
+        smaller = broadcast_if_small(frequent.drop("count"))
+        occurrences = _add_later_item(occurrences.join(smaller, _items(size - 1), "left_semi"), size)
+        counts = _with_frequent_subsets(occurrences, smaller, size).groupBy(*_items(size)).count()
         if baskets.bulk_total:
             counts = counts.where(F.col("count") + baskets.bulk_total >= min_count)
             if baskets.bulk_total >= min_count:
@@ -70,6 +74,15 @@ def frequent_sets(baskets: Baskets, min_count: int) -> Iterator[DataFrame]:
         frequent = _at_least(counts, min_count)
 
 
+def _split_by_length(lines: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, int]:
+    """The lines of baskets with at most ``limit`` lines, those of longer ones, and the number of longer ones."""
+    long = materialize(lines.groupBy("basket").count().where(F.col("count") > limit))
+    total = long.count()
+    if not total:
+        return lines, lines.limit(0), 0
+    return join_lookup(lines, long, ["basket"], "left_anti"), join_lookup(lines, long, ["basket"], "left_semi"), total
+
+
 def _items(size: int) -> list[str]:
     return [f"item_{place}" for place in range(1, size + 1)]
 
@@ -89,16 +102,17 @@ def _with_frequent_subsets(occurrences: DataFrame, smaller: DataFrame, size: int
     *older, newest = _items(size)
     for others in combinations(older, size - 2):
         subset = [*others, newest]
-        occurrences = occurrences.join(smaller.drop("count").toDF(*subset), subset, "left_semi")
+        occurrences = occurrences.join(smaller.toDF(*subset), subset, "left_semi")
     return occurrences
 
 
 def _add_bulk_counts(counts: DataFrame, bulk: DataFrame, size: int) -> DataFrame:
     """Add to each set's count the bulk baskets that hold all its items."""
     first, *others = _items(size)
-    holders = counts.join(bulk.withColumnRenamed("item", first), first)
+    holders = join_lookup(spread(counts, *_items(size)), bulk.withColumnRenamed("item", first), [first])
+    contents = broadcast_if_small(bulk)
     for item in others:
-        holders = holders.join(bulk.withColumnRenamed("item", item), ["basket", item], "left_semi")
+        holders = holders.join(contents.withColumnRenamed("item", item), ["basket", item], "left_semi")
     both = stack([counts, holders.select(*_items(size), F.lit(1).alias("count"))])
     return both.groupBy(*_items(size)).agg(F.sum("count").alias("count"))
 
@@ -109,7 +123,7 @@ def _sets_frequent_in_bulk(bulk: DataFrame, min_count: int) -> Iterator[DataFram
     Only items that recur in that many bulk baskets take part, and each basket is salted over tasks.
     """
     recurring = bulk.join(_at_least(bulk.groupBy("item").count(), min_count), "item", "left_semi")
-    salted = recurring.withColumn("salt", F.pmod(F.hash("item"), _SALTS))
+    salted = recurring.withColumn("salt", F.pmod(F.hash("item"), _SALTS)).hint("merge")
     occurrences = recurring.withColumnRenamed("item", "item_1")
     for size in count(2):
         *_, previous, newest = _items(size)

@@ -40,7 +40,7 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, max_km: float) -> Da
     residents = gridded.select(*_CELL, F.col(key).alias("neighbour"), F.col("position").alias("there"))
     in_reach = (
         _cells_to_search(_search_radii(gridded, k, max_km), max_km)
-        .join(residents, _CELL)
+        .join(residents.hint("merge"), _CELL)
         .select("position", "neighbour", distance_km(F.col("position"), F.col("there")).alias("distance_km"))
         .where(F.col("distance_km") <= max_km)
     )
@@ -70,7 +70,7 @@ def _search_radii(gridded: DataFrame, k: int, max_km: float) -> DataFrame:
     to_far_corner = F.hypot(F.hypot(dx, dy), dz)
     return (
         gridded.where(F.col("rank") == 1)
-        .join(boxes, _CELL, "left")
+        .join(boxes.hint("merge"), _CELL, "left")
         .groupBy("position", *_AXES)
         .agg((F.least(F.min(to_far_corner), F.lit(float(max_km))) + _MARGIN_KM).alias("radius"))
     )

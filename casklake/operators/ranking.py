@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import count_up, join_null_safe
+from casklake.operators.frames import count_up
+from casklake.operators.joins import join_lookup, join_null_safe
 from casklake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -93,8 +94,11 @@ def first_not_held(charts: DataFrame, holdings: DataFrame, chart: str, entry: st
     first n + ``k``, so only those are looked at: the answer is exact, and the work follows the number
     of holdings instead of holders times entries.
     """
-    held = holdings.select(holder, chart, entry)
-    depths = held.groupBy(holder, chart).agg((F.count("*") + k).alias("_depth"))
-    looked_at = count_up(depths, F.col("_depth"), "place").drop("_depth").join(charts, [chart, "place"])
-    free = looked_at.join(held, [holder, chart, entry], "left_anti")
-    return top_k_per_group(free, [holder, chart], ["place"], k).drop("place")
+    charts = materialize(charts)
+    owner = [holder, chart]
+    held = holdings.select(*owner, entry)
+    taken = join_lookup(held, charts.select(chart, entry, "place"), [chart, entry]).drop(entry)
+    depths = held.groupBy(*owner).agg((F.count("*") + k).alias("_depth"))
+    looked_at = count_up(depths, F.col("_depth"), "place").drop("_depth")
+    free = looked_at.join(taken.hint("merge"), [*owner, "place"], "left_anti")
+    return top_k_per_group(free, owner, ["place"], k).join(charts, [chart, "place"])

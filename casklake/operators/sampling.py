@@ -1,54 +1,69 @@
-"""A stratified random sample of exact size that depends only on the rows and the seed."""
+"""A stratified random sample of exact size that depends only on the rows and the seed.
+
+Every row gets a ticket between 0 and 1 from a hash of its content, and the lowest tickets of a stratum win.
+Copies of a row get one ticket each, so they are drawn independently. As in Meng, "Scalable Simple Random
+Sampling and Stratified Sampling" (2013), only tickets below a cutoff slightly above the fraction are
+ranked. The chance that the cutoff lets too few through is below one in 10^20.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import count_up, join_null_safe
+from casklake.operators.frames import count_up, evaluated_once, run_side_by_side, stack
+from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import number_rows
 from casklake.sources.scratch import materialize
 
+# The tickets of this many copies are looked at while a row is read, so that nearly all rows lose on the spot.
+_USUAL_COPIES = 3
+
 
-def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, stratum: str, fraction: float, seed: int, near_key: Sequence[str] | None = None
+) -> DataFrame:
     """Draw ``fraction`` of each stratum's rows, rounded up, with equal chances and no replacement.
 
-    Every row gets a ticket between 0 and 1 from a hash of its content, and the lowest tickets win.
-    Copies of a row get one ticket each, so they are drawn independently. As in Meng, "Scalable Simple
-    Random Sampling and Stratified Sampling" (2013), only tickets below a cutoff slightly above
-    ``fraction`` are ranked. The chance that it lets too few through is below one in 10^20.
+    ``near_key`` names columns that tell most rows apart. The search for rows with many copies then reads
+    only those. It changes the cost and never the sample.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
     columns = rows.columns
-    quota = F.ceil(F.col("count") * F.lit(Decimal(str(fraction)))).cast("long")
-    cutoff = (quota + 10 * F.sqrt(quota) + 100) / F.col("count")
-    strata = materialize(rows.groupBy(stratum).count().select(stratum, quota.alias("_quota"), cutoff.alias("_cutoff")))
+    count = F.col("count")
+    quota = F.ceil(count * F.lit(Decimal(str(fraction)))).cast("long")
+    cutoff = (quota + 10 * F.sqrt(quota) + 100) / count
+    keyed = rows.withColumn("_key", F.xxhash64(*(near_key or columns)))
+    strata, crowded = run_side_by_side(
+        rows.sparkSession,
+        materialize,
+        [
+            rows.groupBy(stratum).count().select(stratum, quota.alias("_quota"), cutoff.alias("_cutoff")),
+            keyed.groupBy("_key").count().where(count > _USUAL_COPIES).select("_key", F.lit(True).alias("_crowded")),
+        ],
+    )
 
     # Hashing skips nulls, so their places are hashed as well.
-    content = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
-    hashed = join_null_safe(rows.withColumn("_content", content), strata, [stratum])
-
-    # A row's first ticket can be judged on the spot; the others need a count of its copies.
-    repeated = hashed.groupBy("_content", "_cutoff").count().where(F.col("count") > 1)
-    lucky_repeats = materialize(_low_tickets(repeated).select("_content", F.lit(True).alias("_lucky")).distinct())
+    content = evaluated_once(F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns)))
+    best_usual_ticket = F.least(*(_ticket(F.lit(copy)) for copy in range(1, _USUAL_COPIES + 1)))
     contenders = (
-        hashed.join(lucky_repeats, "_content", "left")
-        .where(F.col("_lucky") | (_ticket(F.lit(1)) < F.col("_cutoff")))
+        join_lookup(join_lookup(keyed, strata, [stratum], "left", nulls_match=True), crowded, ["_key"], "left")
+        .withColumn("_content", content)
+        .where(F.col("_crowded") | (best_usual_ticket < F.col("_cutoff")))
         .groupBy(*columns, "_content", "_quota", "_cutoff")
         .count()
     )
-    drawn = number_rows(_low_tickets(contenders), "_place", ["_ticket", *columns], [stratum])
+    few = contenders.where(count <= _USUAL_COPIES).withColumn("_copy", F.explode(F.sequence(F.lit(1), count)))
+    many = count_up(contenders.where(count > _USUAL_COPIES), count, "_copy")
+    tickets = stack([few, many]).withColumn("_ticket", _ticket(F.col("_copy")))
+    low_tickets = tickets.where(F.col("_ticket") < F.col("_cutoff")).select(*columns, "_quota", "_ticket")
+    drawn = number_rows(low_tickets, "_place", ["_ticket", *columns], [stratum])
     return drawn.where(F.col("_place") <= F.col("_quota")).select(*columns)
 
 
 def _ticket(copy: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64("_content", copy.cast("long")), 11) / float(2**53)
-
-
-def _low_tickets(counted: DataFrame) -> DataFrame:
-    """One row for each copy whose ticket is below the cutoff."""
-    copies = count_up(counted, F.col("count"), "_copy")
-    return copies.withColumn("_ticket", _ticket(F.col("_copy"))).where(F.col("_ticket") < F.col("_cutoff"))

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casklake.functions.numbers import sum_amounts, sum_units
-from casklake.maintenance.fact import updatable_fact
 from casklake.operators.frames import run_side_by_side
 from casklake.plans import cleansing, star
 from casklake.plans.lake import Lake
 from casklake.quality import checks
-from casklake.schemas import FACT, LAKE_TABLES
+from casklake.schemas import FACT, LAKE_TABLES, MONTH
 from casklake.sources import feeds
+from casklake.sources.parquet import write_parquet
 from casklake.sources.scratch import materialize
-from casklake.sources.stored_table import write_parquet
+
+# How the fact may be stored: in one folder, in a folder per month, or by month and in versions.
+FACT_LAYOUTS = {"flat": star.sales_fact, "monthly": star.monthly_fact, "updatable": star.updatable_fact}
+
+# No table is cut from these columns of the cleansed sales, so they are not even parsed.
+_UNUSED_COLUMNS = ("category", "volume_sold_gallons", "latitude", "longitude")
 
 
 def build_lake(
@@ -29,36 +34,40 @@ def build_lake(
     files: int | Mapping[str, int] | None = None,
     if_exists: str = "fail",
     strict: bool = False,
-    updatable: bool = False,
+    fact_layout: str = "flat",
 ) -> Lake:
     """Build the star schema from the three raw sources and publish it under ``root``.
 
-    The sales files are parsed once, into columnar scratch space, from which each table reads its own
+    Each source is parsed once, into columnar scratch space, from which each table reads its own
     columns. The quality checks run before anything is written to ``root``. A failed read or write
     fails the job.
 
     Args:
         files: The number of files per table, for all tables or by name. By default Spark decides.
         if_exists: ``"fail"`` refuses existing output, ``"replace"`` supersedes it, and ``"resume"``
-            keeps the tables that an earlier run completed and writes only the others.
+            keeps the tables that a stopped run completed and writes only the others.
         strict: Stop with :class:`~casklake.quality.checks.QualityError` when a check fails, instead of
             logging the failure and going on.
-        updatable: Store the fact by month, ready for :mod:`casklake.maintenance.fact`.
+        fact_layout: One of the :data:`FACT_LAYOUTS`. Weekly merges and backfills need ``"updatable"``.
     """
+    if fact_layout not in FACT_LAYOUTS:
+        raise ValueError(f"fact_layout must be one of {tuple(FACT_LAYOUTS)}, not {fact_layout!r}")
     lake = Lake(spark, root)
-    pending = lake.tables_to_write(list(LAKE_TABLES), if_exists)
+    pending = lake.tables_to_write(LAKE_TABLES, if_exists)
     if not pending:
         return lake
 
-    holidays = cleansing.cleanse_holidays(feeds.read_holidays(spark, holidays_path))
-    weather = cleansing.cleanse_weather(feeds.read_weather(spark, weather_path))
-    sales = cleansing.cleanse_sales(feeds.read_sales(spark, sales_path))
-    sales, weather = run_side_by_side(spark, materialize, [sales, weather])
+    sources = [
+        lambda: cleansing.cleanse_sales(feeds.read_sales(spark, sales_path)).drop(*_UNUSED_COLUMNS),
+        lambda: cleansing.cleanse_holidays(feeds.read_holidays(spark, holidays_path)),
+        lambda: cleansing.cleanse_weather(feeds.read_weather(spark, weather_path)),
+    ]
+    sales, holidays, weather = run_side_by_side(spark, lambda read: materialize(read()), sources)
 
     dimensions = {name: rows for name, rows in star.dimensions(sales, holidays).items() if name in pending}
     tables = dict(zip(dimensions, run_side_by_side(spark, materialize, list(dimensions.values()))))
     if FACT in pending:
-        tables[FACT] = updatable_fact(sales, weather) if updatable else star.sales_fact(sales, weather)
+        tables[FACT] = FACT_LAYOUTS[fact_layout](sales, weather)
 
     checks.enforce(checks.check_tables(tables), strict)
     lake.publish(tables, if_exists, files)
@@ -72,15 +81,15 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     month's files. Undated rows share one partition in which both are null.
     """
     rows = star.with_month(fact)
-    write_parquet(rows, path, star.MONTH)
+    write_parquet(rows, path, MONTH)
     return fact.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def describe_months(written: DataFrame) -> DataFrame:
     """Control totals and the file count of each partition of an :func:`export_by_month`."""
     return (
-        written.withColumn("file", F.col("_metadata.file_path"))
-        .groupBy(*star.MONTH)
+        written.withColumn("file", F.col("_metadata.file_name"))
+        .groupBy(*MONTH)
         .agg(
             F.count("*").alias("row_count"),
             sum_units("bottles_sold").alias("total_bottles"),

@@ -1,27 +1,40 @@
-"""The published star schema: six Parquet tables, each in its own folder under one root."""
+"""The published star schema: six Parquet tables, each in its own folder under one root.
+
+::
+
+    <root>/items/part-00000.parquet     plain Parquet, which any tool can read
+    <root>/items/_COMPLETE.json         added last: the run that wrote the table, and its schema
+    <root>/_runs/000001.json            the tables that each run set out to write
+    <root>/_replaced/000002/items       what a run found in the way; it is moved aside, never removed
+
+A lake has one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casklake.operators.frames import run_side_by_side, stack
-from casklake.plans.star import MONTH
-from casklake.schemas import DIMENSIONS, FACT, FACT_COLUMNS, LAKE_TABLES
+from casklake.schemas import DIMENSIONS, FACT, LAKE_TABLES, LINEAGE_COLUMNS, MONTH
 from casklake.sources.location import Location
-from casklake.sources.stored_table import StoredTable
+from casklake.sources.parquet import write_parquet
+from casklake.sources.versioned_table import VersionedTable
 
 # What to do about tables that are already there: stop, write them anew, or keep the complete ones.
 IF_EXISTS = ("fail", "replace", "resume")
 
+_COMPLETE = "_COMPLETE.json"
+
 
 class Lake:
     """Publishes and reads the tables under ``root``, which may be any path that Spark can write."""
 
     def __init__(self, spark: SparkSession, root: str):
-        if not root:
+        if not root.strip("/"):
             raise ValueError("the lake needs a root folder")
         self.spark = spark
         self.root = root.rstrip("/")
@@ -29,22 +42,52 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def stored(self, name: str) -> StoredTable:
-        """The table's storage, for jobs that update it."""
-        return StoredTable(self.spark, self.path(name))
-
     def read(self, name: str) -> DataFrame:
         """A table as analysts see it. One that is only partly written raises ``FileNotFoundError``."""
-        rows = self.stored(name).read()
-        return rows.select(*FACT_COLUMNS, *_month_columns(rows)) if name == FACT else rows
+        completion = self._completion(name)
+        if completion is None:
+            raise FileNotFoundError(f"{self.path(name)} holds no complete table")
+        schema = StructType.fromJson(completion["schema"])
+        if _is_updatable(schema):
+            return VersionedTable(self.spark, self.path(name)).read().drop(*LINEAGE_COLUMNS)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All six tables by name."""
+        return {name: self.read(name) for name in LAKE_TABLES}
+
+    def updatable_fact(self) -> VersionedTable:
+        """The storage of a fact that was built to be updated."""
+        table = VersionedTable(self.spark, self.path(FACT))
+        if not table.exists():
+            raise ValueError(f"{table.path} was not built as an updatable fact")
+        return table
+
+    def register_views(self) -> None:
+        """Make the six tables available to the session's SQL under their names."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
+    def sql(self, text: str) -> DataFrame:
+        """Answer any SQL over the six table names."""
+        self.register_views()
+        return self.spark.sql(text)
 
-    def tables_to_write(self, names: list[str], if_exists: str) -> list[str]:
+    def completed_in_run(self, name: str) -> int | None:
+        """The number of the run whose files the table holds, or None while it is not complete."""
+        completion = self._completion(name)
+        return completion["run"] if completion else None
+
+    def tables_to_write(self, names: Iterable[str], if_exists: str) -> list[str]:
         """Which of the tables a build has to write, going by what is stored."""
         if if_exists not in IF_EXISTS:
             raise ValueError(f"if_exists must be one of {IF_EXISTS}, not {if_exists!r}")
+        names = list(names)
         if if_exists == "resume":
-            return [name for name in names if not self.stored(name).exists()]
-        taken = [name for name in names if Location(self.spark, self.path(name)).exists()]
+            # A table from before a stopped replacement is whole, but out of date.
+            wanted_by = {name: run for run, planned in enumerate(self._runs(), start=1) for name in planned}
+            return [name for name in names if (self.completed_in_run(name) or 0) < wanted_by.get(name, 1)]
+        taken = [name for name in names if self._location(name).exists()]
         if taken and if_exists == "fail":
             raise FileExistsError(f"{self.root} already holds {', '.join(taken)}; ask to replace or resume")
         return names
@@ -54,32 +97,29 @@ class Lake:
     ) -> list[str]:
         """Write the tables side by side and return the names of those written. A failure is raised.
 
-        Each table is marked with the number of the run that completed it. ``files`` sets the file count
-        of all tables or of some; by default Spark sizes the files and the fact is not shuffled. A fact
-        with ``sales_year`` and ``sales_month`` is partitioned by them and always sized by Spark.
+        ``files`` sets the file count of all tables or of some; by default Spark sizes the files and the fact
+        is not shuffled. A fact with ``sales_year`` and ``sales_month`` is partitioned by them and always sized
+        by Spark. One from :func:`casklake.plans.star.updatable_fact` is stored in versions.
         """
-        pending = self.tables_to_write(list(tables), if_exists)
-        run = 1 + max(self.stored(name).mark or 0 for name in LAKE_TABLES)
+        pending = self.tables_to_write(tables, if_exists)
+        if not pending:
+            return []
+        run = len(self._runs()) + 1
+        self._location(f"_runs/{run:06d}.json").write_json(pending)
         file_counts = dict.fromkeys(tables, files) if isinstance(files, int) else files or {}
-
-        def write(name: str) -> None:
-            rows, partition_by = tables[name], _month_columns(tables[name])
-            if name in file_counts and not partition_by:
-                rows = rows.repartition(file_counts[name])
-            self.stored(name).write(rows, partition_by, mark=run)
-
-        run_side_by_side(self.spark, write, pending)
+        run_side_by_side(self.spark, lambda name: self._publish(name, tables[name], run, file_counts.get(name)), pending)
         return pending
 
-    def register_views(self) -> None:
-        """Make the six tables available to the session's SQL under their names."""
-        for name in LAKE_TABLES:
-            self.read(name).createOrReplaceTempView(name)
-
-    def sql(self, text: str) -> DataFrame:
-        """Answer any SQL over the six table names."""
-        self.register_views()
-        return self.spark.sql(text)
+    def progress(self) -> DataFrame:
+        """Per table, the run that completed it and the rows that it holds."""
+        return stack(
+            rows.agg(
+                F.lit(name).alias("table_name"),
+                F.lit(self.completed_in_run(name)).alias("completed_in_run"),
+                F.count("*").alias("row_count"),
+            )
+            for name, rows in self.tables().items()
+        )
 
     def summary(self) -> DataFrame:
         """Each written table's row count, the fact's control totals, and whether the checks pass."""
@@ -97,6 +137,33 @@ class Lake:
         others = [self.read(name).agg(F.lit(name).alias("table_name"), *measures) for name in DIMENSIONS]
         return stack([fact, *others])
 
-
-def _month_columns(rows: DataFrame) -> list[str]:
-    return [name for name in MONTH if name in rows.columns]
+    def _publish(self, name: str, rows: DataFrame, run: int, files: int | None) -> None:
+        """Write in place if the place is free. Otherwise the old table stays readable until the new one is whole."""
+        place = self._location(name)
+        occupied = place.exists()
+        target = self._location(f"_incoming/{run:06d}/{name}") if occupied else place
+        partition_by = [column for column in MONTH if column in rows.columns]
+        if _is_updatable(rows.schema):
+            VersionedTable(self.spark, str(target)).write(rows, partition_by)
+        else:
+            write_parquet(rows.repartition(files) if files and not partition_by else rows, str(target), partition_by)
+        (target / _COMPLETE).write_json({"run": run, "schema": rows.schema.jsonValue()})
+        if occupied:
+            place.rename_to(self._location(f"_replaced/{run:06d}/{name}"))
+            target.rename_to(place)
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, self.path(name))
+
+    def _completion(self, name: str) -> dict | None:
+        record = self._location(f"{name}/{_COMPLETE}")
+        return record.read_json() if record.exists() else None
+
+    def _runs(self) -> list[list[str]]:
+        """The tables that each run set out to write, oldest run first."""
+        folder = self._location("_runs")
+        return [(folder / record).read_json() for record in folder.matching("*.json")]
+
+
+def _is_updatable(schema: StructType) -> bool:
+    return set(LINEAGE_COLUMNS) <= set(schema.names)

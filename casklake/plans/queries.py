@@ -10,7 +10,7 @@ from casklake.plans import build, cleansing, star, versions
 from casklake.plans.lake import Lake
 from casklake.plans.staging import Staging
 from casklake.sources import feeds
-from casklake.sources.scratch import materialize, scratch_path
+from casklake.sources.scratch import scratch_path
 
 # Dimension keys repeat, so both dimensions are cut down to one row per key before they are joined.
 SPEND_BY_YEAR_WEEKDAY_AND_VENDOR = """
@@ -107,9 +107,13 @@ def join_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact widened by each item's current attributes, row for row, for tools that want one table."""
-    items = items_current(spark, data_dir).select("item_number", *versions.ITEM_ATTRIBUTES)
-    fact = fact_sales(spark, data_dir)
-    return fact.join(materialize(items), "item_number", "left").select(*fact.columns, *versions.ITEM_ATTRIBUTES)
+    return versions.with_current_item(fact_sales(spark, data_dir), items_current(spark, data_dir))
+
+
+def join_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line's key figures with its store as it was on that date, row for row."""
+    lines = Staging(spark, data_dir).sales().select("invoice_number", "sales_date", "store_number", "sales_usd")
+    return versions.with_store_version(lines, store_history(spark, data_dir))
 
 
 def build_lake(spark: SparkSession, data_dir: str) -> DataFrame:

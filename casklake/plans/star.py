@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casklake.functions.dates import calendar_parts
-from casklake.schemas import DIMENSION_COLUMNS, FACT, FACT_COLUMNS
-
-MONTH = ["sales_year", "sales_month"]
-COUNTY_MONTH = ["county", *MONTH]
+from casklake.functions.geo import split_point
+from casklake.operators.joins import join_lookup
+from casklake.schemas import (
+    COUNTY_MONTH,
+    DELIVERIES,
+    DIMENSION_COLUMNS,
+    FACT,
+    FACT_COLUMNS,
+    LINEAGE_COLUMNS,
+    MONTH,
+    STORE_FIELDS,
+    VERSION,
+)
 
 
 def dimension(sales: DataFrame, name: str) -> DataFrame:
@@ -18,6 +27,9 @@ def dimension(sales: DataFrame, name: str) -> DataFrame:
     The key is not unique: an item sold in two pack sizes has two rows, and a join through it counts
     its sales twice. :mod:`casklake.plans.versions` has dimensions without that effect.
     """
+    if name == "stores":
+        # Splitting each distinct location, instead of each line's, halves the work.
+        sales = sales.select("store_number", *STORE_FIELDS).distinct().withColumns(split_point("store_location"))
     return sales.select(*DIMENSION_COLUMNS[name]).distinct()
 
 
@@ -25,7 +37,7 @@ def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``is_holiday`` and ``holiday_name`` by ``sales_date``. Two names on a date give two rows."""
     names = holidays.select(F.col("date").alias("sales_date"), "holiday_name").distinct()
     flag = F.col("holiday_name").isNotNull().alias("is_holiday")
-    return rows.join(names, "sales_date", "left").select(*rows.columns, flag, "holiday_name")
+    return join_lookup(rows, names, ["sales_date"], "left").select(*rows.columns, flag, "holiday_name")
 
 
 def time_dimension(sales: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -40,18 +52,35 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def temperature_readings(weather: DataFrame) -> DataFrame:
-    """Each weather row's ``climate_temp`` under the :data:`COUNTY_MONTH` columns that sales join on."""
+    """Each weather row's ``climate_temp`` under the ``COUNTY_MONTH`` columns that sales join on."""
     return weather.select("county", "year", "month", "climate_temp").toDF(*COUNTY_MONTH, "climate_temp")
 
 
+def numbered_readings(weather: DataFrame) -> DataFrame:
+    """The :func:`temperature_readings`, with a ``reading_number`` that counts from 1 in each county-month."""
+    number = F.row_number().over(Window.partitionBy(*COUNTY_MONTH).orderBy("climate_temp"))
+    return temperature_readings(weather).withColumn("reading_number", number)
+
+
 def sales_fact(sales: DataFrame, weather: DataFrame) -> DataFrame:
     """Every sales line with the month's temperature in its county, found by exact county name.
 
     A line without a reading has a null temperature; one with several readings is repeated for each.
-    Spark broadcasts the weather while its files are below the broadcast threshold, so the lines are
-    not shuffled.
     """
-    return with_month(sales).join(temperature_readings(weather), COUNTY_MONTH, "left").select(*FACT_COLUMNS)
+    return join_lookup(with_month(sales), temperature_readings(weather), COUNTY_MONTH, "left").select(*FACT_COLUMNS)
+
+
+def monthly_fact(sales: DataFrame, weather: DataFrame) -> DataFrame:
+    """The :func:`sales_fact` with the year and month that it can be partitioned by."""
+    return with_month(sales_fact(sales, weather))
+
+
+def updatable_fact(sales: DataFrame, weather: DataFrame) -> DataFrame:
+    """The :func:`monthly_fact` with the ``LINEAGE_COLUMNS`` that :mod:`casklake.maintenance.fact` works from."""
+    absent = {name: F.lit(None).cast(DELIVERIES[name].dataType) for name in VERSION if name not in sales.columns}
+    lines = with_month(sales.withColumns(absent))
+    fact = join_lookup(lines, numbered_readings(weather), COUNTY_MONTH, "left")
+    return fact.select(*FACT_COLUMNS, *LINEAGE_COLUMNS, *MONTH)
 
 
 def dimensions(sales: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:

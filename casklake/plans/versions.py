@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import join_null_safe
+from casklake.operators.as_of import join_as_of
+from casklake.operators.frames import filled
+from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import first_per_group
 from casklake.schemas import DIMENSION_COLUMNS
 from casklake.sources.scratch import materialize
@@ -19,7 +21,7 @@ def current_items(sales: DataFrame) -> DataFrame:
 
     The latest line is the greatest by date, then invoice number, then the attributes themselves.
     """
-    lines = sales.where(F.col("item_number").isNotNull())
+    lines = filled(sales, "item_number")
     periods = materialize(
         lines.groupBy("item_number", *ITEM_ATTRIBUTES)
         .agg(F.min("sales_date").alias("first_sold"), F.max("sales_date").alias("last_sold"))
@@ -31,12 +33,18 @@ def current_items(sales: DataFrame) -> DataFrame:
         )
     )
     # Picking a greatest row needs a sort, so it is done on the lines of each item's last day only.
-    last_day = join_null_safe(lines.withColumnRenamed("sales_date", "last_sold"), periods, ["item_number", "last_sold"])
+    dated = lines.withColumnRenamed("sales_date", "last_sold")
+    last_day = join_lookup(dated, periods, ["item_number", "last_sold"], nulls_match=True)
     newest_first = [F.desc_nulls_last(name) for name in ("invoice_number", *ITEM_ATTRIBUTES)]
     latest = first_per_group(last_day, ["item_number"], newest_first)
     return latest.select("item_number", *ITEM_ATTRIBUTES, "first_sold", "last_sold", "version_count")
 
 
+def with_current_item(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Add to each row its item's attributes from :func:`current_items`. No row is lost or repeated."""
+    return join_lookup(rows, materialize(items.select("item_number", *ITEM_ATTRIBUTES)), ["item_number"], "left")
+
+
 def store_history(sales: DataFrame) -> DataFrame:
     """One row per store and unbroken run of dates with the same name, address and coordinates.
 
@@ -44,13 +52,9 @@ def store_history(sales: DataFrame) -> DataFrame:
     and null for the current version, so a store's periods neither overlap nor leave gaps. The windows
     see one row per store and date, however many lines a store has.
     """
-    counted = (
-        sales.where(F.col("store_number").isNotNull() & F.col("sales_date").isNotNull())
-        .groupBy("store_number", F.col("sales_date").alias("valid_from"), *STORE_ATTRIBUTES)
-        .count()
-    )
-    commonest_first = [F.desc("count"), *(F.asc_nulls_last(name) for name in STORE_ATTRIBUTES)]
-    daily = first_per_group(counted, ["store_number", "valid_from"], commonest_first)
+    day = ["store_number", "valid_from"]
+    counted = filled(sales.withColumnRenamed("sales_date", "valid_from"), *day).groupBy(*day, *STORE_ATTRIBUTES).count()
+    daily = first_per_group(counted, day, [F.desc("count"), *(F.asc_nulls_last(name) for name in STORE_ATTRIBUTES)])
 
     by_date = Window.partitionBy("store_number").orderBy("valid_from")
     version = F.struct(*STORE_ATTRIBUTES)
@@ -64,3 +68,9 @@ def store_history(sales: DataFrame) -> DataFrame:
         valid_to.isNull().alias("is_current"),
         F.row_number().over(by_date).alias("version_number"),
     )
+
+
+def with_store_version(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to each row the version from :func:`store_history` that was in force on its ``sales_date``."""
+    versions = history.select("store_number", "valid_from", "version_number", *STORE_ATTRIBUTES)
+    return join_as_of(rows, versions, ["store_number"], "sales_date", since="valid_from").drop("valid_from")

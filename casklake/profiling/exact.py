@@ -34,8 +34,16 @@ def one_row_each(rows: DataFrame, summaries: Sequence[Mapping[str, Column]]) ->
 
 
 def preview(rows: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows when sorted by all columns, nulls last: the same in any input order."""
-    return rows.orderBy(*(F.asc_nulls_last(name) for name in rows.columns)).limit(n)
+    """The first ``n`` rows when sorted by all columns, nulls last: the same in any input order.
+
+    The first column alone tells where those rows end, so the others are read only up to there.
+    """
+    order = [F.asc_nulls_last(name) for name in rows.columns]
+    leading = F.col(rows.columns[0])
+    smallest = [value for (value,) in rows.select(leading).orderBy(order[0]).take(n)]
+    if smallest and smallest[-1] is not None:
+        rows = rows.where(leading <= smallest[-1])
+    return rows.orderBy(*order).limit(n)
 
 
 def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,23 +69,23 @@ def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes and exact quartiles of its finite values."""
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        doubles = rows.select(*(F.col(column).cast("double") for column in numeric_columns(rows)))
-        return doubles.unpivot([], None, "column_name", "value").withColumn("table_name", F.lit(name))
-
     spark = next(iter(tables.values())).sparkSession
-    names = [(name, column) for name, rows in tables.items() for column in numeric_columns(rows)]
-    values = stack(cells(name, rows) for name, rows in tables.items() if numeric_columns(rows))
-    distribution = value_distribution(values.where(is_finite("value")), "value", _COLUMN)
+    # Cells are grouped by a number for their column, which is much cheaper than by its two names.
+    names, cells = [], [small_frame(spark, [], "column int, value double")]
+    for table, rows in tables.items():
+        if columns := numeric_columns(rows):
+            values = rows.select(F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))))
+            cells.append(values.select(F.col("pos") + len(names), "col").toDF("column", "value"))
+            names += [(number, table, name) for number, name in enumerate(columns, start=len(names))]
+    distribution = value_distribution(stack(cells).where(is_finite("value")), "value", ["column"])
 
     value, occurrences, n = F.col("value"), F.col("occurrences"), F.sum("occurrences")
     mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(value * occurrences) / n)
-    means = distribution.groupBy(*_COLUMN).agg(mean.alias("mean"))
+    means = distribution.groupBy("column").agg(mean.alias("mean"))
     squared_deviations = F.sum(F.pow(value - F.col("mean"), 2) * occurrences)
     statistics = (
-        distribution.join(means, _COLUMN)
-        .groupBy(*_COLUMN)
+        distribution.join(F.broadcast(means), "column")
+        .groupBy("column")
         .agg(
             n.alias("value_count"),
             F.max("mean").alias("mean"),
@@ -89,8 +97,8 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(value).alias("maximum"),
         )
     )
-    every_column = small_frame(spark, names, "table_name string, column_name string")
-    return every_column.join(statistics, _COLUMN, "left").fillna({"value_count": 0})
+    every_column = small_frame(spark, names, "column int, table_name string, column_name string")
+    return every_column.join(statistics, "column", "left").drop("column").fillna({"value_count": 0})
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

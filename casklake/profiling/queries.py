@@ -67,7 +67,8 @@ def preview_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable one-percent sample that covers every county, and save it as CSV for a notebook."""
     sales = Staging(spark, data_dir).table("staging_sales")
-    sample = materialize(stratified_sample(sales, "county_number", fraction=0.01, seed=42))
+    near_key = ("invoice_number", "sales_date", "store_number", "item_number")
+    sample = materialize(stratified_sample(sales, "county_number", fraction=0.01, seed=42, near_key=near_key))
     text_files.write_headered_csv(sample, scratch_path(spark, "sample"))
     return sample
 

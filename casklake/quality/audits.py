@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casklake.functions.numbers import is_finite, sum_amounts
 from casklake.operators.frames import filled, stack
+from casklake.operators.joins import join_lookup
 from casklake.operators.quantiles import exact_percentiles
 from casklake.schemas import DIMENSION_COLUMNS
 from casklake.sources.scratch import materialize
@@ -40,7 +41,7 @@ def invoice_number_problems(sales: DataFrame) -> DataFrame:
         .otherwise("conflicting")
     )
     return (
-        hashed.join(suspects, "number_hash", "left_semi")
+        join_lookup(hashed, suspects, ["number_hash"], "left_semi")
         .groupBy(*sales.columns)
         .count()
         .groupBy("invoice_number")
@@ -126,8 +127,6 @@ def outliers(sales: DataFrame, spreads: int = 3) -> DataFrame:
         (F.col("q1") - reach).cast("decimal(14,4)").alias("lower_fence"),
         (F.col("q3") + reach).cast("decimal(14,4)").alias("upper_fence"),
     )
-    return (
-        lines.join(materialize(fences), "item_number")
-        .where(~F.col("sales_usd").between(F.col("lower_fence"), F.col("upper_fence")))
-        .select("invoice_number", "sales_date", "store_number", "item_number", "sales_usd", "lower_fence", "upper_fence")
-    )
+    shown = lines.select("invoice_number", "sales_date", "store_number", "item_number", "sales_usd")
+    fenced = join_lookup(shown, materialize(fences), ["item_number"])
+    return fenced.where(~F.col("sales_usd").between(F.col("lower_fence"), F.col("upper_fence")))

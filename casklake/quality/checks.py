@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casklake.functions.numbers import sum_units
+from casklake.functions.numbers import sum_amounts, sum_units
 from casklake.operators.frames import filled, stack
-from casklake.schemas import DIMENSIONS, FACT
+from casklake.plans.star import with_month
+from casklake.schemas import DIMENSIONS, FACT, MONTH
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,26 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(reports)
 
 
+def reconcile_fact(sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per month, the rows and spend of the source lines against the fact's, and whether they agree.
+
+    They differ where repeated weather rows have multiplied the sales of a county-month.
+    """
+    sides = {"source": sales, "fact": fact}
+    totals = stack(
+        with_month(rows)
+        .groupBy(*MONTH)
+        .agg(F.count("*").alias(f"{side}_rows"), F.sum("sales_usd").alias(f"{side}_spend"))
+        for side, rows in sides.items()
+    )
+    compared = totals.groupBy(*MONTH).agg(
+        *(sum_units(f"{side}_rows").alias(f"{side}_rows") for side in sides),
+        *(sum_amounts(f"{side}_spend").alias(f"{side}_spend") for side in sides),
+    )
+    agree = (F.col("source_rows") == F.col("fact_rows")) & (F.col("source_spend") == F.col("fact_spend"))
+    return compared.withColumn("passed", agree)
+
+
 def enforce(report: DataFrame, strict: bool) -> None:
     """Log the failed checks of a report, and raise :class:`QualityError` if ``strict``."""
     failures = sorted(

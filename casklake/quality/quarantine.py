@@ -20,16 +20,16 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     The ``reason`` is the first that applies of ``field_count`` (not exactly 24 fields), ``missing_invoice``
     and ``bad_value``, for which ``bad_columns`` names the filled fields that do not fit their type.
     """
-    fields = F.col("fields")
+    split = split_line(F.col("line"), [f"{name}_text" for name in SALES.names])
     typed = (
         lines.where(has_text(F.col("line")))
-        .select("file_name", "line", split_line(F.col("line"), SALES.names).alias("fields"))
-        .withColumns({field.name: parse_field(fields[field.name], field.dataType) for field in SALES})
+        .select("file_name", "line", F.inline(F.array(split)))
+        .withColumns({field.name: parse_field(F.col(f"{field.name}_text"), field.dataType) for field in SALES})
     )
     converted = [field.name for field in SALES if field.dataType != TEXT]
-    unfit = F.concat_ws(",", *(F.when(F.isnotnull(fields[name]) & F.isnull(name), name) for name in converted))
+    unfit = F.concat_ws(",", *(F.when(F.isnotnull(f"{name}_text") & F.isnull(name), name) for name in converted))
     reason = (
-        F.when(F.isnotnull(fields[MISCOUNTED]), "field_count")
+        F.when(F.isnotnull(MISCOUNTED), "field_count")
         .when(F.isnull("invoice_number"), "missing_invoice")
         .when(F.col("unfit") != "", "bad_value")
     )

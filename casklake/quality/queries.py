@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from casklake.plans import star
 from casklake.plans.staging import Staging
-from casklake.quality import audits, checks, quarantine, repairs, spellings
-from casklake.sources.scratch import materialize, scratch_path
+from casklake.quality import audits, checks, drift, quarantine, repairs, spellings
+from casklake.sources.scratch import scratch_path
 
 
 def lake_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,19 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_foreign_keys(star.star_schema(staging.sales(), staging.holidays(), staging.weather()))
 
 
+def reconcile_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the fact's rows and spend with those of the source lines, month by month."""
+    staging = Staging(spark, data_dir)
+    sales = staging.sales()
+    return checks.reconcile_fact(sales, star.sales_fact(sales, staging.weather()))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each delivery's missing values per column with the history's, and flag sudden rises."""
+    staging = Staging(spark, data_dir)
+    return drift.missing_value_drift(staging.table("weekly_sales"), staging.table("staging_sales"))
+
+
 def filter_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows behind a failed null-key check: those without an invoice number."""
     staging = Staging(spark, data_dir)
@@ -66,6 +79,12 @@ def fill_missing_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.recover_counties(Staging(spark, data_dir).sales())
 
 
+def estimate_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate a temperature for each county-month that has sales but no reading."""
+    staging = Staging(spark, data_dir)
+    return repairs.estimate_temperatures(staging.sales(), staging.weather())
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of nearly equal labels, as candidates for new cleansing rules."""
     return spellings.spelling_variants(Staging(spark, data_dir).table("staging_sales"))
@@ -79,5 +98,5 @@ def propose_cleansing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_cleansing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged sales with every category, county and vendor name in its proposed standard form."""
-    rules = materialize(propose_cleansing_rules(spark, data_dir))
+    rules = propose_cleansing_rules(spark, data_dir)
     return spellings.apply_rules(Staging(spark, data_dir).table("staging_sales"), rules)

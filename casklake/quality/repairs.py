@@ -1,11 +1,16 @@
-"""Recovering values that a sales line lacks from the lines around it."""
+"""Recovering what sales lines lack from the data around them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casklake.analytics.weather import monthly_temperatures
 from casklake.operators.frames import filled
+from casklake.operators.joins import join_lookup
+from casklake.quality.audits import weather_gaps
+from casklake.schemas import COUNTY_MONTH
+from casklake.sources.scratch import materialize
 
 
 def recover_counties(sales: DataFrame) -> DataFrame:
@@ -26,14 +31,33 @@ def recover_counties(sales: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("store_number").orderBy("sales_date")
     latest_so_far = F.max(donor).over(by_date)
     earliest = F.min(donor).over(by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    donors = days.withColumn("donor", F.coalesce(latest_so_far, earliest)).where("has_gap")
+    donors = (
+        days.withColumn("donor", F.coalesce(latest_so_far, earliest))
+        .where("has_gap")
+        .select(*day, F.col("donor.county").alias("filled_county"), F.col("donor.sales_date").alias("source_date"))
+    )
+    gaps = sales.where(F.isnull("county")).select("invoice_number", *day)
+    return join_lookup(gaps, materialize(donors), day, "left")
+
+
+def estimate_temperatures(sales: DataFrame, weather: DataFrame) -> DataFrame:
+    """A stand-in temperature for each county-month that has sales but no reading, if others have one that month.
+
+    It is the month's mean over all counties, plus what this county usually differs from that mean. The ``basis``
+    is ``county_offset``, or ``month_mean`` for a county that has no reading at all.
+    """
+    readings = filled(monthly_temperatures(weather), *COUNTY_MONTH).toDF("county", "year", "month", "temperature")
+    means = readings.groupBy("year", "month").agg(F.avg("temperature").alias("month_mean"))
+    offsets = (
+        readings.join(means, ["year", "month"])
+        .groupBy("county")
+        .agg(F.avg(F.col("temperature") - F.col("month_mean")).alias("offset"))
+    )
+    estimate = (F.col("month_mean") + F.coalesce("offset", F.lit(0.0))).alias("estimated_temp")
+    basis = F.when(F.isnull("offset"), "month_mean").otherwise("county_offset").alias("basis")
     return (
-        sales.where(F.isnull("county"))
-        .join(donors.select(*day, "donor"), day, "left")
-        .select(
-            "invoice_number",
-            *day,
-            F.col("donor.county").alias("filled_county"),
-            F.col("donor.sales_date").alias("source_date"),
-        )
+        weather_gaps(sales, weather)
+        .join(means, ["year", "month"])
+        .join(offsets, "county", "left")
+        .select("county", "year", "month", "line_count", estimate, basis)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casklake.functions.text import fold, straighten_apostrophes, words
 from casklake.operators.edit_distance import pairs_within_one_edit
 from casklake.operators.frames import filled, stack
+from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import first_per_group, most_frequent
 from casklake.sources.scratch import materialize
 
@@ -84,10 +85,11 @@ def propose_rules(sales: DataFrame, holidays: DataFrame, weather: DataFrame) ->
 
 def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str] = tuple(CODED_LABELS)) -> DataFrame:
     """Replace spellings by their standard forms. ``rules`` is a table like :func:`propose_rules` returns."""
-    names = rows.columns
+    rules = materialize(rules)
     for column in columns:
         own = rules.where(F.col("column_name") == column).select(F.col("spelling").alias(column), "standard_form")
-        rows = rows.join(own, column, "left").withColumn(column, F.coalesce("standard_form", column)).select(*names)
+        matched = join_lookup(rows, own, [column], "left")
+        rows = matched.withColumn(column, F.coalesce("standard_form", column)).drop("standard_form")
     return rows
 
 

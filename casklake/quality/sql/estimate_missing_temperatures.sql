@@ -1,0 +1,13 @@
+-- uses: weather_match_gaps
+WITH readings AS (
+    SELECT county, year, month, avg(average_temperature) AS temperature,
+           avg(avg(average_temperature)) OVER (PARTITION BY year, month) AS month_mean
+    FROM staging_weather
+    WHERE COLUMNS(['county', 'year', 'month']) IS NOT NULL AND isfinite(average_temperature)
+    GROUP BY county, year, month
+)
+SELECT county, year, month, line_count, month_mean + coalesce(county_offset, 0) AS estimated_temp,
+       CASE WHEN county_offset IS NULL THEN 'month_mean' ELSE 'county_offset' END AS basis
+FROM weather_match_gaps
+JOIN (SELECT year, month, min(month_mean) AS month_mean FROM readings GROUP BY ALL) USING (year, month)
+LEFT JOIN (SELECT county, avg(temperature - month_mean) AS county_offset FROM readings GROUP BY ALL) USING (county)

@@ -95,6 +95,9 @@ DIMENSION_COLUMNS = {
     "stores": ("store_number", "store_name", "address", "city", "zipcode", "latitude", "longitude"),
 }
 
+# The fields of a sales line that describe its store, before the location is split into coordinates.
+STORE_FIELDS = ("store_name", "address", "city", "zipcode", "store_location")
+
 DIMENSIONS = (*DIMENSION_COLUMNS, "time")
 FACT = "liquor_sales"
 LAKE_TABLES = (*DIMENSIONS, FACT)
@@ -114,3 +117,14 @@ FACT_COLUMNS = (
     "sales_usd",
     "climate_temp",
 )
+
+# The columns that a fact is partitioned by, and the key on which sales find their weather.
+MONTH = ["sales_year", "sales_month"]
+COUNTY_MONTH = ["county", *MONTH]
+
+# Of several delivered records with one invoice number, the greatest by these columns wins.
+VERSION = ["delivery_date", "record_id"]
+
+# Kept beside each row of an updatable fact: the county name that weather is matched on, which of several
+# readings the row carries, and the delivered record that it came from (null for the starting load).
+LINEAGE_COLUMNS = ("county", "reading_number", *VERSION)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -30,20 +34,22 @@ class Location:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def read_text(self) -> str:
+    def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a new file; an existing one is never overwritten."""
-        stream = self._files.create(self._path, False)
+    def write_json(self, value: Any) -> None:
+        """Write a new file, which appears whole or not at all. An existing one is never overwritten."""
+        draft = Location(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(json.dumps(value, indent=1).encode()))
         finally:
             stream.close()
+        draft.rename_to(self)
 
     def rename_to(self, target: Location) -> None:
         """Move to a path that must still be free."""

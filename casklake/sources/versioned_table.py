@@ -1,19 +1,16 @@
 """A Parquet table whose updates take effect whole or not at all.
 
-Each write goes to a new ``load=`` folder and then adds a numbered JSON record that lists the
-folders now in force::
+Spark cannot overwrite a folder that the same job reads, and an overwrite that stops halfway loses rows. So
+each write goes to a new ``load=`` folder, and then adds a numbered record of the folders now in force::
 
-    items/load=000001-9f2c41d7/part-00000.parquet
-    items/_commits/000001.json
+    daily_totals/load=000001-9f2c41d7/part-00000.parquet
+    daily_totals/_versions/000001.json
 
-Readers follow the newest record. So a job that stops halfway leaves the table as it was, and a job
-may read the table that it is rewriting. No file is ever changed or removed. A table has one writer
-at a time.
+Readers follow the newest record. No file is ever changed or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -25,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from casklake.operators.frames import small_frame
 from casklake.sources.location import Location
+from casklake.sources.parquet import write_parquet
 
 # The values of a row's partition columns, as text.
 Partition = tuple[str | None, ...]
@@ -34,42 +32,42 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int
+class _Version:
+    number: int
     schema: dict
     partition_by: list[str]
     folders: list[str]
     mark: int | None
 
 
-class StoredTable:
+class VersionedTable:
     """The table at ``path``, as it stood when this object was made or last wrote to it.
 
-    A write may carry a ``mark``, such as the number of the run or batch behind it. It is committed
-    together with the rows, which lets a restarted job see how far it had come.
+    A write may carry a ``mark``, such as the number of the batch behind it. It is recorded together with
+    the rows, which lets a restarted job see how far it had come.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._location = Location(spark, path)
-        records = self._location.matching("_commits/*.json")
+        records = self._location.matching("_versions/*.json")
         newest = max(records, key=lambda name: (len(name), name), default=None)
-        self._commit = _Commit(**json.loads((self._location / newest).read_text())) if newest else None
+        self._newest = _Version(**(self._location / newest).read_json()) if newest else None
 
     def exists(self) -> bool:
         """Whether a write has been completed. A partly written table does not exist."""
-        return self._commit is not None
+        return self._newest is not None
 
     @property
     def version(self) -> int:
         """The number of completed writes."""
-        return self._commit.version if self._commit else 0
+        return self._newest.number if self._newest else 0
 
     @property
     def mark(self) -> int | None:
         """The mark of the latest write."""
-        return self._commit.mark if self._commit else None
+        return self._newest.mark if self._newest else None
 
     @property
     def schema(self) -> StructType:
@@ -93,14 +91,23 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions of this table that the rows belong to."""
-        columns = [F.col(name).cast("string") for name in self._current().partition_by]
-        return {tuple(values) for values in rows.select(*columns).distinct().collect()}
+        keys = rows.select(*self._current().partition_by).distinct()
+        as_text = [F.col(name).cast("string") for name in keys.columns]
+        return {tuple(values) for values in keys.select(*as_text).collect()}
+
+    def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> VersionedTable:
+        """Start an empty table unless one is there."""
+        if not self.exists():
+            self._record(schema, partition_by, [], None)
+        return self
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None) -> None:
         """Make the rows the table's whole content."""
-        self._record(rows.schema, partition_by, self.stage(rows, partition_by), mark)
+        self._record(rows.schema, partition_by, self._load(rows, partition_by), mark)
 
-    def append(self, rows: DataFrame, replacing: Collection[Partition] = (), mark: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, replacing: Collection[Partition] = (), mark: int | None = None, rebalance: bool = True
+    ) -> None:
         """Add the rows and, in the same step, retire what the ``replacing`` partitions held.
 
         A table that does not exist yet is started, unpartitioned. Without a ``mark`` the old one stays.
@@ -108,62 +115,39 @@ class StoredTable:
         if not self.exists():
             self.write(rows, mark=mark)
             return
-        commit, schema = self._current(), self.schema
-        kept = [folder for folder in commit.folders if _partition_of(folder) not in replacing]
-        added = self.stage(rows.select(*schema.names).to(schema), commit.partition_by)
-        self._record(schema, commit.partition_by, kept + added, commit.mark if mark is None else mark)
-
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add one copy of each row that is not stored yet, comparing all columns with nulls equal."""
-        distinct = rows.distinct()
-        self.append(distinct.select(*self.schema.names).subtract(self.read()) if self.exists() else distinct)
-
-    def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Start an empty table unless one is there."""
-        if not self.exists():
-            self._record(schema, partition_by, [], None)
-        return self
-
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
-        """Write the rows to a new load that readers do not see yet, and return its folders."""
-        load = f"load={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        write_parquet(rows, f"{self.path}/{load}", partition_by)
-        return self._location.matching("/".join([load, *(f"{name}=*" for name in partition_by)]))
-
-    def retired_loads(self) -> list[str]:
-        """Replaced or abandoned loads, which a retention job may clear once no reader needs them."""
-        in_force = {folder.split("/")[0] for folder in self._current().folders}
-        being_written = f"load={self.version + 1:06d}-"
+        current, schema = self._current(), self.schema
+        kept = [folder for folder in current.folders if _partition_of(folder) not in replacing]
+        added = self._load(rows.select(*schema.names).to(schema), current.partition_by, rebalance)
+        self._record(schema, current.partition_by, kept + added, current.mark if mark is None else mark)
+
+    def retired_folders(self) -> list[str]:
+        """Replaced or abandoned folders, which a retention job may clear once no reader needs them."""
+        current = self._current()
+        in_force, being_written = set(current.folders), f"load={self.version + 1:06d}-"
         return [
-            f"{self.path}/{load}"
-            for load in self._location.matching("load=*")
-            if load not in in_force and not load.startswith(being_written)
+            f"{self.path}/{folder}"
+            for folder in self._folders_of("load=*", current.partition_by)
+            if folder not in in_force and not folder.startswith(being_written)
         ]
 
-    def _current(self) -> _Commit:
-        if self._commit is None:
+    def _current(self) -> _Version:
+        if self._newest is None:
             raise FileNotFoundError(f"{self.path} holds no complete table")
-        return self._commit
-
-    def _record(
-        self, schema: StructType, partition_by: Sequence[str], folders: list[str], mark: int | None
-    ) -> None:
-        commit = _Commit(self.version + 1, schema.toNullable().jsonValue(), list(partition_by), folders, mark)
-        draft = self._location / f"_commits/{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(asdict(commit), indent=1))
-        draft.rename_to(self._location / f"_commits/{commit.version:06d}.json")
-        self._commit = commit
+        return self._newest
 
+    def _load(self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> list[str]:
+        """Write the rows to a new load that readers do not see yet, and return its folders."""
+        load = f"load={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        write_parquet(rows, f"{self.path}/{load}", partition_by, rebalance)
+        return self._folders_of(load, partition_by)
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet to a new folder, with a subfolder for each value of ``partition_by``.
+    def _folders_of(self, load: str, partition_by: Sequence[str]) -> list[str]:
+        return self._location.matching("/".join([load, *(f"{name}=*" for name in partition_by)]))
 
-    Partitioned rows are rebalanced first: Spark gathers small partitions into few files and spreads
-    a large one over many tasks.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    def _record(self, schema: StructType, partition_by: Sequence[str], folders: list[str], mark: int | None) -> None:
+        version = _Version(self.version + 1, schema.toNullable().jsonValue(), list(partition_by), folders, mark)
+        (self._location / f"_versions/{version.number:06d}.json").write_json(asdict(version))
+        self._newest = version
 
 
 def _partition_of(folder: str) -> Partition:

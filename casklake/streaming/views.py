@@ -15,10 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casklake.functions.geo import split_point
 from casklake.functions.numbers import sum_amounts, sum_units
-from casklake.maintenance.deliveries import LINE_FIGURES, VERSION, LineLedger
+from casklake.maintenance.deliveries import LINE_FIGURES, LineLedger
 from casklake.operators.frames import filled, stack
 from casklake.plans.versions import STORE_ATTRIBUTES
-from casklake.sources.stored_table import StoredTable
+from casklake.schemas import STORE_FIELDS, VERSION
+from casklake.sources.versioned_table import VersionedTable
 
 LATE_AFTER_DAYS = 7
 
@@ -51,8 +52,8 @@ class DeliveryView(ABC):
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch."""
 
-    def _stored(self, name: str = "table") -> StoredTable:
-        return StoredTable(self._spark, f"{self._root}/{name}")
+    def _stored(self, name: str = "table") -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._root}/{name}")
 
 
 class WeeklyTotals(DeliveryView):
@@ -91,7 +92,7 @@ class CurrentStores(DeliveryView):
     A late record of an old sale does not overwrite newer values.
     """
 
-    columns = ["store_number", "store_name", "address", "city", "zipcode", "store_location", "sales_date", *VERSION]
+    columns = ["store_number", *STORE_FIELDS, "sales_date", *VERSION]
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         stores = self._stored()
@@ -106,7 +107,8 @@ class CurrentStores(DeliveryView):
 
     def read(self) -> DataFrame:
         attributes = [f"latest.{name}" for name in STORE_ATTRIBUTES]
-        return super().read().select("store_number", *attributes, "first_sale", F.col("latest.sales_date").alias("last_sale"))
+        last_sale = F.col("latest.sales_date").alias("last_sale")
+        return super().read().select("store_number", *attributes, "first_sale", last_sale)
 
 
 class DeliveryMonitor(DeliveryView):
@@ -143,5 +145,5 @@ class DeliveryMonitor(DeliveryView):
         return stack([records.select("delivery_date", F.lit(1).alias("received_rows")), per_record])
 
 
-def _with_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
+def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
     return rows.unionByName(table.read()) if table.exists() else rows
