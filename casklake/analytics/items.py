@@ -15,13 +15,13 @@ from casklake.sources.scratch import materialize
 def margins(sales: DataFrame) -> DataFrame:
     """What stores paid against what the wholesaler paid, per item and year, at each line's own prices."""
     prices = ["item_retail_price", "item_cost_price"]
-    retail_value, cost_value = (F.sum(F.col("bottles") * F.col(price)).cast("decimal(31,2)") for price in prices)
+    retail, cost = (F.sum(F.col("bottles") * F.col(price)).cast("decimal(31,2)") for price in prices)
     return (
         filled(sales, "item_number", "sales_date", "bottles_sold", *prices)
         .groupBy("item_number", F.year("sales_date").alias("year"), *prices)
         .agg(F.sum("bottles_sold").alias("bottles"))
         .groupBy("item_number", "year")
-        .agg(F.sum("bottles").alias("total_bottles"), retail_value.alias("retail_value"), cost_value.alias("cost_value"))
+        .agg(F.sum("bottles").alias("total_bottles"), retail.alias("retail_value"), cost.alias("cost_value"))
         .withColumn("margin", F.col("retail_value") - F.col("cost_value"))
         .withColumn("markup", ratio("margin", "cost_value"))
     )
@@ -77,7 +77,8 @@ def launch_uptake(sales: DataFrame, weeks: int = 13, quiet_days: int = 90) -> Da
     periods = materialize(
         bought.groupBy("item_number").agg(F.min("sales_date").alias("launch_date"), F.max("sales_date").alias("last"))
     )
-    first_date, last_date = (F.lit(date).cast("date") for date in periods.agg(F.min("launch_date"), F.max("last")).first())
+    span = periods.agg(F.min("launch_date"), F.max("last")).first()
+    first_date, last_date = (F.lit(date).cast("date") for date in span)
     launches = periods.where(F.datediff("launch_date", first_date) >= quiet_days).drop("last")
 
     item_week = ["item_number", "week_number"]

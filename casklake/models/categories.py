@@ -52,7 +52,8 @@ def predict_categories(sales: DataFrame, test_days: int = 365) -> DataFrame:
 def _each_term(description: str) -> Column:
     singles = words(description)
     following = F.slice(singles, 2, F.size(singles))
-    pairs = F.zip_with(singles, following, lambda word, after: F.concat(word, F.lit(" "), F.coalesce(after, F.lit("$"))))
+    # The last word, which often names the kind of drink, is paired with an end mark.
+    pairs = F.zip_with(singles, following, lambda word, after: F.concat_ws(" ", word, F.coalesce(after, F.lit("$"))))
     return F.explode(F.array_union(singles, pairs))
 
 

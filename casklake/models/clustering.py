@@ -35,11 +35,11 @@ def assign_clusters(points: DataFrame, key: str, k: int, seed: int, starts: int
     def fit(start: int) -> KMeansModel:
         return KMeans(k=k, seed=seed + start, predictionCol="cluster", maxIter=100, initSteps=3).fit(features)
 
-    def shortcomings(model: KMeansModel) -> tuple[int, float]:
-        return possible - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
-
     for first in range(0, _MAX_STARTS, starts):
-        best = min(run_side_by_side(points.sparkSession, fit, range(first, first + starts)), key=shortcomings)
-        if shortcomings(best)[0] == 0:
-            break
-    return best.transform(points)
+        models = run_side_by_side(points.sparkSession, fit, range(first, first + starts))
+        # Runs that reach the same clusters differ only by rounding, which must not decide between them.
+        models.sort(key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
+        for model in models:
+            if sum(size > 0 for size in model.summary.clusterSizes) == possible:
+                return model.transform(points)
+    return models[0].transform(points)

@@ -49,7 +49,9 @@ def _forecast(history: DataFrame, seen: range, ahead: range, half_life: float) -
     latest = ahead.start - 1
     decay = 0.5 ** (1 / half_life)
     # Months without sales have no row but still count, so their weights come from the calendar.
-    season_weights = [sum(decay ** (latest - month) for month in seen if month % 12 == season) + 0.0 for season in range(12)]
+    season_weights = [0.0] * 12
+    for month in seen:
+        season_weights[month % 12] += decay ** (latest - month)
     exposure = F.sum(F.col("factor") * F.get(F.lit(season_weights), "season")).over(Window.partitionBy("category_name"))
     seasons = _seasonal_factors(history, seen).withColumn("exposure", exposure)
 

@@ -37,7 +37,8 @@ def store_profiles(sales: DataFrame) -> DataFrame:
 
 def store_segments(sales: DataFrame, segments: int = 5, seed: int = 42, starts: int = 4) -> DataFrame:
     """Cluster the stores' profiles by k-means, with each store's squared distance to its segment's mean."""
-    assigned = assign_clusters(materialize(store_profiles(sales)), "store_number", segments, seed, starts)
+    profiles = materialize(store_profiles(sales))
+    assigned = materialize(assign_clusters(profiles, "store_number", segments, seed, starts))
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with(vector_to_array(F.col("features")), "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("squared_distance")

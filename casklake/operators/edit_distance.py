@@ -7,7 +7,7 @@ place. So only true matches ever meet, apart from hash collisions, which a last
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import spread, stack
@@ -30,43 +30,50 @@ def pairs_within_one_edit(rows: DataFrame, text: str, group: str, block_length:
     shortened = (
         _blocks(texts, block_length, block_length)
         .where(F.col("inside") != "")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("inside"))))
-        .select("first", "place", F.xxhash64("outside", F.overlay("inside", F.lit(""), "place", 1)).alias("rest"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), F.length("inside"))))
+        .select(
+            "first",
+            (F.col("start") + F.col("offset")).alias("place"),
+            F.xxhash64("outside", _without(F.col("inside"), "offset")).alias("rest"),
+        )
         .hint("merge")
     )
     one_short = _blocks(texts, block_length, block_length - 1).select(
         F.col("first").alias("second"), F.xxhash64("outside", "inside").alias("rest")
     )
-    equal = texts.withColumn("second", F.col("first"))
+    equal = texts.select("first", F.col("first").alias("second"))
     deleted = shortened.join(one_short, "rest")
     replaced = shortened.join(shortened.withColumnRenamed("first", "second"), ["place", "rest"])
-    candidates = stack(
-        matches.select("first", "second")
-        for matches in (equal, deleted, replaced.where(F.col("first") < F.col("second")))
-    )
+    candidates = stack([equal, deleted, replaced.where(F.col("first") < F.col("second"))])
 
     def side(name: str) -> DataFrame:
         return rows.select(fingerprint.alias(name), F.struct(*rows.columns).alias(f"{name}_row"))
 
-    a, b = F.col("a"), F.col("b")
+    one, other = F.col("first_row"), F.col("second_row")
+    rest = _without(one[text], "place")
+    distance = F.when(one[text] == other[text], 0).when(rest.isin(other[text], _without(other[text], "place")), 1)
     return (
-        candidates.distinct()
+        candidates.groupBy("first", "second")
+        .agg(F.min("place").alias("place"))
         .join(side("second"), "second")
         .join(side("first"), "first")
-        .select(F.least("first_row", "second_row").alias("a"), F.greatest("first_row", "second_row").alias("b"))
-        .where((a != b) & (a[group] == b[group]))
+        .where((one != other) & (one[group] == other[group]) & distance.isNotNull())
+        .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"), distance.alias("distance"))
         .distinct()
-        .withColumn("distance", F.levenshtein(a[text], b[text], 1))
-        .where(F.col("distance") >= 0)
     )
 
 
+def _without(text: Column, place: str) -> Column:
+    return F.overlay(text, F.lit(""), place, 1)
+
+
 def _blocks(texts: DataFrame, step: int, length: int) -> DataFrame:
-    """From every ``step``-th place of each text: the ``length`` characters ``inside``, and a hash of the ``outside``."""
+    """After every ``step``-th ``start`` in each text: ``length`` characters ``inside``, and a hash of the rest."""
     start = F.col("start")
     before, after = F.left("text", start), F.substr("text", start + length + 1)
     return texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(step)))).select(
         "first",
+        "start",
         F.substr("text", start + 1, F.lit(length)).alias("inside"),
         F.xxhash64("group", before, after).alias("outside"),
     )

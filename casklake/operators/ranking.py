@@ -71,7 +71,7 @@ def running_sums(
     return (
         join_null_safe(sliced, carried, slice_key)
         .withColumns({name: F.col(f"_carried_{name}") + F.sum(name).over(so_far) for name in terms})
-        .drop(*(f"_carried_{name}" for name in terms))
+        .drop("_slice", *(f"_carried_{name}" for name in terms))
     )
 
 

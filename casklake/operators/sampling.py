@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import count_up, evaluated_once, run_side_by_side, stack
+from casklake.operators.frames import count_up, evaluated_once, run_side_by_side
 from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import number_rows
 from casklake.sources.scratch import materialize
@@ -56,10 +56,9 @@ def stratified_sample(
         .where(F.col("_crowded") | (best_usual_ticket < F.col("_cutoff")))
         .groupBy(*columns, "_content", "_quota", "_cutoff")
         .count()
+        .where((count > 1) | (_ticket(F.lit(1)) < F.col("_cutoff")))
     )
-    few = contenders.where(count <= _USUAL_COPIES).withColumn("_copy", F.explode(F.sequence(F.lit(1), count)))
-    many = count_up(contenders.where(count > _USUAL_COPIES), count, "_copy")
-    tickets = stack([few, many]).withColumn("_ticket", _ticket(F.col("_copy")))
+    tickets = count_up(contenders, count, "_copy").withColumn("_ticket", _ticket(F.col("_copy")))
     low_tickets = tickets.where(F.col("_ticket") < F.col("_cutoff")).select(*columns, "_quota", "_ticket")
     drawn = number_rows(low_tickets, "_place", ["_ticket", *columns], [stratum])
     return drawn.where(F.col("_place") <= F.col("_quota")).select(*columns)

@@ -106,8 +106,8 @@ class Lake:
             return []
         run = len(self._runs()) + 1
         self._location(f"_runs/{run:06d}.json").write_json(pending)
-        file_counts = dict.fromkeys(tables, files) if isinstance(files, int) else files or {}
-        run_side_by_side(self.spark, lambda name: self._publish(name, tables[name], run, file_counts.get(name)), pending)
+        counts = dict.fromkeys(tables, files) if isinstance(files, int) else files or {}
+        run_side_by_side(self.spark, lambda name: self._publish(name, tables[name], run, counts.get(name)), pending)
         return pending
 
     def progress(self) -> DataFrame:

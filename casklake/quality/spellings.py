@@ -19,6 +19,9 @@ LABEL_COLUMNS = ("category_name", "county", "city", "vendor_name", "description"
 # The sales labels that rules are proposed for, and the code that each one names.
 CODED_LABELS = {"category_name": "category", "county": "county_number", "vendor_name": "vendor_number"}
 
+# Spellings with the same letters make one form.
+_FORM = ["column_name", "letters"]
+
 # Accented Latin letters, and the plain letters that stand in for them when spellings are compared.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
@@ -117,19 +120,32 @@ def _families(sightings: DataFrame) -> DataFrame:
 
     A form is compared with that one leader only, so the work is linear however many forms a code has.
     """
-    form = ["column_name", "letters"]
-    sizes = sightings.groupBy(*form).agg(
+    sizes = sightings.groupBy(*_FORM).agg(
         F.sum("rows").alias("rows"), F.min("stems").alias("stems"), F.bool_or("in_weather").alias("in_weather")
     )
-    forms = sizes.join(most_frequent(sightings, form, "code", F.col("rows")), form)
-    leaders = first_per_group(forms, ["column_name", "code"], [F.desc("in_weather"), F.desc("rows"), "letters"]).select(
-        "column_name", "code", F.col("letters").alias("family"), F.col("stems").alias("family_stems")
-    )
+    forms = materialize(sizes.join(most_frequent(sightings, _FORM, "code", F.col("rows")), _FORM))
+    coded = ["column_name", "code"]
+    leaders = first_per_group(forms, coded, [F.desc("in_weather"), F.desc("rows"), "letters"])
+
     shorter = F.least(F.length("letters"), F.length("family"))
     cut_short = (F.startswith("letters", "family") | F.startswith("family", "letters")) & (shorter >= 4)
     mistyped = F.levenshtein("letters", "family", 2).between(0, shorter / 4)
-    shared_words = F.size(F.array_intersect("stems", "family_stems"))
-    reworded = shared_words * 2 > F.least(F.size("stems"), F.size("family_stems"))
-    # Two names that both have weather of their own are two counties.
-    resembles = (cut_short | mistyped | reworded) & ~F.col("in_weather")
-    return forms.join(leaders, ["column_name", "code"]).where(resembles).select(*form, "family")
+    shared_words = F.array_intersect("stems", "family_stems")
+    mostly_shared = F.size(shared_words) * 2 > F.least(F.size("stems"), F.size("family_stems"))
+    reworded = mostly_shared & F.arrays_overlap(shared_words, "telling_stems")
+    return (
+        # Two names that both have weather of their own are two counties.
+        forms.where(~F.col("in_weather"))
+        .join(_telling_stems(forms), _FORM, "left")
+        .join(leaders.select(*coded, F.col("letters").alias("family"), F.col("stems").alias("family_stems")), coded)
+        .where(cut_short | mistyped | reworded)
+        .select(*_FORM, "family")
+    )
+
+
+def _telling_stems(forms: DataFrame) -> DataFrame:
+    """Each form's words that no other code uses. Sharing a word like "Spirits" or "Day" proves nothing."""
+    word = ["column_name", "stem"]
+    uses = forms.withColumn("stem", F.explode("stems"))
+    telling = uses.groupBy(*word).agg((F.min("code") == F.max("code")).alias("telling")).where("telling")
+    return uses.join(telling, word, "left_semi").groupBy(*_FORM).agg(F.collect_set("stem").alias("telling_stems"))

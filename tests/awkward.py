@@ -12,7 +12,9 @@ import random
 from casklake import schemas
 
 DATES = [datetime.date(2016, 1, 1) + datetime.timedelta(days) for days in (*range(0, 800, 29), 1, 2, 27, 28, 185, 359)]
-COUNTIES = ["ASH VALE", "Ash Vale", "ash vale ", "O'VARN", "O'Varn", "ÉVRY", "évry", "McQuill", "MCQUILL", "", "North-end"]
+COUNTIES = [
+    "ASH VALE", "Ash Vale", "ash vale ", "O'VARN", "O'Varn", "ÉVRY", "évry", "McQuill", "MCQUILL", "", "North-end",
+]
 WEATHER_COUNTIES = ["Ash Vale", "O'varn", "Évry", "McQuill", "North-end", "Elsewhere", None]
 LOCATIONS = [
     "POINT (-101.3 45.25)", "POINT (-101.3 45.25)", "POINT (-101.30 45.250)", "POINT (-101.31 45.27)",
@@ -34,7 +36,9 @@ CHOICES = {
     ],
     "vendor_number": [1.0, 2.0, 3.0, 4.0, 5.0],
     "vendor_name": ["Acme", "ACME", "Acne", "Bolt & Sons", "a", "b", "ab", "ba"],
-    "description": ["Clear Vodka", "Clear  Vodka", "Dark Rum", "Éclair", "Zed", "zed", "y" * 1500 + "a", "y" * 1500 + "b"],
+    "description": [
+        "Clear Vodka", "Clear  Vodka", "Dark Rum", "Éclair", "Zed", "zed", "y" * 1500 + "a", "y" * 1500 + "b",
+    ],
     "pack": [6, 12],
     "bottle_volume": [750, 1005, 1750, 2**31 - 1],
     "item_cost_price": ["0.00", "5.00", "99999999.99"],
@@ -78,8 +82,9 @@ def _sales(rng: random.Random, count: int) -> list[dict]:
         line = {name: rng.choice(values) for name, values in CHOICES.items()}
         usual = random.Random(store + 100 * (rng.random() < 0.15))
         line |= {name: usual.choice(CHOICES[name]) for name in STORE_COLUMNS}
+        number = f"INV-{rng.randrange(25)}{rng.randrange(40):03d}"
         line |= {
-            "invoice_number": rng.choice([f"INV-{rng.randrange(25)}{rng.randrange(40):03d}"] * 30 + ["", "001", "inv-1001"]),
+            "invoice_number": rng.choice([number] * 30 + ["", "001", "inv-1001"]),
             "sales_date": rng.choice(DATES[item:28] if item > 6 else DATES),
             "store_number": float(store),
             "item_number": float(item),

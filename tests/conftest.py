@@ -9,15 +9,18 @@ from pyspark.sql import SparkSession
 
 from casklake.session import start_session
 from tests import awkward
-from tests.support import settings, write_staging
+from tests.support import AS_ON_A_CLUSTER, settings, write_staging
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -48,9 +51,13 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_staging(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three staging folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Treat small data like large data: partitions are not merged and nothing is broadcast."""
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 import datetime
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from itertools import zip_longest
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casklake import schemas
+from casklake.operators.joins import BROADCAST_LIMIT
 from casklake.plain_sql import plain_sql
 from casklake.plans import cleansing
 from casklake.plans.staging import TABLES
+from casklake.sources.location import Location
 
 day = datetime.date.fromisoformat
 
+# Settings under which small data takes the paths of large data: no broadcast, and no merging of partitions.
+AS_ON_A_CLUSTER = {
+    BROADCAST_LIMIT: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     """Rows given by column name; omitted columns are null, and dates and amounts may be text."""
@@ -124,11 +136,43 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+class Stop(Exception):
+    """Stands for the end of the process."""
+
+
+@contextmanager
+def stopped_before_recording(fragment: str, raised_as: type[Exception] = Stop) -> Iterator[None]:
+    """Stop the block's job after it has written files, just before it records them at a path with ``fragment``."""
+    write_json = Location.write_json
+
+    def write_or_stop(location: Location, value: object) -> None:
+        if fragment in str(location):
+            raise Stop
+        write_json(location, value)
+
+    with mock.patch.object(Location, "write_json", write_or_stop), pytest.raises(raised_as):
+        yield
