@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casklake.functions.numbers import sum_amounts, sum_units
 from casklake.maintenance.deliveries import LINE_FIGURES, LineLedger
 from casklake.operators.frames import filled, stack
-from casklake.operators.joins import join_lookup
+from casklake.operators.joins import join_lookup, keep_keys
 from casklake.sources.scratch import materialize
 from casklake.sources.versioned_table import VersionedTable
 
@@ -59,9 +59,9 @@ class DailyDashboard:
         self._ledger.record(deliveries)
         hidden = self._hide_corrected_lines()
         changed = [self._ledger.changes_since(self._totals.mark), hidden.where(F.col("entry") > self._totals.mark)]
-        dates = materialize(stack(lines.select("sales_date") for lines in changed).distinct())
+        dates = materialize(stack(lines.select("sales_date") for lines in changed).dropna().distinct())
 
-        from_history = join_lookup(self._history, dates, ["sales_date"], "left_semi")
+        from_history = keep_keys(self._history, dates, "sales_date")
         still_valid = join_lookup(from_history, hidden, ["invoice_number"], "left_anti")
         summed_again = daily_county_totals(stack([still_valid, self._ledger.current_lines(dates)]))
         unaffected = self.read().join(dates, "sales_date", "left_anti")

@@ -47,7 +47,7 @@ class DeliveryGate:
         def store(side: str) -> DataFrame:
             table, records = sides[side]
             dates = table.create_if_missing(records.schema, ["delivery_date"]).partitions_of(verdicts)
-            table.append(records, replacing=dates, rebalance=False)
+            table.append(records, replacing=dates, gather=False)
             return table.read(dates).groupBy("delivery_date").agg(F.count("*").alias(side))
 
         published, held = run_side_by_side(deliveries.sparkSession, store, list(sides))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casklake.functions.text import words
-from casklake.operators.frames import filled
+from casklake.operators.frames import filled, spread
+from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import most_frequent
 from casklake.sources.scratch import materialize
 
@@ -42,8 +43,9 @@ def predict_categories(sales: DataFrame, test_days: int = 365) -> DataFrame:
     """
     items = materialize(item_roles(sales, test_days))
     training = items.where(F.col("role") == "train").withColumnRenamed("known_category", "category")
-    ballots = items.select("description").distinct().withColumn("term", _each_term("description"))
-    elected = most_frequent(ballots.join(_votes(training), "term"), ["description"], "category", F.col("vote"))
+    terms = spread(items.select("description").distinct(), "description").withColumn("term", _each_term("description"))
+    ballots = join_lookup(terms, materialize(_votes(training)), ["term"])
+    elected = most_frequent(ballots, ["description"], "category", F.col("vote"))
     commonest = training.groupBy("category").count().agg(F.min_by("category", F.struct(-F.col("count"), "category")))
     predicted = F.coalesce("category", commonest.scalar()).alias("predicted_category")
     return items.join(elected, "description", "left").select(*items.columns, predicted)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casklake.functions.numbers import ratio
 from casklake.models.clustering import assign_clusters
-from casklake.operators.frames import filled, shuffle_partitions, stack
+from casklake.operators.frames import filled, stack
 from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import first_not_held, running_sums
 from casklake.sources.scratch import materialize
@@ -30,6 +30,8 @@ HALF_WEIGHT_DAYS = 180.0
 # A peer's purchase counts this many times more than another store's.
 PEER_WEIGHT = 200
 
+_PAIRS_PER_BLOCK = 2_000_000
+
 
 def recommend_and_test(sales: DataFrame, k: int = 5, holdout_days: int = 180) -> DataFrame:
     """Make offers without seeing the last ``holdout_days``, and tell which were ``bought_later`` in them."""
@@ -55,12 +57,13 @@ def recommend(purchases: DataFrame, k: int = 5, groups: int = 8, seed: int = 42)
 def peer_groups(history: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each store's ``peer_group``, from the number of ``lines`` that it has ordered of each item."""
     stores = history.select("store_number").distinct()
-    if history.isEmpty():
+    pair_count = history.count()
+    if not pair_count:
         return stores.withColumn("peer_group", F.lit(0))
     # ALS needs integer ids. Two stores with one hash merely land in the same group.
     ratings = history.select(F.hash("store_number"), F.hash("item_number"), F.log1p("lines"))
     als = ALS(implicitPrefs=True, rank=8, maxIter=5, regParam=0.05, seed=seed)
-    model = als.setNumBlocks(shuffle_partitions(history.sparkSession)).fit(ratings.toDF("user", "item", "rating"))
+    model = als.setNumBlocks(8 + pair_count // _PAIRS_PER_BLOCK).fit(ratings.toDF("user", "item", "rating"))
     # A taste is the direction of a store's factors; their length only tells how much it buys.
     factors = model.userFactors.select("id", array_to_vector("features").alias("factors"))
     tastes = Normalizer(inputCol="factors", outputCol="features").transform(factors)

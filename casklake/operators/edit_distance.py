@@ -7,10 +7,11 @@ place. So only true matches ever meet, apart from hash collisions, which a last
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import spread, stack
+from casklake.operators.frames import filled, spread, stack
+from casklake.sources.scratch import materialize
 
 # A long text is worked through in blocks of this many characters. What lies outside a block is hashed once
 # for the block, and not again for every character in it.
@@ -23,39 +24,19 @@ def pairs_within_one_edit(rows: DataFrame, text: str, group: str, block_length:
     Returns the two rows as the structs ``a`` and ``b``, with ``a < b``, and their ``distance``. Rows
     must be distinct, and are read several times.
     """
-    fingerprint = F.xxhash64(group, text)
-    texts = rows.select(fingerprint.alias("first"), F.col(group).alias("group"), F.col(text).alias("text"))
-    texts = spread(texts, "first").distinct()
-
-    shortened = (
-        _blocks(texts, block_length, block_length)
-        .where(F.col("inside") != "")
-        .withColumn("offset", F.explode(F.sequence(F.lit(1), F.length("inside"))))
-        .select(
-            "first",
-            (F.col("start") + F.col("offset")).alias("place"),
-            F.xxhash64("outside", _without(F.col("inside"), "offset")).alias("rest"),
-        )
-        .hint("merge")
-    )
-    one_short = _blocks(texts, block_length, block_length - 1).select(
-        F.col("first").alias("second"), F.xxhash64("outside", "inside").alias("rest")
-    )
-    equal = texts.select("first", F.col("first").alias("second"))
-    deleted = shortened.join(one_short, "rest")
-    replaced = shortened.join(shortened.withColumnRenamed("first", "second"), ["place", "rest"])
-    candidates = stack([equal, deleted, replaced.where(F.col("first") < F.col("second"))])
+    text_id = F.xxhash64(group, text)
+    texts = spread(rows.select(text_id, group, text).toDF("id", "group", "text"), "id").distinct()
+    equal = rows.groupBy(text_id.alias("first")).count().where(F.col("count") > 1).withColumn("second", F.col("first"))
+    candidates = stack([equal, _one_edit_candidates(texts, block_length)]).select("first", "second", "place")
 
     def side(name: str) -> DataFrame:
-        return rows.select(fingerprint.alias(name), F.struct(*rows.columns).alias(f"{name}_row"))
+        return rows.select(text_id.alias(name), F.struct(*rows.columns).alias(f"{name}_row"))
 
     one, other = F.col("first_row"), F.col("second_row")
     rest = _without(one[text], "place")
     distance = F.when(one[text] == other[text], 0).when(rest.isin(other[text], _without(other[text], "place")), 1)
     return (
-        candidates.groupBy("first", "second")
-        .agg(F.min("place").alias("place"))
-        .join(side("second"), "second")
+        candidates.join(side("second"), "second")
         .join(side("first"), "first")
         .where((one != other) & (one[group] == other[group]) & distance.isNotNull())
         .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"), distance.alias("distance"))
@@ -63,8 +44,28 @@ def pairs_within_one_edit(rows: DataFrame, text: str, group: str, block_length:
     )
 
 
-def _without(text: Column, place: str) -> Column:
-    return F.overlay(text, F.lit(""), place, 1)
+def _one_edit_candidates(texts: DataFrame, block_length: int) -> DataFrame:
+    """Ids of a ``first`` text and a ``second`` that lacks or replaces its character at ``place``."""
+    offset = F.explode(F.sequence(F.lit(1), F.length("inside")))
+    shortened = (
+        _blocks(texts, block_length, block_length)
+        .where(F.col("inside") != "")
+        .withColumn("offset", offset)
+        .withColumns({"inside": _without(F.col("inside"), "offset"), "place": F.col("start") + F.col("offset")})
+    )
+    # As the shorter text of a pair, a text has one character less in the block, and no place.
+    hashes = stack([shortened, _blocks(texts, block_length, block_length - 1)]).select(
+        F.xxhash64("outside", "inside").alias("hash"), "place", "id"
+    )
+    # A hash is shared by at most one text for each place in a block and letter of the alphabet.
+    same_hash = Window.partitionBy("hash")
+    flagged = hashes.withColumn("shared", F.min("id").over(same_hash) != F.max("id").over(same_hash))
+    shared = materialize(flagged.where("shared").drop("shared"))
+
+    firsts, seconds = filled(shared, "place").withColumnRenamed("id", "first"), shared.withColumnRenamed("id", "second")
+    deleted = firsts.join(seconds.where(F.isnull("place")).drop("place"), "hash")
+    replaced = firsts.join(seconds, ["hash", "place"]).where(F.col("first") < F.col("second"))
+    return stack([deleted, replaced]).groupBy("first", "second").agg(F.min("place").alias("place"))
 
 
 def _blocks(texts: DataFrame, step: int, length: int) -> DataFrame:
@@ -72,8 +73,12 @@ def _blocks(texts: DataFrame, step: int, length: int) -> DataFrame:
     start = F.col("start")
     before, after = F.left("text", start), F.substr("text", start + length + 1)
     return texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(step)))).select(
-        "first",
+        "id",
         "start",
         F.substr("text", start + 1, F.lit(length)).alias("inside"),
         F.xxhash64("group", before, after).alias("outside"),
     )
+
+
+def _without(text: Column, place: str) -> Column:
+    return F.overlay(text, F.lit(""), place, 1)

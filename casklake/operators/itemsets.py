@@ -59,13 +59,10 @@ def frequent_sets(baskets: Baskets, min_count: int) -> Iterator[DataFrame]:
     """
     singles = stack([baskets.packed.select(F.explode("items").alias("item")), baskets.bulk.select("item")])
     frequent = _at_least(singles.groupBy(F.col("item").alias("item_1")).count(), min_count)
-    occurrences = _add_later_item(baskets.packed, 1)
     bulk_only = _sets_frequent_in_bulk(baskets.bulk, min_count)
     for size in count(2):
         yield frequent
-        smaller = broadcast_if_small(frequent.drop("count"))
-        occurrences = _add_later_item(occurrences.join(smaller, _items(size - 1), "left_semi"), size)
-        counts = _with_frequent_subsets(occurrences, smaller, size).groupBy(*_items(size)).count()
+        counts = _candidates_in(baskets.packed, frequent, size).groupBy(*_items(size)).count()
         if baskets.bulk_total:
             counts = counts.where(F.col("count") + baskets.bulk_total >= min_count)
             if baskets.bulk_total >= min_count:
@@ -91,19 +88,27 @@ def _at_least(counts: DataFrame, min_count: int) -> DataFrame:
     return materialize(counts.where(F.col("count") >= min_count))
 
 
-def _add_later_item(occurrences: DataFrame, size: int) -> DataFrame:
-    """Extend each set by one of the ``items`` that follow it in its basket."""
-    extended = occurrences.select("*", F.posexplode("items").alias("place", f"item_{size}"))
-    return extended.select(*_items(size), F.slice("items", F.col("place") + 2, F.size("items")).alias("items"))
+def _candidates_in(packed: DataFrame, smaller: DataFrame, size: int) -> DataFrame:
+    """Each basket's sets of ``size`` items in which leaving out any one gives a ``smaller`` frequent set.
 
+    A set is built item by item, and given up as soon as no frequent set starts like it.
+    """
+    smaller = broadcast_if_small(smaller.drop("count"))
+    sets = packed.where(F.size("items") >= size)
+    for length in range(1, size):
+        sets = _add_later_item(sets, length).join(smaller, _items(length), "left_semi")
+    sets = _add_later_item(sets, size)
 
-def _with_frequent_subsets(occurrences: DataFrame, smaller: DataFrame, size: int) -> DataFrame:
-    """Keep the sets whose newest item is frequent together with any choice of all others but one."""
     *older, newest = _items(size)
     for others in combinations(older, size - 2):
-        subset = [*others, newest]
-        occurrences = occurrences.join(smaller.toDF(*subset), subset, "left_semi")
-    return occurrences
+        sets = sets.join(smaller.toDF(*others, newest), [*others, newest], "left_semi")
+    return sets
+
+
+def _add_later_item(sets: DataFrame, size: int) -> DataFrame:
+    """Extend each set by one of the ``items`` that follow it in its basket."""
+    extended = sets.select("*", F.posexplode("items").alias("place", f"item_{size}"))
+    return extended.select(*_items(size), F.slice("items", F.col("place") + 2, F.size("items")).alias("items"))
 
 
 def _add_bulk_counts(counts: DataFrame, bulk: DataFrame, size: int) -> DataFrame:

@@ -6,7 +6,6 @@ one both sides are shuffled, and keys that hold too many rows for one task are s
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from casklake.operators.frames import shuffle_partitions, small_frame
+from casklake.operators.skew import SALT, KeyCensus
 
 # The session setting for the most bytes that a broadcast table may take in memory, and its default.
 BROADCAST_LIMIT = "spark.casklake.broadcastLimit"
@@ -23,8 +22,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _BYTES_PER_ROW = 40
 _BYTES_PER_FIELD = 16
-_MAX_SALTS = 8192
-_BUCKETS_PER_SALT = 8
+_MAX_FILTER_VALUES = 200
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -58,8 +56,17 @@ def join_lookup(
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
     if rows.isStreaming:
         return _join(rows, lookup, keys, how, nulls_match)
-    salted, copied = _salt_hot_keys(rows, lookup, keys)
-    return _join(salted, copied.hint("merge"), [*keys, "_salt"], how, nulls_match).drop("_salt")
+    census = KeyCensus(rows, keys)
+    copies = census.once_per_salt(lookup).hint("merge")
+    return _join(census.salted(), copies, [*keys, SALT], how, nulls_match).drop(SALT)
+
+
+def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among the ``wanted`` ones. A few keys become a filter, which lets a scan skip files."""
+    values = [value for (value,) in wanted.select(key).take(_MAX_FILTER_VALUES + 1)]
+    if len(values) <= _MAX_FILTER_VALUES:
+        return rows.where(F.col(key).isin(values))
+    return join_lookup(rows, wanted, [key], "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,30 +79,3 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null
     equal = F.equal_null if nulls_match else operator.eq
     condition = reduce(operator.and_, (equal(F.col(key), F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each row a ``_salt``, and copy each lookup row once for every salt that its key uses.
-
-    Keys are counted in a bounded number of hash buckets, which needs no shuffle of the keys themselves. A
-    bucket gets as many salts as it has tasks' worth of rows. The salt follows the row's input partition, so
-    even identical rows are spread, and a task that is run again deals its rows out as before.
-    """
-    spark = rows.sparkSession
-    tasks = min(2 * shuffle_partitions(spark), _MAX_SALTS)
-    alike = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*alike), tasks * _BUCKETS_PER_SALT)
-
-    sizes = rows.groupBy(bucket).count().collect()
-    task_size = sum(size for _, size in sizes) / tasks
-    hot = [(number, math.ceil(size / task_size)) for number, size in sizes if size > task_size]
-    salt_counts = F.broadcast(small_frame(spark, hot, "_bucket bigint, _salts int"))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_bucket", bucket).join(salt_counts, "_bucket", "left").drop("_bucket")
-
-    return (
-        with_salt_count(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), salts)).drop("_salts"),
-        with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"),
-    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casklake.functions.geo import cartesian_km, distance_km
+from casklake.operators.frames import spread
 from casklake.operators.ranking import top_k_per_group
 from casklake.sources.scratch import materialize
 
@@ -32,9 +33,11 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, max_km: float) -> Da
         raise ValueError("k and max_km must be positive")
     points = materialize(points.select(key, "position"))
     # Of many points at one position, only the k + 1 smallest keys can be anybody's neighbour.
-    eligible = top_k_per_group(points, ["position"], [key], k + 1).withColumns(cartesian_km(F.col("position")))
-    gridded = eligible.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))).withColumns(
-        {f"cell_{axis}": _cell_of(F.col(axis), max_km) for axis in _AXES}
+    eligible = top_k_per_group(points, ["position"], [key], k + 1)
+    gridded = (
+        spread(eligible.withColumns(cartesian_km(F.col("position"))), key)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL))))
+        .withColumns({f"cell_{axis}": _cell_of(F.col(axis), max_km) for axis in _AXES})
     )
 
     residents = gridded.select(*_CELL, F.col(key).alias("neighbour"), F.col("position").alias("there"))

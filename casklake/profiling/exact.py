@@ -81,10 +81,11 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     value, occurrences, n = F.col("value"), F.col("occurrences"), F.sum("occurrences")
     mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(value * occurrences) / n)
-    means = distribution.groupBy("column").agg(mean.alias("mean"))
+    # One row per numeric column, so the schemas bound this broadcast.
+    means = F.broadcast(distribution.groupBy("column").agg(mean.alias("mean")))
     squared_deviations = F.sum(F.pow(value - F.col("mean"), 2) * occurrences)
     statistics = (
-        distribution.join(F.broadcast(means), "column")
+        distribution.join(means, "column")
         .groupBy("column")
         .agg(
             n.alias("value_count"),

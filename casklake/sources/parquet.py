@@ -6,17 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from casklake.operators.skew import gather_by
 from casklake.sources.location import Location
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True) -> None:
     """Write a new folder, with a subfolder for each value of ``partition_by``.
 
-    Partitioned rows are rebalanced first: Spark gathers small partitions into few files and spreads a large
-    one over many tasks. Rows that have just been shuffled evenly can do without.
+    Each partition's rows are gathered first, or else every task would leave a small file in every subfolder.
     """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-    balanced.write.partitionBy(*partition_by).parquet(path)
+    if partition_by and gather:
+        rows = gather_by(rows, partition_by)
+    rows.write.partitionBy(*partition_by).parquet(path)
 
 
 def append_missing(rows: DataFrame, path: str) -> None:

@@ -100,7 +100,16 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType | None =
     Without a schema, one is inferred in an extra pass.
     """
     reader = spark.read.options(multiLine=True, mode="DROPMALFORMED", allowSingleQuotes=False)
-    return reader.json(path, schema=schema)
+    records = reader.json(path, schema=schema).withColumn("_file", F.col("_metadata.file_path"))
+    return records.join(_files_with_trailer(spark, path), "_file", "left_anti").drop("_file")
+
+
+def _files_with_trailer(spark: SparkSession, path: str) -> DataFrame:
+    """Files that go on after their array. They are not valid JSON, but Spark would read them up to there."""
+    wrapped = F.concat(F.lit('{"array":'), "value", F.lit(',"ends":true}'))
+    has_trailer = F.json_array_length("value").isNotNull() & F.get_json_object(wrapped, "$.ends").isNull()
+    files = spark.read.text(path, wholetext=True)
+    return files.where(has_trailer).select(F.col("_metadata.file_path").alias("_file"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

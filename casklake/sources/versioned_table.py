@@ -106,18 +106,19 @@ class VersionedTable:
         self._record(rows.schema, partition_by, self._load(rows, partition_by), mark)
 
     def append(
-        self, rows: DataFrame, replacing: Collection[Partition] = (), mark: int | None = None, rebalance: bool = True
+        self, rows: DataFrame, replacing: Collection[Partition] = (), mark: int | None = None, gather: bool = True
     ) -> None:
         """Add the rows and, in the same step, retire what the ``replacing`` partitions held.
 
         A table that does not exist yet is started, unpartitioned. Without a ``mark`` the old one stays.
+        ``gather`` is that of :func:`~casklake.sources.parquet.write_parquet`.
         """
         if not self.exists():
             self.write(rows, mark=mark)
             return
         current, schema = self._current(), self.schema
         kept = [folder for folder in current.folders if _partition_of(folder) not in replacing]
-        added = self._load(rows.select(*schema.names).to(schema), current.partition_by, rebalance)
+        added = self._load(rows.select(*schema.names).to(schema), current.partition_by, gather)
         self._record(schema, current.partition_by, kept + added, current.mark if mark is None else mark)
 
     def retired_folders(self) -> list[str]:
@@ -135,10 +136,10 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} holds no complete table")
         return self._newest
 
-    def _load(self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> list[str]:
+    def _load(self, rows: DataFrame, partition_by: Sequence[str], gather: bool = True) -> list[str]:
         """Write the rows to a new load that readers do not see yet, and return its folders."""
         load = f"load={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        write_parquet(rows, f"{self.path}/{load}", partition_by, rebalance)
+        write_parquet(rows, f"{self.path}/{load}", partition_by, gather)
         return self._folders_of(load, partition_by)
 
     def _folders_of(self, load: str, partition_by: Sequence[str]) -> list[str]:

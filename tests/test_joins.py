@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from casklake.operators.as_of import join_as_of
 from casklake.operators.frames import small_frame
-from casklake.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup
+from casklake.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup, keep_keys
+from casklake.sources.scratch import materialize
 from tests.support import assert_same_rows, day, plan_of, settings
 
 ROWS = [(number, key) for number, key in enumerate([7] * 300 + [None] * 200 + list(range(100)))]
@@ -50,6 +51,13 @@ def test_a_lookup_is_measured_by_its_bytes_and_not_its_rows(spark):
         assert not fits_broadcast(ten_texts(10_000))
 
 
+@pytest.mark.parametrize(("wanted", "reaches_the_scan"), [(0, False), (30, True), (900, False)])
+def test_a_few_wanted_keys_reach_the_scan(spark, wanted, reaches_the_scan):
+    kept = keep_keys(materialize(spark.range(1000)), spark.range(wanted), "id")
+    assert kept.count() == wanted
+    assert ("PushedFilters: [In(id" in plan_of(kept, "formatted")) == reaches_the_scan
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_on_a_cluster, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))

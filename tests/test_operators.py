@@ -19,6 +19,7 @@ from casklake.operators.itemsets import frequent_sets, gather_baskets
 from casklake.operators.neighbours import nearest_neighbours
 from casklake.operators.quantiles import exact_percentiles
 from casklake.operators.sampling import stratified_sample
+from casklake.operators.skew import gather_by
 from tests.support import assert_same_rows, rows_of
 
 GROUPS = ["hot"] * 6 + ["a", "b", None]
@@ -35,6 +36,11 @@ def test_counting_up_is_whole_across_chunks(spark):
     assert rows_of(counted) == [(1,) * 4, (250_001,) * 4]
 
 
+def test_rows_that_lie_together_already_are_not_shuffled(spark):
+    in_order = spark.range(60_000, numPartitions=20).withColumn("month", F.floor(F.col("id") / 1_500))
+    assert gather_by(in_order, ["month"]) is in_order
+
+
 def test_jobs_side_by_side_all_finish_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

@@ -9,13 +9,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from casklake import schemas
 from casklake.operators.frames import small_frame
 from casklake.sources import archive, feeds, scratch, text_files
 from casklake.sources.location import Location
-from casklake.sources.parquet import append_missing
-from tests.support import assert_same_rows, day, rows_of, write_files
+from casklake.sources.parquet import append_missing, write_parquet
+from tests.support import assert_same_rows, data_files, day, rows_of, write_files
 
 LINE = (
     'INV-1001,4/7/16,10,"The ""Oak"", Inc.", 1 Main St ,Bree,50010,,85,VALE,'
@@ -59,6 +60,8 @@ def test_holiday_files_give_one_row_per_object(spark, tmp_path):
         "good.json": '[\n{"Date": "1/1/16", "Holiday": "Wren’s Day", "Note": 1},\n{"Date": "2/1/16"},\n{}\n]',
         "empty.json": "[]",
         "cut.json": '[{"Date": "3/1/16", "Holiday": "Lost"}, {"Date":',
+        "trailer.json": '[{"Date": "5/1/16"}]\nEND OF FILE',
+        "twice.json": '[{"Date": "6/1/16"}]\n[{"Date": "6/1/16"}]',
         "single_quotes.json": "[{'Date': '4/1/16'}]",
     }
     holidays = feeds.read_holidays(spark, write_files(tmp_path, files))
@@ -118,6 +121,15 @@ def test_archived_files_come_back_one_by_one(spark):
     assert sorted(filter(None, contents)) == ["1\n2\n", "1\n2\n", "3\n"]
 
 
+def test_scattered_partitions_get_one_file_and_a_hot_one_several(spark, tmp_path, as_on_a_cluster):
+    month = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 40 + 1)
+    rows = spark.range(60_000, numPartitions=20).withColumn("month", month)
+    write_parquet(rows, str(tmp_path / "table"), ["month"])
+    file_counts = [len(data_files(tmp_path / f"table/month={number}")) for number in range(41)]
+    assert file_counts[0] > 2 and set(file_counts[1:]) == {1}
+    assert spark.read.parquet(str(tmp_path / "table")).distinct().count() == 60_000
+
+
 def test_only_missing_rows_are_appended(spark, tmp_path):
     path = str(tmp_path / "table")
     for rows in ([(1, None), (1, None)], [(1, None), (1, "a"), (None, None)], [(None, None)]):
