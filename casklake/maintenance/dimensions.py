@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def extend_dimensions(lake: Lake, deliveries: DataFrame, holidays: DataFrame) ->
         append_missing(delivered[name], lake.path(name))
         return _growth(name, before, lake.read(name))
 
-    return stack(run_side_by_side(lake.spark, extend, list(delivered)))
+    return stack(run_side_by_side(lake.spark, [partial(extend, name) for name in delivered]))
 
 
 def _growth(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

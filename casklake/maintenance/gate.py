@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ class DeliveryGate:
             table.append(records, replacing=dates, gather=False)
             return table.read(dates).groupBy("delivery_date").agg(F.count("*").alias(side))
 
-        published, held = run_side_by_side(deliveries.sparkSession, store, list(sides))
+        published, held = run_side_by_side(deliveries.sparkSession, [partial(store, side) for side in sides])
         return verdicts.join(published, "delivery_date", "left").join(held, "delivery_date", "left").fillna(0)
 
 

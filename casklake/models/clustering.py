@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casklake.operators.frames import run_side_by_side, spread
+from casklake.operators.frames import run_side_by_side
 
 _MAX_STARTS = 24
+_POINTS_PER_TASK = 40_000
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -30,13 +33,14 @@ def assign_clusters(points: DataFrame, key: str, k: int, seed: int, starts: int
     if possible < 2:
         return points.withColumn("cluster", F.lit(0))
     # The first centres are drawn by position, so the points are put in a fixed order.
-    features = spread(points, key).sortWithinPartitions(key).select("features")
+    tasks = 1 + points.count() // _POINTS_PER_TASK
+    features = points.repartition(tasks, key).sortWithinPartitions(key).select("features")
 
     def fit(start: int) -> KMeansModel:
         return KMeans(k=k, seed=seed + start, predictionCol="cluster", maxIter=100, initSteps=3).fit(features)
 
     for first in range(0, _MAX_STARTS, starts):
-        models = run_side_by_side(points.sparkSession, fit, range(first, first + starts))
+        models = run_side_by_side(points.sparkSession, [partial(fit, first + start) for start in range(starts)])
         # Runs that reach the same clusters differ only by rounding, which must not decide between them.
         models.sort(key=lambda model: float(f"{model.summary.trainingCost:.8g}"))
         for model in models:

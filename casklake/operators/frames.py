@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _NUMBERS_PER_CHUNK = 100_000
@@ -69,11 +68,11 @@ def count_up(rows: DataFrame, limit: Column, name: str) -> DataFrame:
     return spread(chunks, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_first")
 
 
-def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run ``job`` on all items at once, so that small writes do not leave the cluster idle.
+def run_side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run the jobs at once and return their results, so that small writes do not leave the cluster idle.
 
     All jobs run to their end; then the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]

@@ -14,10 +14,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import count_up, evaluated_once, run_side_by_side
+from casklake.operators.frames import count_up, evaluated_once
 from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import number_rows
-from casklake.sources.scratch import materialize
+from casklake.sources.scratch import materialize_all
 
 # The tickets of this many copies are looked at while a row is read, so that nearly all rows lose on the spot.
 _USUAL_COPIES = 3
@@ -38,14 +38,9 @@ def stratified_sample(
     quota = F.ceil(count * F.lit(Decimal(str(fraction)))).cast("long")
     cutoff = (quota + 10 * F.sqrt(quota) + 100) / count
     keyed = rows.withColumn("_key", F.xxhash64(*(near_key or columns)))
-    strata, crowded = run_side_by_side(
-        rows.sparkSession,
-        materialize,
-        [
-            rows.groupBy(stratum).count().select(stratum, quota.alias("_quota"), cutoff.alias("_cutoff")),
-            keyed.groupBy("_key").count().where(count > _USUAL_COPIES).select("_key", F.lit(True).alias("_crowded")),
-        ],
-    )
+    strata = rows.groupBy(stratum).count().select(stratum, quota.alias("_quota"), cutoff.alias("_cutoff"))
+    crowded = keyed.groupBy("_key").count().where(count > _USUAL_COPIES).select("_key", F.lit(True).alias("_crowded"))
+    strata, crowded = materialize_all(rows.sparkSession, [strata, crowded])
 
     # Hashing skips nulls, so their places are hashed as well.
     content = evaluated_once(F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns)))

@@ -40,9 +40,12 @@ class KeyCensus:
 
     @property
     def already_grouped(self) -> bool:
-        """Whether the rows of each key lie in about as few partitions as a shuffle would leave them in."""
+        """Whether a shuffle would neither put more cores to work nor leave the keys in far fewer pieces."""
         partitions = max((row.last_task + 1 for row in self._buckets), default=0)
-        return sum(row.pieces for row in self._buckets) <= _TOLERATED_SCATTER * max(partitions, len(self._buckets))
+        pieces = sum(row.pieces for row in self._buckets)
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        keys = len(self._buckets)
+        return partitions >= min(cores, keys) and pieces <= _TOLERATED_SCATTER * max(partitions, keys)
 
     def salted(self) -> DataFrame:
         """The rows with a :data:`SALT`, which is 0 unless their key is hot.

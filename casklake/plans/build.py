@@ -15,7 +15,7 @@ from casklake.quality import checks
 from casklake.schemas import FACT, LAKE_TABLES, MONTH
 from casklake.sources import feeds
 from casklake.sources.parquet import write_parquet
-from casklake.sources.scratch import materialize
+from casklake.sources.scratch import materialize, materialize_all
 
 # How the fact may be stored: in one folder, in a folder per month, or by month and in versions.
 FACT_LAYOUTS = {"flat": star.sales_fact, "monthly": star.monthly_fact, "updatable": star.updatable_fact}
@@ -57,15 +57,16 @@ def build_lake(
     if not pending:
         return lake
 
-    sources = [
-        lambda: cleansing.cleanse_sales(feeds.read_sales(spark, sales_path)).drop(*_UNUSED_COLUMNS),
-        lambda: cleansing.cleanse_holidays(feeds.read_holidays(spark, holidays_path)),
-        lambda: cleansing.cleanse_weather(feeds.read_weather(spark, weather_path)),
-    ]
-    sales, holidays, weather = run_side_by_side(spark, lambda read: materialize(read()), sources)
-
+    sales, holidays, weather = run_side_by_side(
+        spark,
+        [
+            lambda: materialize(cleansing.cleanse_sales(feeds.read_sales(spark, sales_path)).drop(*_UNUSED_COLUMNS)),
+            lambda: materialize(cleansing.cleanse_holidays(feeds.read_holidays(spark, holidays_path))),
+            lambda: materialize(cleansing.cleanse_weather(feeds.read_weather(spark, weather_path))),
+        ],
+    )
     dimensions = {name: rows for name, rows in star.dimensions(sales, holidays).items() if name in pending}
-    tables = dict(zip(dimensions, run_side_by_side(spark, materialize, list(dimensions.values()))))
+    tables = dict(zip(dimensions, materialize_all(spark, dimensions.values())))
     if FACT in pending:
         tables[FACT] = FACT_LAYOUTS[fact_layout](sales, weather)
 

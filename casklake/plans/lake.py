@@ -13,6 +13,7 @@ A lake has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,8 @@ class Lake:
         run = len(self._runs()) + 1
         self._location(f"_runs/{run:06d}.json").write_json(pending)
         counts = dict.fromkeys(tables, files) if isinstance(files, int) else files or {}
-        run_side_by_side(self.spark, lambda name: self._publish(name, tables[name], run, counts.get(name)), pending)
+        writes = [partial(self._publish, name, tables[name], run, counts.get(name)) for name in pending]
+        run_side_by_side(self.spark, writes)
         return pending
 
     def progress(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import stack
+from casklake.operators.frames import run_side_by_side, stack
 from casklake.plans import build, cleansing, star, versions
 from casklake.plans.lake import Lake
 from casklake.plans.staging import Staging
@@ -119,7 +119,7 @@ def join_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the archived source files, and summarise the six written tables."""
     staging = Staging(spark, data_dir)
-    sources = staging.sales_files(), staging.holiday_files(), staging.weather_files()
+    sources = run_side_by_side(spark, [staging.sales_files, staging.holiday_files, staging.weather_files])
     return build.build_lake(spark, *sources, scratch_path(spark, "lake")).summary()
 
 

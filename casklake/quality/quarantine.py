@@ -52,9 +52,8 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
     Both folders must be new. The text is parsed once, into scratch space, and split from there.
     """
     screened = materialize(screen_lines(lines))
-    outputs = {
-        accepted_path: screened.where(F.isnull("reason")).select(*SALES.names),
-        quarantine_path: screened.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS),
-    }
-    run_side_by_side(lines.sparkSession, lambda path: outputs[path].write.parquet(path), list(outputs))
-    return lines.sparkSession.read.schema(outputs[quarantine_path].schema).parquet(quarantine_path)
+    accepted = screened.where(F.isnull("reason")).select(*SALES.names)
+    faulty = screened.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
+    writes = [lambda: accepted.write.parquet(accepted_path), lambda: faulty.write.parquet(quarantine_path)]
+    run_side_by_side(lines.sparkSession, writes)
+    return lines.sparkSession.read.schema(faulty.schema).parquet(quarantine_path)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casklake.operators.frames import run_side_by_side
 from casklake.sources.location import Location
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -46,3 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(spark: SparkSession, frames: Iterable[DataFrame]) -> list[DataFrame]:
+    """:func:`materialize` several frames side by side."""
+    return run_side_by_side(spark, [partial(materialize, rows) for rows in frames])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from casklake.plans import cleansing, star
-from casklake.streaming.views import with_trigger
+from casklake.streaming.triggers import with_trigger
 
 
 class FactLoad:

@@ -11,29 +11,29 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from casklake.functions.geo import split_point
 from casklake.functions.numbers import sum_amounts, sum_units
 from casklake.maintenance.deliveries import LINE_FIGURES, LineLedger
-from casklake.operators.frames import filled, stack
+from casklake.operators.frames import filled
+from casklake.operators.joins import keep_keys
 from casklake.plans.versions import STORE_ATTRIBUTES
 from casklake.schemas import STORE_FIELDS, VERSION
 from casklake.sources.versioned_table import VersionedTable
+from casklake.streaming.triggers import with_trigger
 
 LATE_AFTER_DAYS = 7
 
 
-def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
-    """Run a batch every ``interval``, such as ``"5 minutes"``, or else until nothing is left to read."""
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
 class DeliveryView(ABC):
     """A stored table under ``root``, with the progress of the stream that feeds it."""
 
     # The delivery columns that the view needs; the stream reads no others.
     columns: list[str]
+    # The columns of the stored table.
+    layout: str
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -41,15 +41,16 @@ class DeliveryView(ABC):
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Apply the records that have arrived and stop, or keep looking at the given ``interval``."""
-        writer = deliveries.select(*self.columns).writeStream.foreachBatch(self.apply)
+        self._stored().create_if_missing(StructType.fromDDL(self.layout))
+        writer = deliveries.select(*self.columns).writeStream.foreachBatch(self._apply)
         return with_trigger(writer.option("checkpointLocation", f"{self._root}/progress"), interval).start()
 
     def read(self) -> DataFrame:
-        """The table after the latest complete batch."""
+        """The table after the latest complete batch; it is empty before the first."""
         return self._stored().read()
 
     @abstractmethod
-    def apply(self, records: DataFrame, batch_id: int) -> None:
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch."""
 
     def _stored(self, name: str = "table") -> VersionedTable:
@@ -63,8 +64,9 @@ class WeeklyTotals(DeliveryView):
     """
 
     columns = ["invoice_number", *VERSION, *LINE_FIGURES]
+    layout = "week_start date, county_number double, line_count bigint, total_bottles bigint, total_spend decimal(20,2)"
 
-    def apply(self, records: DataFrame, batch_id: int) -> None:
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
         totals = self._stored()
         ledger = LineLedger(self._spark, f"{self._root}/ledger")
         ledger.record(records)
@@ -77,11 +79,14 @@ class WeeklyTotals(DeliveryView):
             (sign * F.col("bottles_sold")).alias("total_bottles"),
             F.when(sign > 0, F.col("sales_usd")).otherwise(-F.col("sales_usd")).alias("total_spend"),
         )
-        summed = _with_stored(changes, totals).groupBy("week_start", "county_number")
-        updated = summed.agg(
-            F.sum("line_count").alias("line_count"),
-            sum_units("total_bottles").alias("total_bottles"),
-            sum_amounts("total_spend").alias("total_spend"),
+        updated = (
+            changes.unionByName(totals.read())
+            .groupBy("week_start", "county_number")
+            .agg(
+                F.sum("line_count").alias("line_count"),
+                sum_units("total_bottles").alias("total_bottles"),
+                sum_amounts("total_spend").alias("total_spend"),
+            )
         )
         totals.write(updated.where(F.col("line_count") > 0), mark=ledger.last_entry)
 
@@ -89,61 +94,66 @@ class WeeklyTotals(DeliveryView):
 class CurrentStores(DeliveryView):
     """One row per store, as described on its latest sale, with its first and last sales dates.
 
-    A late record of an old sale does not overwrite newer values.
+    The stored row keeps the version of its record, so a late record of an old sale does not overwrite it.
     """
 
     columns = ["store_number", *STORE_FIELDS, "sales_date", *VERSION]
+    layout = (
+        "store_number double, store_name string, address string, city string, zipcode int, latitude string, "
+        "longitude string, first_sale date, last_sale date, delivery_date date, record_id bigint"
+    )
+
+    def read(self) -> DataFrame:
+        return super().read().drop(*VERSION)
 
-    def apply(self, records: DataFrame, batch_id: int) -> None:
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
         stores = self._stored()
-        described = filled(records, "store_number").withColumns(split_point("store_location"))
-        sightings = described.select(
-            "store_number",
-            F.struct("sales_date", *VERSION, *STORE_ATTRIBUTES).alias("latest"),
-            F.col("sales_date").alias("first_sale"),
+        sold = F.col("sales_date")
+        sightings = filled(records, "store_number").withColumns(
+            {**split_point("store_location"), "first_sale": sold, "last_sale": sold}
         )
-        merged = _with_stored(sightings, stores).groupBy("store_number")
-        stores.write(merged.agg(F.max("latest").alias("latest"), F.min("first_sale").alias("first_sale")))
-
-    def read(self) -> DataFrame:
-        attributes = [f"latest.{name}" for name in STORE_ATTRIBUTES]
-        last_sale = F.col("latest.sales_date").alias("last_sale")
-        return super().read().select("store_number", *attributes, "first_sale", last_sale)
+        latest = F.max(F.struct("last_sale", *VERSION, *STORE_ATTRIBUTES))
+        merged = (
+            sightings.select(*stores.schema.names)
+            .union(stores.read())
+            .groupBy("store_number")
+            .agg(latest.alias("latest"), F.min("first_sale").alias("first_sale"))
+            .select("store_number", "first_sale", "latest.*")
+        )
+        stores.write(merged.select(*stores.schema.names))
 
 
 class DeliveryMonitor(DeliveryView):
-    """Per delivery: rows received, distinct records, and those without a number, undated or late."""
+    """Per delivery: rows received, distinct records, and those without a number, undated or late.
 
-    columns = ["invoice_number", "sales_date", *VERSION]
+    Each batch is added to a log of received records, from which the deliveries that it touches are counted again.
+    """
 
-    def apply(self, records: DataFrame, batch_id: int) -> None:
-        report = self._stored()
-        seen = self._stored("seen").create_if_missing(records.select(*VERSION).schema, ["delivery_date"])
-        # The report goes first: a batch must not find its own records among those seen before.
-        if report.mark is None or report.mark < batch_id:
-            known = seen.read(seen.partitions_of(records))
-            counts = ["received_rows", "record_count", "null_invoices", "undated_records", "late_records"]
-            merged = _with_stored(self._figures(records, known), report).groupBy("delivery_date")
-            sums = [sum_units(name).alias(name) for name in counts]
-            report.write(merged.agg(*sums, F.max("longest_delay").alias("longest_delay")), mark=batch_id)
-        if seen.mark is None or seen.mark < batch_id:
-            seen.append(records.select(*VERSION).distinct(), mark=batch_id)
-
-    @staticmethod
-    def _figures(records: DataFrame, known: DataFrame) -> DataFrame:
-        """What each received row, and each record that is new, adds to its delivery."""
-        delay = F.datediff("delivery_date", "sales_date")
-        first_seen = records.distinct().join(known, VERSION, "left_anti")
-        per_record = first_seen.select(
-            "delivery_date",
-            F.lit(1).alias("record_count"),
-            F.isnull("invoice_number").cast("int").alias("null_invoices"),
-            F.isnull("sales_date").cast("int").alias("undated_records"),
-            (delay > LATE_AFTER_DAYS).cast("int").alias("late_records"),
-            delay.alias("longest_delay"),
+    columns = ["invoice_number", "sales_date", *VERSION]
+    layout = (
+        "delivery_date date, received_rows bigint, record_count bigint, null_invoices bigint, "
+        "undated_records bigint, late_records bigint, longest_delay int"
+    )
+
+    def _apply(self, records: DataFrame, batch_id: int) -> None:
+        log, report = self._stored("received"), self._stored()
+        facts = {"unnumbered": F.isnull("invoice_number"), "delay": F.datediff("delivery_date", "sales_date")}
+        if log.mark is None or log.mark < batch_id:
+            log.append(records.withColumns(facts).groupBy(*VERSION, *facts).count(), mark=batch_id)
+
+        dates = records.select("delivery_date").distinct()
+        counted_again = (
+            keep_keys(log.read(), dates, "delivery_date")
+            .groupBy(*VERSION, *facts)
+            .agg(F.sum("count").alias("copies"))
+            .groupBy("delivery_date")
+            .agg(
+                F.sum("copies").alias("received_rows"),
+                F.count("*").alias("record_count"),
+                F.count_if("unnumbered").alias("null_invoices"),
+                F.count_if(F.isnull("delay")).alias("undated_records"),
+                F.count_if(F.col("delay") > LATE_AFTER_DAYS).alias("late_records"),
+                F.max("delay").alias("longest_delay"),
+            )
         )
-        return stack([records.select("delivery_date", F.lit(1).alias("received_rows")), per_record])
-
-
-def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    return rows.unionByName(table.read()) if table.exists() else rows
+        report.write(counted_again.unionByName(report.read().join(dates, "delivery_date", "left_anti")))

@@ -37,14 +37,14 @@ def test_counting_up_is_whole_across_chunks(spark):
 
 
 def test_rows_that_lie_together_already_are_not_shuffled(spark):
-    in_order = spark.range(60_000, numPartitions=20).withColumn("month", F.floor(F.col("id") / 1_500))
+    in_order = spark.range(60_000, numPartitions=50).withColumn("month", F.floor(F.col("id") / 1_500))
     assert gather_by(in_order, ["month"]) is in_order
 
 
 def test_jobs_side_by_side_all_finish_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
-        frames.run_side_by_side(spark, lambda number: done.append(6 // number), [0, 2, 3])
+        frames.run_side_by_side(spark, [lambda: 1 / 0, lambda: done.append(2), lambda: done.append(3)])
     assert sorted(done) == [2, 3]
 
 

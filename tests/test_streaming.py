@@ -54,16 +54,14 @@ def test_a_running_load_picks_up_new_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("view_type", "statement", "last_write"),
+    ("view_type", "statement"),
     [
-        (views.WeeklyTotals, "stream_weekly_totals", "/table/_versions/000002"),
-        (views.CurrentStores, "stream_current_stores", "/table/_versions/000002"),
-        (views.DeliveryMonitor, "stream_delivery_monitor", "/seen/_versions/000003"),
+        (views.WeeklyTotals, "stream_weekly_totals"),
+        (views.CurrentStores, "stream_current_stores"),
+        (views.DeliveryMonitor, "stream_delivery_monitor"),
     ],
 )
-def test_a_view_survives_a_half_applied_and_a_replayed_batch(
-    spark, tmp_path, awkward_dir, view_type, statement, last_write
-):
+def test_a_view_survives_a_half_applied_and_a_replayed_batch(spark, tmp_path, awkward_dir, view_type, statement):
     inbox, root = str(tmp_path / "inbox"), tmp_path / "view"
     Staging(spark, awkward_dir).table("weekly_sales").repartition(3).write.parquet(inbox)
 
@@ -72,7 +70,8 @@ def test_a_view_survives_a_half_applied_and_a_replayed_batch(
         view.start(feeds.stream_deliveries(spark, inbox, files_per_batch=1)).awaitTermination()
         return view
 
-    with stopped_before_recording(last_write, raised_as=StreamingQueryException):
+    # Version 1 is the empty table, so this stops the second of the three batches.
+    with stopped_before_recording("/table/_versions/000003", raised_as=StreamingQueryException):
         run()
     assert view_type(spark, str(root)).read().count() > 0
     assert_matches_sql(run().read(), statement, awkward_dir)
