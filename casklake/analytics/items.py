@@ -77,7 +77,7 @@ def launch_uptake(sales: DataFrame, weeks: int = 13, quiet_days: int = 90) -> Da
     periods = materialize(
         bought.groupBy("item_number").agg(F.min("sales_date").alias("launch_date"), F.max("sales_date").alias("last"))
     )
-    span = periods.agg(F.min("launch_date"), F.max("last")).first()
+    span = periods.agg(F.min("launch_date").cast("string"), F.max("last").cast("string")).first()
     first_date, last_date = (F.lit(date).cast("date") for date in span)
     launches = periods.where(F.datediff("launch_date", first_date) >= quiet_days).drop("last")
 

@@ -21,6 +21,7 @@ from casklake.quality.quarantine import quarantine_lines
 from casklake.schemas import FACT
 from casklake.session import start_session
 from casklake.sources import feeds, text_files
+from casklake.sources.scratch import materialize
 from casklake.streaming.fact_load import FactLoad
 
 # The positional arguments of the commands.
@@ -117,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _weather(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return cleansing.cleanse_weather(feeds.read_weather(spark, args.weather))
+    return materialize(cleansing.cleanse_weather(feeds.read_weather(spark, args.weather)))
 
 
 def _parser() -> argparse.ArgumentParser:

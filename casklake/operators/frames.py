@@ -42,6 +42,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def first_values(rows: DataFrame, n: int) -> list[Column]:
+    """The non-null values among the first ``n`` rows of a one-column frame, as literals for a filter.
+
+    They travel as text, since Python and Java disagree on dates before the Gregorian calendar.
+    """
+    (field,) = rows.schema
+    texts = rows.select(rows[0].cast("string")).take(n)
+    return [F.lit(text).cast(field.dataType) for (text,) in texts if text is not None]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

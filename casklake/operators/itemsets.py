@@ -46,7 +46,8 @@ def gather_baskets(lines: DataFrame, bulk_size: int = BULK_SIZE) -> Baskets:
         # A basket may be long only because its lines repeat.
         repetitive, bulk, bulk_total = _split_by_length(materialize(bulk.distinct()), bulk_size)
         ordinary = stack([ordinary, repetitive])
-    items = F.sort_array(F.collect_set("item")).alias("items")
+    # A collected set keeps every NaN, so it is made distinct once more.
+    items = F.sort_array(F.array_distinct(F.collect_set("item"))).alias("items")
     packed = materialize(ordinary.groupBy("basket").agg(items).select("items"))
     return Baskets(packed, bulk, packed.count() + bulk_total, bulk_total)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from casklake.operators.frames import filled, first_values
 from casklake.operators.skew import SALT, KeyCensus
 
 # The session setting for the most bytes that a broadcast table may take in memory, and its default.
@@ -22,7 +23,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _BYTES_PER_ROW = 40
 _BYTES_PER_FIELD = 16
-_MAX_FILTER_VALUES = 200
+_MAX_FILTER_VALUES = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -62,8 +63,8 @@ def join_lookup(
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is among the ``wanted`` ones. A few keys become a filter, which lets a scan skip files."""
-    values = [value for (value,) in wanted.select(key).take(_MAX_FILTER_VALUES + 1)]
+    """The rows whose ``key`` is among the ``wanted``. A few keys become a filter, which lets a scan skip files."""
+    values = first_values(filled(wanted, key).select(key), _MAX_FILTER_VALUES + 1)
     if len(values) <= _MAX_FILTER_VALUES:
         return rows.where(F.col(key).isin(values))
     return join_lookup(rows, wanted, [key], "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from casklake.functions.numbers import is_finite
-from casklake.operators.frames import small_frame, stack
+from casklake.operators.frames import first_values, small_frame, stack
 from casklake.operators.quantiles import percentile, value_distribution
 from casklake.operators.ranking import number_rows
 from casklake.sources.text_files import has_text, split_line
@@ -40,8 +40,8 @@ def preview(rows: DataFrame, n: int = 5) -> DataFrame:
     """
     order = [F.asc_nulls_last(name) for name in rows.columns]
     leading = F.col(rows.columns[0])
-    smallest = [value for (value,) in rows.select(leading).orderBy(order[0]).take(n)]
-    if smallest and smallest[-1] is not None:
+    smallest = first_values(rows.select(leading).orderBy(order[0]), n)
+    if 0 < n == len(smallest):
         rows = rows.where(leading <= smallest[-1])
     return rows.orderBy(*order).limit(n)
 

@@ -65,8 +65,10 @@ def read_headered_csv(
     layouts = []
     for header, files in sorted(_files_by_header(spark, path).items()):
         reader = spark.read.options(header=True, inferSchema=infer_types, **CSV_DIALECT)
+        # Columns are picked by position, because header names may repeat or differ only in case.
         positions = [f"_{position}" for position in range(len(header))]
-        fields = reader.csv(files, schema=None if infer_types else text_schema(positions))
+        names = header if len({name.lower() for name in header}) == len(header) else positions
+        fields = reader.csv(files, schema=None if infer_types else text_schema(names)).toDF(*positions)
         wanted = columns or {name: name for name in header}
         picks = [fields[header.index(name)].alias(alias) for name, alias in wanted.items() if name in header]
         layouts.append(fields.select(*picks))

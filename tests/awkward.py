@@ -48,7 +48,21 @@ CHOICES = {
     "volume_sold_litres": ["0.75", "1.00", "1.02", "1.03", "0.00", "-1.01"],
     "volume_sold_gallons": ["0.20", "0.21", "0.22", "-0.20"],
 }
-STORE_COLUMNS = ("store_name", "address", "city", "zipcode", "store_location")
+ODD_NUMBERS = [0.0, -0.0, -3.0, 2.5, 2.0**60, math.inf, math.nan]
+EXTREMES = {
+    "sales_date": [datetime.date(1500, 2, 28), datetime.date(1582, 10, 10), datetime.date(2400, 12, 31)],
+    "store_number": ODD_NUMBERS,
+    "county_number": ODD_NUMBERS,
+    "vendor_number": ODD_NUMBERS,
+    "item_number": ODD_NUMBERS,
+    "bottles_sold": [-(2**31)],
+    "sales_usd": ["-99999999.99"],
+    "invoice_number": ["𝄞𝄞𝄞", "𝄞𝄞𝄞𝄞", "    ", "a\nb001"],
+    "county": ["two  spaces", "tab\tname", "1ST WARD", "ΑΘΗΝΑ", "null"],
+    "description": ["\uff5e", "𝄞", "e\u0301clair", "\x00", "%_\\"],
+    "category_name": [" ", "a/b=c", "null"],
+    "store_location": ["POINT (-0.0 -0.1)", "POINT (180 90)", "POINT (-180 90)", "POINT (NaN 1)", "A ((1 2)) 3"],
+}
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -75,13 +89,25 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """The :func:`tables`, with values from the edges of their types in the sales and the deliveries."""
+
+    def stretch(row: dict) -> dict:
+        # Copies of a row stay copies.
+        rng = random.Random(repr(row))
+        return row | {name: rng.choice(values) for name, values in EXTREMES.items() if rng.random() < 0.12}
+
+    usual = tables(seed)
+    return usual | {name: [stretch(row) for row in usual[name]] for name in ("staging_sales", "weekly_sales")}
+
+
 def _sales(rng: random.Random, count: int) -> list[dict]:
     lines = []
     for _ in range(count):
         store, item = rng.choice([7, 7, 7, 7, *range(1, 15)]), rng.choice([1, 1, 2, 2, 3, *range(1, 13)])
         line = {name: rng.choice(values) for name, values in CHOICES.items()}
         usual = random.Random(store + 100 * (rng.random() < 0.15))
-        line |= {name: usual.choice(CHOICES[name]) for name in STORE_COLUMNS}
+        line |= {name: usual.choice(CHOICES[name]) for name in schemas.STORE_FIELDS}
         number = f"INV-{rng.randrange(25)}{rng.randrange(40):03d}"
         line |= {
             "invoice_number": rng.choice([number] * 30 + ["", "001", "inv-1001"]),

@@ -46,6 +46,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_staging(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_staging(tmp_path_factory.mktemp("extreme"), **awkward.extreme_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_staging(tmp_path_factory.mktemp("empty"))

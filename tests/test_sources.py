@@ -78,7 +78,7 @@ def test_weather_files_are_aligned_by_header_name(spark, tmp_path):
     files = {
         "usual.csv": ",".join(schemas.WEATHER_HEADERS) + "\r\nVale ,West,20.5,45,-101,2019,1\r\n\r\n",
         "moved [2] 100%.csv": "Month,Year,Station Count,Average Temperature,County\n2,2019,7,n/a,VALE\n",
-        "other_case.csv": "county,Year\nVale,2019\n",
+        "other_case.csv": "county,year,Year,a.b\nVale,1,2019,x\n",
         "header_only.csv": "County,Year\r\n",
         "nothing.csv": "",
     }
