@@ -13,9 +13,10 @@ from casklake.catalog import QUERIES
 from casklake.maintenance.fact import backfill_temperatures
 from casklake.maintenance.weekly import update_lake
 from casklake.plans import cleansing
-from casklake.plans.build import FACT_LAYOUTS, build_lake
+from casklake.plans.build import FACT_LAYOUTS, build_lake, describe_months, export_by_month
 from casklake.plans.lake import IF_EXISTS, Lake
 from casklake.plans.staging import Staging
+from casklake.profiling import exact
 from casklake.quality import checks
 from casklake.quality.quarantine import quarantine_lines
 from casklake.schemas import FACT
@@ -30,12 +31,15 @@ _ARGUMENTS = {
     "holidays": "holiday JSON file or folder",
     "weather": "folder of monthly weather CSV files",
     "deliveries": "Parquet file or folder of weekly deliveries",
+    "files": "CSV file or folder with a header",
     "root": "root folder of the lake",
     "staging": "folder of staging tables",
     "target": "folder to write to",
     "statement": "SQL over items, vendors, counties, stores, time and liquor_sales",
 }
 
+_PROFILES = {"columns": exact.column_summary, "numeric": exact.numeric_summary, "values": exact.value_counts}
+
 
 def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read, cleanse and check the three sources, and publish the star schema."""
@@ -69,6 +73,16 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Lake(spark, args.root).sql(args.statement)
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the fact of a lake to TARGET as plain Parquet, with a folder per year and month."""
+    return describe_months(export_by_month(Lake(spark, args.root).read(FACT), args.target))
+
+
+def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Profile any CSV files that have a header, with their types inferred."""
+    return _PROFILES[args.report]({args.files: text_files.read_headered_csv(spark, args.files, infer_types=True)})
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split raw sales lines into TARGET/accepted and TARGET/quarantined, and count the faults."""
     lines = text_files.read_lines(spark, args.sales)
@@ -146,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     add(update, "deliveries", "holidays", "weather", "root")
     add(backfill, "weather", "root")
     add(sql, "root", "statement")
+    add(export, "root", "target")
+    add(profile, "files").add_argument("--report", choices=_PROFILES, default="columns", help="which profile to make")
     add(quarantine, "sales", "target")
     add(stream, "sales", "weather", "target").add_argument("--interval", help="keep running, such as '5 minutes'")
     add(stage, "sales", "holidays", "weather", "staging")

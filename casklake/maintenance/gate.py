@@ -16,7 +16,7 @@ from casklake.sources.scratch import materialize
 from casklake.sources.versioned_table import VersionedTable
 
 
-def judge_deliveries(deliveries: DataFrame) -> DataFrame:
+def validate_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per delivery: its distinct records, those without an invoice number, and whether there are none."""
     records = deliveries.select(*VERSION, F.isnull("invoice_number").alias("unnumbered"))
     return (
@@ -35,28 +35,28 @@ class DeliveryGate:
         self.held = VersionedTable(spark, f"{root}/held")
 
     def load(self, deliveries: DataFrame) -> DataFrame:
-        """Judge whole deliveries, store each on its side, and report the rows read back from both.
+        """Validate whole deliveries, store each on its side, and report the rows read back from both.
 
         A delivery that is loaded again takes the place of its earlier self, also on the other side. So
         a held delivery is released by sending it again, repaired.
         """
-        verdicts = materialize(judge_deliveries(deliveries))
+        results = materialize(validate_deliveries(deliveries))
         sides = {
-            "published_rows": (self.published, cleansing.cleanse_sales(_records(deliveries, verdicts.where("passed")))),
-            "held_rows": (self.held, _records(deliveries, verdicts.where(~F.col("passed")))),
+            "published_rows": (self.published, cleansing.cleanse_sales(_records(deliveries, results.where("passed")))),
+            "held_rows": (self.held, _records(deliveries, results.where(~F.col("passed")))),
         }
 
         def store(side: str) -> DataFrame:
             table, records = sides[side]
-            dates = table.create_if_missing(records.schema, ["delivery_date"]).partitions_of(verdicts)
+            dates = table.create_if_missing(records.schema, ["delivery_date"]).partitions_of(results)
             table.append(records, replacing=dates, gather=False)
             return table.read(dates).groupBy("delivery_date").agg(F.count("*").alias(side))
 
         published, held = run_side_by_side(deliveries.sparkSession, [partial(store, side) for side in sides])
-        return verdicts.join(published, "delivery_date", "left").join(held, "delivery_date", "left").fillna(0)
+        return results.join(published, "delivery_date", "left").join(held, "delivery_date", "left").fillna(0)
 
 
-def _records(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _records(deliveries: DataFrame, results: DataFrame) -> DataFrame:
     """One copy of each record of the given deliveries, spread evenly and sorted by delivery, ready to write."""
-    chosen = join_lookup(deliveries, verdicts, ["delivery_date"], "left_semi")
+    chosen = join_lookup(deliveries, results, ["delivery_date"], "left_semi")
     return first_per_group(chosen, VERSION, ["record_id"])

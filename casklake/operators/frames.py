@@ -48,7 +48,7 @@ def first_values(rows: DataFrame, n: int) -> list[Column]:
     They travel as text, since Python and Java disagree on dates before the Gregorian calendar.
     """
     (field,) = rows.schema
-    texts = rows.select(rows[0].cast("string")).take(n)
+    texts = rows.toDF("value").select(F.col("value").cast("string")).take(n)
     return [F.lit(text).cast(field.dataType) for (text,) in texts if text is not None]
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casklake.operators.frames import run_side_by_side, stack
 from casklake.plans import build, cleansing, star, versions

@@ -1,4 +1,4 @@
-"""Exact profiles. Each takes tables by name and reads every table once."""
+"""Exact profiles of any tables. Each takes the tables by name and reads every one once."""
 
 from __future__ import annotations
 
@@ -14,16 +14,20 @@ from casklake.operators.quantiles import percentile, value_distribution
 from casklake.operators.ranking import number_rows
 from casklake.sources.text_files import has_text, split_line
 
-_COLUMN = ["table_name", "column_name"]
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, which may come from a file header and hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
+    """The names of the whole, floating-point and decimal columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
 def present_value(field: StructField) -> Column:
     """The column with NaN counted as missing."""
-    value = F.col(field.name)
+    value = column_named(field.name)
     return F.nanvl(value, F.lit(None)) if isinstance(field.dataType, DoubleType | FloatType) else value
 
 
@@ -38,8 +42,8 @@ def preview(rows: DataFrame, n: int = 5) -> DataFrame:
 
     The first column alone tells where those rows end, so the others are read only up to there.
     """
-    order = [F.asc_nulls_last(name) for name in rows.columns]
-    leading = F.col(rows.columns[0])
+    order = [column_named(name).asc_nulls_last() for name in rows.columns]
+    leading = column_named(rows.columns[0])
     smallest = first_values(rows.select(leading).orderBy(order[0]), n)
     if 0 < n == len(smallest):
         rows = rows.where(leading <= smallest[-1])
@@ -69,15 +73,9 @@ def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes and exact quartiles of its finite values."""
-    spark = next(iter(tables.values())).sparkSession
-    # Cells are grouped by a number for their column, which is much cheaper than by its two names.
-    names, cells = [], [small_frame(spark, [], "column int, value double")]
-    for table, rows in tables.items():
-        if columns := numeric_columns(rows):
-            values = rows.select(F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))))
-            cells.append(values.select(F.col("pos") + len(names), "col").toDF("column", "value"))
-            names += [(number, table, name) for number, name in enumerate(columns, start=len(names))]
-    distribution = value_distribution(stack(cells).where(is_finite("value")), "value", ["column"])
+    numbers = {name: rows.select(*map(column_named, numeric_columns(rows))) for name, rows in tables.items()}
+    cells, names = _cells(numbers, "double")
+    distribution = value_distribution(cells.where(is_finite("value")), "value", ["column"])
 
     value, occurrences, n = F.col("value"), F.col("occurrences"), F.sum("occurrences")
     mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(value * occurrences) / n)
@@ -98,21 +96,15 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(value).alias("maximum"),
         )
     )
-    every_column = small_frame(spark, names, "column int, table_name string, column_name string")
-    return every_column.join(statistics, "column", "left").drop("column").fillna({"value_count": 0})
+    return names.join(statistics, "column", "left").drop("column").fillna({"value_count": 0})
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, its distinct values as text, with their row counts and sorted positions, null last."""
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        texts = rows.select(*(F.col(column).cast("string") for column in rows.columns))
-        return texts.unpivot([], None, "column_name", "value").withColumn("table_name", F.lit(name))
-
-    values = stack(cells(name, rows) for name, rows in tables.items())
-    counted = values.groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
-    numbered = number_rows(counted, "position", [F.asc_nulls_last("value")], _COLUMN)
-    return numbered.select(*_COLUMN, "value", "position", "row_count")
+    cells, names = _cells(tables, "string")
+    counted = cells.groupBy("column", "value").agg(F.count("*").alias("row_count"))
+    numbered = number_rows(counted, "position", [F.asc_nulls_last("value")], ["column"])
+    return numbered.join(names, "column").select("table_name", "column_name", "value", "position", "row_count")
 
 
 def rule_outcomes(rows: DataFrame, column: str, results: Mapping[str, Column]) -> DataFrame:
@@ -150,3 +142,17 @@ def infer_field_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     every_field = small_frame(lines.sparkSession, enumerate(names, start=1), "position int, column_name string")
     per_field = every_field.join(counted, "position", "left").groupBy("position", "column_name").agg(*counts)
     return per_field.withColumn("inferred_type", inferred)
+
+
+def _cells(tables: Mapping[str, DataFrame], data_type: str) -> tuple[DataFrame, DataFrame]:
+    """Every ``value`` of the tables with a number for its ``column``, and the names behind those numbers.
+
+    Grouping by a number is much cheaper than by two names.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    names, cells = [], []
+    for table, rows in tables.items():
+        values = F.array(*(column_named(name).cast(data_type) for name in rows.columns)).cast(f"array<{data_type}>")
+        cells.append(rows.select(F.posexplode(values)).select(F.col("pos") + len(names), "col").toDF("column", "value"))
+        names += [(number, table, name) for number, name in enumerate(rows.columns, start=len(names))]
+    return stack(cells), small_frame(spark, names, "column int, table_name string, column_name string")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casklake.functions.numbers import distinct_sketch, finite
-from casklake.profiling.exact import numeric_columns, one_row_each, present_value
+from casklake.profiling.exact import column_named, numeric_columns, one_row_each, present_value
 
 # A KLL sketch of this size misses a rank by about 0.02 percent of the values, at 99 percent confidence.
 QUANTILE_SKETCH_SIZE = 16_384
@@ -19,8 +19,8 @@ def estimated_percentiles(rows: DataFrame, percents: Sequence[int] = (25, 50, 75
     summaries = [
         {
             "column_name": F.lit(name),
-            "value_count": F.count(finite(name)),
-            "sketch": F.kll_sketch_agg_double(finite(name), QUANTILE_SKETCH_SIZE),
+            "value_count": F.count(finite(column_named(name))),
+            "sketch": F.kll_sketch_agg_double(finite(column_named(name)), QUANTILE_SKETCH_SIZE),
         }
         for name in numeric_columns(rows)
     ]

@@ -44,7 +44,7 @@ CHOICES = {
     "item_cost_price": ["0.00", "5.00", "99999999.99"],
     "item_retail_price": ["7.50", "7.50", "9.99", "0.00", "99999999.99"],
     "bottles_sold": [1, 1, 2, 3, 12, 0, -1, -12, 2**31 - 1],
-    "sales_usd": ["7.50", "7.50", "7.50", "7.51", "7.52", "15.00", "0.00", "-7.50", "-90.00", "12345.67", "99999999.99"],
+    "sales_usd": [*["7.50"] * 3, "7.51", "7.52", "15.00", "0.00", "-7.50", "-90.00", "12345.67", "99999999.99"],
     "volume_sold_litres": ["0.75", "1.00", "1.02", "1.03", "0.00", "-1.01"],
     "volume_sold_gallons": ["0.20", "0.21", "0.22", "-0.20"],
 }

@@ -19,7 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A failed task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -31,6 +31,9 @@ def test_a_lake_is_built_updated_and_queried(tmp_path, sources, capsys):
     assert main(["sql", root, statement, "--parquet", answer]) == 0
     assert pq.read_table(answer).to_pylist() == [{"invoice_number": "INV-6", "climate_temp": 30.0}]
 
+    assert main(["export", root, str(tmp_path / "copy")]) == 0
+    assert pq.read_table(tmp_path / "copy").num_rows == 6
+
     assert main(["check", root]) == 0
     assert main(["check", root, "--strict"]) == 1
     assert main(["build", *sources, root]) == 1
@@ -43,6 +46,11 @@ def test_sources_are_staged_and_queried_by_name(tmp_path, sources, capsys):
     assert "|true      |3         |123.00" in capsys.readouterr().out
 
 
+def test_any_headered_files_can_be_profiled(sources, capsys):
+    assert main(["profile", sources[2], "--report", "numeric"]) == 0
+    assert "|Average Temperature  |3          |39.5" in capsys.readouterr().out
+
+
 def test_faulty_lines_are_counted_by_reason(tmp_path, sources):
     assert main(["quarantine", sources[0], str(tmp_path), "--csv", str(tmp_path / "faults")]) == 0
     lines = {line for file in (tmp_path / "faults").glob("part-*") for line in file.read_text().splitlines()}

@@ -6,6 +6,7 @@ import gzip
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -137,16 +138,25 @@ def test_only_missing_rows_are_appended(spark, tmp_path):
     assert rows_of(spark.read.parquet(path)) == [(1, "a"), (1, None), (None, None)]
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
+def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
+def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert files and all(urlparse(scratch.shared_folder(spark)).path in file for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[8]"])
+def test_the_session_names_the_shared_folder(master):
+    assert scratch.shared_folder(session_like(master, {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_checkpoint_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_only_a_single_machine_may_go_without_a_shared_folder(master):
+    assert scratch.shared_folder(session_like("local[8]", {})).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session)
+        scratch.shared_folder(session_like(master, {}))
 
 
 def test_a_record_is_never_overwritten(spark, tmp_path):
