@@ -43,7 +43,7 @@ _PROFILES = {"columns": exact.column_summary, "numeric": exact.numeric_summary,
 
 def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read, cleanse and check the three sources, and publish the star schema."""
-    options = {name: getattr(args, name) for name in ("files", "if_exists", "strict", "fact_layout")}
+    options = {name: getattr(args, name) for name in ("files", "if_exists", "strict", "fact_layout", "quarantine_path")}
     return build_lake(spark, args.sales, args.holidays, args.weather, args.root, **options).summary()
 
 
@@ -117,6 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("casklake").setLevel(logging.INFO)
     try:
         result = args.run(start_session(), args)
     except (checks.QualityError, FileExistsError, FileNotFoundError) as error:
@@ -155,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     build_command.add_argument("--files", type=int, metavar="N", help="files per table; by default Spark decides")
     build_command.add_argument("--if-exists", choices=IF_EXISTS, default="fail", help="what to do about old output")
     build_command.add_argument("--fact-layout", choices=FACT_LAYOUTS, default="flat", help="how to store the fact")
+    build_command.add_argument("--quarantine-path", metavar="FOLDER", help="set malformed sales lines aside there")
     for command in (build_command, add(check, "root")):
         command.add_argument("--strict", action="store_true", help="fail when a quality check fails")
     add(update, "deliveries", "holidays", "weather", "root")

@@ -6,6 +6,8 @@ a row. Each update is one new version, so a stop leaves the fact as it was and a
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from casklake.sources.parquet import append_missing
 from casklake.sources.scratch import materialize
 from casklake.sources.versioned_table import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def start_fact(fact: VersionedTable, sales: DataFrame, weather: DataFrame) -> None:
     """Store the starting fact, unless an earlier run has."""
@@ -40,6 +44,7 @@ def merge_deliveries(fact: VersionedTable, deliveries: DataFrame, weather: DataF
     kept = join_lookup(fact.read(months), corrected, ["invoice_number"], "left_anti")
     accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti")
     fact.append(stack([kept, accepted]), replacing=months)
+    log.info("Merged deliveries into %s, rewriting %d months", fact.path, len(months))
 
 
 def backfill_temperatures(fact: VersionedTable, measured: DataFrame) -> None:
@@ -57,6 +62,7 @@ def backfill_temperatures(fact: VersionedTable, measured: DataFrame) -> None:
         .withColumn("reading_number", F.coalesce("new_number", "reading_number"))
     )
     fact.append(rows, replacing=months)
+    log.info("Put the readings of %d months into %s", len(months), fact.path)
 
 
 def _first_row_of_sale() -> Column:

@@ -15,7 +15,10 @@ from casklake.sources.scratch import materialize
 
 
 def store_profiles(sales: DataFrame) -> DataFrame:
-    """Per store, its ``total_spend`` and its ``features``: each category's share of it, in name order."""
+    """Per store, its ``total_spend`` and its ``features``: each category's share of it, in name order.
+
+    Lines are summed by store and category first, so a store's list has one entry for each category that it buys.
+    """
     spend = materialize(
         filled(sales, "store_number", "category_name")
         .where(F.col("sales_usd") > 0)

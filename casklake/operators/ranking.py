@@ -15,7 +15,7 @@ Order = Sequence[Column | str]
 
 
 def top_k(rows: DataFrame, order_by: Order, k: int) -> DataFrame:
-    """The first ``k`` rows, numbered from 1 in a leading ``rank`` column."""
+    """The first ``k`` rows, numbered from 1 in a leading ``rank`` column. Only those reach the window."""
     rank = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(k).select(rank.alias("rank"), "*")
 

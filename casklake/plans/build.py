@@ -12,10 +12,12 @@ from casklake.operators.frames import run_side_by_side
 from casklake.plans import cleansing, star
 from casklake.plans.lake import Lake
 from casklake.quality import checks
-from casklake.schemas import FACT, LAKE_TABLES, MONTH
+from casklake.quality.quarantine import quarantine_lines
+from casklake.schemas import FACT, LAKE_TABLES, MONTH, SALES
 from casklake.sources import feeds
 from casklake.sources.parquet import write_parquet
-from casklake.sources.scratch import materialize, materialize_all
+from casklake.sources.scratch import materialize, materialize_all, scratch_path
+from casklake.sources.text_files import read_lines
 
 # How the fact may be stored: in one folder, in a folder per month, or by month and in versions.
 FACT_LAYOUTS = {"flat": star.sales_fact, "monthly": star.monthly_fact, "updatable": star.updatable_fact}
@@ -35,6 +37,7 @@ def build_lake(
     if_exists: str = "fail",
     strict: bool = False,
     fact_layout: str = "flat",
+    quarantine_path: str | None = None,
 ) -> Lake:
     """Build the star schema from the three raw sources and publish it under ``root``.
 
@@ -49,6 +52,8 @@ def build_lake(
         strict: Stop with :class:`~casklake.quality.checks.QualityError` when a check fails, instead of
             logging the failure and going on.
         fact_layout: One of the :data:`FACT_LAYOUTS`. Weekly merges and backfills need ``"updatable"``.
+        quarantine_path: A new folder for malformed sales lines, which then stay out of the lake. By default
+            every line is kept, with its bad fields as nulls.
     """
     if fact_layout not in FACT_LAYOUTS:
         raise ValueError(f"fact_layout must be one of {tuple(FACT_LAYOUTS)}, not {fact_layout!r}")
@@ -60,7 +65,7 @@ def build_lake(
     sales, holidays, weather = run_side_by_side(
         spark,
         [
-            lambda: materialize(cleansing.cleanse_sales(feeds.read_sales(spark, sales_path)).drop(*_UNUSED_COLUMNS)),
+            lambda: _parsed_sales(spark, sales_path, quarantine_path),
             lambda: materialize(cleansing.cleanse_holidays(feeds.read_holidays(spark, holidays_path))),
             lambda: materialize(cleansing.cleanse_weather(feeds.read_weather(spark, weather_path))),
         ],
@@ -75,6 +80,14 @@ def build_lake(
     return lake
 
 
+def _parsed_sales(spark: SparkSession, path: str, quarantine_path: str | None) -> DataFrame:
+    if quarantine_path is None:
+        return materialize(cleansing.cleanse_sales(feeds.read_sales(spark, path)).drop(*_UNUSED_COLUMNS))
+    accepted_path = scratch_path(spark, "accepted")
+    quarantine_lines(read_lines(spark, path), accepted_path, quarantine_path)
+    return cleansing.cleanse_sales(spark.read.schema(SALES).parquet(accepted_path))
+
+
 def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact to a new folder as plain Parquet, with a subfolder per year and month.
 

@@ -12,6 +12,7 @@ A lake has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 
@@ -25,6 +26,8 @@ from casklake.sources.location import Location
 from casklake.sources.parquet import write_parquet
 from casklake.sources.versioned_table import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # What to do about tables that are already there: stop, write them anew, or keep the complete ones.
 IF_EXISTS = ("fail", "replace", "resume")
 
@@ -153,6 +156,7 @@ class Lake:
         if occupied:
             place.rename_to(self._location(f"_replaced/{run:06d}/{name}"))
             target.rename_to(place)
+        log.info("Run %d published %s", run, place)
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.path(name))

@@ -28,8 +28,10 @@ def dimension(sales: DataFrame, name: str) -> DataFrame:
     its sales twice. :mod:`casklake.plans.versions` has dimensions without that effect.
     """
     if name == "stores":
-        # Splitting each distinct location, instead of each line's, halves the work.
-        sales = sales.select("store_number", *STORE_FIELDS).distinct().withColumns(split_point("store_location"))
+        # Splitting each distinct location, not each line's, saves a third of the time. Without the filter on
+        # the count, Spark would merge this step into the next.
+        sites = sales.groupBy("store_number", *STORE_FIELDS).count().where(F.col("count") > 0)
+        sales = sites.withColumns(split_point("store_location"))
     return sales.select(*DIMENSION_COLUMNS[name]).distinct()
 
 

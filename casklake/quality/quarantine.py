@@ -20,6 +20,7 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     The ``reason`` is the first that applies of ``field_count`` (not exactly 24 fields), ``missing_invoice``
     and ``bad_value``, for which ``bad_columns`` names the filled fields that do not fit their type.
     """
+    # The fields become columns of their own, which keeps the generated code short enough for the JVM to compile.
     split = split_line(F.col("line"), [f"{name}_text" for name in SALES.names])
     typed = (
         lines.where(has_text(F.col("line")))

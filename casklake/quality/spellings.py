@@ -12,6 +12,7 @@ from casklake.operators.edit_distance import pairs_within_one_edit
 from casklake.operators.frames import filled, stack
 from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import first_per_group, most_frequent
+from casklake.plans.cleansing import CATEGORY_CORRECTIONS
 from casklake.sources.scratch import materialize
 
 LABEL_COLUMNS = ("category_name", "county", "city", "vendor_name", "description")
@@ -52,8 +53,9 @@ def propose_rules(sales: DataFrame, holidays: DataFrame, weather: DataFrame) ->
     ``sales`` is uncleansed. Each spelling that has a rival gives one row, with the ``evidence`` that ties
     it to its ``standard_form``:
 
-    * ``standard``: it is the standard form. A county takes the weather's spelling, so that the two join.
-      Otherwise a tidy spelling (mixed case, single spaces) beats others, and then the most used.
+    * ``standard``: it is the standard form. A county takes the weather's spelling, so that the two join, and
+      a category the one that cleansing already produces. Otherwise a tidy spelling (mixed case, single spaces)
+      beats others, and then the most used.
     * ``same_letters``: they differ only in case, spaces, punctuation, accents or plural endings.
     * ``same_code``: they resemble each other and mostly carry the same category, county or vendor number,
       or fall on the same weekday of the same month. Resemblance alone is not trusted, because different
@@ -69,7 +71,8 @@ def propose_rules(sales: DataFrame, holidays: DataFrame, weather: DataFrame) ->
     family = ["column_name", "family"]
     spelling = F.col("spelling")
     tidy = (spelling != F.upper(spelling)) & (spelling != F.lower(spelling)) & ~spelling.rlike(r"^\s|\s\s|\s$")
-    preference = F.struct(~F.col("in_weather"), ~tidy, -F.col("row_count"), spelling, "letters")
+    established = F.col("in_weather") | spelling.isin(*CATEGORY_CORRECTIONS.values())
+    preference = F.struct(~established, ~tidy, -F.col("row_count"), spelling, "letters")
     standards = spellings.groupBy(*family).agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
     evidence = (
         F.when(spelling == F.col("best.spelling"), "standard")

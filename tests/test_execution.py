@@ -58,6 +58,11 @@ def test_a_top_five_needs_no_full_sort(spark, sample_dir, name):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_store_locations_are_split_after_the_lines_are_reduced(spark, sample_dir):
+    plan = plan_of(QUERIES["dim_stores"](spark, sample_dir))
+    assert plan.rindex("split(") < plan.rindex("Exchange")
+
+
 def test_the_generated_parsing_code_is_short_enough_to_be_compiled(spark, sample_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         lines = Staging(spark, sample_dir).table("sales_csv")

@@ -98,6 +98,12 @@ def test_a_strict_build_writes_nothing_when_a_check_fails(spark, sources, fresh)
     assert not Path(fresh.root).exists()
 
 
+def test_malformed_lines_can_be_kept_out_of_the_lake(spark, sources, fresh, tmp_path):
+    build_lake(spark, *sources, fresh.root, strict=True, quarantine_path=str(tmp_path / "faulty"))
+    assert rows_of(fresh.read(FACT).select("invoice_number")) == [("INV-1",), ("INV-2",), ("INV-3",)]
+    assert pq.read_table(tmp_path / "faulty")["file_name"].to_pylist() == ["sales.csv"] * 3
+
+
 def test_a_failed_read_fails_the_job(spark, sources, fresh):
     with pytest.raises(AnalysisException):
         build_lake(spark, sources[0], sources[1] + "-absent", sources[2], fresh.root)

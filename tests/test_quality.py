@@ -73,8 +73,7 @@ def test_neither_likeness_nor_a_shared_code_is_enough(standard_forms, spelling):
 def test_the_proposals_rediscover_the_known_category_corrections(spark, sample_dir):
     rules = queries.propose_cleansing_rules(spark, sample_dir).where("column_name = 'category_name'")
     standard = {row.spelling: row.standard_form for row in rules.collect()}
-    assert all(standard[variant] == standard[correct] for variant, correct in CATEGORY_CORRECTIONS.items())
-    assert len({standard[name] for name in CATEGORY_CORRECTIONS}) == len(CATEGORY_CORRECTIONS)
+    assert {variant: standard[variant] for variant in CATEGORY_CORRECTIONS} == CATEGORY_CORRECTIONS
 
 
 def test_applying_rules_changes_only_the_labels_that_they_name(spark, data_dir):
