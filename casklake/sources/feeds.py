@@ -44,5 +44,6 @@ def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int | Non
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark skips a new file whose timestamp is a week older than the newest it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,16 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 def append_missing(rows: DataFrame, path: str) -> None:
     """Add to a folder one copy of each row that it lacks, comparing all columns with nulls equal.
 
-    A rerun adds only what a stopped run did not.
+    A rerun adds only what a stopped run did not. The new files are written to a hidden folder and moved in,
+    because Spark's own append would also commit the files that a killed run had left behind.
     """
-    spark = rows.sparkSession
-    if Location(spark, path).exists():
-        missing = rows.distinct().subtract(spark.read.schema(rows.schema).parquet(path))
-    else:
-        missing = rows.distinct()
-    missing.write.mode("append").parquet(path)
+    spark, missing = rows.sparkSession, rows.distinct()
+    table = Location(spark, path)
+    if table.exists():
+        missing = missing.subtract(spark.read.schema(rows.schema).parquet(path))
+    hidden = table / f"_adding-{uuid.uuid4().hex}"
+    hidden.create_temporary_folder()
+    written = hidden / "rows"
+    missing.write.parquet(str(written))
+    for name in written.matching("part-*"):
+        (written / name).rename_to(table / name)

@@ -138,6 +138,13 @@ def test_only_missing_rows_are_appended(spark, tmp_path):
     assert rows_of(spark.read.parquet(path)) == [(1, "a"), (1, None), (None, None)]
 
 
+def test_what_a_killed_append_left_behind_is_not_committed_later(spark, tmp_path):
+    rows = small_frame(spark, [(1,), (2,)], "key int")
+    rows.write.parquet(str(tmp_path / "table/_temporary/0/task_1_0000_m_000000"))
+    append_missing(rows, str(tmp_path / "table"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "table"))) == [(1,), (2,)]
+
+
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -35,6 +36,8 @@ def test_each_sales_line_is_loaded_exactly_once(spark, tmp_path):
     assert run() == [("INV-1", 74.5)] * 2
     forget_last_commit(tmp_path / "fact/progress")
     write_files(tmp_path / "inbox", {"week2.csv": "".join(others[:2]), "week3.csv": "\n" + others[3]})
+    # A file that arrives late keeps the time at which it was written.
+    os.utime(tmp_path / "inbox/week3.csv", (1e9, 1e9))
     expected = [("INV-1", 74.5), ("INV-1", 74.5), ("INV-2", 74.5), ("INV-3", None), (None, None)]
     assert run() == expected
     assert run() == expected
