@@ -21,7 +21,9 @@ def orders(sales: DataFrame) -> Baskets:
     """The items of each order, returns aside."""
     code_length = F.length("invoice_number") - LINE_NUMBER_LENGTH
     lines = filled(sales, "item_number").where((F.col("bottles_sold") > 0) & (code_length > 0))
-    return gather_baskets(lines.select(F.left("invoice_number", code_length), "item_number").toDF("basket", "item"))
+    items = lines.select(F.left("invoice_number", code_length), "item_number").toDF("basket", "item")
+    # An order with more items than there are line numbers can only come from reused invoice numbers.
+    return gather_baskets(items, bulk_size=10**LINE_NUMBER_LENGTH)
 
 
 def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:

@@ -1,12 +1,17 @@
 """Monthly demand forecasts for every county and category, tested on the latest months.
 
-Most series are too thin to show a season of their own. So a forecast is the series' level times a
-seasonal factor that is learned from its whole category, and drawn halfway to that of all sales. The level
-is the deseasonalised mean of past months, recent ones weighing more. Both are plain aggregates.
+Most series are too thin to show a season or a trend of their own, so those are learned from many series together::
+
+    forecast = the series' level x its category's seasonal factor x the whole market's growth
+
+The level is the mean of past months with season and growth taken out, recent months weighing more. All three
+parts are plain aggregates, so no series is ever fitted by itself.
 """
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +22,9 @@ from casklake.sources.scratch import materialize
 
 SERIES = ["county_number", "category_name"]
 
+# A market is not expected to keep growing or shrinking by more than this factor a year.
+MAX_YEARLY_GROWTH = 1.5
+
 
 def forecast_demand(sales: DataFrame, horizon: int = 3, half_life_months: float = 12.0) -> DataFrame:
     """Hold out the last ``horizon`` months, and forecast their bottles from the months before.
@@ -32,8 +40,9 @@ def forecast_demand(sales: DataFrame, horizon: int = 3, half_life_months: float
     )
     first, last = (bound or 0 for bound in monthly.agg(F.min("month"), F.max("month")).first())
     seen, held_out = range(first, last - horizon + 1), range(last - horizon + 1, last + 1)
+    history = materialize(_without_spikes(monthly.where(F.col("month") < held_out.start)))
     return (
-        _forecast(monthly.where(F.col("month") < held_out.start), seen, held_out, half_life_months)
+        _forecast(history, seen, held_out, half_life_months)
         .join(monthly, [*SERIES, "month"], "left")
         .select(
             *SERIES,
@@ -45,45 +54,68 @@ def forecast_demand(sales: DataFrame, horizon: int = 3, half_life_months: float
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Add ``demand``: the bottles, with each series' best month cut to its second best. A peak must recur to count."""
+    best_first = Window.partitionBy(*SERIES).orderBy(F.desc("bottles"))
+    runner_up = F.when(F.row_number().over(best_first) == 1, F.lead("bottles").over(best_first))
+    return history.withColumn("demand", F.coalesce(runner_up, "bottles"))
+
+
 def _forecast(history: DataFrame, seen: range, ahead: range, half_life: float) -> DataFrame:
     latest = ahead.start - 1
-    decay = 0.5 ** (1 / half_life)
-    # Months without sales have no row but still count, so their weights come from the calendar.
+    age = latest - F.col("month")
+    decay, growth = 0.5 ** (1 / half_life), _monthly_growth(history, seen)
+
+    # What a series of level 1 would add up to. Months without sales have no row, so this goes by the calendar.
     season_weights = [0.0] * 12
     for month in seen:
-        season_weights[month % 12] += decay ** (latest - month)
-    exposure = F.sum(F.col("factor") * F.get(F.lit(season_weights), "season")).over(Window.partitionBy("category_name"))
-    seasons = _seasonal_factors(history, seen).withColumn("exposure", exposure)
+        season_weights[month % 12] += (decay / growth) ** (latest - month)
+    weighted_factor = F.col("factor") * F.get(F.lit(season_weights), "season")
+    unit_demand = F.sum(weighted_factor).over(Window.partitionBy("category_name"))
+    seasons = _seasonal_factors(history, seen).withColumn("unit_demand", unit_demand)
 
-    level = F.coalesce(ratio("weighted_bottles", "exposure"), F.lit(0.0))
+    level = F.coalesce(ratio("weighted_demand", "unit_demand"), F.lit(0.0))
     return (
         history.groupBy(*SERIES)
         .agg(
-            F.sum(F.col("bottles") * F.pow(decay, latest - F.col("month"))).alias("weighted_bottles"),
-            sum_units(F.when(F.col("month") == latest, F.col("bottles"))).alias("naive_bottles"),
+            F.sum(F.col("demand") * F.pow(decay, age)).alias("weighted_demand"),
+            sum_units(F.when(age == 0, F.col("bottles"))).alias("naive_bottles"),
         )
         .withColumn("month", F.explode(F.lit(list(ahead))))
         .withColumn("season", F.pmod("month", 12))
         .join(seasons, ["category_name", "season"])
-        .withColumn("forecast_bottles", level * F.col("factor"))
+        .withColumn("forecast_bottles", level * F.col("factor") * F.pow(growth, -age))
     )
 
 
+def _monthly_growth(history: DataFrame, seen: range) -> float:
+    """The factor by which all demand grows in a month, from the median year-on-year change of the last twelve."""
+    two_years = history.where(F.col("month") >= seen.stop - 24)
+    totals = dict(two_years.groupBy("month").agg(F.sum("demand")).collect())
+    changes = [total / totals[month - 12] for month, total in totals.items() if month - 12 in totals]
+    yearly = statistics.median(changes) if len(changes) == 12 else 1.0
+    return min(max(yearly, 1 / MAX_YEARLY_GROWTH), MAX_YEARLY_GROWTH) ** (1 / 12)
+
+
 def _seasonal_factors(history: DataFrame, seen: range) -> DataFrame:
-    """Twelve factors per category, by ``season`` (0 is January). A season that was never seen gets 1."""
+    """Twelve factors per category, by ``season`` (0 is January), each halfway between its own and the market's.
+
+    A season that was never seen gets 1.
+    """
     times_seen = F.get(F.lit([sum(month % 12 == season for month in seen) for season in range(12)]), "season")
-    in_season = [sum_units(F.when(F.pmod("month", 12) == season, F.col("bottles"))) for season in range(12)]
+    in_season = [sum_units(F.when(F.pmod("month", 12) == season, F.col("demand"))) for season in range(12)]
     by_category = (
         history.groupBy("category_name")
-        .agg(F.array(*in_season).alias("bottles"))
-        .select("category_name", F.posexplode("bottles").alias("season", "bottles"))
+        .agg(F.array(*in_season).alias("demand"))
+        .select("category_name", F.posexplode("demand").alias("season", "demand"))
     )
 
-    def factors(bottles: DataFrame, name: str, *group_by: str) -> DataFrame:
-        typical = ratio("bottles", times_seen)
-        factor = F.coalesce(ratio(typical, F.avg(typical).over(Window.partitionBy(*group_by))), F.lit(1.0))
-        return bottles.select(*group_by, "season", factor.alias(name))
+    def factors(demand: DataFrame, name: str, *group_by: str) -> DataFrame:
+        typical = ratio("demand", times_seen)
+        twelve_seasons = Window.partitionBy(*group_by)
+        factor = F.coalesce(ratio(typical, F.avg(typical).over(twelve_seasons)), F.lit(1.0))
+        return demand.select(*group_by, "season", factor.alias(name))
 
-    overall = factors(by_category.groupBy("season").agg(F.sum("bottles").alias("bottles")), "overall")
-    both = factors(by_category, "own", "category_name").join(overall, "season")
-    return both.select("category_name", "season", ((F.col("own") + F.col("overall")) / 2).alias("factor"))
+    market = factors(by_category.groupBy("season").agg(F.sum("demand").alias("demand")), "market")
+    both = factors(by_category, "own", "category_name").join(market, "season")
+    return both.select("category_name", "season", ((F.col("own") + F.col("market")) / 2).alias("factor"))

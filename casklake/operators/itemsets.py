@@ -22,7 +22,6 @@ from casklake.operators.frames import spread, stack
 from casklake.operators.joins import broadcast_if_small, join_lookup
 from casklake.sources.scratch import materialize
 
-BULK_SIZE = 256
 _SALTS = 32
 
 
@@ -36,7 +35,7 @@ class Baskets:
     bulk_total: int
 
 
-def gather_baskets(lines: DataFrame, bulk_size: int = BULK_SIZE) -> Baskets:
+def gather_baskets(lines: DataFrame, bulk_size: int) -> Baskets:
     """Sort non-null ``basket`` and ``item`` rows into baskets, which hold each item once.
 
     ``bulk_size`` is the most items that a packed basket has. It changes the cost and never a count.

@@ -3,13 +3,15 @@ SELECT * REPLACE (
            array_to_string(
                list_transform(string_split(county, ' '), lambda word: upper(word[1]) || lower(word[2:])), ' '
            ) AS county,
-           CASE
-               WHEN category_name IN ('American Vodkas', 'Imported Vodkas') THEN category_name[:-2]
-               WHEN category_name IN ('American Cordials & Liqueur', 'Imported Cordials & Liqueur')
-                   THEN category_name || 's'
-               WHEN category_name = 'Cocktails /RTD' THEN replace(category_name, '/', '/ ')
-               WHEN category_name = 'Imported Distilled Spirits Specialty' THEN replace(category_name, 'ts ', 't ')
-               WHEN category_name = 'Temporary &  Specialty Packages' THEN replace(category_name, '  ', ' ')
+           -- The known variant spellings of category names, and the standard spelling of each.
+           CASE category_name
+               WHEN 'American Cordials & Liqueur' THEN 'American Cordials & Liqueurs'
+               WHEN 'American Vodkas' THEN 'American Vodka'
+               WHEN 'Cocktails /RTD' THEN 'Cocktails / RTD'
+               WHEN 'Imported Cordials & Liqueur' THEN 'Imported Cordials & Liqueurs'
+               WHEN 'Imported Distilled Spirits Specialty' THEN 'Imported Distilled Spirit Specialty'
+               WHEN 'Imported Vodkas' THEN 'Imported Vodka'
+               WHEN 'Temporary &  Specialty Packages' THEN 'Temporary & Specialty Packages'
                ELSE category_name
            END AS category_name
        ),

@@ -159,10 +159,25 @@ def test_forecasts_cover_every_series_and_beat_the_last_month(spark, data_dir, s
         assert errors[0] < 0.8 * errors[1]
 
 
-def test_a_forecast_learns_the_season_and_ignores_the_held_out_months(spark):
+def last_quarter_forecast(spark, bottles: list[int]) -> list[float]:
+    """The forecasts for one series whose months, from January 2016 on, had these bottles."""
     series = {"county_number": 1.0, "category_name": "Gin"}
-    months = [(year, month) for year in (2016, 2017, 2018) for month in range(1, 13)]
-    bottles = [50 if month == 12 else 10 for _, month in months[:-3]] + [999] * 3
-    lines = [{**series, "sales_date": f"{y}-{m:02d}-15", "bottles_sold": n} for (y, m), n in zip(months, bottles)]
-    forecasts = forecast.forecast_demand(sales_frame(spark, lines)).select(F.month("month_start"), "forecast_bottles")
-    assert_same_rows(forecasts, [(10, 10.0), (11, 10.0), (12, 50.0)])
+    lines = [
+        {**series, "sales_date": f"{2016 + month // 12}-{month % 12 + 1:02d}-15", "bottles_sold": count}
+        for month, count in enumerate(bottles)
+    ]
+    return [row[-1] for row in rows_of(forecast.forecast_demand(sales_frame(spark, lines)))]
+
+
+def test_a_forecast_learns_the_season_and_ignores_the_held_out_months(spark):
+    year = [10] * 11 + [50]
+    assert last_quarter_forecast(spark, year * 2 + year[:9] + [999] * 3) == pytest.approx([10, 10, 50], rel=1e-9)
+
+
+def test_one_huge_month_is_not_taken_for_a_season(spark):
+    assert last_quarter_forecast(spark, [10] * 23 + [100_000] + [10] * 12) == pytest.approx([10, 10, 10])
+
+
+def test_a_forecast_follows_steady_growth(spark):
+    bottles = [round(1000 * 1.01**month) for month in range(48)]
+    assert last_quarter_forecast(spark, bottles) == pytest.approx(bottles[-3:], rel=0.03)

@@ -160,7 +160,7 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, bulk_size):
 def test_a_basket_of_all_items_is_not_expanded_into_its_pairs(spark):
     everything = spark.range(300_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     ordinary = small_frame(spark, [(1, 5), (1, 9), (2, 5), (2, 9), (3, 5), (3, 7)], "basket int, item long")
-    _, pairs = islice(frequent_sets(gather_baskets(everything.union(ordinary)), 3), 2)
+    _, pairs = islice(frequent_sets(gather_baskets(everything.union(ordinary), 256), 3), 2)
     assert rows_of(pairs) == [(5, 9, 3)]
 
 
