@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casklake.functions.numbers import ratio, sum_amounts, whole_quotient
 from casklake.operators.components import group_by_shared_keys
 from casklake.operators.frames import filled
+from casklake.operators.joins import join_lookup
 from casklake.operators.quantiles import value_distribution
 from casklake.operators.ranking import running_sums
 from casklake.schemas import TOTAL
@@ -69,7 +70,7 @@ def value_scores(sales: DataFrame, levels: int = 5) -> DataFrame:
         return F.max(F.when(F.col("measure") == measure, F.col(column)))
 
     scored = (
-        values.join(scale, ["measure", "value"])
+        join_lookup(values, materialize(scale), ["measure", "value"])
         .groupBy("store_number")
         .agg(
             of("recency", "value").cast("int").alias("recency_days"),
@@ -119,12 +120,7 @@ def identity_groups(sales: DataFrame) -> DataFrame:
     clues = described.unpivot(["store_number", "city"], ["address", "store_name"], "kind", "text")
     usable = clues.where((F.col("city") != "") & (F.col("text") != ""))
     roots = group_by_shared_keys(usable, "store_number", ["city", "kind", "text"])
-    followers = roots.groupBy(F.col("root").alias("group_number")).count()
-    return (
-        described.select("store_number")
-        .distinct()
-        .join(roots, "store_number", "left")
-        .select("store_number", F.coalesce("root", "store_number").alias("group_number"))
-        .join(followers, "group_number", "left")
-        .select("store_number", "group_number", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
-    )
+    stores = described.select("store_number").distinct().join(roots, "store_number", "left")
+    grouped = stores.select("store_number", F.coalesce("root", "store_number").alias("group_number"))
+    sizes = roots.groupBy(F.col("root").alias("group_number")).agg((F.count("*") + 1).alias("group_size"))
+    return join_lookup(grouped, sizes, ["group_number"], "left").fillna({"group_size": 1})

@@ -61,7 +61,8 @@ def _each_term(description: str) -> Column:
 
 def _votes(training: DataFrame) -> DataFrame:
     """Votes are whole numbers, so that their sum does not depend on the order of addition."""
-    counts = training.withColumn("term", _each_term("description")).groupBy("term", "category").count()
+    terms = spread(training, "item_number").withColumn("term", _each_term("description"))
+    counts = terms.groupBy("term", "category").count()
     # One unseen item is added to the divisor, so a term that was seen once is not taken as certain.
     faithfulness = F.col("count") / (F.sum("count").over(Window.partitionBy("term")) + 1)
     return counts.select("term", "category", F.ceil(F.pow(faithfulness, 4) * 1e6).alias("vote"))

@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain of
-n nodes collapses in about log n passes, and the number of links never grows.
+n nodes collapses in about log n passes, and the number of links never grows. A link is a row of two
+nodes, ``high`` and ``low``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casklake.operators.joins import fits_broadcast, join_lookup
 from casklake.sources.scratch import materialize
 
 
@@ -20,28 +22,35 @@ def group_by_shared_keys(rows: DataFrame, node: str, key: Sequence[str]) -> Data
     Returns ``node`` and ``root``, the smallest node of its group, for every node that is not itself
     a root. A node is linked only to the smallest node of each key, never to all its partners.
     """
-    smallest = rows.groupBy(*key).agg(F.min(node).alias("low"))
-    links = rows.join(smallest, list(key)).select(F.col(node).alias("high"), "low")
+    ends = rows.groupBy(*key).agg(F.min(node).alias("low"), F.max(node).alias("high"))
+    shared = ends.where(F.col("low") != F.col("high")).drop("high")
+    links = join_lookup(rows, shared, key).select(F.col(node).alias("high"), "low")
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    # Links never grow in number, so one measurement holds for all passes.
+    few = fits_broadcast(links)
     while not _all_point_at_roots(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links, few), few))
     return links.select(F.col("high").alias(node), F.col("low").alias("root"))
 
 
-def _lowest_partners(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+def _with_lowest_partner(links: DataFrame, end: str, few: bool) -> DataFrame:
+    """Add the ``lowest`` partner of the node at the given end of each link; null if it has none below it."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    if few:
+        return links.join(F.broadcast(lowest), end, "left")
+    return join_lookup(links, materialize(lowest), [end], "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, few: bool) -> DataFrame:
     """Move the low end of every link on to its own lowest partner."""
-    onward = _lowest_partners(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = _with_lowest_partner(links, "low", few).select("high", F.coalesce("lowest", "low").alias("low"))
+    return moved if few else materialize(moved)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, few: bool) -> DataFrame:
     """Tie each node, and all its lower partners, to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    tied = links.join(_lowest_partners(links), "high")
+    tied = _with_lowest_partner(links, "high", few)
     return tied.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
@@ -49,4 +58,4 @@ def _all_point_at_roots(links: DataFrame) -> bool:
     """True when no node that has a lower partner is on a second link."""
     ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
     nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("end").alias("end"))
-    return nodes.where((F.col("end") == 0) & (F.col("links") > 1)).count() == 0
+    return nodes.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()

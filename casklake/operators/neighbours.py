@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casklake.functions.geo import cartesian_km, distance_km
 from casklake.operators.frames import spread
+from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import top_k_per_group
 from casklake.sources.scratch import materialize
 
@@ -48,8 +49,8 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, max_km: float) -> Da
         .where(F.col("distance_km") <= max_km)
     )
     order = ["distance_km", "neighbour"]
-    nearest = top_k_per_group(in_reach, ["position"], order, k + 1).drop("rank")
-    others = points.join(nearest, "position").where(F.col(key) != F.col("neighbour"))
+    nearest = materialize(top_k_per_group(in_reach, ["position"], order, k + 1).drop("rank"))
+    others = join_lookup(points, nearest, ["position"]).where(F.col(key) != F.col("neighbour"))
     return top_k_per_group(others, [key], order, k).select(key, "rank", *reversed(order))
 
 
