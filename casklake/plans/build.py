@@ -15,6 +15,7 @@ from casklake.quality import checks
 from casklake.quality.quarantine import quarantine_lines
 from casklake.schemas import FACT, LAKE_TABLES, MONTH, SALES
 from casklake.sources import feeds
+from casklake.sources.location import Location
 from casklake.sources.parquet import write_parquet
 from casklake.sources.scratch import materialize, materialize_all, scratch_path
 from casklake.sources.text_files import read_lines
@@ -61,6 +62,11 @@ def build_lake(
     pending = lake.tables_to_write(LAKE_TABLES, if_exists)
     if not pending:
         return lake
+    if quarantine_path and Location(spark, quarantine_path).exists():
+        if if_exists != "resume" or not Location(spark, f"{quarantine_path}/_SUCCESS").exists():
+            raise FileExistsError(f"{quarantine_path} already exists; name a new folder for the malformed lines")
+        # The stopped run has set them aside already.
+        quarantine_path = scratch_path(spark, "quarantine")
 
     sales, holidays, weather = run_side_by_side(
         spark,

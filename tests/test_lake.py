@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from casklake import Lake, Staging, build_lake
-from casklake.analytics import totals
+from casklake.analytics import stores, totals
 from casklake.plans import build, queries
 from casklake.quality.checks import QualityError
 from casklake.schemas import FACT, FACT_COLUMNS, LAKE_TABLES
@@ -88,6 +88,11 @@ def test_sales_without_a_county_rank_as_a_group(lake):
     assert rows_of(report) == [(1, "Vale", Decimal("142.50")), (2, "O'varn", 36), (3, None, 24)]
 
 
+def test_a_report_that_needs_only_the_facts_columns_runs_on_the_lake(lake):
+    report = stores.rolling_spend(lake.read(FACT), days=90).where("store_number = 10")
+    assert rows_of(report) == [(10, day("2016-07-04"), 90, 90, 1, 90), (10, day("2016-07-05"), 45, 135, 2, 135)]
+
+
 def test_a_failed_check_is_reported_and_does_not_stop_the_writes(lake):
     assert rows_of(lake.summary().where("NOT passed")) == [(FACT, 6, 1, 3, Decimal("211.50"), False)]
 
@@ -98,8 +103,13 @@ def test_a_strict_build_writes_nothing_when_a_check_fails(spark, sources, fresh)
     assert not Path(fresh.root).exists()
 
 
-def test_malformed_lines_can_be_kept_out_of_the_lake(spark, sources, fresh, tmp_path):
-    build_lake(spark, *sources, fresh.root, strict=True, quarantine_path=str(tmp_path / "faulty"))
+def test_malformed_lines_are_set_aside_once_even_across_a_restart(spark, sources, fresh, tmp_path):
+    options = {"strict": True, "quarantine_path": str(tmp_path / "faulty")}
+    with stopped_before_recording(f"/{FACT}/"):
+        build_lake(spark, *sources, fresh.root, **options)
+    with pytest.raises(FileExistsError, match="new folder"):
+        build_lake(spark, *sources, fresh.root, if_exists="replace", **options)
+    build_lake(spark, *sources, fresh.root, if_exists="resume", **options)
     assert rows_of(fresh.read(FACT).select("invoice_number")) == [("INV-1",), ("INV-2",), ("INV-3",)]
     assert pq.read_table(tmp_path / "faulty")["file_name"].to_pylist() == ["sales.csv"] * 3
 

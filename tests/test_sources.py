@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import random
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -50,6 +52,15 @@ def test_sales_may_have_a_header_and_be_compressed(spark, tmp_path):
     assert rows_of(feeds.read_sales(spark, str(tmp_path), header=True).select("invoice_number")) == [("INV-1001",)]
 
 
+def test_text_full_of_quotes_and_commas_survives_a_round_trip(spark, tmp_path):
+    rng = random.Random(1)
+    pieces = ['"', '"', ",", " ", "\\", "'", "#", "\t", "é", "𝄞", "\u2028", "\x85", "null"]
+    rows = [(str(n), *("".join(rng.choices(pieces, k=rng.randrange(5))) or None for _ in "abc")) for n in range(5000)]
+    with open(tmp_path / "a.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows(rows)
+    assert_same_rows(text_files.read_typed_csv(spark, str(tmp_path), text_files.text_schema("nabc")), rows)
+
+
 def test_a_long_field_is_read_whole(spark, tmp_path):
     address = "é" * 200_000
     folder = write_files(tmp_path, {"a.csv": LINE.replace(" 1 Main St ", address)})
