@@ -9,12 +9,13 @@ from casklake.functions.numbers import ratio
 
 
 def missing_value_drift(
-    deliveries: DataFrame, history: DataFrame, deviations: float = 4.0, min_surplus: int = 5
+    deliveries: DataFrame, history: DataFrame, factor: float = 2.0, deviations: float = 4.0, min_surplus: int = 5
 ) -> DataFrame:
     """Per delivery and column of the history: the share of received rows that lack a value, against the usual.
 
-    A column has ``drifted`` when its nulls exceed the expected number by ``deviations`` binomial standard
-    deviations plus ``min_surplus`` rows. The latter keeps a small delivery from raising an alarm by chance.
+    A column has ``drifted`` when its nulls are clearly more than ``factor`` times the expected number: by
+    ``deviations`` binomial standard deviations plus ``min_surplus`` rows. The factor keeps a large delivery from
+    raising an alarm over a trifle, and the margin keeps a small one from raising it by chance.
     """
     counts = F.array(
         *(
@@ -30,7 +31,7 @@ def missing_value_drift(
 
     usual = missing(history).select("column_name", F.col("missing_share").alias("usual_share"))
     expected = F.col("row_count") * F.col("usual_share")
-    allowed = expected + deviations * F.sqrt(expected * (1 - F.col("usual_share"))) + min_surplus
+    allowed = factor * expected + deviations * F.sqrt(expected * (1 - F.col("usual_share"))) + min_surplus
     delivered = missing(deliveries, "delivery_date")
     drifted = (F.col("missing_count") > allowed).alias("drifted")
     return delivered.join(usual, "column_name").select(*delivered.columns, "usual_share", drifted)

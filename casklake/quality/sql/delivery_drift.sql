@@ -11,5 +11,5 @@ WITH delivered AS (
     GROUP BY column_name
 )
 SELECT delivered.*, missing_count / row_count AS missing_share, usual_share,
-       missing_count - row_count * usual_share > 4 * sqrt(row_count * usual_share * (1 - usual_share)) + 5 AS drifted
+       missing_count - 2 * row_count * usual_share > 4 * sqrt(row_count * usual_share * (1 - usual_share)) + 5 AS drifted
 FROM delivered LEFT JOIN usual USING (column_name)

@@ -26,8 +26,8 @@ def test_only_a_clear_rise_in_missing_values_is_drift(spark):
     history = frame(spark, schemas.SALES, [{"county": "Vale"}] * 95 + [{}] * 5)
     records = [
         {"delivery_date": date, "county": None if number < missing else "Vale"}
-        for date, missing in (("2020-01-06", 12), ("2020-01-13", 60))
-        for number in range(100)
+        for date, missing, size in (("2020-01-06", 12, 100), ("2020-01-13", 60, 100), ("2020-01-20", 1400, 20_000))
+        for number in range(size)
     ]
     report = drift.missing_value_drift(frame(spark, schemas.DELIVERIES, records), history)
     assert rows_of(report.where("drifted")) == [(day("2020-01-13"), "county", 60, 100, 0.6, 0.05, True)]
