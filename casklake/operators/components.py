@@ -8,12 +8,13 @@ nodes, ``high`` and ``low``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casklake.operators.joins import fits_broadcast, join_lookup
-from casklake.sources.scratch import materialize
+from casklake.sources.scratch import materialize, materialized, release
 
 
 def group_by_shared_keys(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
@@ -25,33 +26,38 @@ def group_by_shared_keys(rows: DataFrame, node: str, key: Sequence[str]) -> Data
     ends = rows.groupBy(*key).agg(F.min(node).alias("low"), F.max(node).alias("high"))
     shared = ends.where(F.col("low") != F.col("high")).drop("high")
     links = join_lookup(rows, shared, key).select(F.col(node).alias("high"), "low")
+    return link_to_roots(links).select(F.col("high").alias(node), F.col("low").alias("root"))
+
+
+def link_to_roots(links: DataFrame) -> DataFrame:
+    """The same components as one link from every node to the smallest of its component, materialized.
+
+    That smallest node has no link of its own. No given link may have ``high`` below ``low``.
+    """
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     # Links never grow in number, so one measurement holds for all passes.
     few = fits_broadcast(links)
     while not _all_point_at_roots(links):
-        links = materialize(_small_star(_large_star(links, few), few))
-    return links.select(F.col("high").alias(node), F.col("low").alias("root"))
-
+        earlier, links = links, _contract(links, few)
+        release(earlier)
+    return links
 
-def _with_lowest_partner(links: DataFrame, end: str, few: bool) -> DataFrame:
-    """Add the ``lowest`` partner of the node at the given end of each link; null if it has none below it."""
-    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    if few:
-        return links.join(F.broadcast(lowest), end, "left")
-    return join_lookup(links, materialize(lowest), [end], "left")
 
+def _contract(links: DataFrame, few: bool) -> DataFrame:
+    """Move each link's low end on to its lowest partner. Then tie each node, and its lower partners, to the lowest."""
+    with ExitStack() as scratch:
 
-def _large_star(links: DataFrame, few: bool) -> DataFrame:
-    """Move the low end of every link on to its own lowest partner."""
-    moved = _with_lowest_partner(links, "low", few).select("high", F.coalesce("lowest", "low").alias("low"))
-    return moved if few else materialize(moved)
+        def stored(rows: DataFrame) -> DataFrame:
+            return rows if few else scratch.enter_context(materialized(rows))
 
+        def with_lowest_partner(rows: DataFrame, end: str) -> DataFrame:
+            lowest = stored(rows.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest")))
+            return rows.join(F.broadcast(lowest), end, "left") if few else join_lookup(rows, lowest, [end], "left")
 
-def _small_star(links: DataFrame, few: bool) -> DataFrame:
-    """Tie each node, and all its lower partners, to the lowest of them."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    tied = _with_lowest_partner(links, "high", few)
-    return tied.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+        moved = stored(with_lowest_partner(links, "low").select("high", F.coalesce("lowest", "low").alias("low")))
+        high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+        tied = with_lowest_partner(moved, "high").select(high.alias("high"), F.col("lowest").alias("low"))
+        return materialize(tied.distinct())
 
 
 def _all_point_at_roots(links: DataFrame) -> bool:

@@ -8,6 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A path, handled through the session's Hadoop file system and credentials."""
@@ -59,6 +62,22 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def new_folder(self, label: str) -> Location:
+        """An unused path below this one for the caller to write. It is this run's own, with all that it will hold."""
+        folder = self / f"{label}-{uuid.uuid4().hex[:12]}"
+        if folder.exists():
+            raise FileExistsError(f"{folder} already exists")
+        _own_folders.add(str(folder))
+        return folder
+
+    def remove_if_own(self) -> bool:
+        """Remove this path if it is, or lies in, a :meth:`new_folder` of this run. Returns whether it was."""
+        parts = str(self).split("/")
+        if not any("/".join(parts[:depth]) in _own_folders for depth in range(1, len(parts) + 1)):
+            return False
+        _own_folders.discard(str(self))
+        return self._files.delete(self._path, True)
+
     def create_temporary_folder(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

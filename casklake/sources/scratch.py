@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casklake.operators.frames import run_side_by_side
 from casklake.sources.location import Location
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,22 +40,57 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         folder = Location(spark, shared) / f"casklake-{uuid.uuid4().hex}"
         folder.create_temporary_folder()
         _application_folders[key] = str(folder)
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+    return str(Location(spark, _application_folders[key]).new_folder(label))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, write them to shared scratch space and read them from there.
 
-    The result survives the loss of any executor and can be read many times. Its size is measured
-    rather than estimated, so Spark broadcasts it in a join only if it really is below the
-    broadcast threshold, and shuffles it otherwise.
+    The result survives the loss of any executor and can be read many times. Its files stay until
+    :func:`release` or the end of the application.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
 
 
 def materialize_all(spark: SparkSession, frames: Iterable[DataFrame]) -> list[DataFrame]:
     """:func:`materialize` several frames side by side."""
     return run_side_by_side(spark, [partial(materialize, rows) for rows in frames])
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of frames that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for frame in frames:
+        if path := _materialized.pop(frame, None):
+            Location(frame.sparkSession, path).remove_if_own()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` the rows for the length of a block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each job in the block as soon as that job has ended.
+
+    Otherwise they wait for a garbage collection, and a chain of steps needs the disk of all of them together.
+    """
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -85,10 +85,10 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with the staging tables as views."""
+    """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
