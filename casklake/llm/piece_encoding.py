@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,10 @@ from casklake.llm.viterbi import StreamingViterbi
 # What SentencePiece decodes its unknown id to.
 _UNKNOWN_TEXT = " ⁇ "
 _IDS_PER_SLICE = 2**18
+_MEMO_BYTES = 128 * 2**20
+# Ways to cut a text into stretches, finest first: also between a word and its comma, full stop or line break;
+# only before spaces; and not at all. The first that cuts through no piece of the model is used.
+_STRETCHES = (r"\n| *[^ ][^ .,\n]*(?:(?<![a-z])[.,][^ .,\n]*)*| +", " *[^ ]+| +", "(?s).+")
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -71,15 +74,20 @@ class Encoder:
         self._model, self._unknown_id = model, model.unknown_id
         self._viterbi = StreamingViterbi(model)
         self._rules = sentencepiece.SentencePieceProcessor(model_proto=model.serialized) if model.has_rule_table else None
-        spans_words = any(" " in piece.text.lstrip(" ") for piece in model.pieces)
-        self._stretches = re.compile(".+" if spans_words else " *[^ ]+| +", re.DOTALL)
-        self._known = Memo(self._packed_ids)
+        texts = [piece.text for piece in model.pieces if piece.kind == Kind.NORMAL]
+        self._stretches = next(pattern for pattern in map(re.compile, _STRETCHES) if all(map(pattern.fullmatch, texts)))
+        self._known = Memo(self._packed_ids, _MEMO_BYTES)
 
     def encode(self, texts: Sequence[str | None]) -> pa.Array:
-        ids_of = self._known.__getitem__
-        packed = [b"".join(map(ids_of, self._stretches.findall(self._normalize(text or "")))) for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return lists_of(ids, (len(each) // ids.itemsize for each in packed), [text is None for text in texts])
+        ids = [self._ids(text or "") for text in texts]
+        return lists_of(np.concatenate(ids), map(len, ids), [text is None for text in texts])
+
+    def _ids(self, text: str) -> np.ndarray:
+        stretches = self._stretches.findall(self._normalize(text))
+        ids = np.frombuffer(b"".join(map(self._known.__getitem__, stretches)), np.intc)
+        # A run of unknown characters has one id.
+        unknown = ids == self._unknown_id
+        return ids[np.r_[True, ~(unknown[1:] & unknown[:-1])]] if unknown.any() else ids
 
     def _normalize(self, text: str) -> str:
         if self._rules is not None:
@@ -89,11 +97,7 @@ class Encoder:
         return (" " + text if text and self._model.adds_leading_space else text).replace(SPACE_MARK, " ")
 
     def _packed_ids(self, stretch: str) -> bytes:
-        ids = array("i", self._viterbi.stream(stretch))
-        if self._unknown_id in ids:
-            # A run of unknown characters has one id.
-            ids = array("i", (this for last, this in pairwise([None, *ids]) if not last == this == self._unknown_id))
-        return ids.tobytes()
+        return array("i", self._viterbi.stream(stretch)).tobytes()
 
 
 class Decoder:

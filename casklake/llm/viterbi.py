@@ -14,14 +14,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 from casklake.llm.piece_model import Kind, PieceModel
 from casklake.llm.tasks import Memo
 
-# A piece as its length, text, ids and score. As a backpointer, the score is that of its whole path.
-Edge = tuple[int, str, tuple[int, ...], float]
+# A piece as its length, number, ids and score. As a backpointer, the score is that of its whole path.
+Edge = tuple[int, int, tuple[int, ...], float]
 
-_START: Edge = (0, "", (), 0.0)
+# The number of the empty piece, which stands for the start of the text and for characters that merge with nothing.
+_NO_PIECE = 0
+_START: Edge = (0, _NO_PIECE, (), 0.0)
+# The window after this many characters is remembered, since far fewer words differ so early than at all.
+_OPENING = 7
 # How far a character without a piece scores below the worst piece, as SentencePiece defines it.
 _UNKNOWN_PENALTY = 10.0
 _MEMO_BYTES = 32 * 2**20
@@ -30,7 +35,8 @@ _MEMO_BYTES = 32 * 2**20
 class StreamingViterbi:
     def __init__(self, model: PieceModel):
         normal = [(number, piece) for number, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL]
-        self._edges = {piece.text: (len(piece.text), piece.text, (number,), piece.score) for number, piece in normal}
+        self._texts = ["", *(piece.text for piece in model.pieces)]
+        self._edges = {piece.text: (len(piece.text), number + 1, (number,), piece.score) for number, piece in normal}
         self._scores = {piece.text: piece.score for _, piece in normal}
         self._beginnings = {text[:size] for text in self._edges for size in range(len(text))} | {""}
         self._longest = max(map(len, self._edges), default=1)
@@ -38,11 +44,13 @@ class StreamingViterbi:
         self._unknown_id, self._byte_ids, self._is_bpe = model.unknown_id, model.byte_ids, model.is_bpe
         self._steps = Memo(self._step, _MEMO_BYTES)
         self._transitions = Memo(self._stay_apart, _MEMO_BYTES)
+        self._openings = Memo(self._open, _MEMO_BYTES)
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of normalized text, each given out once no later character can change it."""
         steps, choose = self._steps, self._allowed_edge if self._is_bpe else self._best_edge
-        window, unfinished, limit = [_START], "", self._longest
+        characters, limit = iter(characters), self._longest
+        unfinished, *window = self._openings["".join(islice(characters, _OPENING))]
         for character in characters:
             unfinished, edges = steps[unfinished + character]
             window.append(choose(window, edges))
@@ -54,29 +62,38 @@ class StreamingViterbi:
                 limit = max(self._longest, 2 * len(window))
         yield from _path_to(window, len(window) - 1)
 
+    def _open(self, opening: str) -> tuple:
+        """The unfinished piece, and then the window, after the first characters of a text."""
+        if not opening:
+            return "", _START
+        unfinished, *window = self._openings[opening[:-1]]
+        unfinished, edges = self._steps[unfinished + opening[-1]]
+        return unfinished, *window, (self._allowed_edge if self._is_bpe else self._best_edge)(window, edges)
+
     def _step(self, recent: str) -> tuple[str, list[Edge]]:
         """The longest end of ``recent`` that may yet grow into a piece, and the pieces that end it, longest first."""
         endings = [recent[start:] for start in range(len(recent) + 1)]
         edges = [self._edges[ending] for ending in endings if ending in self._edges]
         if (last := recent[-1]) not in self._edges:
             ids = [self._byte_ids[byte] for byte in last.encode()] if self._byte_ids else [self._unknown_id]
-            edges.append((1, last, tuple(ids), self._unknown_score))
+            edges.append((1, _NO_PIECE, tuple(ids), self._unknown_score))
         return next(ending for ending in endings if ending in self._beginnings), edges
 
     def _best_edge(self, window: list[Edge], edges: list[Edge]) -> Edge:
-        length, text, ids, score = max(edges, key=lambda edge: window[-edge[0]][3] + edge[3])
-        return length, text, ids, window[-length][3] + score
+        length, number, ids, score = max(edges, key=lambda edge: window[-edge[0]][3] + edge[3])
+        return length, number, ids, window[-length][3] + score
 
     def _allowed_edge(self, window: list[Edge], edges: list[Edge]) -> Edge:
         """Exactly one piece may follow the path to its start, so the last needs no test."""
-        last = edges[-1]
+        last, transitions, pieces = edges[-1], self._transitions, len(self._texts)
         for edge in edges:
-            if edge is last or self._transitions[window[-edge[0]][1], edge[1]]:
+            if edge is last or transitions[window[-edge[0]][1] * pieces + edge[1]]:
                 break
         return edge
 
-    def _stay_apart(self, pieces: tuple[str, str]) -> bool:
+    def _stay_apart(self, pair: int) -> bool:
         """Whether merging the characters of two pieces, best score first and then leftmost, gives just those two."""
+        pieces = [self._texts[number] for number in divmod(pair, len(self._texts))]
         symbols, score = list("".join(pieces)), self._scores.get
         merges = [score(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
         while merges and (best := max(merges)) > -math.inf:
