@@ -10,27 +10,30 @@ parts are plain aggregates, so no series is ever fitted by itself.
 
 from __future__ import annotations
 
-import statistics
+import math
+from collections.abc import Iterable, Mapping
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casklake.functions.dates import month_number, month_start
 from casklake.functions.numbers import ratio, sum_units
 from casklake.operators.frames import filled
+from casklake.operators.joins import broadcast_if_small
 from casklake.sources.scratch import materialize
 
 SERIES = ["county_number", "category_name"]
 
-# A market is not expected to keep growing or shrinking by more than this factor a year.
-MAX_YEARLY_GROWTH = 1.5
 
-
-def forecast_demand(sales: DataFrame, horizon: int = 3, half_life_months: float = 12.0) -> DataFrame:
-    """Hold out the last ``horizon`` months, and forecast their bottles from the months before.
+def forecast_demand(
+    sales: DataFrame, horizon: int = 3, half_life_months: float = 12.0, outlier_ratio: float = 10.0
+) -> DataFrame:
+    """Hold out the last ``horizon`` months, and forecast their bottles from all months before.
 
     Beside each forecast stand the ``actual_bottles`` and, as a yardstick, the ``naive_bottles`` of the last
-    month that the model saw.
+    month that the model saw. A month in which nothing at all was sold is taken for a gap in the data.
+    ``outlier_ratio`` says how many times its usual demand a month must have to be taken for a mistake.
     """
     monthly = materialize(
         filled(sales, *SERIES, "sales_date")
@@ -38,11 +41,15 @@ def forecast_demand(sales: DataFrame, horizon: int = 3, half_life_months: float
         .groupBy(*SERIES, month_number("sales_date").alias("month"))
         .agg(F.sum("bottles_sold").alias("bottles"))
     )
-    first, last = (bound or 0 for bound in monthly.agg(F.min("month"), F.max("month")).first())
-    seen, held_out = range(first, last - horizon + 1), range(last - horizon + 1, last + 1)
-    history = materialize(_without_spikes(monthly.where(F.col("month") < held_out.start)))
+    totals = dict(monthly.groupBy("month").agg(F.sum("bottles")).collect())
+    latest = max(totals, default=0) - horizon
+    seen = {month: total for month, total in totals.items() if month <= latest}
+    decay = 0.5 ** (1 / half_life_months)
+    growth = _monthly_growth(seen, decay)
+    history = monthly.where(F.col("month") <= latest).withColumn("age", latest - F.col("month"))
+    history = materialize(_without_outliers(history, growth, outlier_ratio))
     return (
-        _forecast(history, seen, held_out, half_life_months)
+        _forecast(history, seen, range(latest + 1, latest + 1 + horizon), growth, decay)
         .join(monthly, [*SERIES, "month"], "left")
         .select(
             *SERIES,
@@ -54,56 +61,71 @@ def forecast_demand(sales: DataFrame, horizon: int = 3, half_life_months: float
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Add ``demand``: the bottles, with each series' best month cut to its second best. A peak must recur to count."""
-    best_first = Window.partitionBy(*SERIES).orderBy(F.desc("bottles"))
-    runner_up = F.when(F.row_number().over(best_first) == 1, F.lead("bottles").over(best_first))
-    return history.withColumn("demand", F.coalesce(runner_up, "bottles"))
+def _monthly_growth(totals: Mapping[int, int], decay: float) -> float:
+    """The factor by which all demand grows in a month: the median of its changes, recent ones weighing more.
+
+    Each month is compared with the same season of an earlier year. A history in which no season has come round
+    yet compares each month with the one before.
+    """
+    by_season = sorted(totals, key=lambda month: (month % 12, month))
+    steps = [(old, new) for old, new in pairwise(by_season) if old % 12 == new % 12] or list(pairwise(sorted(totals)))
+    latest = max((new for _, new in steps), default=0)
+    changes = sorted(((totals[new] / totals[old]) ** (1 / (new - old)), decay ** (latest - new)) for old, new in steps)
+    weights = list(accumulate(weight for _, weight in changes))
+    return next((change for (change, _), weight in zip(changes, weights) if weight >= weights[-1] / 2), 1.0)
+
+
+def _without_outliers(history: DataFrame, growth: float, outlier_ratio: float) -> DataFrame:
+    """Add ``demand``: the bottles, or the usual demand if they are more than ``outlier_ratio`` times that.
+
+    With growth taken out, what is usual is the series' median month, or its season's if that is higher and has
+    recurred. So neither the end of a growing series nor a yearly peak is an outlier.
+    """
+    level = F.log("bottles") + F.col("age") * math.log(growth)
+    median = F.percentile_approx(level, 0.5)
+    season = Window.partitionBy(*SERIES, F.pmod("month", 12))
+    in_season = F.when(F.count("*").over(season) > 1, median.over(season))
+    excess = level - F.greatest(median.over(Window.partitionBy(*SERIES)), in_season)
+    shrinkage = F.when(excess > math.log(outlier_ratio), F.exp(-excess)).otherwise(1.0)
+    return history.withColumn("demand", F.col("bottles") * shrinkage)
 
 
-def _forecast(history: DataFrame, seen: range, ahead: range, half_life: float) -> DataFrame:
+def _forecast(history: DataFrame, seen: Iterable[int], ahead: range, growth: float, decay: float) -> DataFrame:
     latest = ahead.start - 1
-    age = latest - F.col("month")
-    decay, growth = 0.5 ** (1 / half_life), _monthly_growth(history, seen)
 
-    # What a series of level 1 would add up to. Months without sales have no row, so this goes by the calendar.
-    season_weights = [0.0] * 12
-    for month in seen:
-        season_weights[month % 12] += (decay / growth) ** (latest - month)
-    weighted_factor = F.col("factor") * F.get(F.lit(season_weights), "season")
-    unit_demand = F.sum(weighted_factor).over(Window.partitionBy("category_name"))
-    seasons = _seasonal_factors(history, seen).withColumn("unit_demand", unit_demand)
+    def weighted(weight_per_month: float) -> tuple[Column, Column]:
+        """A row's weighted demand, and what a series of level 1 would add up to in a ``season``."""
+        by_season = [0.0] * 12
+        for month in seen:
+            by_season[month % 12] += (weight_per_month / growth) ** (latest - month)
+        return F.col("demand") * F.pow(weight_per_month, "age"), F.get(F.lit(by_season), "season")
+
+    # In a shrinking market the large old months would drown out the recent ones, so they are weighted down by it.
+    balance = min(growth, 1.0)
+    demand, exposure = weighted(balance * decay)
+    unit_demand = F.sum(F.col("factor") * exposure).over(Window.partitionBy("category_name"))
+    seasons = materialize(_seasonal_factors(history, *weighted(balance)).withColumn("unit_demand", unit_demand))
 
     level = F.coalesce(ratio("weighted_demand", "unit_demand"), F.lit(0.0))
     return (
         history.groupBy(*SERIES)
         .agg(
-            F.sum(F.col("demand") * F.pow(decay, age)).alias("weighted_demand"),
-            sum_units(F.when(age == 0, F.col("bottles"))).alias("naive_bottles"),
+            F.sum(demand).alias("weighted_demand"),
+            sum_units(F.when(F.col("age") == 0, F.col("bottles"))).alias("naive_bottles"),
         )
         .withColumn("month", F.explode(F.lit(list(ahead))))
         .withColumn("season", F.pmod("month", 12))
-        .join(seasons, ["category_name", "season"])
-        .withColumn("forecast_bottles", level * F.col("factor") * F.pow(growth, -age))
+        .join(broadcast_if_small(seasons), ["category_name", "season"])
+        .withColumn("forecast_bottles", level * F.col("factor") * F.pow(growth, F.col("month") - latest))
     )
 
 
-def _monthly_growth(history: DataFrame, seen: range) -> float:
-    """The factor by which all demand grows in a month, from the median year-on-year change of the last twelve."""
-    two_years = history.where(F.col("month") >= seen.stop - 24)
-    totals = dict(two_years.groupBy("month").agg(F.sum("demand")).collect())
-    changes = [total / totals[month - 12] for month, total in totals.items() if month - 12 in totals]
-    yearly = statistics.median(changes) if len(changes) == 12 else 1.0
-    return min(max(yearly, 1 / MAX_YEARLY_GROWTH), MAX_YEARLY_GROWTH) ** (1 / 12)
-
-
-def _seasonal_factors(history: DataFrame, seen: range) -> DataFrame:
+def _seasonal_factors(history: DataFrame, weighted_demand: Column, exposure: Column) -> DataFrame:
     """Twelve factors per category, by ``season`` (0 is January), each halfway between its own and the market's.
 
     A season that was never seen gets 1.
     """
-    times_seen = F.get(F.lit([sum(month % 12 == season for month in seen) for season in range(12)]), "season")
-    in_season = [sum_units(F.when(F.pmod("month", 12) == season, F.col("demand"))) for season in range(12)]
+    in_season = [sum_units(F.when(F.pmod("month", 12) == season, weighted_demand)) for season in range(12)]
     by_category = (
         history.groupBy("category_name")
         .agg(F.array(*in_season).alias("demand"))
@@ -111,7 +133,7 @@ def _seasonal_factors(history: DataFrame, seen: range) -> DataFrame:
     )
 
     def factors(demand: DataFrame, name: str, *group_by: str) -> DataFrame:
-        typical = ratio("demand", times_seen)
+        typical = ratio("demand", exposure)
         twelve_seasons = Window.partitionBy(*group_by)
         factor = F.coalesce(ratio(typical, F.avg(typical).over(twelve_seasons)), F.lit(1.0))
         return demand.select(*group_by, "season", factor.alias(name))

@@ -181,3 +181,27 @@ def test_one_huge_month_is_not_taken_for_a_season(spark):
 def test_a_forecast_follows_steady_growth(spark):
     bottles = [round(1000 * 1.01**month) for month in range(48)]
     assert last_quarter_forecast(spark, bottles) == pytest.approx(bottles[-3:], rel=0.03)
+
+
+@pytest.mark.parametrize(
+    ("yearly_growth", "months", "empty_month"),
+    [(2.0, 48, None), (0.5, 48, None), (1.6, 30, 20)],
+    ids=["doubling", "halving", "empty month"],
+)
+def test_forecasts_beat_the_last_month_in_any_market(spark, yearly_growth, months, empty_month):
+    rng, month = np.random.default_rng(1), np.arange(months)
+    expected = yearly_growth ** ((month - months) / 12) * (1 + 0.05 * np.sin(month * np.pi / 6))
+    bottles = rng.poisson(rng.uniform(30, 300, (120, 1)) * expected * (month != empty_month))
+    dates = [f"{2016 + number // 12}-{number % 12 + 1:02d}-15" for number in month]
+    lines = [
+        {"county_number": float(series), "category_name": "Gin", "sales_date": dates[at], "bottles_sold": count}
+        for (series, at), count in np.ndenumerate(bottles)
+    ]
+    result = forecast.forecast_demand(sales_frame(spark, lines)).toPandas()
+    errors = [((result[name] - result.actual_bottles) ** 2).sum() for name in ("forecast_bottles", "naive_bottles")]
+    assert errors[0] < 0.6 * errors[1]
+
+
+def test_a_short_history_has_a_trend_and_a_yearly_peak_is_no_outlier(spark):
+    assert last_quarter_forecast(spark, [2**month for month in range(9)]) == pytest.approx([64, 128, 256])
+    assert last_quarter_forecast(spark, ([10] * 11 + [900]) * 3) == pytest.approx([10, 10, 900])
