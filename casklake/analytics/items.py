@@ -36,7 +36,7 @@ def price_positions(sales: DataFrame) -> DataFrame:
         .agg(ratio(F.sum("sales_usd"), F.sum("volume_sold_litres")).alias("price_per_litre"))
     )
     medians = exact_percentiles(prices, "price_per_litre", ["category_name"], {"category_median": 50})
-    return prices.join(medians, "category_name").select(
+    return join_lookup(prices, materialize(medians), ["category_name"]).select(
         *prices.columns,
         F.col("value_count").alias("category_items"),
         "category_median",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casklake.functions.numbers import ratio
 from casklake.operators.frames import filled, stack
 from casklake.operators.itemsets import Baskets, frequent_sets, gather_baskets
+from casklake.operators.joins import broadcast_if_small
 
 # An invoice number is an order code followed by a line number of this many characters.
 LINE_NUMBER_LENGTH = 3
@@ -30,6 +31,7 @@ def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of items that share at least ``min_orders`` orders, and their lift over chance."""
     baskets = orders(sales)
     singles, pairs = islice(frequent_sets(baskets, min_orders), 2)
+    singles = broadcast_if_small(singles)
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = ratio(F.col("pair_orders").cast("double") * baskets.total, expected)
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casklake.functions.numbers import ratio, sum_amounts
 from casklake.models.clustering import assign_clusters, sparse_vector
 from casklake.operators.frames import filled
+from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import number_rows
 from casklake.sources.scratch import materialize
 
@@ -25,13 +26,13 @@ def store_profiles(sales: DataFrame) -> DataFrame:
         .groupBy("store_number", "category_name")
         .agg(F.sum("sales_usd").alias("spend"))
     )
-    categories = spend.select("category_name").distinct()
+    categories = materialize(number_rows(spend.select("category_name").distinct(), "place", ["category_name"]))
     entry = F.struct((F.col("place") - 1).alias("index"), "spend")
     # Whole cents are exact as doubles, so equal mixes give equal shares to the last bit.
     shares = F.transform("entries.spend", lambda part: ratio(part * 100, F.col("total_spend") * 100))
     features = sparse_vector(categories.count(), F.col("entries.index"), shares)
     return (
-        spend.join(number_rows(categories, "place", ["category_name"]), "category_name")
+        join_lookup(spend, categories, ["category_name"])
         .groupBy("store_number")
         .agg(sum_amounts("spend").alias("total_spend"), F.sort_array(F.collect_list(entry)).alias("entries"))
         .select("store_number", "total_spend", features.alias("features"))
@@ -46,4 +47,5 @@ def store_segments(sales: DataFrame, segments: int = 5, seed: int = 42, starts:
     squares = F.zip_with(vector_to_array(F.col("features")), "mean", lambda share, mean: F.pow(share - mean, 2))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("squared_distance")
     segment = F.col("cluster").alias("segment")
-    return assigned.join(means, "cluster").select("store_number", "total_spend", segment, distance)
+    with_means = join_lookup(assigned, materialize(means), ["cluster"])
+    return with_means.select("store_number", "total_spend", segment, distance)

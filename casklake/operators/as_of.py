@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import filled, stack
-from casklake.operators.joins import join_lookup
-from casklake.sources.scratch import materialize
+from casklake.operators.joins import broadcast_if_small, join_lookup
+from casklake.sources.scratch import materialize, release
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], date: str, since: str) -> DataFrame:
@@ -19,12 +19,13 @@ def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], date:
 
     A range join would try each row against all versions of its key. Here the distinct dates and the versions
     are merged into one timeline per key, which the calendar bounds however many rows the key has, and the
-    rows then find their version by equality.
+    rows then find their version in one join by equality.
     """
     versions = materialize(filled(versions, *keys, since))
     days = filled(rows, *keys, date).select(*keys, date).distinct()
     timeline = stack([days, versions.select(*keys, F.col(since).alias(date), F.col(since).alias("_start"))])
     latest_start = F.max("_start").over(Window.partitionBy(*keys).orderBy(date))
     in_force = timeline.withColumn(since, latest_start).where(F.isnull("_start")).drop("_start")
-    dated = join_lookup(rows, materialize(in_force), [*keys, date], "left")
-    return join_lookup(dated, versions, [*keys, since], "left")
+    by_day = materialize(in_force.join(broadcast_if_small(versions), [*keys, since]))
+    release(versions)
+    return join_lookup(rows, by_day, [*keys, date], "left")

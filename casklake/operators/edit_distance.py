@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import filled, spread, stack
+from casklake.operators.joins import broadcast_if_small
 from casklake.sources.scratch import materialize
 
 # A long text is worked through in blocks of this many characters. What lies outside a block is hashed once
@@ -28,9 +29,10 @@ def pairs_within_one_edit(rows: DataFrame, text: str, group: str, block_length:
     texts = spread(rows.select(text_id, group, text).toDF("id", "group", "text"), "id").distinct()
     equal = rows.groupBy(text_id.alias("first")).count().where(F.col("count") > 1).withColumn("second", F.col("first"))
     candidates = stack([equal, _one_edit_candidates(texts, block_length)]).select("first", "second", "place")
+    measured = broadcast_if_small(rows)
 
     def side(name: str) -> DataFrame:
-        return rows.select(text_id.alias(name), F.struct(*rows.columns).alias(f"{name}_row"))
+        return measured.select(text_id.alias(name), F.struct(*rows.columns).alias(f"{name}_row"))
 
     one, other = F.col("first_row"), F.col("second_row")
     rest = _without(one[text], "place")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -35,6 +36,12 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash. It does not depend on the order in which a task gets its rows."""
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"map<|\bvariant", kind)]
+    return F.xxhash64("*") if hashable == rows.columns else F.xxhash64(*hashable)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of known rows as a frame. Sent through Arrow, they need no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

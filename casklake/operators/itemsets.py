@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casklake.operators.frames import spread, stack
 from casklake.operators.joins import broadcast_if_small, join_lookup
-from casklake.sources.scratch import materialize
+from casklake.sources.scratch import materialize, materialized
 
 _SALTS = 32
 
@@ -67,8 +67,10 @@ def frequent_sets(baskets: Baskets, min_count: int) -> Iterator[DataFrame]:
             counts = counts.where(F.col("count") + baskets.bulk_total >= min_count)
             if baskets.bulk_total >= min_count:
                 counts = counts.join(next(bulk_only).drop("count"), _items(size), "full").fillna({"count": 0})
-            counts = _add_bulk_counts(materialize(counts), baskets.bulk, size)
-        frequent = _at_least(counts, min_count)
+            with materialized(counts) as hopeful:
+                frequent = _at_least(_add_bulk_counts(hopeful, baskets.bulk, size), min_count)
+        else:
+            frequent = _at_least(counts, min_count)
 
 
 def _split_by_length(lines: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, int]:
@@ -91,10 +93,11 @@ def _at_least(counts: DataFrame, min_count: int) -> DataFrame:
 def _candidates_in(packed: DataFrame, smaller: DataFrame, size: int) -> DataFrame:
     """Each basket's sets of ``size`` items in which leaving out any one gives a ``smaller`` frequent set.
 
-    A set is built item by item, and given up as soon as no frequent set starts like it.
+    A set is built item by item, and given up as soon as no frequent set starts like it. The baskets are spread
+    first, because their packed size says little about the work that they make.
     """
     smaller = broadcast_if_small(smaller.drop("count"))
-    sets = packed.where(F.size("items") >= size)
+    sets = spread(packed.where(F.size("items") >= size))
     for length in range(1, size):
         sets = _add_later_item(sets, length).join(smaller, _items(length), "left_semi")
     sets = _add_later_item(sets, size)
@@ -127,7 +130,7 @@ def _sets_frequent_in_bulk(bulk: DataFrame, min_count: int) -> Iterator[DataFram
 
     Only items that recur in that many bulk baskets take part, and each basket is salted over tasks.
     """
-    recurring = bulk.join(_at_least(bulk.groupBy("item").count(), min_count), "item", "left_semi")
+    recurring = join_lookup(bulk, _at_least(bulk.groupBy("item").count(), min_count), ["item"], "left_semi")
     salted = recurring.withColumn("salt", F.pmod(F.hash("item"), _SALTS)).hint("merge")
     occurrences = recurring.withColumnRenamed("item", "item_1")
     for size in count(2):
@@ -141,4 +144,4 @@ def _sets_frequent_in_bulk(bulk: DataFrame, min_count: int) -> Iterator[DataFram
         )
         frequent = _at_least(extended.groupBy(*_items(size)).count(), min_count)
         yield frequent
-        occurrences = extended.join(frequent, _items(size), "left_semi")
+        occurrences = extended.join(broadcast_if_small(frequent), _items(size), "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from casklake.operators.frames import filled, first_values
+from casklake.operators.frames import filled, first_values, row_hash
 from casklake.operators.skew import SALT, KeyCensus
 
 # The session setting for the most bytes that a broadcast table may take in memory, and its default.
@@ -24,6 +24,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_ROW = 40
 _BYTES_PER_FIELD = 16
 _MAX_FILTER_VALUES = 100
+_STREAM_SALTS = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -56,18 +57,31 @@ def join_lookup(
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
     if rows.isStreaming:
-        return _join(rows, lookup, keys, how, nulls_match)
+        # A stream cannot be counted beforehand, so all its keys are salted alike.
+        salted = rows.withColumn(SALT, F.pmod(row_hash(rows), _STREAM_SALTS).cast("int"))
+        copies = lookup.withColumn(SALT, F.explode(F.lit(list(range(_STREAM_SALTS))))).hint("merge")
+        return _join(salted, copies, [*keys, SALT], how, nulls_match).drop(SALT)
     census = KeyCensus(rows, keys)
     copies = census.once_per_salt(lookup).hint("merge")
     return _join(census.salted(), copies, [*keys, SALT], how, nulls_match).drop(SALT)
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is among the ``wanted``. A few keys become a filter, which lets a scan skip files."""
-    values = first_values(filled(wanted, key).select(key), _MAX_FILTER_VALUES + 1)
+    """The rows whose ``key`` is among the ``wanted``, from a :func:`narrow_scan`."""
+    return join_lookup(narrow_scan(rows, wanted, key), wanted, [key], "left_semi")
+
+
+def narrow_scan(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Filter rows before a join by the ``wanted`` keys if they are few, and else by their range.
+
+    Unlike the join, the filter reaches the scan, which then skips most of a table that is sorted by the key.
+    """
+    keys = filled(wanted, key).select(key)
+    values = first_values(keys, _MAX_FILTER_VALUES + 1)
     if len(values) <= _MAX_FILTER_VALUES:
         return rows.where(F.col(key).isin(values))
-    return join_lookup(rows, wanted, [key], "left_semi")
+    ends = keys.agg(F.array(F.min(key), F.max(key)).alias("ends")).select(F.explode("ends"))
+    return rows.where(F.col(key).between(*first_values(ends, 2)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

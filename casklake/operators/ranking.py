@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import count_up
-from casklake.operators.joins import join_lookup, join_null_safe
+from casklake.operators.joins import broadcast_if_small, join_lookup, join_null_safe
 from casklake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -101,4 +101,4 @@ def first_not_held(charts: DataFrame, holdings: DataFrame, chart: str, entry: st
     depths = held.groupBy(*owner).agg((F.count("*") + k).alias("_depth"))
     looked_at = count_up(depths, F.col("_depth"), "place").drop("_depth")
     free = looked_at.join(taken.hint("merge"), [*owner, "place"], "left_anti")
-    return top_k_per_group(free, owner, ["place"], k).join(charts, [chart, "place"])
+    return top_k_per_group(free, owner, ["place"], k).join(broadcast_if_small(charts), [chart, "place"])

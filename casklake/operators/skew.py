@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casklake.operators.frames import shuffle_partitions, small_frame
+from casklake.operators.frames import row_hash, shuffle_partitions, small_frame
 
 SALT = "_salt"
 
@@ -34,9 +34,10 @@ class KeyCensus:
 
         pieces = rows.groupBy(self._bucket.alias("bucket"), F.spark_partition_id().alias("task")).count()
         totals = [F.sum("count").alias("size"), F.count("*").alias("pieces"), F.max("task").alias("last_task")]
-        self._buckets = pieces.groupBy("bucket").agg(*totals).collect()
+        self._buckets = pieces.groupBy("bucket").agg(*totals, F.max("count").alias("largest_piece")).collect()
         share = sum(row.size for row in self._buckets) / shares
         self._hot = [(row.bucket, math.ceil(row.size / share)) for row in self._buckets if row.size > share]
+        self._lumped = any(row.largest_piece > share for row in self._buckets)
 
     @property
     def already_grouped(self) -> bool:
@@ -50,10 +51,12 @@ class KeyCensus:
     def salted(self) -> DataFrame:
         """The rows with a :data:`SALT`, which is 0 unless their key is hot.
 
-        It follows the row's present partition. So even identical rows are spread, and a task that is run
-        again after a loss deals its rows out as before.
+        It follows the row's present partition, which spreads even identical rows. If a hot key lies in too few
+        partitions for that, a hash of the whole row is mixed in. Either way a task that is run again after a
+        loss deals its rows out as before.
         """
-        salt = F.pmod(F.spark_partition_id(), "_salts")
+        origin = F.spark_partition_id()
+        salt = F.pmod(F.hash(origin, row_hash(self._rows)) if self._lumped else origin, "_salts")
         return self._with_salt_count(self._rows).withColumn(SALT, salt).drop("_salts")
 
     def once_per_salt(self, lookup: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from casklake.functions.numbers import sum_amounts, sum_units
 from casklake.operators.frames import filled, stack
 from casklake.plans.star import with_month
 from casklake.schemas import DIMENSIONS, FACT, MONTH
+from casklake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +44,15 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Check, per dimension, that each fact row finds exactly one row in it.
 
     The three results count the fact rows whose key is null, is missing from the dimension, or stands
-    there several times. The fact is counted by key first, so a hot key is joined as one row.
+    there several times. One pass counts the fact by all five keys, so a hot key is joined as one row.
     """
+    keys = [tables[name].columns[0] for name in DIMENSIONS]
+    counted_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("counted_by")
+    by_each_key = tables[FACT].groupingSets([[key] for key in keys], *keys)
+    line_counts = materialize(by_each_key.agg(counted_by, F.count("*").alias("lines")))
     reports = []
-    for name in DIMENSIONS:
-        key = tables[name].columns[0]
-        lines = tables[FACT].groupBy(key).agg(F.count("*").alias("lines"))
+    for name, key in zip(DIMENSIONS, keys):
+        lines = line_counts.where(F.col("counted_by") == key).select(key, "lines")
         versions = filled(tables[name], key).groupBy(key).agg(F.count("*").alias("versions"))
         faults = {
             "fact_key_not_null": F.isnull(key),
@@ -57,7 +61,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         }
         counts = {check: sum_units(F.when(fault, F.col("lines"))) for check, fault in faults.items()}
         results = [_result(check, count, count == 0) for check, count in counts.items()]
-        reports.append(_report(name, lines.join(versions, key, "left"), results))
+        reports.append(_report(name, lines.join(versions.hint("merge"), key, "left"), results))
     return stack(reports)
 
 

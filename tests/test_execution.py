@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -12,8 +13,11 @@ from casklake import Staging
 from casklake.analytics import stores
 from casklake.catalog import QUERIES
 from casklake.maintenance import fact
+from casklake.operators import itemsets
+from casklake.plans import star
+from casklake.quality import checks
 from casklake.quality.quarantine import screen_lines
-from casklake.schemas import FACT_COLUMNS
+from casklake.schemas import FACT, FACT_COLUMNS
 from casklake.sources.versioned_table import VersionedTable
 from tests.support import assert_matches_sql, plan_of, settings
 
@@ -93,3 +97,27 @@ def test_a_merge_is_unharmed_by_lost_tasks(spark, awkward_dir, tmp_path, as_on_a
     fact.start_fact(table, failing_once(staging.sales()), staging.weather())
     fact.merge_deliveries(table, failing_once(staging.table("weekly_sales")), staging.weather(), str(tmp_path / "bad"))
     assert_matches_sql(table.read().select(*FACT_COLUMNS), "weekly_fact_merge", awkward_dir)
+
+
+def test_the_fact_is_read_once_for_all_foreign_keys(spark, awkward_dir):
+    staging, passed = Staging(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    tables = star.star_schema(staging.sales(), staging.holidays(), staging.weather())
+
+    def count_rows(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    checks.check_foreign_keys(tables | {FACT: tables[FACT].mapInArrow(count_rows, tables[FACT].schema)}).collect()
+    assert passed.value == tables[FACT].count()
+
+
+def test_lines_are_joined_once_to_find_their_store_version(spark, awkward_dir, as_on_a_cluster):
+    assert plan_of(QUERIES["join_store_history"](spark, awkward_dir)).count("SortMergeJoin") == 1
+
+
+def test_baskets_are_spread_before_they_are_expanded(spark, awkward_dir):
+    with mock.patch.object(itemsets, "materialize", wraps=itemsets.materialize) as written:
+        QUERIES["items_bought_together"](spark, awkward_dir)
+    plan = plan_of(written.call_args.args[0])
+    assert plan.rindex("Generate posexplode") < plan.index("RoundRobinPartitioning(8)")

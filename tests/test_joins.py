@@ -58,10 +58,11 @@ def test_a_few_wanted_keys_reach_the_scan(spark, wanted, reaches_the_scan):
     assert ("PushedFilters: [In(id" in plan_of(kept, "formatted")) == reaches_the_scan
 
 
-@pytest.mark.parametrize("hot_key", [7, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_on_a_cluster, hot_key):
+@pytest.mark.parametrize(("hot_key", "in_one_partition"), [(7, False), (None, False), (7, True)])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_on_a_cluster, hot_key, in_one_partition):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    rows = spark.range(90_000, numPartitions=32).select(key.alias("id"))
+    rows = spark.range(90_000, numPartitions=32).select(key.alias("id"), F.col("id").alias("line"))
+    rows = rows.repartition(32, "id") if in_one_partition else rows.drop("line")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = join_lookup(rows, spark.range(90_000), ["id"], "left")
         task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
