@@ -10,10 +10,22 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    StringType,
+)
 
 FIRST_TWO_DIGIT_YEAR = 1950
 
+# The types that text may be found to have. Each holds all values of those before it.
+INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
+
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
 _DAY_FIRST_DATE = r"\A\d\d?/\d\d?/(?:\d\d|(?!0000)\d{4})\z"
@@ -51,3 +63,9 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DecimalType):
         return F.when(text.rlike(_NUMBER), text).try_cast(data_type)
     return text.try_cast(data_type)
+
+
+def narrowest_type(text: Column) -> Column:
+    """The place in :data:`INFERRED_TYPES` of the first type that a field fits; null for a null field."""
+    fits = (F.when(F.isnotnull(parse_field(text, each)), place) for place, each in enumerate(INFERRED_TYPES))
+    return F.coalesce(*fits)

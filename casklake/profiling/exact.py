@@ -71,6 +71,27 @@ def column_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(describe(name, rows) for name, rows in tables.items())
 
 
+def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column: its type, its table's rows, its filled and exactly distinct values, and the extremes of numbers."""
+    cells, names = _cells(tables, "string")
+    fields = [field for rows in tables.values() for field in rows.schema]
+    types = F.lit([field.dataType.simpleString() for field in fields]).cast("array<string>")
+    numeric = F.col("column").isin([at for at, field in enumerate(fields) if isinstance(field.dataType, NumericType)])
+    # Zero has two spellings as text, but is one number.
+    value = F.when(numeric & (F.col("value") == "-0.0"), "0.0").otherwise(F.col("value")).alias("value")
+    number = F.when(numeric, F.col("value")).cast("double")
+    counts = {
+        "row_count": F.sum("count"),
+        "non_null_count": F.sum(F.when(F.isnotnull("value"), F.col("count"))),
+        "distinct_count": F.count("value"),
+    }
+    measures = {**counts, "minimum": F.min(number), "maximum": F.max(number)}
+    values = cells.groupBy("column", value).count()
+    measured = values.groupBy("column").agg(*(measure.alias(name) for name, measure in measures.items()))
+    described = names.join(measured, "column", "left").fillna(0, list(counts))
+    return described.select("table_name", "column_name", F.get(types, "column").alias("data_type"), *measures)
+
+
 def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes and exact quartiles of its finite values."""
     numbers = {name: rows.select(*map(column_named, numeric_columns(rows))) for name, rows in tables.items()}
@@ -152,7 +173,9 @@ def _cells(tables: Mapping[str, DataFrame], data_type: str) -> tuple[DataFrame,
     spark = next(iter(tables.values())).sparkSession
     names, cells = [], []
     for table, rows in tables.items():
-        values = F.array(*(column_named(name).cast(data_type) for name in rows.columns)).cast(f"array<{data_type}>")
-        cells.append(rows.select(F.posexplode(values)).select(F.col("pos") + len(names), "col").toDF("column", "value"))
+        by_place = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+        values = F.array(*(F.col(name).cast(data_type) for name in by_place.columns)).cast(f"array<{data_type}>")
+        placed = by_place.select(F.posexplode(values))
+        cells.append(placed.select(F.col("pos") + len(names), "col").toDF("column", "value"))
         names += [(number, table, name) for number, name in enumerate(rows.columns, start=len(names))]
     return stack(cells), small_frame(spark, names, "column int, table_name string, column_name string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casklake.functions.parsing import parse_field
 from casklake.operators.frames import run_side_by_side
 from casklake.schemas import SALES, TEXT
-from casklake.sources.scratch import materialize
+from casklake.sources.scratch import materialized
 from casklake.sources.text_files import MISCOUNTED, has_text, split_line
 
 QUARANTINE_COLUMNS = ("file_name", "line", "reason", "bad_columns")
@@ -52,9 +52,9 @@ def quarantine_lines(lines: DataFrame, accepted_path: str, quarantine_path: str)
 
     Both folders must be new. The text is parsed once, into scratch space, and split from there.
     """
-    screened = materialize(screen_lines(lines))
-    accepted = screened.where(F.isnull("reason")).select(*SALES.names)
-    faulty = screened.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
-    writes = [lambda: accepted.write.parquet(accepted_path), lambda: faulty.write.parquet(quarantine_path)]
-    run_side_by_side(lines.sparkSession, writes)
+    with materialized(screen_lines(lines)) as screened:
+        accepted = screened.where(F.isnull("reason")).select(*SALES.names)
+        faulty = screened.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
+        writes = [lambda: accepted.write.parquet(accepted_path), lambda: faulty.write.parquet(quarantine_path)]
+        run_side_by_side(lines.sparkSession, writes)
     return lines.sparkSession.read.schema(faulty.schema).parquet(quarantine_path)

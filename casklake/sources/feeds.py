@@ -33,9 +33,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_sales(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Headerless sales CSV files as they arrive, typed as in :func:`read_sales`."""
-    reader = _stream_reader(spark, files_per_batch).options(**text_files.CSV_DIALECT)
-    fields = reader.schema(text_files.text_schema(schemas.SALES.names)).csv(path)
-    return text_files.apply_types(fields, schemas.SALES)
+    return text_files.parse_lines(_stream_reader(spark, files_per_batch).text(path), schemas.SALES)
 
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

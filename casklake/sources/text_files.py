@@ -5,14 +5,14 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casklake.functions.parsing import parse_field
+from casklake.functions.parsing import INFERRED_TYPES, narrowest_type, parse_field
 from casklake.operators.frames import stack
 
 # RFC 4180 quoting: double quotes enclose a field, and a quote inside it is doubled.
@@ -26,6 +26,13 @@ CSV_DIALECT = {
 # The field of :func:`split_line` that is filled when a line has too few or too many fields.
 MISCOUNTED = "_miscounted"
 
+# CSV in which a line is one field: nothing is quoted, and the separator is two code points that are no characters.
+_WHOLE_LINES = {**CSV_DIALECT, "sep": "\uffff\ufffe", "quote": "", "escape": "", "emptyValue": ""}
+# A field, quoted or not. Nothing in the pattern is ever tried twice, so a field may have any length.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+'
+# Spark's CSV parser fails the job on a line with too many fields. Shorter lines than this cannot have that many.
+_MAX_PARSED_FIELDS = 20_000
+
 
 def text_schema(names: Iterable[str]) -> StructType:
     """A schema of string columns."""
@@ -45,34 +52,62 @@ def apply_types(fields: DataFrame, schema: StructType) -> DataFrame:
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Read CSV files by position against a fixed schema, with day-first dates.
 
-    Every line that is not blank gives a row: missing, empty and unfit fields are null, and surplus
-    fields are ignored. With ``header``, the first line of each file is skipped.
+    Every line that is not blank gives a row: missing, empty and unfit fields are null, and any number of
+    surplus fields is ignored. With ``header``, the first line of each file is skipped.
     """
-    reader = spark.read.schema(text_schema(schema.names)).options(**CSV_DIALECT)
-    return apply_types(reader.csv(path, header=header), schema)
+    return parse_lines(_lines_below_header(spark, path) if header else spark.read.text(path), schema)
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Type a batch or stream of CSV lines, in the column ``value``, as :func:`read_typed_csv` does."""
+    return apply_types(_split_lines(lines, schema.names), schema)
 
 
 def read_headered_csv(
     spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, infer_types: bool = False
 ) -> DataFrame:
-    """Read a file or folder of headered CSV as one table, aligning columns by header name.
+    """Read a file or folder of headered CSV as one table, aligning columns by their exact titles.
 
     Spark alone would read all files by the positions of one header. Here files are grouped by
     their header, each layout gets its own scan, and a column that a layout lacks is null.
-    ``columns`` picks headers by exact name and renames them. Values stay text unless
-    ``infer_types`` is set, which costs another pass over the files.
+    ``columns`` picks titles and renames them. Values stay text unless ``infer_types`` is set, which
+    costs another pass over the files for :func:`with_inferred_types`.
     """
-    layouts = []
-    for header, files in sorted(_files_by_header(spark, path).items()):
-        reader = spark.read.options(header=True, inferSchema=infer_types, **CSV_DIALECT)
-        # Columns are picked by position, because header names may repeat or differ only in case.
-        positions = [f"_{position}" for position in range(len(header))]
-        names = header if len({name.lower() for name in header}) == len(header) else positions
-        fields = reader.csv(files, schema=None if infer_types else text_schema(names)).toDF(*positions)
-        wanted = columns or {name: name for name in header}
-        picks = [fields[header.index(name)].alias(alias) for name, alias in wanted.items() if name in header]
-        layouts.append(fields.select(*picks))
-    return stack(layouts) if layouts else spark.range(0).drop("id")
+    layouts = sorted(_files_by_header(spark, path).items())
+    names = columns or {title: title for header, _ in layouts for title in header}
+    # Columns go by number until the end, because titles may repeat, hold dots or differ only in case.
+    numbers = {title: f"_{number}" for number, title in enumerate(names)}
+    parts = [spark.range(0).select(*(F.lit(None).cast("string").alias(number) for number in numbers.values()))]
+    for header, files in layouts:
+        fields = _split_lines(_lines_below_header(spark, files), [f"_{place}" for place in range(len(header))])
+        picks = [fields[header.index(title)].alias(number) for title, number in numbers.items() if title in header]
+        parts.append(fields.select(*picks))
+    texts = stack(parts).toDF(*names.values())
+    return with_inferred_types(texts) if infer_types else texts
+
+
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each text column the first of int, bigint and double that all its values fit, in one pass over all rows.
+
+    Other columns stay text, and so do those without values.
+    """
+    if not texts.columns:
+        return texts
+    numbered = texts.toDF(*(f"_{number}" for number in range(len(texts.columns))))
+    kinds = numbered.select(*(narrowest_type(F.col(name)).alias(name) for name in numbered.columns))
+    widest = kinds.agg(*map(F.max, kinds.columns)).first()
+    types = [StringType() if place is None else INFERRED_TYPES[place] for place in widest]
+    return apply_types(numbered, StructType(list(map(StructField, numbered.columns, types)))).toDF(*texts.columns)
+
+
+def _lines_below_header(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Only the CSV reader can skip a header, so it reads the lines, each as one field."""
+    return spark.read.schema("value string").options(header=True, **_WHOLE_LINES).csv(paths)
+
+
+def _split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    line = F.col("value")
+    return lines.where(has_text(line)).select(F.inline(F.array(split_line(line, names)))).drop(MISCOUNTED)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -96,22 +131,28 @@ def write_headered_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(header=True, **CSV_DIALECT).csv(path)
 
 
+def write_lines(lines: DataFrame, path: str, header: str) -> None:
+    """Write a one-column frame to a new folder line for line, with the ``header`` line on top of every file."""
+    lines.toDF(header).write.options(header=True, **_WHOLE_LINES).csv(path)
+
+
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read files that each hold a JSON array, one row per object; invalid files give no rows.
+    """Read files that each hold a JSON array, one row per object. Any other file gives no rows.
 
     Without a schema, one is inferred in an extra pass.
     """
-    reader = spark.read.options(multiLine=True, mode="DROPMALFORMED", allowSingleQuotes=False)
+    strict = {"allowSingleQuotes": False, "allowNonNumericNumbers": False}
+    reader = spark.read.options(multiLine=True, mode="DROPMALFORMED", **strict)
     records = reader.json(path, schema=schema).withColumn("_file", F.col("_metadata.file_path"))
-    return records.join(_files_with_trailer(spark, path), "_file", "left_anti").drop("_file")
+    return records.join(_files_that_are_not_one_array(spark, path), "_file", "left_anti").drop("_file")
 
 
-def _files_with_trailer(spark: SparkSession, path: str) -> DataFrame:
-    """Files that go on after their array. They are not valid JSON, but Spark would read them up to there."""
-    wrapped = F.concat(F.lit('{"array":'), "value", F.lit(',"ends":true}'))
-    has_trailer = F.json_array_length("value").isNotNull() & F.get_json_object(wrapped, "$.ends").isNull()
-    files = spark.read.text(path, wholetext=True)
-    return files.where(has_trailer).select(F.col("_metadata.file_path").alias("_file"))
+def _files_that_are_not_one_array(spark: SparkSession, path: str) -> DataFrame:
+    """Spark would read the first value of such a file, and silently lose the rest."""
+    content = F.ltrim("value", F.lit("\ufeff"))
+    wrapped = F.concat(F.lit('{"array":'), content, F.lit(',"ends":true}'))
+    invalid = F.json_array_length(content).isNull() | F.get_json_object(wrapped, "$.ends").isNull()
+    return spark.read.text(path, wholetext=True).where(invalid).select(F.col("_metadata.file_path").alias("_file"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -126,7 +167,12 @@ def has_text(line: Column) -> Column:
     return line.rlike(r"[^\x00-\x20]")
 
 
-def split_line(line: Column, names: Iterable[str]) -> Column:
-    """Split a CSV line into a struct of text fields, plus the :data:`MISCOUNTED` marker."""
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": MISCOUNTED}
-    return F.from_csv(line, text_schema([*names, MISCOUNTED]).toDDL(), options)
+def split_line(line: Column, names: Sequence[str]) -> Column:
+    """Split a CSV line of any width into a struct of text fields, plus the :data:`MISCOUNTED` marker.
+
+    A very long line is first cut off after one surplus field, which is enough to set the marker.
+    """
+    first_fields = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names)}}}+", 0)
+    shortened = F.when(F.octet_length(line) < _MAX_PARSED_FIELDS, line).otherwise(first_fields)
+    options = {"columnNameOfCorruptRecord": MISCOUNTED, "maxColumns": str(_MAX_PARSED_FIELDS + len(names))}
+    return F.from_csv(shortened, text_schema([*names, MISCOUNTED]).toDDL(), CSV_DIALECT | options)

@@ -16,6 +16,7 @@ from casklake.plain_sql import plain_sql
 from casklake.profiling import queries, sketches
 from casklake.profiling.exact import numeric_columns
 from casklake.schemas import SALES
+from casklake.sources import text_files
 from tests.support import duck
 
 
@@ -90,3 +91,10 @@ def test_the_sample_takes_a_hundredth_of_every_county(spark, data_dir):
            FROM (SELECT sales_date, count(*) OVER (PARTITION BY county_number) AS n FROM staging_sales) GROUP BY 1"""
     )
     assert all(abs(drawn[year] - mean) <= 5 + 5 * math.sqrt(mean) for year, mean in expected.fetchall())
+
+
+def test_the_sample_is_saved_as_csv_that_reads_back_the_same(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_path", lambda _, label: str(tmp_path / label))
+    sample = queries.sample_sales(spark, sample_dir)
+    saved = spark.read.options(header=True, **text_files.CSV_DIALECT).csv(str(tmp_path / "sample"), SALES)
+    assert Counter(saved.collect()) == Counter(sample.collect())

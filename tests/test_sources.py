@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casklake import schemas
 from casklake.operators.frames import small_frame
+from casklake.quality.quarantine import screen_lines
 from casklake.sources import archive, feeds, scratch, text_files
 from casklake.sources.location import Location
 from casklake.sources.parquet import append_missing, write_parquet
@@ -74,6 +75,8 @@ def test_holiday_files_give_one_row_per_object(spark, tmp_path):
         "cut.json": '[{"Date": "3/1/16", "Holiday": "Lost"}, {"Date":',
         "trailer.json": '[{"Date": "5/1/16"}]\nEND OF FILE',
         "twice.json": '[{"Date": "6/1/16"}]\n[{"Date": "6/1/16"}]',
+        "not_a_number.json": '[{"Date": "7/1/16", "Holiday": "a", "x": NaN}]',
+        "bare_objects.json": '{"Date": "8/1/16"}\n{"Date": "9/1/16"}',
         "single_quotes.json": "[{'Date': '4/1/16'}]",
     }
     holidays = feeds.read_holidays(spark, write_files(tmp_path, files))
@@ -110,6 +113,28 @@ def test_types_of_headered_files_can_be_inferred(spark, tmp_path):
     assert rows_of(table) == [("x", 1.0, 2019), ("y", 2.5, None)]
 
 
+def test_one_type_is_inferred_for_a_column_across_all_layouts(spark, tmp_path):
+    files = {"a.csv": 'Temp,Id,a.b,None\n1.5,1,"7",\n', "b.csv": "\n\nId,Temp\r\n3000000000,n/a,surplus\r\n \r\n"}
+    table = text_files.read_headered_csv(spark, write_files(tmp_path, files), infer_types=True)
+    assert table.dtypes == [("Id", "bigint"), ("Temp", "string"), ("a.b", "int"), ("None", "string")]
+    assert rows_of(table) == [(1, "1.5", 7, None), (3_000_000_000, "n/a", None, None)]
+
+
+def test_a_byte_order_mark_is_no_fault(spark, tmp_path):
+    write_files(tmp_path, {"a.json": '\ufeff[{"Date": "1/1/16"}]', "a.csv": "\ufeff" + LINE})
+    assert rows_of(feeds.read_holidays(spark, str(tmp_path / "a.json"))) == [("1/1/16", None)]
+    assert feeds.read_sales(spark, str(tmp_path / "a.csv")).first().invoice_number == "INV-1001"
+
+
+def test_a_line_of_any_width_gives_one_row_and_is_quarantined(spark, tmp_path):
+    quoted = LINE.replace(" 1 Main St ", '"' + ',""' * 50_000 + '"')
+    folder = write_files(tmp_path, {"a.csv": f"{LINE}\n{LINE * 10_000}\n{quoted}"})
+    for header, rows in ((False, 3), (True, 2)):
+        assert rows_of(feeds.read_sales(spark, folder, header).select("city", "pack")) == [("Bree", 12)] * rows
+    screened = screen_lines(text_files.read_lines(spark, folder))
+    assert rows_of(screened.select("reason")) == [("field_count",), (None,), (None,)]
+
+
 def test_headered_csv_survives_a_round_trip(spark, tmp_path):
     rows = small_frame(spark, [(' a "b", c ', "é"), (None, "x")], "first string, second string")
     text_files.write_headered_csv(rows, str(tmp_path / "out"))
@@ -188,3 +213,12 @@ def test_a_record_is_never_overwritten(spark, tmp_path):
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Location(spark, str(tmp_path)).create_temporary_folder()
+
+
+def test_only_materialized_frames_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine, stored = spark.read.parquet(str(tmp_path / "mine")), scratch.materialize(spark.range(3))
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    scratch.release(mine, stored)
+    assert not Location(spark, str(tmp_path / "mine")).remove_if_own()
+    assert mine.count() == 3 and not folder.exists()
