@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casklake.operators.as_of import join_as_of
 from casklake.operators.joins import join_lookup
+from casklake.operators.ranking import running_sums
 from casklake.sources.scratch import materialize
 
 PAIR = ["store_number", "item_number"]
@@ -15,8 +16,10 @@ PAIR = ["store_number", "item_number"]
 def match_returns(sales: DataFrame) -> DataFrame:
     """Each return line with its store's latest purchase of the item on or before that date.
 
-    The ``status`` is ``no_purchase``, ``exceeds_purchase`` if more bottles came back than were bought on that
-    date, or ``matched``. The first two are worth a look before the store is credited.
+    Returns draw that purchase down in the order of date, invoice number and size, which leaves ``bottles_left``.
+    The ``status`` is ``untraceable`` for a line without date, store or item, ``no_purchase``, ``exceeds_purchase``
+    once more bottles have come back than were bought on that date, or ``matched``. All but the last are worth a
+    look before the store is credited.
     """
     bottles = F.col("bottles_sold").cast("long")
     returns = materialize(
@@ -27,9 +30,16 @@ def match_returns(sales: DataFrame) -> DataFrame:
         .groupBy(*PAIR, F.col("sales_date").alias("purchase_date"))
         .agg(F.sum(bottles).alias("bottles_purchased"))
     )
+    traced = join_as_of(returns, purchases, PAIR, "sales_date", since="purchase_date")
+    # The last column only tells equal lines apart, so that any number of them can be spread over tasks.
+    numbered = materialize(traced.withColumn("line", F.monotonically_increasing_id()))
+    in_order = ["sales_date", "invoice_number", "bottles_returned", "line"]
+    drawn = running_sums(numbered, {"returned": F.col("bottles_returned")}, in_order, [*PAIR, "purchase_date"])
+    left = F.col("bottles_purchased") - F.col("returned")
     status = (
-        F.when(F.isnull("purchase_date"), "no_purchase")
-        .when(F.col("bottles_returned") > F.col("bottles_purchased"), "exceeds_purchase")
+        F.when(F.isnull("sales_date") | F.isnull("store_number") | F.isnull("item_number"), "untraceable")
+        .when(F.isnull("purchase_date"), "no_purchase")
+        .when(left < 0, "exceeds_purchase")
         .otherwise("matched")
     )
-    return join_as_of(returns, purchases, PAIR, "sales_date", since="purchase_date").withColumn("status", status)
+    return drawn.select(*traced.columns, left.alias("bottles_left"), status.alias("status"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casklake.functions.dates import month_number
 from casklake.functions.numbers import ratio, sum_amounts, sum_units
-from casklake.operators.frames import filled
+from casklake.operators.frames import filled, stack
 from casklake.operators.ranking import top_k, top_k_per_group
 from casklake.schemas import TOTAL
 from casklake.sources.scratch import materialize
@@ -109,32 +109,46 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 
 
 def spend_change_drivers(sales: DataFrame) -> DataFrame:
-    """Why each category's spend changed from one year to the next, returns aside.
+    """Why the spend on each category's dated lines changed from one year to the next. Null is a category.
 
-    ``previous_spend + volume_effect + price_effect + new_item_spend - dropped_item_spend = total_spend``.
-    The two effects cover the items sold in both years: more bottles at the old price, and the rest.
+    ``previous_spend + volume_effect + price_effect + new_item_spend - dropped_item_spend + other_change`` is the
+    ``total_spend``. The two effects cover the items sold in both years: more bottles at the old price, and the rest.
+    ``other_change`` covers returns, and lines without an item or bottles. ``is_partial`` warns that the sales as a
+    whole cover fewer than twelve months of either year.
     """
-    item_year = ["category_name", "item_number", "year"]
+    year, bottles, spend = F.col("year"), F.col("bottles"), F.col("spend")
+    item = F.when((F.col("bottles_sold") > 0) & F.isnotnull("sales_usd"), F.col("item_number"))
     items = materialize(
-        filled(sales, "category_name", "item_number", "sales_date", "sales_usd")
-        .where(F.col("bottles_sold") > 0)
-        .withColumn("year", F.year("sales_date"))
-        .groupBy(*item_year)
-        .agg(F.sum("bottles_sold").alias("bottles"), F.sum("sales_usd").alias("spend"))
+        filled(sales, "sales_date")
+        .groupBy("category_name", item.alias("item"), F.year("sales_date").alias("year"))
+        .agg(
+            F.sum("bottles_sold").alias("bottles"),
+            F.sum("sales_usd").alias("spend"),
+            F.bit_or(F.pow(2, F.month("sales_date")).cast("int")).alias("months"),
+        )
     )
-    year, bottles, spend = F.col("year"), F.col("bottles"), F.col("spend")
-    before = items.withColumn("year", year + 1).toDF(*item_year, "old_bottles", "old_spend")
-    old_price = ratio("old_spend", "old_bottles")
-    return (
-        items.join(before, item_year, "full")
-        .where((year > items.agg(F.min(year)).scalar()) & (year <= items.agg(F.max(year)).scalar()))
+    before = items.withColumn("year", year + 1).toDF(*items.columns[:3], "old_bottles", "old_spend", "old_months")
+    both = stack([items, before])
+    figures = [F.max(name).alias(name) for name in ("bottles", "spend", "old_bottles", "old_spend")]
+    covered = [F.bit_count(F.bit_or(name)).eqNullSafe(12) for name in ("months", "old_months")]
+    years = both.groupBy("year").agg((~(covered[0] & covered[1])).alias("is_partial"))
+
+    is_item, old_price = F.isnotnull("item"), ratio("old_spend", "old_bottles")
+    other_change = sum_amounts(F.when(~is_item, spend)) - sum_amounts(F.when(~is_item, F.col("old_spend")))
+    drivers = (
+        both.where((year > items.agg(F.min(year)).scalar()) & (year <= items.agg(F.max(year)).scalar()))
+        .groupBy("category_name", "item", "year")
+        .agg(*figures)
         .groupBy("category_name", "year")
         .agg(
             sum_amounts("old_spend").alias("previous_spend"),
-            sum_units((bottles - F.col("old_bottles")) * old_price).alias("volume_effect"),
-            sum_units(spend - bottles * old_price).alias("price_effect"),
-            sum_amounts(F.when(F.isnull("old_spend"), spend)).alias("new_item_spend"),
-            sum_amounts(F.when(F.isnull(spend), F.col("old_spend"))).alias("dropped_item_spend"),
+            sum_units(F.when(is_item, (bottles - F.col("old_bottles")) * old_price)).alias("volume_effect"),
+            sum_units(F.when(is_item, spend - bottles * old_price)).alias("price_effect"),
+            sum_amounts(F.when(is_item & F.isnull("old_spend"), spend)).alias("new_item_spend"),
+            sum_amounts(F.when(is_item & F.isnull(spend), F.col("old_spend"))).alias("dropped_item_spend"),
+            other_change.cast(TOTAL).alias("other_change"),
             sum_amounts(spend).alias("total_spend"),
         )
     )
+    # The calendar bounds the number of years.
+    return drivers.join(F.broadcast(years), "year").select(*drivers.columns, "is_partial")

@@ -29,13 +29,15 @@ def cleanse_sales(sales: DataFrame, category_corrections: Mapping[str, str] = CA
     Other columns pass through, and cleansing twice changes nothing more. Spark drops the rules whose
     columns a query does not use, so it costs nothing to start every query from cleansed sales.
     """
-    return sales.withColumns(
-        {
-            "county": F.initcap("county"),
-            "category_name": standardize(F.col("category_name"), category_corrections),
-            **split_point("store_location"),
-        }
-    )
+    labels = cleansed_labels(F.col("county"), F.col("category_name"), category_corrections)
+    return sales.withColumns(labels | split_point("store_location"))
+
+
+def cleansed_labels(
+    county: Column, category_name: Column, category_corrections: Mapping[str, str] = CATEGORY_CORRECTIONS
+) -> dict[str, Column]:
+    """What :func:`cleanse_sales` makes of the two labels that it changes, by column name."""
+    return {"county": F.initcap(county), "category_name": standardize(category_name, category_corrections)}
 
 
 def cleanse_holidays(holidays: DataFrame, first_year: int = FIRST_TWO_DIGIT_YEAR) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casklake.plans import star
 from casklake.plans.staging import Staging
-from casklake.quality import audits, checks, drift, quarantine, repairs, spellings
+from casklake.quality import audits, checks, drift, duplicates, quarantine, repairs, spellings
 from casklake.sources.scratch import scratch_path
 
 
@@ -53,6 +53,12 @@ def check_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.invoice_number_problems(Staging(spark, data_dir).table("staging_sales"))
 
 
+def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one row per invoice number, and set unnumbered and conflicting lines aside."""
+    folders = scratch_path(spark, "unique"), scratch_path(spark, "quarantine")
+    return duplicates.publish_unique_lines(Staging(spark, data_dir).sales(), *folders)
+
+
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys with several dimension rows, and the spend that a join through them counts too often."""
     return audits.key_conflicts(Staging(spark, data_dir).sales())
@@ -82,7 +88,7 @@ def fill_missing_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a temperature for each county-month that has sales but no reading."""
     staging = Staging(spark, data_dir)
-    return repairs.estimate_temperatures(staging.sales(), staging.weather())
+    return repairs.estimate_temperatures(staging.sales(), staging.weather(), propose_cleansing_rules(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from casklake.analytics.weather import monthly_temperatures
 from casklake.operators.frames import filled
 from casklake.operators.joins import join_lookup
 from casklake.quality.audits import weather_gaps
+from casklake.quality.spellings import apply_rules, rules_after_cleansing
 from casklake.schemas import COUNTY_MONTH
 from casklake.sources.scratch import materialize
 
@@ -40,24 +41,48 @@ def recover_counties(sales: DataFrame) -> DataFrame:
     return join_lookup(gaps, materialize(donors), day, "left")
 
 
-def estimate_temperatures(sales: DataFrame, weather: DataFrame) -> DataFrame:
-    """A stand-in temperature for each county-month that has sales but no reading, if others have one that month.
+def estimate_temperatures(sales: DataFrame, weather: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """A temperature for every county-month that has sales but no reading. Lines without county or date are in none.
 
-    It is the month's mean over all counties, plus what this county usually differs from that mean. The ``basis``
-    is ``county_offset``, or ``month_mean`` for a county that has no reading at all.
+    ``rules`` from :func:`~casklake.quality.spellings.propose_rules` first lead a misspelt county to its
+    ``weather_county``. The ``basis`` is the first that there is of:
+
+    * ``reading``: that county's own reading for the month.
+    * ``county_offset``: the month's mean over all counties, plus what the county usually differs from that mean.
+    * ``month_mean``: that mean alone, for a county without any reading.
+    * ``other_years``: the county's mean for that calendar month, when the whole month's readings are missing.
+    * ``season_mean``: that calendar month's mean over all years and counties, plus any offset.
+    * ``none``: nothing was ever measured in that calendar month, and the estimate is null.
     """
-    readings = filled(monthly_temperatures(weather), *COUNTY_MONTH).toDF("county", "year", "month", "temperature")
-    means = readings.groupBy("year", "month").agg(F.avg("temperature").alias("month_mean"))
-    offsets = (
-        readings.join(means, ["year", "month"])
-        .groupBy("county")
-        .agg(F.avg(F.col("temperature") - F.col("month_mean")).alias("offset"))
+    key = ["county", "year", "month"]
+    gaps = filled(weather_gaps(sales, weather), *key).withColumn("as_sold", F.col("county"))
+    if rules is not None:
+        gaps = apply_rules(gaps, rules_after_cleansing(rules), ["county"])
+
+    readings = filled(monthly_temperatures(weather), *COUNTY_MONTH).toDF(*key, "reading")
+    means = readings.groupBy("year", "month").agg(F.avg("reading").alias("month_mean"))
+    offset = F.avg(F.col("reading") - F.col("month_mean")).alias("offset")
+    known = (
+        gaps.join(readings, key, "left")
+        .join(means, ["year", "month"], "left")
+        .join(readings.join(means, ["year", "month"]).groupBy("county").agg(offset), "county", "left")
+        .join(readings.groupBy("county", "month").agg(F.avg("reading").alias("usual")), ["county", "month"], "left")
+        .join(means.groupBy("month").agg(F.avg("month_mean").alias("season_mean")), "month", "left")
     )
-    estimate = (F.col("month_mean") + F.coalesce("offset", F.lit(0.0))).alias("estimated_temp")
-    basis = F.when(F.isnull("offset"), "month_mean").otherwise("county_offset").alias("basis")
-    return (
-        weather_gaps(sales, weather)
-        .join(means, ["year", "month"])
-        .join(offsets, "county", "left")
-        .select("county", "year", "month", "line_count", estimate, basis)
+    estimates = {
+        "reading": F.col("reading"),
+        "county_offset": F.col("month_mean") + F.col("offset"),
+        "month_mean": F.col("month_mean"),
+        "other_years": F.col("usual"),
+        "season_mean": F.col("season_mean") + F.coalesce("offset", F.lit(0.0)),
+    }
+    basis = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in estimates.items()), F.lit("none"))
+    return known.select(
+        F.col("as_sold").alias("county"),
+        "year",
+        "month",
+        "line_count",
+        F.col("county").alias("weather_county"),
+        F.coalesce(*estimates.values()).alias("estimated_temp"),
+        basis.alias("basis"),
     )

@@ -12,7 +12,7 @@ from casklake.operators.edit_distance import pairs_within_one_edit
 from casklake.operators.frames import filled, stack
 from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import first_per_group, most_frequent
-from casklake.plans.cleansing import CATEGORY_CORRECTIONS
+from casklake.plans.cleansing import CATEGORY_CORRECTIONS, cleanse_sales, cleansed_labels
 from casklake.sources.scratch import materialize
 
 LABEL_COLUMNS = ("category_name", "county", "city", "vendor_name", "description")
@@ -90,8 +90,12 @@ def propose_rules(sales: DataFrame, holidays: DataFrame, weather: DataFrame) ->
 
 
 def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str] = tuple(CODED_LABELS)) -> DataFrame:
-    """Replace spellings by their standard forms. ``rules`` is a table like :func:`propose_rules` returns."""
-    rules = materialize(rules)
+    """Replace spellings by their standard forms, row for row.
+
+    ``rules`` has the ``column_name``, ``spelling`` and ``standard_form`` of :func:`propose_rules`. Of several
+    rules for one spelling, that with the smallest standard form counts.
+    """
+    rules = materialize(rules.groupBy("column_name", "spelling").agg(F.min("standard_form").alias("standard_form")))
     for column in columns:
         own = rules.where(F.col("column_name") == column).select(F.col("spelling").alias(column), "standard_form")
         matched = join_lookup(rows, own, [column], "left")
@@ -99,6 +103,19 @@ def apply_rules(rows: DataFrame, rules: DataFrame, columns: Sequence[str] = tupl
     return rows
 
 
+def rules_after_cleansing(rules: DataFrame) -> DataFrame:
+    """The same rules for sales that are cleansed already: each spelling as cleansing leaves it."""
+    spelling = F.col("spelling")
+    changes = (F.when(F.col("column_name") == name, new) for name, new in cleansed_labels(spelling, spelling).items())
+    return rules.withColumn("spelling", F.coalesce(*changes, spelling))
+
+
+def cleanse_with_rules(sales: DataFrame, rules: DataFrame | None) -> DataFrame:
+    """Cleanse the sales and then apply any ``rules``, so that proper-casing cannot undo a standard form."""
+    cleansed = cleanse_sales(sales)
+    return cleansed if rules is None else apply_rules(cleansed, rules_after_cleansing(rules))
+
+
 def _sightings(sales: DataFrame, holidays: DataFrame, weather: DataFrame) -> DataFrame:
     """How often each spelling occurs with each code, and its ``stems`` and ``letters`` for comparison."""
 
