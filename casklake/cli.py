@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from casklake.catalog import QUERIES
-from casklake.maintenance.fact import backfill_temperatures
+from casklake.maintenance.compaction import DEFAULT_ROWS_PER_FILE
+from casklake.maintenance.fact import backfill_temperatures, compact_fact
 from casklake.maintenance.weekly import update_lake
 from casklake.plans import cleansing
 from casklake.plans.build import FACT_LAYOUTS, build_lake, describe_months, export_by_month
@@ -38,20 +39,26 @@ _ARGUMENTS = {
     "statement": "SQL over items, vendors, counties, stores, time and liquor_sales",
 }
 
-_PROFILES = {"columns": exact.column_summary, "numeric": exact.numeric_summary, "values": exact.value_counts}
+_PROFILES = {
+    "columns": exact.column_summary,
+    "contents": exact.column_contents,
+    "numeric": exact.numeric_summary,
+    "values": exact.value_counts,
+}
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read, cleanse and check the three sources, and publish the star schema."""
     options = {name: getattr(args, name) for name in ("files", "if_exists", "strict", "fact_layout", "quarantine_path")}
-    return build_lake(spark, args.sales, args.holidays, args.weather, args.root, **options).summary()
+    sources = args.sales, args.holidays, args.weather
+    return build_lake(spark, *sources, args.root, rules=_rules(spark, args), **options).summary()
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge weekly deliveries into a lake that has an updatable fact."""
     holidays = cleansing.cleanse_holidays(feeds.read_holidays(spark, args.holidays))
     deliveries = feeds.read_deliveries(spark, args.deliveries)
-    return update_lake(Lake(spark, args.root), deliveries, holidays, _weather(spark, args))
+    return update_lake(Lake(spark, args.root), deliveries, holidays, _weather(spark, args), _rules(spark, args))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,6 +68,11 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake.summary()
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Combine the small files that updates have left in an updatable fact."""
+    return compact_fact(Lake(spark, args.root).updatable_fact(), args.rows_per_file)
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the quality checks on a published lake."""
     report = checks.check_tables(Lake(spark, args.root).tables())
@@ -92,7 +104,8 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the sales files that no earlier run has read to a fact under TARGET."""
-    load = FactLoad(args.target, feeds.stream_sales(spark, args.sales), _weather(spark, args))
+    sales = feeds.stream_sales(spark, args.sales, args.files_per_batch)
+    load = FactLoad(args.target, sales, _weather(spark, args), args.by_month)
     load.start(args.interval).awaitTermination()
     return checks.check_tables({FACT: load.read()})
 
@@ -136,6 +149,10 @@ def _weather(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return materialize(cleansing.cleanse_weather(feeds.read_weather(spark, args.weather)))
 
 
+def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return text_files.read_headered_csv(spark, args.rules) if args.rules else None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casklake", description="Build, maintain and query a lake of drinks sales.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -153,19 +170,24 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     build_command = add(build, "sales", "holidays", "weather", "root")
-    build_command.add_argument("--files", type=int, metavar="N", help="files per table; by default Spark decides")
+    build_command.add_argument("--files", type=int, metavar="N", help="files per table, or per month of the fact")
     build_command.add_argument("--if-exists", choices=IF_EXISTS, default="fail", help="what to do about old output")
     build_command.add_argument("--fact-layout", choices=FACT_LAYOUTS, default="flat", help="how to store the fact")
     build_command.add_argument("--quarantine-path", metavar="FOLDER", help="set malformed sales lines aside there")
     for command in (build_command, add(check, "root")):
         command.add_argument("--strict", action="store_true", help="fail when a quality check fails")
-    add(update, "deliveries", "holidays", "weather", "root")
+    for command in (build_command, add(update, "deliveries", "holidays", "weather", "root")):
+        command.add_argument("--rules", metavar="CSV", help="spellings to standardize, from propose_cleansing_rules")
     add(backfill, "weather", "root")
+    add(compact, "root").add_argument("--rows-per-file", type=int, default=DEFAULT_ROWS_PER_FILE, metavar="N")
     add(sql, "root", "statement")
     add(export, "root", "target")
     add(profile, "files").add_argument("--report", choices=_PROFILES, default="columns", help="which profile to make")
     add(quarantine, "sales", "target")
-    add(stream, "sales", "weather", "target").add_argument("--interval", help="keep running, such as '5 minutes'")
+    stream_command = add(stream, "sales", "weather", "target")
+    stream_command.add_argument("--interval", help="keep running, such as '5 minutes'")
+    stream_command.add_argument("--files-per-batch", type=int, default=1000, metavar="N", help="default 1000")
+    stream_command.add_argument("--by-month", action="store_true", help="write a folder per year and month")
     add(stage, "sales", "holidays", "weather", "staging")
     add(query, "staging").add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     return parser

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casklake.functions.numbers import sum_amounts, sum_units
+from casklake.maintenance.compaction import merge_recent_loads
 from casklake.maintenance.deliveries import LINE_FIGURES, LineLedger
 from casklake.operators.frames import filled, stack
 from casklake.operators.joins import join_lookup, keep_keys
-from casklake.sources.scratch import materialize
+from casklake.sources.scratch import materialize, release
 from casklake.sources.versioned_table import VersionedTable
 
 
@@ -66,12 +67,14 @@ class DailyDashboard:
         summed_again = daily_county_totals(stack([still_valid, self._ledger.current_lines(dates)]))
         unaffected = self.read().join(dates, "sales_date", "left_anti")
         self._totals.write(stack([unaffected, summed_again]), mark=self._ledger.last_entry)
+        release(dates)
+        self._ledger.condense()
+        merge_recent_loads(self._hidden, self._ledger.last_entry, lambda lines: lines.hint("rebalance"))
 
     def _hide_corrected_lines(self) -> DataFrame:
         """Look the newly delivered numbers up in the history, and return all lines hidden so far."""
         entry = self._ledger.last_entry
         numbers = self._ledger.new_numbers_since(self._hidden.mark or 0)
-        found = join_lookup(filled(self._history, "invoice_number"), numbers, ["invoice_number"], "left_semi")
-        lines = found.select("invoice_number", "sales_date").distinct()
+        lines = keep_keys(self._history, numbers, "invoice_number").select("invoice_number", "sales_date").distinct()
         self._hidden.append(lines.withColumn("entry", F.lit(entry)), mark=entry)
         return self._hidden.read()

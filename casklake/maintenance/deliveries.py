@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casklake.maintenance.compaction import merge_recent_loads
 from casklake.operators.frames import filled, stack
-from casklake.operators.joins import fits_broadcast, join_lookup
+from casklake.operators.joins import keep_keys
 from casklake.operators.ranking import first_per_group
 from casklake.schemas import VERSION
 from casklake.sources.versioned_table import VersionedTable
@@ -22,7 +23,7 @@ def latest_records(deliveries: DataFrame) -> DataFrame:
 
 
 class LineLedger:
-    """An append-only record of each time an invoice line got a new winning version.
+    """A record of each time an invoice line got a new winning version, in files sorted by invoice number.
 
     A row holds the new ``line`` and the one it ``displaced``, under a rising ``entry`` number. Totals
     built on the ledger remember the last entry they include and catch up from there. Records that were
@@ -34,7 +35,7 @@ class LineLedger:
 
     @property
     def last_entry(self) -> int:
-        return self._table.version
+        return self._table.mark or 0
 
     def record(self, deliveries: DataFrame) -> None:
         """Add one entry with the lines that the delivered records change."""
@@ -47,13 +48,26 @@ class LineLedger:
             .where(~F.col("line").eqNullSafe(F.col("displaced")))
             .withColumn("entry", F.lit(self.last_entry + 1))
         )
-        self._table.append(changes)
+        self._table.create_if_missing(changes.schema, sort_by=["invoice_number"])
+        self._table.append(changes, mark=self.last_entry + 1)
+
+    def condense(self) -> None:
+        """Fold recent entries into one row per invoice number. Call it only when all totals have caught up."""
+
+        def net_changes(rows: DataFrame) -> DataFrame:
+            winner, first_displaced = F.max("line").alias("line"), F.min_by("displaced", "entry").alias("displaced")
+            by_number = rows.repartitionByRange("invoice_number").groupBy("invoice_number")
+            return by_number.agg(winner, first_displaced, F.max("entry").alias("entry"))
+
+        merge_recent_loads(self._table, self.last_entry, net_changes)
 
     def changes_since(self, entry: int) -> DataFrame:
         """The figures that later entries added (``sign`` 1) and withdrew (``sign`` -1)."""
-        signed = F.create_map(F.lit(1), "line", F.lit(-1), "displaced")
-        changes = self._since(entry).select("invoice_number", F.explode(signed).alias("sign", "figures"))
-        return filled(changes, "figures").select("invoice_number", "sign", "figures.*")
+        changes = self._since(entry)
+        return stack(
+            filled(changes, f"{side}.record_id").select("invoice_number", F.lit(sign).alias("sign"), f"{side}.*")
+            for side, sign in (("line", 1), ("displaced", -1))
+        )
 
     def new_numbers_since(self, entry: int) -> DataFrame:
         """The invoice numbers that were first delivered in a later entry, each once."""
@@ -61,7 +75,7 @@ class LineLedger:
 
     def current_lines(self, dates: DataFrame) -> DataFrame:
         """The winning versions whose ``sales_date`` is among ``dates``."""
-        changes = join_lookup(self.changes_since(0), dates, ["sales_date"], "left_semi")
+        changes = keep_keys(self.changes_since(0), dates, "sales_date")
         balances = changes.groupBy("invoice_number", *LINE_FIGURES).agg(F.sum("sign").alias("balance"))
         return balances.where(F.col("balance") > 0).drop("balance")
 
@@ -69,8 +83,7 @@ class LineLedger:
         return self._table.read().where(F.col("entry") > entry)
 
     def _rivals(self, offered: DataFrame) -> DataFrame:
-        """Stored versions that the offered ones compete with. A small offer spares the rest their shuffle."""
+        """The stored versions that the offered ones compete with."""
         if not self._table.exists():
             return offered.limit(0)
-        known, numbers = self._table.read().select(*offered.columns), offered.select("invoice_number")
-        return known.join(F.broadcast(numbers), "invoice_number", "left_semi") if fits_broadcast(numbers) else known
+        return keep_keys(self._table.read().select(*offered.columns), offered, "invoice_number")

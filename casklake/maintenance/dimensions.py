@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from casklake.functions.numbers import sum_units
 from casklake.operators.frames import run_side_by_side, stack
-from casklake.plans import cleansing, star
+from casklake.plans import star
 from casklake.plans.lake import Lake
+from casklake.quality.spellings import cleanse_with_rules
 from casklake.sources.parquet import append_missing
 
 
-def extend_dimensions(lake: Lake, deliveries: DataFrame, holidays: DataFrame) -> DataFrame:
+def extend_dimensions(
+    lake: Lake, deliveries: DataFrame, holidays: DataFrame, rules: DataFrame | None = None
+) -> DataFrame:
     """Add the dimension rows that are not stored yet, and report each table's growth.
 
     Nothing is changed or removed, and a rerun adds nothing.
     """
-    delivered = star.dimensions(cleansing.cleanse_sales(deliveries), holidays)
+    delivered = star.dimensions(cleanse_with_rules(deliveries, rules), holidays)
 
     def extend(name: str) -> DataFrame:
         before = lake.read(name)

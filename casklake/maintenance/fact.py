@@ -1,7 +1,7 @@
-"""Updating a stored fact in place of a rebuild: weekly upserts and late temperatures.
+"""Updating a stored fact in place of a rebuild: weekly upserts, late temperatures and compaction.
 
-An updatable fact is partitioned by month, and an update rewrites only the months in which it changes
-a row. Each update is one new version, so a stop leaves the fact as it was and a rerun is safe.
+An updatable fact is partitioned by month, with each file sorted by invoice number, and an update rewrites only the
+files in which it changes a row. Each update is one new version, so a stop leaves the fact as it was.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casklake.functions.numbers import sum_amounts, sum_units
+from casklake.maintenance import compaction
 from casklake.maintenance.deliveries import latest_records
-from casklake.operators.frames import filled, stack
-from casklake.operators.joins import join_lookup
-from casklake.plans import cleansing, star
+from casklake.operators.frames import filled, run_side_by_side, small_frame, stack
+from casklake.operators.joins import join_lookup, narrow_scan
+from casklake.plans import star
+from casklake.quality.spellings import cleanse_with_rules
 from casklake.schemas import COUNTY_MONTH, MONTH, VERSION
 from casklake.sources.parquet import append_missing
-from casklake.sources.scratch import materialize
-from casklake.sources.versioned_table import VersionedTable
+from casklake.sources.scratch import materialize, materialized, release
+from casklake.sources.versioned_table import VersionedTable, partition_of
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +29,36 @@ log = logging.getLogger(__name__)
 def start_fact(fact: VersionedTable, sales: DataFrame, weather: DataFrame) -> None:
     """Store the starting fact, unless an earlier run has."""
     if not fact.exists():
-        fact.write(star.updatable_fact(sales, weather), MONTH)
+        fact.write(star.updatable_fact(sales, weather), MONTH, sort_by=["invoice_number"])
 
 
-def merge_deliveries(fact: VersionedTable, deliveries: DataFrame, weather: DataFrame, quarantine_path: str) -> None:
+def merge_deliveries(
+    fact: VersionedTable,
+    deliveries: DataFrame,
+    weather: DataFrame,
+    quarantine_path: str,
+    rules: DataFrame | None = None,
+) -> None:
     """Upsert delivered records by invoice number, and set those without one aside in ``quarantine_path``.
 
     The latest record of a number replaces all stored rows with it, in whichever month they lie. A record
     that is no newer than the stored one is ignored, so deliveries may be merged in any order, and again.
     """
-    append_missing(deliveries.where(F.isnull("invoice_number")), quarantine_path)
-    offered = materialize(star.updatable_fact(cleansing.cleanse_sales(latest_records(deliveries)), weather))
-    known = materialize(_known_numbers(fact.read(), offered))
-    corrected, outdated = known.where("corrected"), known.where(~F.col("corrected"))
-
-    months = fact.partitions_of(corrected)
-    kept = join_lookup(fact.read(months), corrected, ["invoice_number"], "left_anti")
-    accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti")
-    fact.append(stack([kept, accepted]), replacing=months)
-    log.info("Merged deliveries into %s, rewriting %d months", fact.path, len(months))
+    _, offered = run_side_by_side(
+        fact.spark,
+        [
+            lambda: append_missing(deliveries.where(F.isnull("invoice_number")), quarantine_path),
+            lambda: materialize(star.updatable_fact(cleanse_with_rules(latest_records(deliveries), rules), weather)),
+        ],
+    )
+    with materialized(_known_numbers(fact.read_files(fact.files()), offered)) as known:
+        corrected, outdated = known.where("corrected"), known.where(~F.col("corrected"))
+        files = [file for (file,) in corrected.select("_file").distinct().collect()]
+        kept = join_lookup(fact.read_files(files).select(*offered.columns), corrected, ["invoice_number"], "left_anti")
+        accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti")
+        fact.append(stack([kept, accepted]), replacing=files)
+    release(offered)
+    log.info("Merged deliveries into %s, rewriting %d files", fact.path, len(files))
 
 
 def backfill_temperatures(fact: VersionedTable, measured: DataFrame) -> None:
@@ -61,21 +75,49 @@ def backfill_temperatures(fact: VersionedTable, measured: DataFrame) -> None:
         .withColumn("climate_temp", F.coalesce("new_temp", "climate_temp"))
         .withColumn("reading_number", F.coalesce("new_number", "reading_number"))
     )
-    fact.append(rows, replacing=months)
+    fact.append(rows, replacing=fact.files(months))
+    release(readings)
     log.info("Put the readings of %d months into %s", len(months), fact.path)
 
 
+def compact_fact(fact: VersionedTable, rows_per_file: int = compaction.DEFAULT_ROWS_PER_FILE) -> DataFrame:
+    """:func:`~casklake.maintenance.compaction.compact` the fact, and report on each month that has rows.
+
+    ``stored_rows``, ``files_before`` and ``files_after`` count all files that are kept, retired ones included.
+    So more stored rows than ``row_count`` show that a retention job has files of earlier runs to clear.
+    """
+
+    def listed(files: list[str], name: str) -> DataFrame:
+        months = ([value and int(value) for value in partition_of(file)] for file in files)
+        return small_frame(fact.spark, months, "sales_year int, sales_month int").withColumn(name, F.lit(1))
+
+    before = fact.files() + fact.retired_files()
+    compaction.compact(fact, rows_per_file)
+    retired = fact.retired_files()
+    rows = [fact.read().withColumn("live", F.lit(True)), fact.read_files(retired).withColumn("live", F.lit(False))]
+    report = stack([*rows, listed(before, "before"), listed(fact.files() + retired, "after")]).groupBy(*MONTH).agg(
+        F.count_if("live").alias("row_count"),
+        sum_units(F.when(F.col("live"), F.col("bottles_sold"))).alias("total_bottles"),
+        sum_amounts(F.when(F.col("live"), F.col("sales_usd"))).alias("total_spend"),
+        F.count("live").alias("stored_rows"),
+        F.count("before").alias("files_before"),
+        F.count("after").alias("files_after"),
+    )
+    return report.where(F.col("row_count") > 0)
+
+
 def _first_row_of_sale() -> Column:
     """A sale with several readings is stored once for each; this picks one row for it."""
     return F.coalesce("reading_number", F.lit(1)) == 1
 
 
 def _known_numbers(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered numbers that are stored already, their months, and whether the offer has ``corrected`` them.
+    """The offered numbers that are stored already, their files, and whether the offer has ``corrected`` them.
 
-    This is the only step that visits all months, and it reads just the number and its version.
+    This is the only step that visits all files. It reads just the number and its version, and skips the parts of a
+    file whose numbers lie outside the offered ones.
     """
     offers = offered.where(_first_row_of_sale()).select("invoice_number", F.struct(*VERSION).alias("offer"))
-    matches = join_lookup(filled(stored, "invoice_number"), offers, ["invoice_number"])
+    matches = join_lookup(narrow_scan(stored, offers, "invoice_number"), offers, ["invoice_number"])
     corrected = F.isnull("record_id") | (F.struct(*VERSION) < F.col("offer"))
-    return matches.select("invoice_number", *MONTH, corrected.alias("corrected")).distinct()
+    return matches.select("invoice_number", "_file", corrected.alias("corrected")).distinct()

@@ -12,17 +12,15 @@ from casklake.operators.joins import join_lookup
 from casklake.operators.ranking import first_per_group
 from casklake.plans import cleansing
 from casklake.schemas import VERSION
-from casklake.sources.scratch import materialize
+from casklake.sources.scratch import materialize, release
 from casklake.sources.versioned_table import VersionedTable
 
 
-def validate_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per delivery: its distinct records, those without an invoice number, and whether there are none."""
-    records = deliveries.select(*VERSION, F.isnull("invoice_number").alias("unnumbered"))
+def validate_deliveries(records: DataFrame) -> DataFrame:
+    """Per delivery of distinct records: their number, those without an invoice number, and whether there are none."""
     return (
-        records.distinct()
-        .groupBy("delivery_date")
-        .agg(F.count("*").alias("record_count"), F.count_if("unnumbered").alias("null_invoices"))
+        records.groupBy("delivery_date")
+        .agg(F.count("*").alias("record_count"), F.count_if(F.isnull("invoice_number")).alias("null_invoices"))
         .withColumn("passed", F.col("null_invoices") == 0)
     )
 
@@ -40,23 +38,21 @@ class DeliveryGate:
         A delivery that is loaded again takes the place of its earlier self, also on the other side. So
         a held delivery is released by sending it again, repaired.
         """
-        results = materialize(validate_deliveries(deliveries))
+        distinct = materialize(first_per_group(deliveries, VERSION, ["record_id"]))
+        results = materialize(validate_deliveries(distinct))
+        judged = join_lookup(distinct, results.select("delivery_date", "passed"), ["delivery_date"])
         sides = {
-            "published_rows": (self.published, cleansing.cleanse_sales(_records(deliveries, results.where("passed")))),
-            "held_rows": (self.held, _records(deliveries, results.where(~F.col("passed")))),
+            "published_rows": (self.published, cleansing.cleanse_sales(judged.where("passed").drop("passed"))),
+            "held_rows": (self.held, judged.where(~F.col("passed")).drop("passed")),
         }
 
         def store(side: str) -> DataFrame:
             table, records = sides[side]
             dates = table.create_if_missing(records.schema, ["delivery_date"]).partitions_of(results)
-            table.append(records, replacing=dates, gather=False)
+            # Rebalancing gives a delivery one task, or several if it is too large for one.
+            table.append(records.hint("rebalance", "delivery_date"), replacing=table.files(dates), gather=False)
             return table.read(dates).groupBy("delivery_date").agg(F.count("*").alias(side))
 
         published, held = run_side_by_side(deliveries.sparkSession, [partial(store, side) for side in sides])
+        release(distinct)
         return results.join(published, "delivery_date", "left").join(held, "delivery_date", "left").fillna(0)
-
-
-def _records(deliveries: DataFrame, results: DataFrame) -> DataFrame:
-    """One copy of each record of the given deliveries, spread evenly and sorted by delivery, ready to write."""
-    chosen = join_lookup(deliveries, results, ["delivery_date"], "left_semi")
-    return first_per_group(chosen, VERSION, ["record_id"])

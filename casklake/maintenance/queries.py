@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casklake.maintenance import fact
 from casklake.maintenance.dashboard import DailyDashboard
 from casklake.maintenance.dimensions import extend_dimensions
 from casklake.maintenance.gate import DeliveryGate
+from casklake.maintenance.restatements import restatements
 from casklake.plans import cleansing, star
 from casklake.plans.lake import Lake
 from casklake.plans.staging import Staging
@@ -25,6 +27,25 @@ def weekly_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*FACT_COLUMNS)
 
 
+def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, merge the deliveries in three loads, compact it, and report each month's rows and files."""
+    staging, loads = Staging(spark, data_dir), 3
+    table, deliveries = _starting_fact(staging), staging.table("weekly_sales")
+    quarantine = scratch_path(spark, "quarantine")
+    day = F.unix_date("delivery_date")
+    first, last = (bound or 0 for bound in deliveries.agg(F.min(day), F.max(day)).first())
+    load = F.floor((day - first) * loads / (last - first + 1))
+    for number in range(loads):
+        fact.merge_deliveries(table, deliveries.where(load == number), staging.weather(), quarantine)
+    return fact.compact_fact(table)
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each delivery changed the monthly figures before it, by new lines and by corrections."""
+    staging = Staging(spark, data_dir)
+    return restatements(staging.table("staging_sales"), staging.table("weekly_sales"))
+
+
 def backfill_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, replace its stand-in temperatures by the measured files', and return it."""
     staging = Staging(spark, data_dir)

@@ -11,13 +11,15 @@ from casklake.plans.lake import Lake
 QUARANTINE = "rejected_records"
 
 
-def update_lake(lake: Lake, deliveries: DataFrame, holidays: DataFrame, weather: DataFrame) -> DataFrame:
+def update_lake(
+    lake: Lake, deliveries: DataFrame, holidays: DataFrame, weather: DataFrame, rules: DataFrame | None = None
+) -> DataFrame:
     """Merge deliveries into a lake with an updatable fact, and report how its dimensions grew.
 
     The dimensions go first, so a fact row never points at a key that they lack, even after a stop. Records
-    without an invoice number are kept in the lake's :data:`QUARANTINE` folder.
+    without an invoice number are kept in the lake's :data:`QUARANTINE` folder. ``rules`` are those of the build.
     """
     fact = lake.updatable_fact()
-    growth = extend_dimensions(lake, deliveries, holidays)
-    merge_deliveries(fact, deliveries, weather, lake.path(QUARANTINE))
+    growth = extend_dimensions(lake, deliveries, holidays, rules)
+    merge_deliveries(fact, deliveries, weather, lake.path(QUARANTINE), rules)
     return growth

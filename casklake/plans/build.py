@@ -13,11 +13,12 @@ from casklake.plans import cleansing, star
 from casklake.plans.lake import Lake
 from casklake.quality import checks
 from casklake.quality.quarantine import quarantine_lines
+from casklake.quality.spellings import cleanse_with_rules
 from casklake.schemas import FACT, LAKE_TABLES, MONTH, SALES
 from casklake.sources import feeds
 from casklake.sources.location import Location
 from casklake.sources.parquet import write_parquet
-from casklake.sources.scratch import materialize, materialize_all, scratch_path
+from casklake.sources.scratch import materialize, materialize_all, release, scratch_path
 from casklake.sources.text_files import read_lines
 
 # How the fact may be stored: in one folder, in a folder per month, or by month and in versions.
@@ -39,15 +40,17 @@ def build_lake(
     strict: bool = False,
     fact_layout: str = "flat",
     quarantine_path: str | None = None,
+    rules: DataFrame | None = None,
 ) -> Lake:
     """Build the star schema from the three raw sources and publish it under ``root``.
 
     Each source is parsed once, into columnar scratch space, from which each table reads its own
-    columns. The quality checks run before anything is written to ``root``. A failed read or write
-    fails the job.
+    columns and which is freed at the end. The quality checks run before anything is written to
+    ``root``. A failed read or write fails the job.
 
     Args:
-        files: The number of files per table, for all tables or by name. By default Spark decides.
+        files: The number of files per table, or per month of a fact that is stored by month, for all tables
+            or by name. By default Spark decides.
         if_exists: ``"fail"`` refuses existing output, ``"replace"`` supersedes it, and ``"resume"``
             keeps the tables that a stopped run completed and writes only the others.
         strict: Stop with :class:`~casklake.quality.checks.QualityError` when a check fails, instead of
@@ -55,6 +58,8 @@ def build_lake(
         fact_layout: One of the :data:`FACT_LAYOUTS`. Weekly merges and backfills need ``"updatable"``.
         quarantine_path: A new folder for malformed sales lines, which then stay out of the lake. By default
             every line is kept, with its bad fields as nulls.
+        rules: Further spellings to standardize, as from :func:`~casklake.quality.spellings.propose_rules`.
+            Later updates of the lake should be given the same.
     """
     if fact_layout not in FACT_LAYOUTS:
         raise ValueError(f"fact_layout must be one of {tuple(FACT_LAYOUTS)}, not {fact_layout!r}")
@@ -71,7 +76,7 @@ def build_lake(
     sales, holidays, weather = run_side_by_side(
         spark,
         [
-            lambda: _parsed_sales(spark, sales_path, quarantine_path),
+            lambda: _parsed_sales(spark, sales_path, quarantine_path, rules),
             lambda: materialize(cleansing.cleanse_holidays(feeds.read_holidays(spark, holidays_path))),
             lambda: materialize(cleansing.cleanse_weather(feeds.read_weather(spark, weather_path))),
         ],
@@ -83,15 +88,21 @@ def build_lake(
 
     checks.enforce(checks.check_tables(tables), strict)
     lake.publish(tables, if_exists, files)
+    release(sales, holidays, weather, *tables.values())
     return lake
 
 
-def _parsed_sales(spark: SparkSession, path: str, quarantine_path: str | None) -> DataFrame:
+def _parsed_sales(spark: SparkSession, path: str, quarantine_path: str | None, rules: DataFrame | None) -> DataFrame:
+    def stored(sales: DataFrame) -> DataFrame:
+        return materialize(cleanse_with_rules(sales, rules).drop(*_UNUSED_COLUMNS))
+
     if quarantine_path is None:
-        return materialize(cleansing.cleanse_sales(feeds.read_sales(spark, path)).drop(*_UNUSED_COLUMNS))
+        return stored(feeds.read_sales(spark, path))
     accepted_path = scratch_path(spark, "accepted")
     quarantine_lines(read_lines(spark, path), accepted_path, quarantine_path)
-    return cleansing.cleanse_sales(spark.read.schema(SALES).parquet(accepted_path))
+    sales = stored(spark.read.schema(SALES).parquet(accepted_path))
+    Location(spark, accepted_path).remove_if_own()
+    return sales
 
 
 def export_by_month(fact: DataFrame, path: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from casklake.operators.frames import run_side_by_side, stack
 from casklake.schemas import DIMENSIONS, FACT, LAKE_TABLES, LINEAGE_COLUMNS, MONTH
 from casklake.sources.location import Location
-from casklake.sources.parquet import write_parquet
+from casklake.sources.parquet import deal_into_files, write_parquet
 from casklake.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -102,8 +102,8 @@ class Lake:
         """Write the tables side by side and return the names of those written. A failure is raised.
 
         ``files`` sets the file count of all tables or of some; by default Spark sizes the files and the fact
-        is not shuffled. A fact with ``sales_year`` and ``sales_month`` is partitioned by them and always sized
-        by Spark. One from :func:`casklake.plans.star.updatable_fact` is stored in versions.
+        is not shuffled. A fact with ``sales_year`` and ``sales_month`` is partitioned by them, and the count
+        is then per month. One from :func:`casklake.plans.star.updatable_fact` is stored in versions.
         """
         pending = self.tables_to_write(tables, if_exists)
         if not pending:
@@ -148,10 +148,13 @@ class Lake:
         occupied = place.exists()
         target = self._location(f"_incoming/{run:06d}/{name}") if occupied else place
         partition_by = [column for column in MONTH if column in rows.columns]
+        if files:
+            rows = deal_into_files(rows, files, partition_by)
         if _is_updatable(rows.schema):
-            VersionedTable(self.spark, str(target)).write(rows, partition_by)
+            table = VersionedTable(self.spark, str(target))
+            table.write(rows, partition_by, sort_by=["invoice_number"], gather=not files)
         else:
-            write_parquet(rows.repartition(files) if files and not partition_by else rows, str(target), partition_by)
+            write_parquet(rows, str(target), partition_by, gather=not files)
         (target / _COMPLETE).write_json({"run": run, "schema": rows.schema.jsonValue()})
         if occupied:
             place.rename_to(self._location(f"_replaced/{run:06d}/{name}"))

@@ -6,19 +6,42 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from casklake.operators.frames import row_hash, shuffle_partitions
 from casklake.operators.skew import gather_by
 from casklake.sources.location import Location
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), gather: bool = True) -> None:
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    *,
+    gather: bool = True,
+    sort_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
+) -> None:
     """Write a new folder, with a subfolder for each value of ``partition_by``.
 
     Each partition's rows are gathered first, or else every task would leave a small file in every subfolder.
+    With ``sort_by``, a reader can skip the parts of a file that lack the values it looks for.
     """
     if partition_by and gather:
         rows = gather_by(rows, partition_by)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**limit).partitionBy(*partition_by).parquet(path)
+
+
+def deal_into_files(rows: DataFrame, files: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Arrange the rows so that a write without ``gather`` leaves that many files in each partition of some size."""
+    if not partition_by:
+        return rows.repartition(files)
+    lanes = max(1, shuffle_partitions(rows.sparkSession) // files)
+    task = F.pmod(F.xxhash64(*partition_by), lanes) * files + F.pmod(row_hash(rows), files)
+    return rows.repartitionById(lanes * files, task.cast("int"))
 
 
 def append_missing(rows: DataFrame, path: str) -> None:

@@ -1,19 +1,19 @@
 """A Parquet table whose updates take effect whole or not at all.
 
 Spark cannot overwrite a folder that the same job reads, and an overwrite that stops halfway loses rows. So
-each write goes to a new ``load=`` folder, and then adds a numbered record of the folders now in force::
+each write goes to a new ``load=`` folder, and then adds a numbered record of the files now in force::
 
     daily_totals/load=000001-9f2c41d7/part-00000.parquet
     daily_totals/_versions/000001.json
 
-Readers follow the newest record. No file is ever changed or removed. A table has one writer at a time.
+Readers follow the newest record, and no file is ever changed. A table has one writer at a time. Files are named by
+their path below the table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,8 @@ class _Version:
     number: int
     schema: dict
     partition_by: list[str]
-    folders: list[str]
+    sort_by: list[str]
+    files: list[str]
     mark: int | None
 
 
@@ -73,84 +74,107 @@ class VersionedTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
-    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The plain Parquet folders that hold the table, or the given partitions of it."""
-        return [
-            f"{self.path}/{folder}"
-            for folder in self._current().folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+    @property
+    def partition_by(self) -> list[str]:
+        return self._current().partition_by
+
+    def files(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The Parquet files that hold the table, or the given partitions of it, oldest load first."""
+        return [file for file in self._current().files if partitions is None or partition_of(file) in partitions]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions. Later writes do not affect them."""
-        schema, folders = self.schema, self.folders(partitions)
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("load", "string"))
-        return reader.option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.read_files(self.files(partitions)).select(*self.schema.names)
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some files, each with its ``_file`` and its ``_row`` there, which counts from 0."""
+        schema = self.schema
+        if not files:
+            return small_frame(self.spark, [], StructType(list(schema)).add("_file", "string").add("_row", "long"))
+        reader = self.spark.read.schema(StructType(list(schema)).add("load", "string")).option("basePath", self.path)
+        below = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2)
+        file = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in files))
+        return rows.select(*schema.names, file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions of this table that the rows belong to."""
-        keys = rows.select(*self._current().partition_by).distinct()
+        keys = rows.select(*self.partition_by).distinct()
         as_text = [F.col(name).cast("string") for name in keys.columns]
         return {tuple(values) for values in keys.select(*as_text).collect()}
 
-    def create_if_missing(self, schema: StructType, partition_by: Sequence[str] = ()) -> VersionedTable:
+    def create_if_missing(
+        self, schema: StructType, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> VersionedTable:
         """Start an empty table unless one is there."""
         if not self.exists():
-            self._record(schema, partition_by, [], None)
+            self._record(_empty_version(schema, partition_by, sort_by))
         return self
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), mark: int | None = None) -> None:
-        """Make the rows the table's whole content."""
-        self._record(rows.schema, partition_by, self._load(rows, partition_by), mark)
-
-    def append(
-        self, rows: DataFrame, replacing: Collection[Partition] = (), mark: int | None = None, gather: bool = True
+    def write(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        mark: int | None = None,
+        sort_by: Sequence[str] = (),
+        **options,
     ) -> None:
-        """Add the rows and, in the same step, retire what the ``replacing`` partitions held.
+        """Make the rows the table's whole content. ``options`` are those of :func:`write_parquet`."""
+        layout = _empty_version(rows.schema, partition_by, sort_by)
+        self._record(replace(layout, files=self._load(rows, layout, options), mark=mark))
+
+    def append(self, rows: DataFrame, replacing: Collection[str] = (), mark: int | None = None, **options) -> None:
+        """Add the rows and, in the same step, retire the ``replacing`` files.
 
         A table that does not exist yet is started, unpartitioned. Without a ``mark`` the old one stays.
-        ``gather`` is that of :func:`~casklake.sources.parquet.write_parquet`.
         """
         if not self.exists():
-            self.write(rows, mark=mark)
+            self.write(rows, mark=mark, **options)
             return
         current, schema = self._current(), self.schema
-        kept = [folder for folder in current.folders if _partition_of(folder) not in replacing]
-        added = self._load(rows.select(*schema.names).to(schema), current.partition_by, gather)
-        self._record(schema, current.partition_by, kept + added, current.mark if mark is None else mark)
-
-    def retired_folders(self) -> list[str]:
-        """Replaced or abandoned folders, which a retention job may clear once no reader needs them."""
-        current = self._current()
-        in_force, being_written = set(current.folders), f"load={self.version + 1:06d}-"
-        return [
-            f"{self.path}/{folder}"
-            for folder in self._folders_of("load=*", current.partition_by)
-            if folder not in in_force and not folder.startswith(being_written)
-        ]
+        kept = sorted(set(current.files) - set(replacing))
+        added = self._load(rows.select(*schema.names).to(schema), current, options)
+        self._record(replace(current, files=kept + added, mark=current.mark if mark is None else mark))
+
+    def retired_files(self) -> list[str]:
+        """Replaced or abandoned files, which may be cleared once no reader needs them."""
+        in_force, being_written = set(self.files()), f"load={self.version + 1:06d}-"
+        stored = self._files_of("load=*", self.partition_by)
+        return [file for file in stored if file not in in_force and not file.startswith(being_written)]
+
+    def free_retired(self) -> None:
+        """Remove the retired files that this run wrote. Those of earlier runs are left to a retention job."""
+        for file in self.retired_files():
+            (self._location / file).remove_if_own()
 
     def _current(self) -> _Version:
         if self._newest is None:
             raise FileNotFoundError(f"{self.path} holds no complete table")
         return self._newest
 
-    def _load(self, rows: DataFrame, partition_by: Sequence[str], gather: bool = True) -> list[str]:
-        """Write the rows to a new load that readers do not see yet, and return its folders."""
-        load = f"load={self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        write_parquet(rows, f"{self.path}/{load}", partition_by, gather)
-        return self._folders_of(load, partition_by)
+    def _load(self, rows: DataFrame, layout: _Version, options: dict) -> list[str]:
+        """Write the rows to a new load that readers do not see yet, and return its files."""
+        folder = str(self._location.new_folder(f"load={self.version + 1:06d}"))
+        write_parquet(rows, folder, layout.partition_by, sort_by=layout.sort_by, **options)
+        return self._files_of(folder.rpartition("/")[2], layout.partition_by)
 
-    def _folders_of(self, load: str, partition_by: Sequence[str]) -> list[str]:
-        return self._location.matching("/".join([load, *(f"{name}=*" for name in partition_by)]))
+    def _files_of(self, load: str, partition_by: Sequence[str]) -> list[str]:
+        return self._location.matching("/".join([load, *(f"{name}=*" for name in partition_by), "part-*"]))
 
-    def _record(self, schema: StructType, partition_by: Sequence[str], folders: list[str], mark: int | None) -> None:
-        version = _Version(self.version + 1, schema.toNullable().jsonValue(), list(partition_by), folders, mark)
+    def _record(self, content: _Version) -> None:
+        version = replace(content, number=self.version + 1)
         (self._location / f"_versions/{version.number:06d}.json").write_json(asdict(version))
         self._newest = version
 
 
-def _partition_of(folder: str) -> Partition:
-    values = (part.split("=", 1)[1] for part in folder.split("/")[1:])
+def partition_of(file: str) -> Partition:
+    values = (part.split("=", 1)[1] for part in file.split("/")[1:-1])
     return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+
+
+def load_of(file: str) -> str:
+    return file.partition("/")[0]
+
+
+def _empty_version(schema: StructType, partition_by: Sequence[str], sort_by: Sequence[str]) -> _Version:
+    return _Version(0, schema.toNullable().jsonValue(), list(partition_by), list(sort_by), [], None)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from casklake.plans import cleansing, star
+from casklake.schemas import MONTH
 from casklake.streaming.triggers import with_trigger
 
 
@@ -14,16 +15,18 @@ class FactLoad:
 
     Spark's file source remembers which files it has read, and its file sink which it has committed.
     Together they make a restart read only new files, and neither lose nor double a row.
+    With ``by_month`` the fact has a folder per year and month.
     """
 
-    def __init__(self, root: str, sales: DataFrame, weather: DataFrame):
+    def __init__(self, root: str, sales: DataFrame, weather: DataFrame, by_month: bool = False):
         self._root = root
-        self._fact = star.sales_fact(cleansing.cleanse_sales(sales), weather)
+        self._partition_by = MONTH if by_month else []
+        self._fact = (star.monthly_fact if by_month else star.sales_fact)(cleansing.cleanse_sales(sales), weather)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Load what has arrived and stop, or keep looking at the given ``interval``."""
         writer = self._fact.writeStream.format("parquet").option("checkpointLocation", f"{self._root}/progress")
-        return with_trigger(writer, interval).start(f"{self._root}/table")
+        return with_trigger(writer.partitionBy(*self._partition_by), interval).start(f"{self._root}/table")
 
     def read(self) -> DataFrame:
         """The committed rows."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from casklake.functions.geo import split_point
 from casklake.functions.numbers import sum_amounts, sum_units
+from casklake.maintenance.compaction import merge_recent_loads
 from casklake.maintenance.deliveries import LINE_FIGURES, LineLedger
 from casklake.operators.frames import filled
 from casklake.operators.joins import keep_keys
@@ -89,6 +90,7 @@ class WeeklyTotals(DeliveryView):
             )
         )
         totals.write(updated.where(F.col("line_count") > 0), mark=ledger.last_entry)
+        ledger.condense()
 
 
 class CurrentStores(DeliveryView):
@@ -157,3 +159,4 @@ class DeliveryMonitor(DeliveryView):
             )
         )
         report.write(counted_again.unionByName(report.read().join(dates, "delivery_date", "left_anti")))
+        merge_recent_loads(log, batch_id + 1, lambda received: received.repartitionByRange(*VERSION))

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casklake import Lake, Staging, schemas
-from casklake.maintenance import fact
+from casklake.maintenance import fact, queries
 from casklake.maintenance.dashboard import DailyDashboard
+from casklake.maintenance.deliveries import LineLedger
 from casklake.maintenance.gate import DeliveryGate
+from casklake.maintenance.restatements import restatements
 from casklake.maintenance.weekly import QUARANTINE, update_lake
 from casklake.operators.frames import stack
 from casklake.plans import cleansing, star
@@ -18,6 +20,7 @@ from casklake.sources.versioned_table import VersionedTable
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    data_files,
     day,
     frame,
     rows_of,
@@ -69,7 +72,7 @@ def test_a_merge_rewrites_only_corrected_months_and_survives_a_stop(spark, tmp_p
     weather = weather_frame(spark, [("Vale", 2016, 3, 40.0)])
     lines = [sale("A", "2016-01-05"), sale("A", "2016-01-05"), sale("B", "2016-02-05"), sale(None, None)]
     table = stored_fact(spark, tmp_path, sales_frame(spark, lines), weather)
-    untouched = table.folders({("2016", "2"), (None, None)})
+    untouched = table.files({("2016", "2"), (None, None)})
     records = delivery(spark, "2020-01-06", sale("A", "2016-03-05", 7), sale("C", "2016-02-09", 8))
 
     with stopped_before_recording("_versions"):
@@ -80,7 +83,7 @@ def test_a_merge_rewrites_only_corrected_months_and_survives_a_stop(spark, tmp_p
     fact.merge_deliveries(table, records, weather, str(tmp_path / "quarantine"))
     merged = table.read().select("invoice_number", "sales_month", "sales_usd", "climate_temp")
     assert rows_of(merged) == [("A", 3, 7, 40.0), ("B", 2, 1, None), ("C", 2, 8, None), (None, None, 1, None)]
-    assert len(untouched) == 2 and set(untouched) < set(table.folders())
+    assert len(untouched) == 2 and set(untouched) < set(table.files())
 
 
 def test_a_backfill_may_change_the_number_of_readings_and_be_repeated(spark, tmp_path):
@@ -148,7 +151,77 @@ def test_a_corrected_line_leaves_its_old_day_on_the_dashboard(spark, tmp_path):
     history = frame(spark, schemas.SALES, [sale("A", "2016-01-05"), sale("B", "2016-01-06")])
     dashboard = DailyDashboard(str(tmp_path), history)
     first, second = (delivery(spark, f"2020-01-{n}", sale("A", f"2016-02-{n}", n)) for n in (13, 20))
-    for records in (first, second, first):
+    for records in (first, second, first, second, first):
         dashboard.refresh(records)
     spend = dashboard.read().select("sales_date", "total_spend")
     assert rows_of(spend) == [(day("2016-01-06"), 1), (day("2016-02-20"), 20)]
+
+
+def test_a_correction_rewrites_only_the_file_that_holds_it(spark, tmp_path):
+    weather = weather_frame(spark, [])
+    lines = sales_frame(spark, [sale(f"N{number:02d}", "2016-01-05") for number in range(40)]).coalesce(1)
+    table = VersionedTable(spark, str(tmp_path / "fact"))
+    layout = {"sort_by": ["invoice_number"], "gather": False, "rows_per_file": 10}
+    table.write(star.updatable_fact(lines, weather), schemas.MONTH, **layout)
+
+    correction = delivery(spark, "2020-01-06", sale("N25", "2016-01-05", 7))
+    fact.merge_deliveries(table, correction, weather, str(tmp_path / "quarantine"))
+    rewritten = table.read_files(table.retired_files()).select("invoice_number")
+    assert rows_of(rewritten) == [(f"N{number}",) for number in range(20, 30)]
+    assert rows_of(table.read().agg(F.count("*"), F.sum("sales_usd"))) == [(40, 46)]
+
+
+def test_compaction_combines_small_files_survives_a_stop_and_then_has_nothing_to_do(spark, tmp_path):
+    lines = [sale("A", "2016-01-05")] * 25 + [sale("B", "2016-02-05", 2)] + [sale(None, None, 3)] * 4
+    rows = star.updatable_fact(sales_frame(spark, lines).coalesce(1), weather_frame(spark, []))
+    table = VersionedTable(spark, str(tmp_path))
+    table.write(rows, schemas.MONTH, gather=False, rows_per_file=3)
+    february = table.files({("2016", "2")})
+
+    with stopped_before_recording("_versions"):
+        fact.compact_fact(table, rows_per_file=10)
+    table = VersionedTable(spark, table.path)
+    assert_same_rows(table.read(), rows)
+
+    report = fact.compact_fact(table, rows_per_file=10).drop("total_bottles")
+    assert rows_of(report) == [(2016, 1, 25, 25, 25, 9, 3), (2016, 2, 1, 2, 1, 1, 1), (None, None, 4, 12, 4, 2, 1)]
+    assert_same_rows(table.read(), rows)
+    files = data_files(tmp_path)
+    fact.compact_fact(table, rows_per_file=10)
+    assert data_files(tmp_path) == files and table.files({("2016", "2")}) == february
+
+
+def test_a_fact_that_is_merged_in_loads_and_compacted_equals_one_merged_at_once(spark, awkward_dir):
+    report = queries.compact_fact(spark, awkward_dir)
+    assert_matches_sql(report.drop("files_before", "files_after"), "merged_fact_by_month", awkward_dir)
+    assert report.agg(F.max("files_before") > 1, F.min("files_after"), F.max("files_after")).first() == (True, 1, 1)
+
+
+def test_the_ledger_keeps_few_files_and_its_balance_over_twenty_batches(spark, tmp_path):
+    ledger, file_counts = LineLedger(spark, str(tmp_path)), []
+    for batch in range(1, 21):
+        lines = sale("again", "2016-01-05", batch), sale(f"new {batch}", "2016-01-05")
+        ledger.record(delivery(spark, f"2020-01-{batch:02d}", *lines))
+        ledger.condense()
+        file_counts.append(len(data_files(tmp_path)))
+    assert max(file_counts) <= 6 and file_counts[-1] == 2
+    balance = ledger.changes_since(0).agg(F.sum("sign"), F.sum(F.col("sign") * F.col("sales_usd")))
+    assert rows_of(balance) == [(21, 40)]
+
+
+def test_the_gate_writes_one_file_for_a_small_delivery(spark, tmp_path, as_on_a_cluster):
+    lines = [sale(f"N{number}", "2020-01-02") for number in range(60)]
+    DeliveryGate(spark, str(tmp_path)).load(stack(delivery(spark, f"2020-01-{n}", *lines) for n in (13, 20, 27)))
+    assert len(data_files(tmp_path)) == 3
+
+
+def test_restatements_tell_new_lines_from_corrections_that_move_or_merge_lines(spark):
+    history = frame(spark, schemas.SALES, [sale("A", "2016-01-05", 10)] * 2 + [sale(None, "2016-01-09", 1)])
+    first = delivery(spark, "2020-01-06", sale("A", "2016-02-01", 7), sale("B", "2016-02-02", 4), sale("B", None, 5))
+    second = delivery(spark, "2020-01-13", sale("A", "2016-02-20", 7), sale("B", None, 6), sale(None, "2016-01-09"))
+    assert rows_of(restatements(history, stack([first, second, first]))) == [
+        (day("2020-01-06"), day("2016-01-01"), 3, 1, 0, 21, 1, 0, -20),
+        (day("2020-01-06"), day("2016-02-01"), 0, 1, 0, 0, 7, 0, 7),
+        (day("2020-01-06"), None, 0, 1, 1, 0, 5, 5, 0),
+        (day("2020-01-13"), None, 1, 1, 0, 5, 6, 0, 1),
+    ]

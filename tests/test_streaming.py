@@ -81,3 +81,13 @@ def test_a_view_survives_a_half_applied_and_a_replayed_batch(spark, tmp_path, aw
 
     forget_last_commit(root / "progress")
     assert_matches_sql(run().read(), statement, awkward_dir)
+
+
+def test_a_streamed_fact_takes_lines_of_any_width_and_can_be_stored_by_month(spark, tmp_path, as_on_a_cluster):
+    first, _, third, *_ = example.SALES.splitlines()
+    inbox = write_files(tmp_path / "inbox", {"week1.csv": f"{first}{',' * 100_000}\n{third}"})
+    weather = weather_frame(spark, [("Vale", 2016, 7, 74.5)])
+    load = FactLoad(str(tmp_path / "fact"), feeds.stream_sales(spark, inbox), weather, by_month=True)
+    load.start().awaitTermination()
+    assert rows_of(load.read().select("sales_month", "climate_temp")) == [(7, 74.5), (12, None)]
+    assert (tmp_path / "fact/table/sales_year=2016/sales_month=12").is_dir()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -27,15 +28,15 @@ def test_a_table_is_found_again_from_its_path(spark, table):
 def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark, table):
     before, files = table.read(), data_files(table.path)
     new_rows = small_frame(spark, [(4, None)], SCHEMA)
-    table.append(new_rows, replacing=table.partitions_of(new_rows) | {("b/c: 5%",)})
+    table.append(new_rows, replacing=table.files(table.partitions_of(new_rows) | {("b/c: 5%",)}))
 
     assert rows_of(table.read()) == [(1, "a"), (4, None)]
     assert rows_of(table.read({(None,)})) == [(4, None)]
     assert len(rows_of(before)) == 3
     assert files < data_files(table.path)
     assert table.mark == 7
-    assert len(table.retired_folders()) == 2
-    assert not set(table.retired_folders()) & set(table.folders())
+    assert len(table.retired_files()) == 2
+    assert not set(table.retired_files()) & set(table.files())
 
 
 def test_a_table_may_be_rewritten_from_itself(table):
@@ -52,7 +53,7 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, table):
 
     restarted.append(new_rows)
     assert restarted.read().count() == 4
-    assert [Path(folder).name for folder in restarted.retired_folders()] == ["part=d"]
+    assert [Path(file).parent.name for file in restarted.retired_files()] == ["part=d"]
 
 
 def test_a_second_writer_is_refused(spark, table):
@@ -65,3 +66,17 @@ def test_a_second_writer_is_refused(spark, table):
 def test_a_table_without_a_complete_write_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path)).read()
+
+
+def test_rows_name_the_files_that_the_table_lists(table):
+    assert {row["_file"] for row in table.read_files(table.files()).collect()} == set(table.files())
+
+
+def test_only_retired_files_that_this_run_wrote_are_freed(spark, table, tmp_path):
+    inherited = VersionedTable(spark, str(shutil.copytree(table.path, tmp_path / "from an earlier run")))
+    old_files = inherited.files()
+    for _ in range(2):
+        inherited.write(inherited.read(), ["part"])
+    inherited.free_retired()
+    assert inherited.retired_files() == old_files
+    assert len(data_files(inherited.path)) == 6 and inherited.read().count() == 3
