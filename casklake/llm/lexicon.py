@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from casklake.llm.folding import fold
 from casklake.llm.tasks import map_texts
 from casklake.llm.toxicity import DEFAULT_EXCEPTIONS, ToxicityModel, root_density, weigh
-from casklake.operators.frames import spread, stack
+from casklake.operators.frames import stack
 from casklake.sources.scratch import materialized
 
 _STEM_LETTERS = 5
@@ -70,7 +70,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-    return spread(texts.select("text", "toxic"), "text").distinct()
+    return texts.select("text", "toxic").distinct()
 
 
 def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list:
