@@ -11,6 +11,8 @@ from casklake.sources.scratch import materialize, materialized
 
 # What a null doc_id counts as in a key, so that it sorts last.
 LAST_ID = 2**63 - 1
+# The fields are nullable, as they are when read back from Parquet. A join would otherwise cast and shuffle anew.
+KEY = "struct<id: long, text_hash: long>"
 
 
 class Corpus:
@@ -28,7 +30,7 @@ class Corpus:
         text = F.col(text_slot).cast("string")
         doc_id = F.coalesce(F.col(self._id_slot).cast("long"), F.lit(LAST_ID))
         self.rows = docs.toDF(*slots).select(
-            F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text_hash")).alias("key"),
+            F.struct(doc_id, F.xxhash64(text)).cast(KEY).alias("key"),
             text.alias("text"),
             F.struct(*(slot for slot in slots if slot != text_slot)).alias("carried"),
         )

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from casklake.llm import spans
 from casklake.llm.arrays import expand, least_positions, scramble, window_hashes
 from casklake.llm.buckets import group_matches, shared_buckets
-from casklake.llm.corpus import LAST_ID, Corpus, recurring, with_findings
+from casklake.llm.corpus import KEY, LAST_ID, Corpus, recurring, with_findings
 from casklake.llm.minhash import Banding, similar_pairs
 from casklake.llm.tasks import Batches, lists_of, text_slices
 from casklake.llm.words import NOT_SPACE, Words
 from casklake.operators.ranking import first_per_group
 from casklake.sources.scratch import materialize, materialized, release, shuffle_files_freed
 
-_PLACE = "struct<key: struct<id: long, text_hash: long>, start: int, end: int>"
+_PLACE = f"struct<key: {KEY}, start: int, end: int>"
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ import xxhash
 from casklake.llm import pigeonhole, queries
 from casklake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.texts import documents, edited, in_id_order, prose, sample_table, smallest_reachable
+from tests.support import plan_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -40,9 +41,11 @@ def test_groups_are_those_of_comparing_all_pairs(spark, texts, distance, tile_ro
     assert [(row.fingerprint % 2**64, row.component_id) for row in result] == brute_force(texts, distance)
 
 
-def test_the_first_document_of_each_group_stays(spark, texts):
+def test_the_first_document_of_each_group_stays_and_the_texts_are_shuffled_once(spark, texts):
     firsts = sorted({first for _, first in brute_force(texts, 3)})
-    assert in_id_order(drop_near_duplicates(documents(spark, texts))) == [(first, texts[first]) for first in firsts]
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key", plan_of(kept))) == 1
+    assert in_id_order(kept) == [(first, texts[first]) for first in firsts]
 
 
 def plan_for(prints: np.ndarray, partitions: int) -> tuple[list[list[int]], pigeonhole.ProbePlan]:
