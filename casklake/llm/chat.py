@@ -83,7 +83,8 @@ def _normalized(messages: DataFrame) -> DataFrame:
 
     calls = F.coalesce(F.array_compact(optional("tool_calls", TOOL_CALLS)), F.array().cast(TOOL_CALLS))
     role, text = F.col("role").cast("string"), F.col("text").cast("string")
-    rows = messages.select("conv_id", "turn", role, text, calls.alias("calls"), optional("tool_call_id", "string").alias("answers"))
+    answers = optional("tool_call_id", "string").alias("answers")
+    rows = messages.select("conv_id", "turn", role, text, calls.alias("calls"), answers)
     tie = F.xxhash64("role", "text", "calls", "answers")
     return rows.withColumn("sent", F.struct(F.isnull("turn").alias("last"), "turn", tie.alias("tie"))).drop("turn")
 
@@ -175,26 +176,28 @@ def _serialized(
     tool: Column | None = None,
     problems: Column | None = None,
 ) -> DataFrame:
-    """Messages in the columns of :func:`link_tool_calls`. Fields are listed in the order of their names."""
+    """Messages in the columns of :func:`link_tool_calls`."""
+
+    def record(**fields: Column | None) -> Column:
+        return F.struct(*(fields[name].alias(name) for name in sorted(fields) if fields[name] is not None))
 
     def written(call: Column) -> Column:
         arguments = F.coalesce(parsed(call["arguments"]), call["arguments"].cast("variant"))
-        needs = F.sort_array(F.array_distinct(call["depends_on"]))
-        fields = {"arguments": arguments, "depends_on": F.when(F.size(needs) > 0, needs), "id": call["id"], "name": call["name"]}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    fields = {
-        "content": F.col("text"),
-        "name": tool,
-        "role": F.col("role"),
-        "tool_call_id": F.col("answers"),
-        "tool_calls": None if calls is None else F.transform(calls, written),
-    }
+        needs = F.when(F.size(call["depends_on"]) > 0, F.sort_array(F.array_distinct(call["depends_on"])))
+        return record(id=call["id"], name=call["name"], arguments=arguments, depends_on=needs)
+
+    message = record(
+        role=F.col("role"),
+        content=F.col("text"),
+        name=tool,
+        tool_call_id=F.col("answers"),
+        tool_calls=None if calls is None else F.transform(calls, written),
+    )
     own = _problems(missing_role=F.isnull("role"))
     return rows.select(
         "conv_id",
         F.struct(follows.alias("follows"), step.alias("step"), "sent").alias("position"),
-        F.to_json(F.struct(*(value.alias(name) for name, value in fields.items() if value is not None)), {"ignoreNullFields": "true"}).alias("json"),
+        F.to_json(message, {"ignoreNullFields": "true"}).alias("json"),
         F.size("calls").alias("n_calls"),
         F.sort_array(own if problems is None else F.concat(own, F.coalesce(problems, F.array()))).alias("problems"),
     )

@@ -67,7 +67,8 @@ def _children(node: Column) -> Column:
     def element(value: Column, index: Column) -> Column:
         return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
 
-    children = _joined(F.transform(F.map_entries(_value(node, _OBJECT)), field), F.transform(_value(node, _ARRAY), element))
+    fields = F.transform(F.map_entries(_value(node, _OBJECT)), field)
+    children = _joined(fields, F.transform(_value(node, _ARRAY), element))
     return F.filter(children, lambda child: F.isnotnull(child["schema"]))
 
 

@@ -62,19 +62,21 @@ def learn_toxicity(
         left_out = stack([weighed(True, "without_toxic"), weighed(False, "without_clean")])
         points = left_out.select("toxic", "found.weight", "found.n_words").toArrow()
     in_order = points.sort_by([(name, "ascending") for name in points.column_names])
-    return ToxicityModel(weights("weight"), exceptions, *_fit_curve(*(column.to_numpy() for column in in_order.columns)))
+    curve = _fit_curve(*(column.to_numpy() for column in in_order.columns))
+    return ToxicityModel(weights("weight"), exceptions, *curve)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The limit bounds the broadcast, so the documents are not shuffled before it has picked from them."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    per_id = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = per_id.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     return texts.select("text", "toxic").distinct()
 
 
 def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list:
-    """Each ``term`` with its ``weight``, and the weights it would have ``without_toxic`` or ``without_clean`` example."""
+    """Each ``term`` with its ``weight``, and with one example left out: ``without_toxic`` and ``without_clean``."""
 
     def terms_in(text: bytes | None) -> list[str]:
         words = set(fold((text or b"").decode(errors="replace")))

@@ -37,7 +37,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hashed_lines: in
     corpus = Corpus(docs)
     chunks = line_chunks(corpus.rows.select("key", "text"), min_lines, hashed_lines)
     # The hash makes sorting cheap. Chunks are copies only if their bytes are equal as well.
-    compared = chunks.withColumns({"hash": F.xxhash64("chunk"), "exempt": F.when(F.col("size") < min_lines, F.col("key"))})
+    exempt = F.when(F.col("size") < min_lines, F.col("key"))
+    compared = chunks.withColumns({"hash": F.xxhash64("chunk"), "exempt": exempt})
     kept = first_per_group(compared, ["hash", "exempt", "chunk"], ["key", "line"])
     in_order = F.sort_array(F.collect_list(F.struct("line", "chunk")))["chunk"]
     rebuilt = kept.groupBy("key").agg(F.array_join(in_order, "\n").alias("rest"))

@@ -40,7 +40,8 @@ class Banding:
             chance = max(similarity**rows, 1 / 2**64)
             return cls(1 if chance == 1 else math.ceil(math.log1p(-recall) / math.log1p(-chance)), rows)
 
-        affordable = (each for each in map(enough_bands, range(max_hashes, 0, -1)) if each.bands * each.rows <= max_hashes)
+        longest_first = map(enough_bands, range(max_hashes, 0, -1))
+        affordable = (each for each in longest_first if each.bands * each.rows <= max_hashes)
         return next(affordable, enough_bands(1))
 
     def collision_chance(self, similarity: float) -> float:

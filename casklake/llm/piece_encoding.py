@@ -9,9 +9,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from casklake.llm.arrays import slices_of
 from casklake.llm.corpus import Corpus
@@ -73,7 +73,8 @@ class Encoder:
     def __init__(self, model: PieceModel):
         self._model, self._unknown_id = model, model.unknown_id
         self._viterbi = StreamingViterbi(model)
-        self._rules = sentencepiece.SentencePieceProcessor(model_proto=model.serialized) if model.has_rule_table else None
+        # A compiled table of normalization rules is the one part of a model that is left to its own library.
+        self._rules = SentencePieceProcessor(model_proto=model.serialized) if model.has_rule_table else None
         texts = [piece.text for piece in model.pieces if piece.kind == Kind.NORMAL]
         self._stretches = next(pattern for pattern in map(re.compile, _STRETCHES) if all(map(pattern.fullmatch, texts)))
         self._known = Memo(self._packed_ids, _MEMO_BYTES)
@@ -119,4 +120,5 @@ class Decoder:
         # The space that encoding put before the text is in its first piece that is not a control id.
         visible = np.flatnonzero(self._visible[ids])
         sheds = np.r_[self._sheds_space[ids[visible]], False][np.searchsorted(visible, np.cumsum(sizes) - sizes)]
-        return [None if data is None else data[shed:].decode(errors="replace") for data, shed in zip(joined, sheds.tolist())]
+        texts = zip(joined, sheds.tolist())
+        return [None if data is None else data[shed:].decode(errors="replace") for data, shed in texts]

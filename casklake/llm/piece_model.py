@@ -86,7 +86,7 @@ class PieceModel:
     @property
     def byte_ids(self) -> dict[int, int]:
         """The id that stands for each byte of a character without a piece. Empty if the model has no such ids."""
-        return {int(piece.text[1:-1], 16): number for number, piece in enumerate(self.pieces) if piece.kind == Kind.BYTE}
+        return {int(text[1:-1], 16): number for number, (text, _, kind) in enumerate(self.pieces) if kind == Kind.BYTE}
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -101,10 +101,12 @@ def _components(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataF
 
     def enter_buckets(batches: Batches) -> Batches:
         for batch in batches:
-            rows, *roles = plan.value.members(_unsigned(batch))
-            yield pa.record_batch([*batch.take(rows).columns, *roles], [*batch.column_names, "bucket", "probes", "indexed"])
+            rows, bucket, probes, indexed = plan.value.members(_unsigned(batch))
+            own = dict(zip(batch.column_names, batch.take(rows).columns))
+            yield pa.record_batch(own | {"bucket": bucket, "probes": probes, "indexed": indexed})
 
-    members = distinct.mapInArrow(enter_buckets, f"{distinct.schema.toDDL()}, bucket long, probes boolean, indexed boolean")
+    schema = f"{distinct.schema.toDDL()}, bucket long, probes boolean, indexed boolean"
+    members = distinct.mapInArrow(enter_buckets, schema)
     shared = shared_buckets(members.withColumn("weight", F.lit(1)))
     roots = group_matches(shared, partial(_close_pairs, max_distance=max_distance), tile_rows)
     release(shared)
@@ -123,7 +125,8 @@ def _plan_probes(fingerprints: DataFrame, max_distance: int) -> pigeonhole.Probe
 
     together = sum_counts(fingerprints, bits_together, (pigeonhole.BITS + 1,) * 2)
     total = int(together[-1, -1])
-    partitions = pigeonhole.group_correlated_bits(together[:-1, :-1], total, pigeonhole.partition_count(total, max_distance))
+    count = pigeonhole.partition_count(total, max_distance)
+    partitions = pigeonhole.group_correlated_bits(together[:-1, :-1], total, count)
     shape = (len(partitions), 2**pigeonhole.COUNTED_BITS)
     counts = sum_counts(fingerprints, lambda batch: pigeonhole.count_by_partition(_unsigned(batch), partitions), shape)
     return pigeonhole.ProbePlan(partitions, counts, max_distance)

@@ -20,7 +20,11 @@ SCHEMA = {
         "city": {"type": "string", "minLength": 2},
         "days": {"type": ["integer", "null"], "minimum": 1, "maximum": 7},
         "unit": {"enum": ["C", "F", 0]},
-        "stops": {"type": "array", "maxItems": 2, "items": {"required": ["at"], "additionalProperties": {"type": "number"}}},
+        "stops": {
+            "type": "array",
+            "maxItems": 2,
+            "items": {"required": ["at"], "additionalProperties": {"type": "number"}},
+        },
     },
 }
 ARGUMENTS = {
@@ -31,7 +35,11 @@ ARGUMENTS = {
     '{"city": 12, "days": 1.5, "unit": "0"}': ["enum:$.unit", "type:$.city", "type:$.days"],
     '{"city": null, "days": "9"}': ["type:$.city", "type:$.days"],
     '{"city": "x", "days": 8, "a.b": 1}': ["additionalProperties:$.a.b", "maximum:$.days", "minLength:$.city"],
-    '{"city": "Oslo", "stops": [{}, {"at": true}, 3]}': ["maxItems:$.stops", "required:$.stops[0].at", "type:$.stops[1].at"],
+    '{"city": "Oslo", "stops": [{}, {"at": true}, 3]}': [
+        "maxItems:$.stops",
+        "required:$.stops[0].at",
+        "type:$.stops[1].at",
+    ],
 }
 
 
@@ -52,7 +60,11 @@ def says(turn, text, role="user"):
 
 
 CONVERSATIONS = {
-    "canonical": [says(0, 'é "q"\n'), asks(1, call("a", arguments='{ "days":2.0,\n"city":"\\u004fslo" }')), result(2, "a")],
+    "canonical": [
+        says(0, 'é "q"\n'),
+        asks(1, call("a", arguments='{ "days":2.0,\n"city":"\\u004fslo" }')),
+        result(2, "a"),
+    ],
     "ordered": [
         result(0, "d"),
         asks(1, call("d", "b", "c"), call("c", "a"), call("a"), call("b")),
@@ -126,7 +138,8 @@ def test_a_long_conversation_comes_whole_and_in_order_as_bounded_parts(formatted
 
 def test_tool_columns_are_optional_and_no_messages_give_no_rows(spark, tools):
     plain = small_frame(spark, [(7, 0, "user", "hi")], "conv_id long, turn long, role string, text string")
-    assert chat.format_conversations(plain, tools.limit(0)).first().json == '{"messages":[{"content":"hi","role":"user"}]}'
+    (only,) = chat.format_conversations(plain, tools.limit(0)).collect()
+    assert only.json == '{"messages":[{"content":"hi","role":"user"}]}'
     assert chat.format_conversations(plain.limit(0), tools).isEmpty()
 
 

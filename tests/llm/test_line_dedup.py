@@ -62,4 +62,5 @@ def test_a_block_is_found_at_any_shift_and_its_surroundings_stay(spark):
 
 def test_whole_copies_are_emptied_but_single_lines_stay(spark):
     rows = in_id_order(remove_repeated_chunks(documents(spark, ["a\nb\nc", "a\nb\nc", "a", "a", None])))
-    assert [row[1:] for row in rows] == [("a\nb\nc", 3, 0, 0), ("", 3, 3, 5), ("a", 1, 0, 0), ("a", 1, 0, 0), (None, 0, 0, 0)]
+    assert [row[1:] for row in rows[:2]] == [("a\nb\nc", 3, 0, 0), ("", 3, 3, 5)]
+    assert [row[1:] for row in rows[2:]] == [("a", 1, 0, 0), ("a", 1, 0, 0), (None, 0, 0, 0)]

@@ -20,7 +20,8 @@ from tests.support import AS_ON_A_CLUSTER, settings
 RNG = random.Random(11)
 TWICE, COPIED, ONE, OTHER = (f"{prose(RNG, 60)}\n{prose(RNG, 60)}" for _ in range(4))
 LONG = prose(RNG, 70_000)
-ROWS = [(1, TWICE), (1, TWICE), (None, COPIED), (9, COPIED), (2, ONE), (2, OTHER), (3, None), (4, ""), (None, None), (-5, LONG)]
+ROWS = [(1, TWICE), (1, TWICE), (None, COPIED), (9, COPIED), (2, ONE), (2, OTHER)]
+ROWS += [(3, None), (4, ""), (None, None), (-5, LONG)]
 CLASHING = ["key", "carried", "record", "found", "chunk", "rank", "node", "bucket", "hash", "column_0", "odd.`name`"]
 RESULT_NAMES = ["spans", "SCORE", "ids", "n_words", "n_lines", "kept"]
 

@@ -24,11 +24,13 @@ def test_paragraphs_are_clustered_as_by_comparing_all_pairs(spark, tile_words):
         texts.append(edited(rng, rng.choice(texts[:2] * 30 + texts), rng.randint(0, 3)))
     rng.shuffle(texts)
     sets = list(map(shingles, texts))
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     firsts = smallest_reachable(len(texts), links)
 
     paragraphs_only = PassageRules(passage_words=1000, recall=0.99999, tile_words=tile_words)
-    for row, first in zip(in_id_order(remove_repeated_passages(documents(spark, texts), paragraphs_only)), firsts, strict=True):
+    rows = in_id_order(remove_repeated_passages(documents(spark, texts), paragraphs_only))
+    for row, first in zip(rows, firsts, strict=True):
         assert (row.text, row.kept_in) == ((texts[first], []) if first == row.doc_id else ("", [first]))
         assert row.repeated == (firsts.count(first) > 1)
 

@@ -4,7 +4,6 @@ import random
 import struct
 from itertools import cycle, islice
 
-import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -18,7 +17,8 @@ from casklake.operators.frames import small_frame
 from tests.llm.texts import documents, in_id_order, sample_table
 from tests.support import plan_of
 
-ODD_TEXTS = ["", " ", "  two  spaces ", "a" * 300, "=" * 77 + " " * 50, "tab\tline\n\0", "🦘🦘 é ﬁ Ａ 梦", f"a{SPACE_MARK}b"]
+ODD_TEXTS = ["", " ", "  two  spaces ", "a" * 300, "=" * 77 + " " * 50, "tab\tline\n\0"]
+ODD_TEXTS += ["🦘🦘 é ﬁ Ａ 梦", f"a{SPACE_MARK}b"]
 
 
 def field(number: int, payload: bytes) -> bytes:

@@ -50,7 +50,9 @@ def test_copies_do_not_make_the_index_larger():
     assert RunLengthIndex(texts, np.array([1, 1, 1])).runs == RunLengthIndex(texts, np.array([1, 10**12, 5])).runs
 
 
-@pytest.mark.parametrize(("length", "max_anchor_bytes"), [(200, 2**20), (31, 150), (1, 2**20)], ids=["usual", "crowded", "tiny"])
+@pytest.mark.parametrize(
+    ("length", "max_anchor_bytes"), [(200, 2**20), (31, 150), (1, 2**20)], ids=["usual", "crowded", "tiny"]
+)
 def test_the_removed_bytes_are_those_of_brute_force(spark, length, max_anchor_bytes):
     rng = random.Random(2)
     passage, line, edge = prose(rng, 120), prose(rng, 9), rng.randbytes(100).hex()
@@ -66,8 +68,8 @@ def test_the_removed_bytes_are_those_of_brute_force(spark, length, max_anchor_by
 def test_the_query_gives_the_digests_of_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = sample_table(folder, "documents")
-    expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
-        for doc, (removed, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 200))
-    ]
+    expected = []
+    for doc, (removed, kept) in zip(docs, brute_force([doc["text"] for doc in docs], 200)):
+        size = len(doc["text"].encode())
+        expected.append((doc["doc_id"], size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest()))
     assert sorted(queries.repeated_byte_removal(spark, folder).collect()) == sorted(expected)

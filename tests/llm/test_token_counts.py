@@ -15,7 +15,7 @@ PIECES = st.frozensets(st.text("abc", min_size=1, max_size=5), max_size=25)
 def greedy_count(word: str, vocabulary: WordPieces) -> int | None:
     count = 0
     while word:
-        fitting = [piece for piece in (vocabulary.continuing if count else vocabulary.opening) if word.startswith(piece)]
+        fitting = list(filter(word.startswith, vocabulary.continuing if count else vocabulary.opening))
         if not fitting:
             return None
         word, count = word[max(map(len, fitting)) :], count + 1

@@ -56,7 +56,8 @@ def test_the_words_that_mark_toxic_examples_are_learned(spark):
     docs, labels = documents(spark, texts), small_frame(spark, given, "doc_id long, toxic int")
     model = learn_toxicity(docs.selectExpr("*", "1 AS toxic"), labels)
     assert max(model.weights, key=model.weights.get) == "grok" and "viral" not in model.weights
-    assert learn_toxicity(docs, labels.where("toxic = 0")).weights == learn_toxicity(docs, labels.limit(0)).weights == {}
+    assert learn_toxicity(docs, labels.where("toxic = 0")).weights == {}
+    assert learn_toxicity(docs, labels.limit(0)).weights == {}
 
 
 def test_held_out_documents_are_classified_well(spark, data_root):

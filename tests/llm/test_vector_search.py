@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tests.support import assert_matches_sql, assert_same_rows, plan_of
 def brute_force(vectors: dict, query_ids: list, k: int) -> list[tuple]:
     found = []
     for query in query_ids:
-        scores = [(-sum(a * b for a, b in zip(vectors[query], v)), other) for other, v in vectors.items() if other != query]
+        scores = [(-sum(map(mul, vectors[query], vectors[other])), other) for other in vectors if other != query]
         found += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -54,7 +55,8 @@ def test_odd_vectors_are_left_out_padded_or_counted_once(spark):
     given += [(5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30])]
     rows = small_frame(spark, given, "vec_id long, embedding array<float>").selectExpr("*", "'x' AS score", "1 AS rank")
     rows = rows.withColumn("embedding", quantize(rows.embedding, 4))
-    assert_same_rows(top_inner_products(rows.where("vec_id IN (1, 5)"), rows, 9), [(1, 1, 2, 8), (1, 2, 3, 0), (1, 3, 9, -4)])
+    found = top_inner_products(rows.where("vec_id IN (1, 5)"), rows, 9)
+    assert_same_rows(found, [(1, 1, 2, 8), (1, 2, 3, 0), (1, 3, 9, -4)])
     assert_same_rows(top_inner_products(rows.where("vec_id = 1"), rows, 1, skip_own_id=False), [(1, 1, 1, 20)])
     assert top_inner_products(rows, rows.limit(0), 3).isEmpty() and top_inner_products(rows.limit(0), rows, 3).isEmpty()
 
