@@ -58,7 +58,8 @@ def test_every_county_month_without_a_reading_gets_the_best_estimate_there_is(sp
     months = [("MCFEN", "2016-01"), ("Moor", "2016-01"), ("Moor", "2017-01"), (None, "2016-01")]
     months += [("Vale", month) for month in ("2016-01", "2016-02", "2017-01", "2017-02", "2017-03")]
     lines = sales("county sales_date", *((county, f"{month}-09") for county, month in months), ("Vale", None))
-    rules = small_frame(spark, [("county", "MCFEN", "McFen")], "column_name string, spelling string, standard_form string")
+    layout = "column_name string, spelling string, standard_form string"
+    rules = small_frame(spark, [("county", "MCFEN", "McFen")], layout)
     estimates = repairs.estimate_temperatures(lines, weather_frame(spark, readings), rules)
     assert rows_of(estimates.drop("line_count")) == [
         ("Mcfen", 2016, 1, "McFen", 20.0, "reading"),
@@ -82,7 +83,8 @@ def test_copies_are_published_once_and_no_version_of_a_conflict_wins(spark, sale
 
 
 def test_an_item_with_two_versions_counts_twice_and_fails_the_key_check(spark, sales):
-    lines = sales("item_number description pack bottles_sold", (1.0, "Dry", 6, 2), (1.0, "Dry", 12, 1), (None, "?", 1, 4))
+    sold = [(1.0, "Dry", 6, 2), (1.0, "Dry", 12, 1), (None, "?", 1, 4)]
+    lines = sales("item_number description pack bottles_sold", *sold)
     tables = star.star_schema(lines, holiday_frame(spark, []), weather_frame(spark, []))
     assert rows_of(totals.top_items(tables[schemas.FACT], tables["items"])) == [(1, "Dry", 6), (2, None, 4)]
     report = checks.check_foreign_keys(tables).where("table_name = 'items'").select("check_name", "observed")
@@ -90,7 +92,7 @@ def test_an_item_with_two_versions_counts_twice_and_fails_the_key_check(spark, s
 
 
 def test_a_repeated_reading_doubles_the_fact_but_is_averaged_for_the_bands(spark, sales):
-    lines = sales("county sales_date sales_usd", *(("Vale", f"2016-0{n}-01", usd) for n, usd in [(1, 50), (2, 30), (3, 10)]))
+    lines = sales("county sales_date sales_usd", *(("Vale", f"2016-0{n}-01", 70 - 20 * n) for n in (1, 2, 3)))
     readings = weather_frame(spark, [("Vale", 2016, n, temp) for n, temp in [(1, -3.0), (1, 1.0), (2, 4.0), (3, 9.0)]])
     assert rows_of(checks.reconcile_fact(lines, star.sales_fact(lines, readings)))[0] == (2016, 1, 1, 2, 50, 100, False)
     assert rows_of(weather.temperature_effect(lines, readings)) == [(-10, 1, 50, 50), (0, 2, 40, 20)]
@@ -103,14 +105,16 @@ def test_a_date_with_two_holidays_is_one_day_and_quiet_days_count_in_the_lead_up
     calendar = holiday_frame(spark, [("4/7/16", "Wren’s Day"), ("4/7/16", "Wren's Day")])
     assert rows_of(holidays.holiday_effect(lines, calendar)) == [(False, 1, 6, 6), (True, 1, 30, 30)]
     assert [row[2:] for row in rows_of(holidays.holiday_sales(lines, calendar))] == [(2, 1, 30)] * 2
-    assert rows_of(holidays.lead_up(lines, calendar, days=1)) == [("Wren's Day", 0, 1, 30, 2.5), ("Wren's Day", 1, 1, 0, None)]
+    lead_up = holidays.lead_up(lines, calendar, days=1)
+    assert rows_of(lead_up) == [("Wren's Day", 0, 1, 30, 2.5), ("Wren's Day", 1, 1, 0, None)]
 
 
 def test_trends_and_trailing_sums_go_by_the_calendar_and_not_by_rows(sales):
     dated = [("2016-01-01", 10), ("2016-01-28", 10), ("2016-01-29", 5), ("2017-01-05", 50)]
     lines = sales("store_number sales_date sales_usd", *((1.0, *line) for line in dated))
     assert rows_of(totals.monthly_trend(lines))[1] == (None, day("2017-01-01"), 50, None, 25, 1.0, 50)
-    assert [row[3:] for row in rows_of(stores.rolling_spend(lines))] == [(10, 1, 10), (20, 2, 20), (15, 2, 25), (50, 1, 75)]
+    trailing = [row[3:] for row in rows_of(stores.rolling_spend(lines))]
+    assert trailing == [(10, 1, 10), (20, 2, 20), (15, 2, 25), (50, 1, 75)]
 
 
 def test_the_cube_tells_a_missing_county_from_a_subtotal_and_counts_a_store_once(sales):
@@ -127,10 +131,12 @@ def test_returns_lower_a_county_ranking_but_not_popularity(sales):
 
 
 def test_tied_stores_score_alike_but_are_ranked_by_number(sales):
-    lines = sales("store_number sales_date sales_usd", (1.0, "2016-01-01", 25), (2.0, "2016-01-03", 50), (3.0, "2016-01-01", 25))
+    sold = [(1.0, "2016-01-01", 25), (2.0, "2016-01-03", 50), (3.0, "2016-01-01", 25)]
+    lines = sales("store_number sales_date sales_usd", *sold)
     shares = stores.spend_concentration(lines).select("store_number", "rank", "cumulative_share")
     assert rows_of(shares) == [(1, 2, 0.75), (2, 1, 0.5), (3, 3, 1.0)]
-    assert rows_of(stores.value_scores(lines)) == [(1, 2, 1, 25, 1, 1, 1), (2, 0, 1, 50, 4, 1, 4), (3, 2, 1, 25, 1, 1, 1)]
+    scores = stores.value_scores(lines)
+    assert rows_of(scores) == [(1, 2, 1, 25, 1, 1, 1), (2, 0, 1, 50, 4, 1, 4), (3, 2, 1, 25, 1, 1, 1)]
 
 
 def test_a_reorder_is_overdue_after_its_longest_gap_and_a_return_is_no_order(sales):
@@ -140,7 +146,8 @@ def test_a_reorder_is_overdue_after_its_longest_gap_and_a_return_is_no_order(sal
 
 
 def test_stores_are_one_business_through_a_chain_but_not_across_cities(sales):
-    known = [(1.0, "Bree", "1 Main", "Oak"), (2.0, "BREE ", "1 main", "Elm"), (3.0, "Bree", "2 High", "elm"), (4.0, "Fen", "1 Main", "Oak")]
+    known = [(1.0, "Bree", "1 Main", "Oak"), (2.0, "BREE ", "1 main", "Elm"), (3.0, "Bree", "2 High", "elm")]
+    known += [(4.0, "Fen", "1 Main", "Oak")]
     groups = stores.identity_groups(sales("store_number city address store_name", *known))
     assert rows_of(groups) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
 
@@ -154,7 +161,8 @@ def test_a_line_finds_the_store_version_of_its_date_even_when_a_name_comes_back(
 
 def test_tied_vendors_share_a_rank_and_prospects_are_the_stores_of_the_others(sales):
     bought = [(1.0, 7.0, 40), (2.0, 8.0, 40), (3.0, 8.0, 20)]
-    lines = sales("category_name sales_date vendor_number store_number sales_usd", *(("Gin", "2016-01-01", *line) for line in bought))
+    names = "category_name sales_date vendor_number store_number sales_usd"
+    lines = sales(names, *(("Gin", "2016-01-01", *line) for line in bought))
     shares = vendors.market_shares(lines).select("vendor_number", "rank", "market_share", "concentration")
     assert_same_rows(shares, [(1.0, 1, 0.4, 0.36), (2.0, 1, 0.4, 0.36), (3.0, 3, 0.2, 0.36)])
     assert rows_of(vendors.prospects(lines)) == [(1, "Gin", 1, 8, 60), (2, "Gin", 1, 7, 40), (3, "Gin", 1, 7, 40)]
@@ -168,19 +176,22 @@ def test_a_store_that_skips_a_quarter_is_retained_when_it_comes_back(sales):
 
 def test_each_line_has_its_own_margin_and_the_highest_price_wins_a_tied_date(sales):
     sold = [("2016-01-01", 3, 10), ("2016-01-29", 2, 10), ("2016-01-29", -1, 12), ("2016-02-26", 6, 12)]
-    lines = sales("item_number item_cost_price sales_date bottles_sold item_retail_price", *((1.0, 5, *line) for line in sold))
+    names = "item_number item_cost_price sales_date bottles_sold item_retail_price"
+    lines = sales(names, *((1.0, 5, *line) for line in sold))
     assert rows_of(items.margins(lines)) == [(1, 2016, 10, 110, 50, 60, 1.2)]
     assert rows_of(items.price_change_response(lines)) == [(1, day("2016-01-29"), 10, 12, 3, 1)]
 
 
 def test_the_median_price_is_that_of_items_and_not_of_lines(sales):
-    lines = sales("category_name item_number sales_usd volume_sold_litres", *[("Gin", 1.0, 10, 1)] * 3, ("Gin", 2.0, 60, 2))
+    sold = [("Gin", 1.0, 10, 1)] * 3 + [("Gin", 2.0, 60, 2)]
+    lines = sales("category_name item_number sales_usd volume_sold_litres", *sold)
     assert rows_of(items.price_positions(lines)) == [("Gin", 1, 10, 2, 20, 0.5), ("Gin", 2, 30, 2, 20, 1.5)]
 
 
 def test_a_launch_has_its_quiet_weeks_and_ends_with_the_data(sales):
     sold = [(1.0, 1.0, "2016-01-01"), (2.0, 1.0, "2016-06-01"), (2.0, 1.0, "2016-06-15"), (2.0, 2.0, "2016-06-16")]
-    uptake = items.launch_uptake(sales("item_number store_number sales_date bottles_sold", *((*line, 1) for line in sold)))
+    lines = sales("item_number store_number sales_date bottles_sold", *((*line, 1) for line in sold))
+    uptake = items.launch_uptake(lines)
     assert rows_of(uptake.drop("launch_date")) == [(2, 0, 1, 1, 1), (2, 1, 0, 0, 1), (2, 2, 2, 1, 2)]
 
 
@@ -192,7 +203,8 @@ def test_an_item_counts_once_in_an_order(sales):
 
 
 def test_map_cells_round_down_and_a_store_is_where_it_last_had_a_valid_position(sales):
-    sites = [(1.0, 1, "POINT (-50.1 42.1)"), (1.0, 2, "POINT (-93.1 42.1)"), (1.0, 3, "unknown"), (2.0, 1, "POINT (-93.1 42.1)")]
+    here, far = "POINT (-93.1 42.1)", "POINT (-50.1 42.1)"
+    sites = [(1.0, 1, far), (1.0, 2, here), (1.0, 3, "unknown"), (2.0, 1, here)]
     lines = sales("store_number sales_date store_location", *((store, f"2016-01-0{n}", at) for store, n, at in sites))
     assert rows_of(geography.map_grid(lines)) == [(42, -93.25, 2, 2, 0), (42, -50.25, 1, 1, 0), (None, None, 1, 1, 0)]
     assert rows_of(geography.nearby_stores(lines).select("store_number", "neighbour_number")) == [(1, 2), (2, 1)]
