@@ -5,7 +5,8 @@ similarity of their shingles, matches are joined into components, and the first
 
 Paragraphs cannot show a passage that was pasted into the middle of another, or one that runs over many short lines.
 So the words are also winnowed: each stretch of ``passage_words`` is represented by its MinHash, the run of
-``min_words`` in it that has the least hash. Runs that collide are compared by their 128-bit digests.
+``min_words`` in it that has the least hash. Runs that collide are compared by their 128-bit digests, and the
+matches are followed outward to the ends of their passage.
 
 A *unit* is a paragraph or such a run, and its *place* is the key of its document with its span of bytes.
 """
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casklake.llm import spans
@@ -25,6 +26,7 @@ from casklake.llm.arrays import expand, least_positions, scramble, window_hashes
 from casklake.llm.buckets import group_matches, shared_buckets
 from casklake.llm.corpus import KEY, LAST_ID, Corpus, recurring, with_findings
 from casklake.llm.minhash import Banding, similar_pairs
+from casklake.llm.passage_ends import agreeing_spans, kept_flanks
 from casklake.llm.tasks import Batches, lists_of, text_slices
 from casklake.llm.words import NOT_SPACE, Words
 from casklake.operators.ranking import first_per_group
@@ -62,23 +64,26 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     - ``spans``: the maximal removed runs of bytes; ``n_bytes`` and ``n_removed``: the bytes before, and in the spans.
     - ``kept_in``: the sorted ids of the documents in which the removed text, or its near copy, stays.
 
-    Up to ``passage_words - min_words`` words may remain at each end of a pasted passage. A repeat that overlaps
-    the copy that stays is not cut. Null and empty texts are left alone. Rows that are equal in ``doc_id`` and
-    ``text`` count as one document, and get the same result.
+    A pasted passage is cut from its first word to its last, as far as it agrees with the copy that stays. A run that
+    overlaps its own first copy is no repeat. Null and empty texts are left alone. Rows that are equal in ``doc_id``
+    and ``text`` count as one document, and get the same result.
     """
     corpus = Corpus(docs)
     texts = corpus.rows.select("key", "text")
     with shuffle_files_freed(docs.sparkSession):
         schema = f"place {_PLACE}, digest binary, words int, bands array<long>"
         with materialized(texts.mapInArrow(lambda batches: _cut_units(batches, rules), schema)) as units:
-            copies = _exact_copies(units.select("place", "digest"))
+            copies = _exact_copies(units.select("place", "digest", F.isnull("words").alias("is_run")))
             paragraphs = materialize(first_per_group(units.where(F.isnotnull("words")), ["digest"], ["place"]))
         near = _near_copies(paragraphs, texts, rules)
-        findings = materialize(_per_document(copies, near))
-        release(paragraphs, copies, near)
-
-    rows = with_findings(corpus.rows, findings)
-    removed = F.coalesce("spans", F.array().cast(spans.SPANS))
+        later_runs = copies.where(F.col("is_run") & _clear_of("first"))
+        flanks = kept_flanks(later_runs, texts, rules.passage_words - rules.min_words)
+        findings = materialize(_per_document(copies, near).join(flanks.hint("merge"), "key", "left"))
+        release(paragraphs, copies, near, flanks)
+
+    all_spans = F.concat("spans", agreeing_spans(F.col("text"), F.col("flanks")))
+    rows = with_findings(corpus.rows, findings).withColumn("removed", spans.merged(all_spans))
+    removed = F.col("removed")
     results = {
         "text": spans.text_without(F.col("text"), removed),
         "repeated": F.isnotnull("spans"),
@@ -122,13 +127,18 @@ def _per_document(copies: DataFrame, near: DataFrame) -> DataFrame:
     exact = followed.select("place", F.coalesce("keeper", "first").alias("keeper"))
     members = exact.union(near.select(F.explode(F.array("high", "low")), "low"))
 
-    goes = (F.col("place.key") != F.col("keeper.key")) | (F.col("place.start") >= F.col("keeper.end"))
+    goes = _clear_of("keeper")
     cuts = F.collect_set(F.when(goes, spans.span(F.col("place.start"), F.col("place.end"))))
     keepers = F.collect_set(F.when(goes, F.nullif("keeper.key.id", F.lit(LAST_ID))))
     listed = members.groupBy(F.col("place.key").alias("key")).agg(cuts.alias("spans"), keepers.alias("kept_in"))
     return listed.withColumns({"spans": spans.merged(F.col("spans")), "kept_in": F.sort_array("kept_in")})
 
 
+def _clear_of(earlier: str) -> Column:
+    """Whether the ``place`` does not overlap an earlier one."""
+    return (F.col("place.key") != F.col(f"{earlier}.key")) | (F.col("place.start") >= F.col(f"{earlier}.end"))
+
+
 def _cut_units(batches: Batches, rules: PassageRules) -> Batches:
     banding = Banding.tuned(rules.similarity, rules.recall)
     for batch in batches:

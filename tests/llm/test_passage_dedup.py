@@ -43,19 +43,38 @@ def test_pasted_passages_are_cut_wherever_they_stand_and_other_text_is_left_alon
     too_short, paragraph = prose(rng, 31), prose(rng, 60)
     clean = [f"{prose(rng, 50)} x{number} {too_short} y{number} {prose(rng, 50)}" for number in range(20)]
     own_copy = f"{paragraph}\nshort line\n{edited(rng, paragraph, 1)}\nshort line"
-    texts = [*pasted, over_lines, *clean, own_copy, "la " * 500]
+    another = prose(rng, 60)
+    other_ending = f"{another} one\nshort line\n{another} two\nshort line"
+    texts = [*pasted, over_lines, *clean, own_copy, "la " * 500, other_ending]
     rows = in_id_order(remove_repeated_passages(documents(spark, texts)))
 
     assert all(row.repeated and row.text == text for row, text in zip(rows[:30], texts))
     for row in rows[30:61]:
         (span,) = row.spans
         cut = " ".join(texts[row.doc_id].encode()[span.start : span.end].decode().split())
-        assert row.kept_in == [row.doc_id % 30] and cut in passages[row.doc_id % 30] and len(cut.split()) >= 32
+        assert row.kept_in == [row.doc_id % 30] and cut == passages[row.doc_id % 30]
         assert len(row.text.encode()) == row.n_bytes - row.n_removed < row.n_bytes
     assert [(row.text, row.repeated, row.spans) for row in rows[61:81]] == [(text, False, []) for text in clean]
-    assert rows[81].text == f"{paragraph}\nshort line\n\nshort line"
-    # The first run of 32 words stays, and so do the 18 at the end that no run reaches.
-    assert rows[82].spans == [(32 * 3, (500 - 18) * 3 - 1)]
+    # A short line goes where a word-for-word repeat runs on into it, and stays where it is repeated on its own.
+    assert own_copy.split()[-32:] == f"{paragraph} short line".split()[-32:]
+    assert rows[81].text == f"{paragraph}\nshort line\n"
+    assert rows[83].text == f"{another} one\nshort line\n\nshort line"
+    # Only the first run of 32 words stays.
+    assert rows[82].spans == [(32 * 3, 500 * 3 - 1)]
+
+
+def test_a_passage_is_cut_to_its_very_ends_whatever_its_case_and_spacing(spark):
+    rng = random.Random(9)
+    texts, expected = [], []
+    for number in range(25):
+        one, other, doubled = (prose(rng, rng.randint(50, 120)) for _ in range(3))
+        shouted = one.encode().upper().decode().replace(" ", " \t")
+        original = f"{one} first{number} {prose(rng, 200)} last{number} {other}"
+        between = f" left{number} {prose(rng, 200)} right{number} "
+        texts += [original, other + between + shouted, f"{doubled} {doubled}"]
+        expected += [original, between, f"{doubled} "]
+    rows = in_id_order(remove_repeated_passages(documents(spark, texts)))
+    assert [row.text for row in rows] == expected
 
 
 def test_tuned_bands_reach_their_recall_at_the_threshold():
