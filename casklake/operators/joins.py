@@ -10,7 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
@@ -24,6 +24,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_ROW = 40
 _BYTES_PER_FIELD = 16
 _MAX_FILTER_VALUES = 100
+_FILTER_RANGES = 24
+_LONGEST_PREFIX = 32
 _STREAM_SALTS = 16
 
 
@@ -72,16 +74,22 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def narrow_scan(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Filter rows before a join by the ``wanted`` keys if they are few, and else by their range.
+    """Filter rows before a join by the ``wanted`` keys if they are few, and else by a few ranges that cover them.
 
-    Unlike the join, the filter reaches the scan, which then skips most of a table that is sorted by the key.
+    Unlike the join, the filter reaches the scan, which then skips most of a table that is sorted by the key. Keys
+    that begin alike share a range, so a stray old one gets its own and does not widen that of the recent ones.
     """
     keys = filled(wanted, key).select(key)
-    values = first_values(keys, _MAX_FILTER_VALUES + 1)
-    if len(values) <= _MAX_FILTER_VALUES:
-        return rows.where(F.col(key).isin(values))
-    ends = keys.agg(F.array(F.min(key), F.max(key)).alias("ends")).select(F.explode("ends"))
-    return rows.where(F.col(key).between(*first_values(ends, 2)))
+    text = F.col(key).cast("string")
+    total, prefix_length = _count_keys(keys, text)
+    if total <= _MAX_FILTER_VALUES:
+        return rows.where(F.col(key).isin(first_values(keys, total)))
+    ranges = keys.groupBy(F.substring(text, 1, prefix_length)).agg(F.array(F.min(key), F.max(key)).alias("ends"))
+    ends = first_values(ranges.select(F.explode("ends")), _MAX_FILTER_VALUES + 1)
+    if len(ends) > _MAX_FILTER_VALUES:
+        # The number of ranges was only estimated. With too many, the join alone picks the rows.
+        return rows
+    return rows.where(reduce(operator.or_, map(F.col(key).between, ends[::2], ends[1::2])))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -89,6 +97,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join(left, right, keys, how, nulls_match=True)
 
 
+def _count_keys(keys: DataFrame, text: Column) -> tuple[int, int]:
+    """The number of keys, and the longest prefix of their ``text`` that sorts them into few enough ranges."""
+    lengths = keys.select(text.alias("text"), F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length"))
+    prefixes = F.approx_count_distinct(F.left("text", "length")).alias("prefixes")
+    counts = lengths.groupBy("length").agg(F.count("*").alias("keys"), prefixes)
+    few_enough = counts.where(F.col("prefixes") <= _FILTER_RANGES).select("keys", "length")
+    return max(map(tuple, few_enough.collect()), default=(0, 0))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = F.equal_null if nulls_match else operator.eq

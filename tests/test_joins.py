@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casklake.operators.as_of import join_as_of
 from casklake.operators.frames import small_frame
-from casklake.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup, keep_keys
+from casklake.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup, keep_keys, narrow_scan
 from casklake.sources.scratch import materialize
 from tests.support import assert_same_rows, day, plan_of, settings
 
@@ -58,6 +58,25 @@ def test_a_few_wanted_keys_reach_the_scan(spark, wanted, reaches_the_scan):
     assert ("PushedFilters: [In(id" in plan_of(kept, "formatted")) == reaches_the_scan
 
 
+def test_stray_old_keys_do_not_widen_the_scan_for_the_recent_ones(spark):
+    numbered = spark.range(100_000).withColumn("number", F.format_string("INV-%08d", "id"))
+    wanted = numbered.where("id >= 99000 OR id IN (17, 52345)")
+    narrowed = narrow_scan(materialize(numbered), wanted, "number")
+    assert narrowed.count() == 1002
+    assert "PushedFilters: [Or(" in plan_of(narrowed, "formatted")
+
+
+@pytest.mark.parametrize(
+    "key",
+    ["id - 500", "md5(string(id))", "repeat('x', 40) || id", "date_add(date '1581-01-01', int(id))"],
+    ids=["numbers", "scattered", "long prefix", "old dates"],
+)
+def test_ranges_lose_no_wanted_key(spark, key):
+    rows = spark.range(1000).withColumn("key", F.expr(key))
+    kept = keep_keys(rows, rows.where("id % 3 = 0"), "key")
+    assert sorted(row.id for row in kept.select("id").collect()) == list(range(0, 1000, 3))
+
+
 @pytest.mark.parametrize(("hot_key", "in_one_partition"), [(7, False), (None, False), (7, True)])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_on_a_cluster, hot_key, in_one_partition):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
