@@ -39,16 +39,23 @@ def shared_buckets(members: DataFrame) -> DataFrame:
         return materialize(members.join(shared.hint("shuffle_hash"), "bucket"))
 
 
-def group_matches(shared: DataFrame, verify: Verifier, tile_weight: int) -> DataFrame:
-    """The components of the matches in :func:`shared_buckets`, as a link from each ``high`` to its root ``low``."""
+def group_matches(shared: DataFrame, verify: Verifier, tile_weight: int, content: DataFrame | None = None) -> DataFrame:
+    """The components of the matches in :func:`shared_buckets`, as a link from each ``high`` to its root ``low``.
+
+    ``content`` has a row of bulky columns for each ``node``. They are fetched only where members are verified.
+    """
+
+    def forest(members: DataFrame) -> DataFrame:
+        return _forest(members if content is None else members.join(content.hint("merge"), "node"), verify, tile_weight)
+
     first_block = {"probes": F.col("probes") & (_block("probes", tile_weight) == 0), "probes_weight": F.lit(1)}
-    groups = link_to_roots(_forest(shared.withColumns(first_block), verify, tile_weight))
+    groups = link_to_roots(forest(shared.withColumns(first_block)))
     crowded = shared.where(F.col("probes_weight") > tile_weight)
     if crowded.isEmpty():
         return groups
     unasked = crowded.withColumn("probes", F.col("probes") & (_block("probes", tile_weight) > 0))
     remaining = _outside_largest_component(unasked.drop("probes_weight", "indexed_weight"), groups)
-    all_groups = link_to_roots(groups.union(_forest(remaining, verify, tile_weight)))
+    all_groups = link_to_roots(groups.union(forest(remaining)))
     release(groups, remaining)
     return all_groups
 

@@ -115,8 +115,7 @@ def _near_copies(paragraphs: DataFrame, texts: DataFrame, rules: PassageRules) -
     sources = with_findings(texts, wanted, "inner").select("text", "nodes")
     shingled = sources.mapInArrow(lambda batches: _shingle(batches, rules), f"node {_PLACE}, shingles array<long>")
     with materialized(shingled.dropDuplicates(["node"])) as shingles:
-        members = shared.join(shingles.hint("merge"), "node")
-        near = group_matches(members, lambda *tiles: similar_pairs(*tiles, rules.similarity), rules.tile_words)
+        near = group_matches(shared, lambda *tiles: similar_pairs(*tiles, rules.similarity), rules.tile_words, shingles)
     release(shared)
     return near
 
