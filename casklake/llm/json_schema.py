@@ -1,12 +1,38 @@
-"""Canonical JSON, and validation against JSON Schemas that are themselves data, as column expressions."""
+"""Canonical JSON, and validation against JSON Schemas that are themselves data, as column expressions.
+
+A *rule* is one keyword of a schema together with the value that it applies to. Each round tests the waiting rules and
+replaces them by those of their subschemas, so only the keywords that a schema really has cost anything.
+
+``anyOf``, ``oneOf`` and ``not`` are *choices*. A fault below one only fails its option. After the last round the
+choices are settled, innermost first, by how many of their options are left.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+# ``refs`` are the references that were followed at this value. ``choice`` and ``option`` are null outside any choice.
+_RULE = {
+    "path": "string",
+    "value": "variant",
+    "schema": "variant",
+    "keyword": "string",
+    "operand": "variant",
+    "refs": "array<string>",
+    "choice": "long",
+    "option": "int",
+}
+_FAULT = "struct<choice: long, option: int, problem: string>"
+_STATE = {
+    "rules": f"array<struct<{', '.join(f'{name}: {as_type}' for name, as_type in _RULE.items())}>>",
+    "faults": f"array<{_FAULT}>",
+    "choices": f"array<struct<id: long, keyword: string, options: int, fault: {_FAULT}>>",
+}
 # The JSON type that each first character of a value shows. Any other starts a number.
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -20,85 +46,198 @@ def parsed(text: Column) -> Column:
 
 
 def violations(value: Column, schema: Column) -> Column:
-    """Where a :func:`parsed` value breaks a parsed schema, as a sorted list of ``keyword:path``.
+    """Where a :func:`parsed` value breaks a parsed schema, as a sorted list of distinct ``keyword:path``.
 
-    The keywords checked are ``type``, ``enum``, ``required``, ``minimum``, ``maximum``, ``minLength``,
-    ``maxLength``, ``minItems``, ``maxItems``, ``properties``, ``additionalProperties`` and ``items``, at any depth.
-    Others are ignored. The walk goes one level deeper in each round, and no schema is deeper than it has braces.
+    These keywords are checked at any depth, and others are ignored. A null value or schema gives an empty list.
+
+    - Any value: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref``. A reference
+      that does not lead through the objects of this same schema is itself a violation.
+    - Numbers: ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum`` and ``multipleOf``.
+    - Strings: ``minLength``, ``maxLength`` and ``pattern``. A pattern that Java cannot compile fails the job.
+    - Arrays: ``minItems``, ``maxItems``, ``uniqueItems``, ``prefixItems`` and ``items``.
+    - Objects: ``minProperties``, ``maxProperties``, ``required``, ``properties``, ``patternProperties`` and
+      ``additionalProperties``.
     """
 
-    def state(nodes: Column, found: Column) -> Column:
-        return F.struct(nodes.cast(_NODES).alias("nodes"), found.cast("array<string>").alias("found"))
+    def state(*lists: Column) -> Column:
+        return F.struct(*(each.cast(as_type).alias(name) for each, (name, as_type) in zip(lists, _STATE.items())))
 
-    def descend(before: Column, _: Column) -> Column:
-        found = F.concat(before["found"], F.flatten(F.transform(before["nodes"], _faults)))
-        return state(F.flatten(F.transform(before["nodes"], _children)), found)
+    def apply_rules(before: Column, round_number: Column) -> Column:
+        rules, first_id = before["rules"], F.shiftleft(round_number.cast("long"), 32)
+        nodes = _flat_map(rules, lambda rule, index: _subschemas(rule, first_id + index, schema))
+        faults = F.concat(before["faults"], _flat_map(rules, lambda rule: _faults(rule, schema)))
+        choices = F.array_compact(F.transform(rules, lambda rule, index: _choice(rule, first_id + index)))
+        after = state(_flat_map(nodes, _rules_of), faults, F.concat(before["choices"], choices))
+        return F.when(F.size(rules) > 0, after).otherwise(before)
 
-    rounds = F.array_repeat(F.lit(0), F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)))
-    start = state(F.array(_node(F.lit("$"), value, schema)), F.array())
-    return F.aggregate(rounds, start, descend, lambda end: F.sort_array(end["found"]))
+    def finish(end: Column) -> Column:
+        faults = F.aggregate(F.reverse(end["choices"]), end["faults"], _settle)
+        return F.sort_array(F.array_distinct(F.filter(faults, lambda fault: F.isnull(fault["choice"]))["problem"]))
 
+    given = {"path": F.lit("$"), "value": value, "schema": schema, "keyword": F.lit("schema"), "refs": F.array()}
+    root = F.struct(*(given.get(name, F.lit(None)).cast(as_type).alias(name) for name, as_type in _RULE.items()))
+    start = state(_flat_map(F.array(root), _rules_of), F.array(), F.array())
+    return F.aggregate(F.sequence(F.lit(1), _enough_rounds(value, schema)), start, apply_rules, finish)
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
+def _enough_rounds(value: Column, schema: Column) -> Column:
+    """Nothing is deeper than it has brackets. References may lead through a schema anew at each level of a value."""
 
-def _keyword(node: Column, name: str, as_type: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", as_type)
+    def levels(json: Column) -> Column:
+        return F.coalesce(F.regexp_count(F.to_json(json), F.lit(r"[{\[]")), F.lit(0)).cast("long") + 1
 
+    return levels(schema) * F.when(F.to_json(schema).contains('"$ref"'), levels(value)).otherwise(1)
 
-def _value(node: Column, as_type: str) -> Column:
-    return F.try_variant_get(node["value"], "$", as_type)
 
+def _rules_of(node: Column) -> Column:
+    """A rule for each keyword of the node's schema. The schema ``false`` gives one without an operand, which fails."""
+    keywords = F.map_entries(_as(node["schema"], _OBJECT))
+    rules = F.transform(keywords, lambda entry: _changed(node, keyword=entry["key"], operand=entry["value"]))
+    never = F.when(~_as(node["schema"], "boolean"), F.array(_changed(node, operand=F.lit(None).cast("variant"))))
+    return F.when(F.isnotnull(node["value"]), F.coalesce(rules, never))
 
-def _joined(*lists: Column) -> Column:
-    """The non-null elements of lists that may be null themselves."""
-    return F.array_compact(F.flatten(F.array_compact(F.array(*lists))))
 
+def _subschemas(rule: Column, rule_id: Column, root: Column) -> Column:
+    """The schemas that a rule applies to its value, or to the fields and elements of that."""
+    operand, no_refs = rule["operand"], F.array().cast(_RULE["refs"])
+    fields, elements = _as(rule["value"], _OBJECT), _as(rule["value"], _ARRAY)
 
-def _children(node: Column) -> Column:
-    """The fields and elements of a value that its schema has a schema for."""
+    def beside(keyword: str, as_type: str) -> Column:
+        return F.try_variant_get(rule["schema"], f"$.{keyword}", as_type)
 
-    def field(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+    def field(key: Column, value: Column, schema: Column) -> Column:
+        return _changed(rule, path=F.concat_ws(".", rule["path"], key), value=value, schema=schema, refs=no_refs)
 
-    def element(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
+    def element(index: Column, value: Column, schema: Column) -> Column:
+        path = F.concat(rule["path"], F.lit("["), index.cast("string"), F.lit("]"))
+        return _changed(rule, path=path, value=value, schema=schema, refs=no_refs)
 
-    fields = F.transform(F.map_entries(_value(node, _OBJECT)), field)
-    children = _joined(fields, F.transform(_value(node, _ARRAY), element))
-    return F.filter(children, lambda child: F.isnotnull(child["schema"]))
+    def fields_where(test: Callable[[Column], Column], schema: Column) -> Column:
+        chosen = F.map_entries(F.map_filter(fields, lambda key, _: test(key)))
+        return F.transform(chosen, lambda entry: field(entry["key"], entry["value"], schema))
 
+    def is_additional(key: Column) -> Column:
+        declared = F.map_contains_key(beside("properties", _OBJECT), key)
+        matched = F.exists(F.map_keys(beside("patternProperties", _OBJECT)), lambda pattern: F.rlike(key, pattern))
+        return ~(declared | matched).eqNullSafe(True)
 
-def _faults(node: Column) -> Column:
-    """The keywords that a value breaks by itself, without looking into its children."""
-    text = F.to_json(node["value"])
-    by_character = F.create_map(*(F.lit(each) for pair in _TYPE_BY_FIRST_CHARACTER.items() for each in pair))
-    kind = F.coalesce(F.try_element_at(by_character, F.left(text, F.lit(1))), F.lit("number"))
-    number = F.when(kind == "number", _value(node, "double"))
-    kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
+    def matching(pattern: Column) -> Column:
+        return fields_where(lambda key: F.rlike(key, pattern["key"]), pattern["value"])
+
+    def after_prefix(value: Column, index: Column) -> Column:
+        prefix = F.coalesce(F.array_size(beside("prefixItems", _ARRAY)), F.lit(0))
+        return element(index, value, F.when(index >= prefix, operand))
+
+    def option(schema: Column, number: Column) -> Column:
+        return _changed(rule, schema=schema, choice=rule_id, option=number)
+
+    pointer, listed = _as(operand, "string"), _as(operand, _ARRAY)
+    referred = _changed(rule, schema=_resolved(root, pointer), refs=F.array_append(rule["refs"], pointer))
+    by_keyword = {
+        "properties": F.map_values(F.map_zip_with(fields, _as(operand, _OBJECT), field)),
+        "patternProperties": _flat_map(F.map_entries(_as(operand, _OBJECT)), matching),
+        "additionalProperties": fields_where(is_additional, operand),
+        "prefixItems": F.transform(listed, lambda schema, index: element(index, F.get(elements, index), schema)),
+        "items": F.transform(elements, after_prefix),
+        "allOf": F.transform(listed, lambda schema: _changed(rule, schema=schema)),
+        "$ref": F.when(~F.array_contains(rule["refs"], pointer), F.array(referred)),
+    }
+    return _case(rule["keyword"], by_keyword).otherwise(F.transform(_options(rule), option))
+
+
+def _faults(rule: Column, root: Column) -> Column:
+    """What a value breaks of a rule by itself, without looking into subschemas."""
+    value, operand = rule["value"], rule["operand"]
+    number, text, bound = _only("number", value, "double"), _only("string", value), _only("number", operand, "double")
+    keys, elements = F.map_keys(_as(value, _OBJECT)), _as(value, _ARRAY)
+    kinds = F.array_compact(F.array(_kind(value), F.when(number % 1 == 0, "integer")))
+    distinct = F.array_distinct(F.transform(elements, lambda each: F.to_json(each)))
 
     broken = {
-        "type": ~F.arrays_overlap(allowed, kinds),
-        "enum": ~F.exists(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice) == text),
+        "type": ~F.arrays_overlap(F.coalesce(_as(operand, "array<string>"), F.array(_as(operand, "string"))), kinds),
+        "enum": ~F.exists(_as(operand, _ARRAY), lambda allowed: F.to_json(allowed) == F.to_json(value)),
+        "const": F.to_json(operand) != F.to_json(value),
+        "exclusiveMinimum": number <= bound,
+        "exclusiveMaximum": number >= bound,
+        "multipleOf": F.try_mod(*(_only("number", each, "decimal(38,18)") for each in (value, operand))) != 0,
+        "pattern": ~F.rlike(text, _only("string", operand)),
+        "uniqueItems": _as(operand, "boolean") & (F.array_size(distinct) < F.array_size(elements)),
+        "$ref": F.isnull(_resolved(root, _as(operand, "string"))),
     }
     measures = {
         ("minimum", "maximum"): number,
-        ("minLength", "maxLength"): F.when(kind == "string", F.length(_value(node, "string"))),
-        ("minItems", "maxItems"): F.array_size(_value(node, _ARRAY)),
+        ("minLength", "maxLength"): F.length(text),
+        ("minItems", "maxItems"): F.array_size(elements),
+        ("minProperties", "maxProperties"): F.array_size(keys),
     }
     for (least, most), measure in measures.items():
-        broken |= {least: _keyword(node, least, "double") > measure, most: _keyword(node, most, "double") < measure}
-    own = F.array(*(F.when(test, F.concat(F.lit(f"{name}:"), node["path"])) for name, test in broken.items()))
+        broken |= {least: measure < bound, most: measure > bound}
+
+    missing = F.when(rule["keyword"] == "required", F.array_except(_as(operand, "array<string>"), keys))
+    unfilled = F.transform(missing, lambda key: _fault(rule, F.concat_ws(".", rule["path"], key)))
+    fails = F.isnull(operand) | _case(rule["keyword"], broken)
+    return F.when(fails, F.array(_fault(rule, rule["path"]))).otherwise(unfilled)
+
+
+def _fault(rule: Column, path: Column) -> Column:
+    return F.struct(rule["choice"], rule["option"], F.concat_ws(":", rule["keyword"], path)).cast(_FAULT)
+
+
+def _options(rule: Column) -> Column:
+    """The schemas among which a rule chooses. Null if it is no choice."""
+    listed, single = _as(rule["operand"], _ARRAY), F.array_compact(F.array(rule["operand"]))
+    return _case(rule["keyword"], {"anyOf": listed, "oneOf": listed, "not": single})
+
+
+def _choice(rule: Column, rule_id: Column) -> Column:
+    options, fault = F.array_size(_options(rule)), _fault(rule, rule["path"])
+    fields = rule_id.alias("id"), rule["keyword"].alias("keyword"), options.alias("options"), fault.alias("fault")
+    return F.when(F.isnotnull(options), F.struct(*fields))
+
+
+def _settle(faults: Column, choice: Column) -> Column:
+    """Add the fault of a choice if too few or too many of its options are without faults."""
+    failed = F.array_distinct(F.filter(faults, lambda fault: fault["choice"] == choice["id"])["option"])
+    passed = choice["options"] - F.size(failed)
+    broken = _case(choice["keyword"], {"anyOf": passed == 0, "oneOf": passed != 1, "not": passed > 0})
+    return F.when(broken, F.concat(faults, F.array(choice["fault"]))).otherwise(faults)
+
+
+def _resolved(root: Column, pointer: Column) -> Column:
+    """The part of a schema that a pointer such as ``#/$defs/stop`` names, or null."""
+
+    def enter(schema: Column, step: Column) -> Column:
+        key = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.try_element_at(_as(schema, _OBJECT), key)
+
+    steps = F.regexp_extract_all(pointer, F.lit("/([^/]*)"))
+    return F.aggregate(steps, F.when(pointer.rlike("^#(/|$)"), root), enter)
+
+
+def _kind(value: Column) -> Column:
+    by_character = F.create_map(*(F.lit(each) for pair in _TYPE_BY_FIRST_CHARACTER.items() for each in pair))
+    return F.coalesce(F.try_element_at(by_character, F.left(F.to_json(value), F.lit(1))), F.lit("number"))
+
+
+def _as(value: Column, as_type: str) -> Column:
+    return F.try_variant_get(value, "$", as_type)
+
+
+def _only(kind: str, value: Column, as_type: str = "string") -> Column:
+    """The value if it is of that JSON type. :func:`_as` alone would also convert between strings and numbers."""
+    return F.when(_kind(value) == kind, _as(value, as_type))
+
+
+def _changed(rule: Column, **fields: Column) -> Column:
+    return F.struct(*((fields[name] if name in fields else rule[name]).alias(name) for name in _RULE))
+
+
+def _case(keyword: Column, results: Mapping[str, Column]) -> Column:
+    """The result for a keyword. No other is evaluated."""
+    first, *others = ((keyword == name, result) for name, result in results.items())
+    return reduce(lambda chain, branch: chain.when(*branch), others, F.when(*first))
 
-    def at_fields(name: str, keys: Column) -> Column:
-        return F.transform(keys, lambda key: F.concat(F.lit(f"{name}:"), node["path"], F.lit("."), key))
 
-    present = F.map_keys(_value(node, _OBJECT))
-    missing = F.array_except(_keyword(node, "required", "array<string>"), present)
-    undeclared = F.array_except(present, _joined(F.map_keys(_keyword(node, "properties", _OBJECT))))
-    forbidden = F.when(~_keyword(node, "additionalProperties", "boolean"), undeclared)
-    return _joined(own, at_fields("required", missing), at_fields("additionalProperties", forbidden))
+def _flat_map(values: Column, expand: Callable[..., Column]) -> Column:
+    """The lists that ``expand`` makes of the values, joined. A null one counts as empty."""
+    return F.flatten(F.array_compact(F.transform(values, expand)))
