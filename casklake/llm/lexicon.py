@@ -1,6 +1,7 @@
 """Learning a toxicity lexicon and its curve from labelled documents.
 
-Spark counts the toxic and the clean examples that hold each word and stem. A term enters the lexicon if its share
+Spark counts the toxic and the clean examples that use each word and stem. A long text has nearly every word
+somewhere, so it counts only for those that it uses often enough for its length. A term enters the lexicon if its share
 of toxic examples is high and too unlikely to be chance. The curve is then fitted to leave-one-out weights, as if
 each example had taken no part in the counts. Otherwise every toxic example would vouch for its own rare words, and
 the curve would expect more matches than new documents have.
@@ -8,6 +9,7 @@ the curve would expect more matches than new documents have.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
@@ -22,7 +24,10 @@ from casklake.sources.scratch import materialized
 
 _STEM_LETTERS = 5
 _MAX_TERM_LETTERS = 64
-_MIN_TOXIC_SHARE = 0.6
+# An example counts for a term that it has at least once in this many words.
+_WORDS_PER_USE = 1000
+# How far a term's toxic share must lie on the way from that of all examples to 1.
+_MIN_LIFT = 0.4
 # The least log-likelihood ratio of a term's own toxic share against that of all examples.
 _MIN_EVIDENCE = 5.0
 _PRIOR_EXAMPLES = 2
@@ -79,9 +84,10 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> lis
     """Each ``term`` with its ``weight``, and with one example left out: ``without_toxic`` and ``without_clean``."""
 
     def terms_in(text: bytes | None) -> list[str]:
-        words = set(fold((text or b"").decode(errors="replace")))
-        stems = {word[:_STEM_LETTERS] + "*" for word in words if len(word) >= _STEM_LETTERS}
-        return [*(word for word in words if len(word) <= _MAX_TERM_LETTERS), *stems]
+        words = fold((text or b"").decode(errors="replace"))
+        uses = Counter(words + [word[:_STEM_LETTERS] + "*" for word in words if len(word) >= _STEM_LETTERS])
+        enough = len(words) / _WORDS_PER_USE
+        return [term for term, times in uses.items() if times >= enough and len(term) <= _MAX_TERM_LETTERS]
 
     def evidence(toxic: Column, clean: Column) -> Column:
         def part(count: Column, rate: float) -> Column:
@@ -90,9 +96,9 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> lis
         return part(toxic, base_rate) + part(clean, 1 - base_rate)
 
     def weight(toxic: Column, clean: Column) -> Column:
-        mostly_toxic = (toxic > 1) & (toxic >= max(_MIN_TOXIC_SHARE, base_rate) * (toxic + clean))
+        leans_toxic = (toxic > 1) & (toxic >= (base_rate + _MIN_LIFT * (1 - base_rate)) * (toxic + clean))
         smoothed_share = (toxic + _PRIOR_EXAMPLES * base_rate) / (toxic + clean + _PRIOR_EXAMPLES)
-        return F.when(mostly_toxic & (evidence(toxic, clean) >= _MIN_EVIDENCE), smoothed_share**2).otherwise(0.0)
+        return F.when(leans_toxic & (evidence(toxic, clean) >= _MIN_EVIDENCE), smoothed_share**2).otherwise(0.0)
 
     term = F.explode(map_texts(lambda texts: list(map(terms_in, texts)), "array<string>")).alias("term")
     counts = [F.count_if(F.col("toxic")).alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")]

@@ -60,6 +60,16 @@ def test_the_words_that_mark_toxic_examples_are_learned(spark):
     assert learn_toxicity(docs, labels.limit(0)).weights == {}
 
 
+def test_a_stray_mention_in_long_clean_examples_does_not_clear_a_word(spark):
+    rng = random.Random(13)
+    toxic = [f"{prose(rng, 30)} grok grok" for _ in range(15)]
+    clean = [f"{prose(rng, 3000)} grok" for _ in range(40)] + [prose(rng, 30) for _ in range(60)]
+    given = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    docs = documents(spark, toxic + clean)
+    model = learn_toxicity(docs, small_frame(spark, given, "doc_id long, toxic int"))
+    assert [row.text for row in in_id_order(drop_toxic(docs, model))] == clean
+
+
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     toxic = {label["doc_id"]: label["toxic"] for label in sample_table(folder, "labels")}
