@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,8 @@ class Encoder:
     """Normalizes texts and streams them through the Viterbi search.
 
     Where no piece reaches from one word into the next, all paths meet before every word. Each distinct word is then
-    searched once, and its ids are remembered.
+    searched once, and its ids are remembered. A BPE model never merges its user-defined pieces, such as chat markers,
+    so those are cut out first, leftmost and then longest. In a unigram model they take part in the search.
     """
 
     def __init__(self, model: PieceModel):
@@ -75,7 +77,13 @@ class Encoder:
         self._viterbi = StreamingViterbi(model)
         # A compiled table of normalization rules is the one part of a model that is left to its own library.
         self._rules = SentencePieceProcessor(model_proto=model.serialized) if model.has_rule_table else None
-        texts = [piece.text for piece in model.pieces if piece.kind == Kind.NORMAL]
+        self._whole = {
+            piece.text: number
+            for number, piece in enumerate(model.pieces)
+            if model.is_bpe and piece.kind == Kind.USER_DEFINED
+        }
+        self._whole_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self._whole, key=len, reverse=True)))})")
+        texts = [piece.text for piece in model.pieces if piece.is_text and piece.text not in self._whole]
         self._stretches = next(pattern for pattern in map(re.compile, _STRETCHES) if all(map(pattern.fullmatch, texts)))
         self._known = Memo(self._packed_ids, _MEMO_BYTES)
 
@@ -84,7 +92,7 @@ class Encoder:
         return lists_of(np.concatenate(ids), map(len, ids), [text is None for text in texts])
 
     def _ids(self, text: str) -> np.ndarray:
-        stretches = self._stretches.findall(self._normalize(text))
+        stretches = self._cut(self._normalize(text))
         ids = np.frombuffer(b"".join(map(self._known.__getitem__, stretches)), np.intc)
         # A run of unknown characters has one id.
         unknown = ids == self._unknown_id
@@ -97,13 +105,17 @@ class Encoder:
             text = " ".join(filter(None, text.split(" "))).rstrip(" " + SPACE_MARK)
         return (" " + text if text and self._model.adds_leading_space else text).replace(SPACE_MARK, " ")
 
+    def _cut(self, text: str) -> Iterable[str]:
+        parts = self._whole_pattern.split(text) if self._whole else [text]
+        return chain.from_iterable([part] if part in self._whole else self._stretches.findall(part) for part in parts)
+
     def _packed_ids(self, stretch: str) -> bytes:
-        return array("i", self._viterbi.stream(stretch)).tobytes()
+        return array("i", [self._whole[stretch]] if stretch in self._whole else self._viterbi.stream(stretch)).tobytes()
 
 
 class Decoder:
     def __init__(self, model: PieceModel):
-        surfaces = [piece.text.encode() if piece.kind == Kind.NORMAL else b"" for piece in model.pieces]
+        surfaces = [piece.text.encode() if piece.is_text else b"" for piece in model.pieces]
         strips_space = model.adds_leading_space or model.squeezes_spaces
         self._sheds_space = np.array([strips_space and surface.startswith(b" ") for surface in surfaces])
         surfaces[model.unknown_id] = _UNKNOWN_TEXT.encode()

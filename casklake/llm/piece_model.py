@@ -36,6 +36,11 @@ class Piece(NamedTuple):
     score: float
     kind: Kind
 
+    @property
+    def is_text(self) -> bool:
+        """Whether the piece stands for its own characters."""
+        return self.kind in (Kind.NORMAL, Kind.USER_DEFINED)
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -57,7 +62,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:
-        """Refuses, rather than encodes wrongly, models with user-defined or unused pieces or with trailing spaces."""
+        """Refuses, rather than encodes wrongly, models with unused pieces or with trailing spaces."""
         pieces, trainer, normalizer = [], {}, {}
         for number, value in _fields(serialized):
             if number == _PIECE:
@@ -67,9 +72,9 @@ class PieceModel:
             elif number in (_TRAINER, _NORMALIZER):
                 (trainer if number == _TRAINER else normalizer).update(_fields(value))
         algorithm = trainer.get(_ALGORITHM, _UNIGRAM)
-        special = any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces)
-        if algorithm not in (_UNIGRAM, _BPE) or special or trainer.get(_SPACE_AS_SUFFIX):
-            raise ValueError("only unigram and BPE models with ordinary pieces and leading spaces are supported")
+        has_unused = any(piece.kind == Kind.UNUSED for piece in pieces)
+        if algorithm not in (_UNIGRAM, _BPE) or has_unused or trainer.get(_SPACE_AS_SUFFIX):
+            raise ValueError("only unigram and BPE models with leading spaces and no unused pieces are supported")
         return cls(
             pieces=tuple(pieces),
             is_bpe=algorithm == _BPE,

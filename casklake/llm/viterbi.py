@@ -29,15 +29,20 @@ _START: Edge = (0, _NO_PIECE, (), 0.0)
 _OPENING = 7
 # How far a character without a piece scores below the worst piece, as SentencePiece defines it.
 _UNKNOWN_PENALTY = 10.0
+# What SentencePiece gives a user-defined piece of a unigram model, so that it beats every learned one.
+_USER_DEFINED_SCORE = -0.1
 _MEMO_BYTES = 32 * 2**20
 
 
 class StreamingViterbi:
     def __init__(self, model: PieceModel):
-        normal = [(number, piece) for number, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL]
         self._texts = ["", *(piece.text for piece in model.pieces)]
-        self._edges = {piece.text: (len(piece.text), number + 1, (number,), piece.score) for number, piece in normal}
-        self._scores = {piece.text: piece.score for _, piece in normal}
+        self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
+        self._edges = {
+            piece.text: (len(piece.text), number + 1, (number,), self._scores.get(piece.text, _USER_DEFINED_SCORE))
+            for number, piece in enumerate(model.pieces)
+            if piece.is_text
+        }
         self._beginnings = {text[:size] for text in self._edges for size in range(len(text))} | {""}
         self._longest = max(map(len, self._edges), default=1)
         self._unknown_score = min(self._scores.values(), default=0.0) - _UNKNOWN_PENALTY

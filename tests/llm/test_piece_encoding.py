@@ -59,6 +59,23 @@ def test_any_text_gets_the_ids_of_sentencepiece(coders, text):
     assert encoder.encode([text]).to_pylist() == [library.encode(text)]
 
 
+@pytest.mark.parametrize("is_bpe", [True, False])
+def test_user_defined_pieces_get_the_ids_of_sentencepiece(piece_model, is_bpe):
+    # The markers are made up for the test. Some overlap each other or learned pieces, or reach over words.
+    markers = ["<turn>", "<turn>>", "n><", "\n\n", f"end.{SPACE_MARK}of", f"{SPACE_MARK}[x]", "natio"]
+    added = b"".join(field(1, field(1, marker.encode()) + bytes([0x18, Kind.USER_DEFINED])) for marker in markers)
+    serialized = (piece_model.serialized if is_bpe else unigram_file(piece_model)) + added
+    model, library = PieceModel.parse(serialized), sentencepiece.SentencePieceProcessor(model_proto=serialized)
+
+    rng = random.Random(4)
+    parts = ["<turn>", "<turn", ">", "<", "\n", " ", "the end.", " of", "[x]", " nation", "natio", "n><", "梦"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(1000)]
+    ids = Encoder(model).encode(texts)
+    assert ids.to_pylist() == library.encode(texts)
+    assert Decoder(model).decode(ids) == [library.decode(each) for each in ids.to_pylist()]
+    assert set(library.piece_to_id(markers)) <= set(ids.flatten().to_pylist())
+
+
 def test_ids_of_an_endless_word_come_out_a_few_characters_behind(piece_model):
     read = []
 
@@ -91,7 +108,7 @@ def test_ids_that_are_no_text_are_decoded_without_failing(spark, piece_model):
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(piece_model):
     with pytest.raises(ValueError, match="supported"):
-        PieceModel.parse(unigram_file(piece_model, Kind.USER_DEFINED))
+        PieceModel.parse(unigram_file(piece_model, Kind.UNUSED))
 
 
 def test_the_query_encodes_each_document_once_and_reversibly(spark, data_root):
