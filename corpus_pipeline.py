@@ -2,11 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, from which it reads
 what else it needs. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +19,12 @@ from casklake.llm import decontamination, line_dedup, piece_encoding, simhash, t
 from casklake.llm.corpus import Corpus
 from casklake.llm.piece_model import PieceModel
 from casklake.llm.queries import table, toxicity_model
+from casklake.session import start_session
+from casklake.sources.location import Location
 from casklake.sources.scratch import materialize, release, shuffle_files_freed
 
+log = logging.getLogger(__name__)
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's labels rejects. Null and empty texts stay."""
@@ -67,3 +75,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
             release(earlier)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``output``, in a folder of its name.
+
+    A result gets that name only once it is whole, and stages that have one are skipped. So a job that was stopped
+    goes on where it was, and a changed corpus needs a new ``output``.
+    """
+    docs, root = table(spark, sf_dir, "documents"), Location(spark, output)
+    with shuffle_files_freed(spark):
+        for name, stage in STAGES:
+            result = root / name
+            if not result.exists():
+                attempt = root.new_folder(f"_{name}")
+                stage(spark, docs, sf_dir).write.parquet(str(attempt))
+                attempt.rename_to(result)
+            docs = spark.read.parquet(str(result))
+            log.info("%d documents are left after %s", docs.count(), name)
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage; name it again to resume a stopped job")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    publish(start_session(), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()

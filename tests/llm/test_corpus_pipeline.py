@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from casklake.llm.piece_encoding import decode
@@ -35,3 +37,24 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, t
     assert [(row.doc_id, row.text) for row in unchanged] == list(enumerate(clean))
     assert trimmed.text.startswith("second page") and trimmed.n_chars == len(trimmed.text) < 100
     assert len(list(tmp_path.glob("shared/*/rows-*"))) <= 3
+
+
+def test_a_stopped_job_goes_on_at_the_stage_that_it_did_not_finish(spark, tmp_path: Path, monkeypatch):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": ["a", "b", "c"]}), tmp_path / "documents.parquet")
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.withColumn("text", F.upper("text") if len(started) > 2 else F.raise_error("stopped").cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out" / "second").exists()
+    resumed = corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, resumed.collect())) == [(2, "B"), (3, "C")]
+    assert started == ["first", "second", "second"]
