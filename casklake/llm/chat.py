@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casklake.llm.json_schema import parsed, violations
+from casklake.llm.json_schema import extent_of, parsed, violations
 from casklake.operators.frames import evaluated_once, stack
 from casklake.operators.joins import join_lookup, join_null_safe
 from casklake.operators.ranking import number_rows
-from casklake.sources.scratch import materialize, materialized
+from casklake.sources.scratch import materialize, materialized, shuffle_files_freed
 
 # ``arguments`` is JSON text, and ``depends_on`` names the calls whose results this one needs.
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -32,11 +32,8 @@ def format_conversations(messages: DataFrame, tools: DataFrame, messages_per_par
     long = materialize(sizes.where(F.col("messages") > messages_per_part).select("conv_id"))
     parts = linked.withColumn("part", F.lit(0))
     if not long.isEmpty():
-        numbered = number_rows(
-            join_lookup(linked, long, ["conv_id"], "left_semi", nulls_match=True), "number", ["position"], ["conv_id"]
-        )
-        cut = numbered.withColumn("part", F.floor((F.col("number") - 1) / messages_per_part).cast("int"))
-        parts = join_lookup(parts, long, ["conv_id"], "left_anti", nulls_match=True).unionByName(cut.drop("number"))
+        cut = _in_parts(join_lookup(linked, long, ["conv_id"], "left_semi", nulls_match=True), messages_per_part)
+        parts = join_lookup(parts, long, ["conv_id"], "left_anti", nulls_match=True).unionByName(cut)
 
     listed = F.sort_array(F.collect_list(F.struct("position", "json", "problems"))).alias("listed")
     gathered = parts.groupBy("conv_id", "part").agg(listed, F.sum("n_calls").alias("n_calls"))
@@ -70,11 +67,23 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calling, answering = F.size("calls") > 0, F.isnotnull("answers") | F.col("role").eqNullSafe("tool")
     ordered = rows.where(calling).withColumn("calls", evaluated_once(_in_dependency_order(F.col("calls"))))
     results = rows.where(answering & ~calling)
-    with materialized(ordered) as callers, materialized(_directory(callers, results)) as directory:
+    with (
+        shuffle_files_freed(messages.sparkSession),
+        materialized(ordered) as callers,
+        materialized(_directory(callers, results)) as directory,
+    ):
         linked = materialize(stack([_check_callers(callers, directory, tools), _place_results(results, directory)]))
     return linked.unionByName(_serialized(rows.where(~calling & ~answering), F.col("sent"), F.lit(0)))
 
 
+def _in_parts(linked: DataFrame, messages_per_part: int) -> DataFrame:
+    """Add each message's ``part``. Copies of one message are told apart by partition, so that they do not all meet."""
+    placed = linked.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(placed, "number", ["position", "origin"], ["conv_id"])
+    part = F.floor((F.col("number") - 1) / messages_per_part).cast("int")
+    return numbered.select(*linked.columns, part.alias("part"))
+
+
 def _normalized(messages: DataFrame) -> DataFrame:
     """The known columns, with ``sent`` as a message's place in its conversation."""
 
@@ -133,29 +142,40 @@ def _look_up(rows: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def _check_callers(callers: DataFrame, directory: DataFrame, tools: DataFrame) -> DataFrame:
-    calls = _calls_of(callers)
-    schemas = tools.groupBy("name").agg(parsed(F.min("parameters")).alias("schema"), F.lit(True).alias("known"))
-    described = _look_up(join_lookup(calls, schemas, ["name"], "left"), directory)
-    arguments = parsed(F.col("arguments"))
-    own = _problems(
-        unknown_tool=F.isnull("known"),
-        invalid_json=F.isnull(arguments),
-        repeated_call_id=F.col("called") > 1,
-        missing_result=F.coalesce("answered", F.lit(0)) == 0,
-        repeated_result=F.col("answered") > 1,
-        dependency_cycle=F.col("stuck"),
-    )
-    found = F.concat(own, violations(arguments, F.when(F.isnotnull(arguments), F.col("schema"))))
-    needs = _look_up(calls.select("conv_id", "sent", F.explode("depends_on").alias("id")), directory)
-    unmet = needs.where(F.coalesce(F.col("first_call.sent") > F.col("sent"), F.lit(True)))
-
-    problems = described.select("conv_id", "sent", F.explode(found).alias("problem"))
-    problems = problems.union(unmet.select("conv_id", "sent", F.lit("unmet_dependency")))
+    problems = _call_problems(callers, tools).union(_link_problems(callers, directory))
     per_message = problems.groupBy("conv_id", "sent").agg(F.collect_set("problem").alias("problems"))
     checked = join_null_safe(callers, per_message.hint("shuffle_hash"), ["conv_id", "sent"], "left")
     return _serialized(checked, F.col("sent"), F.lit(0), calls=F.col("calls.call"), problems=F.col("problems"))
 
 
+def _call_problems(callers: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each ``problem`` that a call has by itself. While the tools fit a broadcast, no arguments are shuffled for it."""
+    schemas = tools.groupBy("name").agg(parsed(F.min("parameters")).alias("schema"), F.lit(True).alias("known"))
+    measured = schemas.withColumn("extent", extent_of(F.col("schema")))
+    described = join_lookup(_calls_of(callers), measured, ["name"], "left")
+    calls = described.withColumn("arguments", evaluated_once(parsed(F.col("arguments"))))
+    own = _problems(unknown_tool=F.isnull("known"), invalid_json=F.isnull("arguments"), dependency_cycle=F.col("stuck"))
+    found = F.concat(own, violations(F.col("arguments"), F.col("schema"), F.col("extent")))
+    return calls.select("conv_id", "sent", F.explode(found).alias("problem"))
+
+
+def _link_problems(callers: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each ``problem`` of the identifiers that a message gives its calls, or needs from other messages."""
+    ids, is_own = F.col("calls.call.id"), F.col("is_own")
+    needed = F.array_except(F.flatten(F.array_compact("calls.call.depends_on")), F.array_compact(ids))
+    uses = stack(
+        callers.select("conv_id", "sent", F.explode(named).alias("id"), F.lit(own).alias("is_own"))
+        for named, own in ((ids, True), (needed, False))
+    )
+    found = _problems(
+        repeated_call_id=is_own & (F.col("called") > 1),
+        missing_result=is_own & (F.coalesce("answered", F.lit(0)) == 0),
+        repeated_result=is_own & (F.col("answered") > 1),
+        unmet_dependency=~is_own & F.coalesce(F.col("first_call.sent") > F.col("sent"), F.lit(True)),
+    )
+    return _look_up(uses, directory).select("conv_id", "sent", F.explode(found).alias("problem"))
+
+
 def _place_results(results: DataFrame, directory: DataFrame) -> DataFrame:
     answered = _look_up(results.withColumn("id", F.col("answers")), directory)
     follows, step = F.coalesce("first_call.sent", "sent"), F.coalesce("first_call.step", F.lit(0))

@@ -45,9 +45,15 @@ def parsed(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def violations(value: Column, schema: Column) -> Column:
+def extent_of(schema: Column) -> Column:
+    """A bound on the ``levels`` of a parsed schema, and whether it ``refers`` to parts of itself."""
+    return F.struct(_levels(schema).alias("levels"), F.to_json(schema).contains('"$ref"').alias("refers"))
+
+
+def violations(value: Column, schema: Column, extent: Column | None = None) -> Column:
     """Where a :func:`parsed` value breaks a parsed schema, as a sorted list of distinct ``keyword:path``.
 
+    Where many values share a schema, pass its ``extent`` from :func:`extent_of`, so that it is measured only once.
     These keywords are checked at any depth, and others are ignored. A null value or schema gives an empty list.
 
     - Any value: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref``. A reference
@@ -77,16 +83,15 @@ def violations(value: Column, schema: Column) -> Column:
     given = {"path": F.lit("$"), "value": value, "schema": schema, "keyword": F.lit("schema"), "refs": F.array()}
     root = F.struct(*(given.get(name, F.lit(None)).cast(as_type).alias(name) for name, as_type in _RULE.items()))
     start = state(_flat_map(F.array(root), _rules_of), F.array(), F.array())
-    return F.aggregate(F.sequence(F.lit(1), _enough_rounds(value, schema)), start, apply_rules, finish)
-
-
-def _enough_rounds(value: Column, schema: Column) -> Column:
-    """Nothing is deeper than it has brackets. References may lead through a schema anew at each level of a value."""
+    extent = extent_of(schema) if extent is None else extent
+    # References may lead through the schema anew at each level of the value.
+    rounds = extent["levels"] * F.when(extent["refers"], _levels(value)).otherwise(1)
+    return F.aggregate(F.sequence(F.lit(1), F.coalesce(rounds, F.lit(1))), start, apply_rules, finish)
 
-    def levels(json: Column) -> Column:
-        return F.coalesce(F.regexp_count(F.to_json(json), F.lit(r"[{\[]")), F.lit(0)).cast("long") + 1
 
-    return levels(schema) * F.when(F.to_json(schema).contains('"$ref"'), levels(value)).otherwise(1)
+def _levels(json: Column) -> Column:
+    """Nothing lies deeper than there are brackets."""
+    return F.regexp_count(F.to_json(json), F.lit(r"[{\[]")).cast("long") + 1
 
 
 def _rules_of(node: Column) -> Column:

@@ -95,6 +95,7 @@ def tools(spark):
 @pytest.fixture(scope="module")
 def formatted(spark, tools) -> dict:
     rows = [(name, *message) for name, messages in CONVERSATIONS.items() for message in messages]
+    rows += [("copies", *message) for message in [says(2, "last"), *[says(1, "again")] * 33, says(0, "first")]]
     messages = small_frame(spark, rows, MESSAGES).selectExpr("*", "1 AS sent", "2 AS json", "3 AS id", "4 AS part")
     conversations = chat.format_conversations(messages, tools, messages_per_part=10)
     assert "Python" not in plan_of(conversations) and "Arrow" not in plan_of(conversations)
@@ -136,6 +137,12 @@ def test_a_long_conversation_comes_whole_and_in_order_as_bounded_parts(formatted
     assert sum(parts, []) == ["a", "result a", *map(str, range(1, 24))]
 
 
+def test_copies_of_one_message_fill_as_many_parts_as_they_need(formatted):
+    parts = [outline(formatted["copies", part]) for part in range(4)]
+    assert list(map(len, parts)) == [10, 10, 10, 5]
+    assert sum(parts, []) == ["first", *["again"] * 33, "last"]
+
+
 def test_tool_columns_are_optional_and_no_messages_give_no_rows(spark, tools):
     plain = small_frame(spark, [(7, 0, "user", "hi")], "conv_id long, turn long, role string, text string")
     (only,) = chat.format_conversations(plain, tools.limit(0)).collect()
