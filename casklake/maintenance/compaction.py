@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import small_frame
+from casklake.sources.parquet import DEFAULT_ROWS_PER_FILE, short_scans
 from casklake.sources.versioned_table import VersionedTable, load_of, partition_of
 
 log = logging.getLogger(__name__)
 
-DEFAULT_ROWS_PER_FILE = 500_000
-
 _LOADS_PER_TIER = 4
 
 
@@ -25,7 +24,7 @@ def compact(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -
     """Combine the small files of every partition that has more than its rows need, then free the retired files.
 
     Full files and compact partitions are not touched. The small files of a partition are laid end to end and cut
-    every ``rows_per_file`` rows, so a large partition is rewritten by many tasks.
+    every ``rows_per_file`` rows. Each new file has its own task, so what a task sorts does not grow with the table.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
@@ -34,17 +33,20 @@ def compact(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -
     for file in table.files():
         partitions[partition_of(file)].append(file)
 
-    offsets = {}
+    offsets, new_files = {}, 0
     for files in partitions.values():
         if len(files) > max(1, math.ceil(sum(sizes[file] for file in files) / rows_per_file)):
             small = [file for file in files if sizes[file] < rows_per_file]
-            offsets.update(zip(small, accumulate((sizes[file] for file in small), initial=0)))
+            offsets.update(zip(small, accumulate((sizes[file] for file in small), initial=new_files * rows_per_file)))
+            new_files += max(1, math.ceil(sum(sizes[file] for file in small) / rows_per_file))
     if offsets:
         # One row per file, like the table's own record.
         starts = F.broadcast(small_frame(table.spark, offsets.items(), "_file string, _offset long"))
-        new_file = F.floor((F.col("_offset") + F.col("_row")) / rows_per_file)
-        rows = table.read_files(offsets).join(starts, "_file").repartition(*table.partition_by, new_file)
-        table.append(rows, replacing=offsets, gather=False, rows_per_file=rows_per_file)
+        new_file = F.floor((F.col("_offset") + F.col("_row")) / rows_per_file).cast("int").alias("_new_file")
+        rows = table.read_files(offsets).join(starts, "_file").select(*table.schema.names, new_file)
+        dealt = rows.repartitionById(new_files, "_new_file")
+        with short_scans(table.spark):
+            table.append(dealt, replacing=offsets, gather=False, rows_per_file=rows_per_file)
     table.free_retired()
     log.info("Compacted %d files of %s", len(offsets), table.path)
 

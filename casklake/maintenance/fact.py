@@ -1,7 +1,8 @@
 """Updating a stored fact in place of a rebuild: weekly upserts, late temperatures and compaction.
 
 An updatable fact is partitioned by month, with each file sorted by invoice number, and an update rewrites only the
-files in which it changes a row. Each update is one new version, so a stop leaves the fact as it was.
+files in which it changes a row. Files are bounded in size, so a correction costs no more as the months grow. Each
+update is one new version, so a stop leaves the fact as it was.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from casklake.maintenance import compaction
 from casklake.maintenance.deliveries import latest_records
 from casklake.operators.frames import filled, run_side_by_side, small_frame, stack
 from casklake.operators.joins import join_lookup, narrow_scan
+from casklake.operators.skew import KeyCensus, gather_by
 from casklake.plans import star
 from casklake.quality.spellings import cleanse_with_rules
 from casklake.schemas import COUNTY_MONTH, MONTH, VERSION
-from casklake.sources.parquet import append_missing
+from casklake.sources.parquet import DEFAULT_ROWS_PER_FILE, append_missing, short_scans
 from casklake.sources.scratch import materialize, materialized, release
 from casklake.sources.versioned_table import VersionedTable, partition_of
 
@@ -29,7 +31,9 @@ log = logging.getLogger(__name__)
 def start_fact(fact: VersionedTable, sales: DataFrame, weather: DataFrame) -> None:
     """Store the starting fact, unless an earlier run has."""
     if not fact.exists():
-        fact.write(star.updatable_fact(sales, weather), MONTH, sort_by=["invoice_number"])
+        rows = star.updatable_fact(sales, weather)
+        with short_scans(fact.spark):
+            fact.write(rows, MONTH, sort_by=["invoice_number"], rows_per_file=DEFAULT_ROWS_PER_FILE)
 
 
 def merge_deliveries(
@@ -56,7 +60,8 @@ def merge_deliveries(
         files = [file for (file,) in corrected.select("_file").distinct().collect()]
         kept = join_lookup(fact.read_files(files).select(*offered.columns), corrected, ["invoice_number"], "left_anti")
         accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti")
-        fact.append(stack([kept, accepted]), replacing=files)
+        with short_scans(fact.spark):
+            fact.append(_by_month(kept, accepted), replacing=files, gather=False, rows_per_file=DEFAULT_ROWS_PER_FILE)
     release(offered)
     log.info("Merged deliveries into %s, rewriting %d files", fact.path, len(files))
 
@@ -75,12 +80,13 @@ def backfill_temperatures(fact: VersionedTable, measured: DataFrame) -> None:
         .withColumn("climate_temp", F.coalesce("new_temp", "climate_temp"))
         .withColumn("reading_number", F.coalesce("new_number", "reading_number"))
     )
-    fact.append(rows, replacing=fact.files(months))
+    with short_scans(fact.spark):
+        fact.append(rows, replacing=fact.files(months), rows_per_file=DEFAULT_ROWS_PER_FILE)
     release(readings)
     log.info("Put the readings of %d months into %s", len(months), fact.path)
 
 
-def compact_fact(fact: VersionedTable, rows_per_file: int = compaction.DEFAULT_ROWS_PER_FILE) -> DataFrame:
+def compact_fact(fact: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
     """:func:`~casklake.maintenance.compaction.compact` the fact, and report on each month that has rows.
 
     ``stored_rows``, ``files_before`` and ``files_after`` count all files that are kept, retired ones included.
@@ -106,6 +112,13 @@ def compact_fact(fact: VersionedTable, rows_per_file: int = compaction.DEFAULT_R
     return report.where(F.col("row_count") > 0)
 
 
+def _by_month(kept: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Both kinds of rows, arranged for a write. Those kept from large files lie by month already and stay in place."""
+    if KeyCensus(kept, MONTH).in_large_pieces:
+        return stack([kept, gather_by(accepted, MONTH)])
+    return gather_by(stack([kept, accepted]), MONTH)
+
+
 def _first_row_of_sale() -> Column:
     """A sale with several readings is stored once for each; this picks one row for it."""
     return F.coalesce("reading_number", F.lit(1)) == 1

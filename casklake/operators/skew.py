@@ -17,6 +17,8 @@ _BUCKETS_PER_SALT = 8
 _MIN_BUCKETS = 1024
 # Rows count as grouped already if a shuffle could not cut their number of pieces by more than this factor.
 _TOLERATED_SCATTER = 4
+# A piece, which is the rows of one key in one task, is worth a file of its own from this size on.
+_LARGE_PIECE_ROWS = 50_000
 
 
 class KeyCensus:
@@ -34,19 +36,27 @@ class KeyCensus:
 
         pieces = rows.groupBy(self._bucket.alias("bucket"), F.spark_partition_id().alias("task")).count()
         totals = [F.sum("count").alias("size"), F.count("*").alias("pieces"), F.max("task").alias("last_task")]
-        self._buckets = pieces.groupBy("bucket").agg(*totals, F.max("count").alias("largest_piece")).collect()
+        bulk = F.sum(F.when(F.col("count") >= _LARGE_PIECE_ROWS, F.col("count")).otherwise(0)).alias("bulk")
+        self._buckets = pieces.groupBy("bucket").agg(*totals, bulk, F.max("count").alias("largest_piece")).collect()
         share = sum(row.size for row in self._buckets) / shares
         self._hot = [(row.bucket, math.ceil(row.size / share)) for row in self._buckets if row.size > share]
         self._lumped = any(row.largest_piece > share for row in self._buckets)
 
+    @property
+    def in_large_pieces(self) -> bool:
+        """Whether so many rows lie in large pieces that the small ones beside them are not worth a shuffle of all."""
+        pieces = sum(row.pieces for row in self._buckets)
+        return 0 < pieces <= _TOLERATED_SCATTER * sum(row.bulk for row in self._buckets) // _LARGE_PIECE_ROWS
+
     @property
     def already_grouped(self) -> bool:
-        """Whether a shuffle would neither put more cores to work nor leave the keys in far fewer pieces."""
+        """Whether a shuffle would neither put more cores to work nor make far fewer pieces out of small ones."""
         partitions = max((row.last_task + 1 for row in self._buckets), default=0)
         pieces = sum(row.pieces for row in self._buckets)
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
         keys = len(self._buckets)
-        return partitions >= min(cores, keys) and pieces <= _TOLERATED_SCATTER * max(partitions, keys)
+        in_few_pieces = pieces <= _TOLERATED_SCATTER * max(partitions, keys)
+        return partitions >= min(cores, keys) and (in_few_pieces or self.in_large_pieces)
 
     def salted(self) -> DataFrame:
         """The rows with a :data:`SALT`, which is 0 unless their key is hot.

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from casklake.operators.frames import run_side_by_side, stack
 from casklake.schemas import DIMENSIONS, FACT, LAKE_TABLES, LINEAGE_COLUMNS, MONTH
 from casklake.sources.location import Location
-from casklake.sources.parquet import deal_into_files, write_parquet
+from casklake.sources.parquet import DEFAULT_ROWS_PER_FILE, deal_into_files, write_parquet
 from casklake.sources.versioned_table import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -152,7 +152,8 @@ class Lake:
             rows = deal_into_files(rows, files, partition_by)
         if _is_updatable(rows.schema):
             table = VersionedTable(self.spark, str(target))
-            table.write(rows, partition_by, sort_by=["invoice_number"], gather=not files)
+            rows_per_file = None if files else DEFAULT_ROWS_PER_FILE
+            table.write(rows, partition_by, sort_by=["invoice_number"], gather=not files, rows_per_file=rows_per_file)
         else:
             write_parquet(rows, str(target), partition_by, gather=not files)
         (target / _COMPLETE).write_json({"run": run, "schema": rows.schema.jsonValue()})

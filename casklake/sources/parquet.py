@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import row_hash, shuffle_partitions
 from casklake.operators.skew import gather_by
 from casklake.sources.location import Location
 
+DEFAULT_ROWS_PER_FILE = 500_000
+
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_SORTABLE_SCAN_BYTES = 32 * 2**20
+
 
 def write_parquet(
     rows: DataFrame,
@@ -35,6 +42,24 @@ def write_parquet(
     rows.write.options(**limit).partitionBy(*partition_by).parquet(path)
 
 
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Give each task in the block no more input than it can sort in memory, for writes without a shuffle.
+
+    Rows take ten times their size in Parquet or more. A session that reads less per task already is left as it is.
+    """
+    before = spark.conf.get(_SCAN_BYTES)
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", before.lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") <= _SORTABLE_SCAN_BYTES:
+        yield
+        return
+    spark.conf.set(_SCAN_BYTES, _SORTABLE_SCAN_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_BYTES, before)
+
+
 def deal_into_files(rows: DataFrame, files: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Arrange the rows so that a write without ``gather`` leaves that many files in each partition of some size."""
     if not partition_by:

@@ -93,7 +93,8 @@ class VersionedTable:
             return small_frame(self.spark, [], StructType(list(schema)).add("_file", "string").add("_row", "long"))
         reader = self.spark.read.schema(StructType(list(schema)).add("load", "string")).option("basePath", self.path)
         below = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 2)
-        file = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+        decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+        file = F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(below)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in files))
         return rows.select(*schema.names, file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
