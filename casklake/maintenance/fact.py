@@ -16,7 +16,7 @@ from casklake.functions.numbers import sum_amounts, sum_units
 from casklake.maintenance import compaction
 from casklake.maintenance.deliveries import latest_records
 from casklake.operators.frames import filled, run_side_by_side, small_frame, stack
-from casklake.operators.joins import join_lookup, narrow_scan
+from casklake.operators.joins import fits_broadcast, join_lookup, narrow_scan, within_bounds
 from casklake.operators.skew import KeyCensus, gather_by
 from casklake.plans import star
 from casklake.quality.spellings import cleanse_with_rules
@@ -128,9 +128,14 @@ def _known_numbers(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The offered numbers that are stored already, their files, and whether the offer has ``corrected`` them.
 
     This is the only step that visits all files. It reads just the number and its version, and skips the parts of a
-    file whose numbers lie outside the offered ones.
+    file whose numbers lie outside the offered ones. Of many offers, those outside the stored numbers are left out
+    first: they are new, and if the rest can be broadcast, the stored numbers need no shuffle.
     """
-    offers = offered.where(_first_row_of_sale()).select("invoice_number", F.struct(*VERSION).alias("offer"))
+    versions = [F.col(name).alias(f"offered_{name}") for name in VERSION]
+    offers = offered.where(_first_row_of_sale()).select("invoice_number", *versions)
+    if not fits_broadcast(offers):
+        offers = within_bounds(offers, stored, "invoice_number")
     matches = join_lookup(narrow_scan(stored, offers, "invoice_number"), offers, ["invoice_number"])
-    corrected = F.isnull("record_id") | (F.struct(*VERSION) < F.col("offer"))
+    offer = F.struct(*(F.col(f"offered_{name}").alias(name) for name in VERSION))
+    corrected = F.isnull("record_id") | (F.struct(*VERSION) < offer)
     return matches.select("invoice_number", "_file", corrected.alias("corrected")).distinct()

@@ -26,6 +26,7 @@ _BYTES_PER_FIELD = 16
 _MAX_FILTER_VALUES = 100
 _FILTER_RANGES = 24
 _LONGEST_PREFIX = 32
+_TRIAL_KEYS = 2_000
 _STREAM_SALTS = 16
 
 
@@ -92,16 +93,35 @@ def narrow_scan(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.where(reduce(operator.or_, map(F.col(key).between, ends[::2], ends[1::2])))
 
 
+def within_bounds(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the least and the greatest of ``other``. No others can match it."""
+    ends = first_values(other.agg(F.array(F.min(key), F.max(key)).alias("ends")).select(F.explode("ends")), 2)
+    return rows.where(F.col(key).between(*ends) if ends else F.lit(False))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A plain join on like-named ``keys``, in which nulls equal each other."""
     return _join(left, right, keys, how, nulls_match=True)
 
 
 def _count_keys(keys: DataFrame, text: Column) -> tuple[int, int]:
-    """The number of keys, and the longest prefix of their ``text`` that sorts them into few enough ranges."""
-    lengths = keys.select(text.alias("text"), F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length"))
+    """The number of keys, and the longest prefix of their ``text`` that sorts them into few enough ranges.
+
+    A prefix that is too long for some keys is too long for all. So all keys are cut to the length that the first
+    ones allow and counted, and only what is then distinct is tried at each shorter length.
+    """
+    some = keys.limit(_TRIAL_KEYS).select(text.alias("text"), F.lit(1).alias("count"))
+    total, length = _longest_prefix(some, _LONGEST_PREFIX)
+    if total < _TRIAL_KEYS:
+        return total, length
+    return _longest_prefix(keys.groupBy(F.substring(text, 1, length).alias("text")).count(), length)
+
+
+def _longest_prefix(counted: DataFrame, at_most: int) -> tuple[int, int]:
+    """:func:`_count_keys` for each ``text`` with its ``count``."""
+    lengths = counted.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(at_most))))
     prefixes = F.approx_count_distinct(F.left("text", "length")).alias("prefixes")
-    counts = lengths.groupBy("length").agg(F.count("*").alias("keys"), prefixes)
+    counts = lengths.groupBy("length").agg(F.sum("count").alias("keys"), prefixes)
     few_enough = counts.where(F.col("prefixes") <= _FILTER_RANGES).select("keys", "length")
     return max(map(tuple, few_enough.collect()), default=(0, 0))
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from casklake import schemas
 from casklake.maintenance import compaction, fact
+from casklake.operators import joins
 from casklake.operators.frames import stack
 from casklake.operators.skew import gather_by
 from casklake.sources import parquet, versioned_table
 from casklake.sources.versioned_table import VersionedTable
-from tests.support import rows_of, sales_frame, settings, weather_frame
+from tests.support import plan_of, rows_of, sales_frame, settings, weather_frame
 from tests.test_maintenance import delivery, sale, stored_fact
 
 
@@ -66,6 +67,29 @@ def test_a_few_late_lines_do_not_cause_a_shuffle_of_all_but_scattered_lines_do(s
     assert gather_by(scattered, ["month"]) is not scattered
 
 
+@pytest.mark.parametrize(("stored", "totals"), [(100, (301, 319)), (0, (204, 222))])
+def test_many_new_numbers_do_not_cause_a_shuffle_of_the_stored_ones(spark, tmp_path, stored, totals):
+    weather = weather_frame(spark, [])
+    table = stored_fact(spark, tmp_path, numbered_sales(spark, stored), weather)
+    corrections = [sale(f"N{number:07d}", "2016-01-05", 7) for number in (0, 50, 99)]
+    new = [sale(number, "2020-01-02") for number in ("A", *(f"N{number:07d}" for number in range(100, 300)))]
+    records = delivery(spark, "2020-01-06", *corrections, *new)
+    lookup = mock.patch.object(fact, "materialized", wraps=fact.materialized)
+    with settings(spark, {joins.BROADCAST_LIMIT: "2000"}), lookup as looked_up:
+        fact.merge_deliveries(table, records, weather, str(tmp_path / "quarantine"))
+    assert "SortMergeJoin" not in plan_of(looked_up.call_args.args[0])
+    assert rows_of(table.read().agg(F.count("*"), F.sum("sales_usd"))) == [totals]
+
+
+def test_many_keys_are_condensed_before_their_prefixes_are_tried(spark):
+    sales = numbered_sales(spark, 100_000)
+    wanted = sales.where("invoice_number < 'N0020000' OR invoice_number = 'N0099999'")
+    with mock.patch.object(joins, "_longest_prefix", wraps=joins._longest_prefix) as tried:
+        narrowed = joins.narrow_scan(sales, wanted, "invoice_number")
+    assert narrowed.count() == 20_001
+    assert sum(call.args[0].count() for call in tried.call_args_list) < 3_000
+
+
 def test_compaction_gives_each_new_file_its_own_task(spark, tmp_path):
     rows = spark.range(50, numPartitions=1).selectExpr("id", "2016 AS sales_year", "int(id % 2 + 1) AS sales_month")
     table = VersionedTable(spark, str(tmp_path))
