@@ -66,7 +66,7 @@ def deal_into_files(rows: DataFrame, files: int, partition_by: Sequence[str] = (
         return rows.repartition(files)
     lanes = max(1, shuffle_partitions(rows.sparkSession) // files)
     task = F.pmod(F.xxhash64(*partition_by), lanes) * files + F.pmod(row_hash(rows), files)
-    return rows.repartitionById(lanes * files, task.cast("int"))
+    return rows.withColumn("_task", task.cast("int")).repartitionById(lanes * files, "_task").drop("_task")
 
 
 def append_missing(rows: DataFrame, path: str) -> None:
