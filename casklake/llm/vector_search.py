@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 from casklake.llm.arrays import expand
 from casklake.operators.frames import evaluated_once, spread
 from casklake.operators.ranking import top_k_per_group
-from casklake.sources.scratch import materialize_all
+from casklake.sources.scratch import materialize
 
 _DIMENSIONS_PER_STEP = 16
 _QUERIES_PER_SCAN = 128
@@ -64,7 +64,8 @@ def top_inner_products(
     sides = [side.select("vec_id", "embedding") for side in (queries, candidates)]
     integers = all(isinstance(side.schema[1].dataType.elementType, IntegralType) for side in sides)
     score_type = "long" if integers else "double"
-    queries, candidates = materialize_all(spark, [_usable(side, score_type) for side in sides])
+    # One after the other: over local rows, Spark evaluates a lambda that both sides share without thread safety.
+    queries, candidates = (materialize(_usable(side, score_type)) for side in sides)
 
     (n_queries, query_blocks), (_, candidate_blocks) = (_measure(side, block_values) for side in (queries, candidates))
     # Idle cores get more query blocks. More candidate blocks would each have to find their bounds anew.

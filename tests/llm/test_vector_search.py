@@ -61,5 +61,13 @@ def test_odd_vectors_are_left_out_padded_or_counted_once(spark):
     assert top_inner_products(rows, rows.limit(0), 3).isEmpty() and top_inner_products(rows.limit(0), rows, 3).isEmpty()
 
 
+def test_local_vectors_that_are_both_queries_and_candidates_keep_their_components(spark):
+    given = [(number, [float(number)] * 200) for number in range(1, 301)]
+    rows = small_frame(spark, given, "vec_id long, embedding array<float>")
+    rows = rows.withColumn("embedding", quantize(rows.embedding, 1))
+    found = top_inner_products(rows, rows, 1, skip_own_id=False)
+    assert_same_rows(found, [(number, 1, 300, number * 300 * 200) for number, _ in given])
+
+
 def test_the_query_matches_its_plain_sql(spark, sample_dir):
     assert_matches_sql(queries.nearest_vectors(spark, sample_dir), "nearest_vectors", sample_dir)
