@@ -28,7 +28,7 @@ def compact(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
-    sizes = defaultdict(int, table.read_files(table.files()).groupBy("_file").count().collect())
+    sizes = table.row_counts()
     partitions = defaultdict(list)
     for file in table.files():
         partitions[partition_of(file)].append(file)

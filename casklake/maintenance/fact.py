@@ -55,11 +55,13 @@ def merge_deliveries(
             lambda: materialize(star.updatable_fact(cleanse_with_rules(latest_records(deliveries), rules), weather)),
         ],
     )
-    with materialized(_known_numbers(fact.read_files(fact.files()), offered)) as known:
+    with materialized(_known_numbers(fact, offered)) as known:
         corrected, outdated = known.where("corrected"), known.where(~F.col("corrected"))
-        files = [file for (file,) in corrected.select("_file").distinct().collect()]
+        matches = known.select("_file", "corrected").distinct().collect()
+        files = [file for file, is_corrected in matches if is_corrected]
         kept = join_lookup(fact.read_files(files).select(*offered.columns), corrected, ["invoice_number"], "left_anti")
-        accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti")
+        any_outdated = not all(match.corrected for match in matches)
+        accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti") if any_outdated else offered
         with short_scans(fact.spark):
             fact.append(_by_month(kept, accepted), replacing=files, gather=False, rows_per_file=DEFAULT_ROWS_PER_FILE)
     release(offered)
@@ -124,18 +126,21 @@ def _first_row_of_sale() -> Column:
     return F.coalesce("reading_number", F.lit(1)) == 1
 
 
-def _known_numbers(stored: DataFrame, offered: DataFrame) -> DataFrame:
+def _known_numbers(fact: VersionedTable, offered: DataFrame) -> DataFrame:
     """The offered numbers that are stored already, their files, and whether the offer has ``corrected`` them.
 
     This is the only step that visits all files. It reads just the number and its version, and skips the parts of a
     file whose numbers lie outside the offered ones. Of many offers, those outside the stored numbers are left out
     first: they are new, and if the rest can be broadcast, the stored numbers need no shuffle.
     """
+    stored = fact.read_files(fact.files())
     versions = [F.col(name).alias(f"offered_{name}") for name in VERSION]
     offers = offered.where(_first_row_of_sale()).select("invoice_number", *versions)
-    if not fits_broadcast(offers):
-        offers = within_bounds(offers, stored, "invoice_number")
-    matches = join_lookup(narrow_scan(stored, offers, "invoice_number"), offers, ["invoice_number"])
+    fits = fits_broadcast(offers)
+    if not fits:
+        offers = within_bounds(offers, fact.bounding_values("invoice_number"), "invoice_number")
+        fits = fits_broadcast(offers)
+    matches = join_lookup(narrow_scan(stored, offers, "invoice_number"), offers, ["invoice_number"], fits=fits)
     offer = F.struct(*(F.col(f"offered_{name}").alias(name) for name in VERSION))
     corrected = F.isnull("record_id") | (F.struct(*VERSION) < offer)
     return matches.select("invoice_number", "_file", corrected.alias("corrected")).distinct()

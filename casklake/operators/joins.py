@@ -48,16 +48,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    fits: bool | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join on like-named ``keys``.
 
     The result has the columns of ``rows`` in their order, then the lookup's others. Measuring reads the
-    lookup at once, so one that is costly to compute should be materialized first.
+    lookup at once, so one that is costly to compute should be materialized first. A caller that has
+    the answer of :func:`fits_broadcast` already passes it as ``fits``, which spares that pass.
     """
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys)
-    if fits_broadcast(lookup):
+    if fits is None:
+        fits = fits_broadcast(lookup)
+    if fits:
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
     if rows.isStreaming:
         # A stream cannot be counted beforehand, so all its keys are salted alike.

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casklake.operators.frames import small_frame
+from casklake.operators.frames import small_frame, stack
+from casklake.sources import footers
 from casklake.sources.location import Location
 from casklake.sources.parquet import write_parquet
 
@@ -98,6 +99,19 @@ class VersionedTable:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in files))
         return rows.select(*schema.names, file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows in each of the table's files, without a scan."""
+        files = self.files()
+        return dict(zip(files, footers.row_counts(self.spark, (f"{self.path}/{name}" for name in files))))
+
+    def bounding_values(self, column: str) -> DataFrame:
+        """Values whose least and greatest enclose all of a text column. Only files that state none are scanned."""
+        files = self.files()
+        bounds = footers.text_bounds(self.spark, (f"{self.path}/{name}" for name in files), column)
+        stated = small_frame(self.spark, ([end] for ends in bounds if ends for end in ends), "value binary")
+        unstated = self.read_files([file for file, ends in zip(files, bounds) if ends is None])
+        return stack([stated.select(F.col("value").cast("string").alias(column)), unstated.select(column)])
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions of this table that the rows belong to."""
         keys = rows.select(*self.partition_by).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from casklake import schemas
 from casklake.maintenance import compaction, fact
 from casklake.operators import joins
-from casklake.operators.frames import stack
+from casklake.operators.frames import small_frame, stack
 from casklake.operators.skew import gather_by
 from casklake.sources import parquet, versioned_table
 from casklake.sources.versioned_table import VersionedTable
@@ -81,6 +81,55 @@ def test_many_new_numbers_do_not_cause_a_shuffle_of_the_stored_ones(spark, tmp_p
     assert rows_of(table.read().agg(F.count("*"), F.sum("sales_usd"))) == [totals]
 
 
+def test_a_large_delivery_does_not_scan_the_fact_for_its_range_of_numbers(spark, tmp_path):
+    weather = weather_frame(spark, [])
+    table = stored_fact(spark, tmp_path, numbered_sales(spark, 100), weather)
+    records = delivery(spark, "2020-01-06", *(sale(f"N{number:07d}", "2016-01-05", 7) for number in range(99, 200)))
+    bounds = mock.patch.object(fact, "within_bounds", wraps=fact.within_bounds)
+    with settings(spark, {joins.BROADCAST_LIMIT: "2000"}), bounds as bounded:
+        fact.merge_deliveries(table, records, weather, str(tmp_path / "quarantine"))
+    assert bounded.call_args.args[1].inputFiles() == []
+    assert rows_of(table.read().agg(F.count("*"), F.sum("sales_usd"))) == [(200, 806)]
+
+
+@pytest.mark.parametrize(
+    "numbers",
+    [[], [None] * 3, [None, None, "", "B", "B"], ["z", "é", "\uffff", "\U0001f377"], ["B", "C", "A" * 9000, "Z" * 9000]],
+    ids=["no rows", "only nulls", "empty and repeated", "beyond ASCII", "too long for a footer"],
+)
+def test_footers_give_the_same_sizes_and_bounds_as_a_scan(spark, tmp_path, numbers):
+    rows = small_frame(spark, enumerate(numbers), "id int, number string").coalesce(1)
+    table = VersionedTable(spark, str(tmp_path / "100% a+b"))
+    table.write(rows, rows_per_file=2)
+    counted = dict(table.read_files(table.files()).groupBy("_file").count().collect())
+    assert table.row_counts() == {file: counted.get(file, 0) for file in table.files()}
+    ends = F.min("number"), F.max("number")
+    assert table.bounding_values("number").agg(*ends).first() == rows.agg(*ends).first()
+
+
+def test_a_delivery_is_screened_for_outdated_records_only_if_it_has_some(spark, tmp_path):
+    weather, quarantine = weather_frame(spark, []), str(tmp_path / "quarantine")
+    lines = sales_frame(spark, [sale(number, "2016-01-05") for number in ("A", "A", "", None)])
+    table = stored_fact(spark, tmp_path, lines, weather)
+    newer = delivery(spark, "2020-01-13", sale("A", "2016-01-05", 7))
+    older = delivery(spark, "2020-01-06", sale("A", "2016-01-05", 5), sale("", "2016-01-05", 3), sale(None, None))
+    with mock.patch.object(fact, "_by_month", wraps=fact._by_month) as arranged:
+        for records in (newer, older):
+            fact.merge_deliveries(table, records, weather, quarantine)
+    assert ["LeftAnti" in plan_of(call.args[1]) for call in arranged.call_args_list] == [False, True]
+    assert rows_of(table.read().select("invoice_number", "sales_usd")) == [("", 3), ("A", 7), (None, 1)]
+
+
+def test_the_delivered_numbers_are_measured_once(spark, tmp_path):
+    weather = weather_frame(spark, [])
+    table = stored_fact(spark, tmp_path, numbered_sales(spark, 10), weather)
+    records = delivery(spark, "2020-01-06", sale("N0000005", "2016-01-05", 7))
+    measure = mock.Mock(wraps=joins.fits_broadcast)
+    with mock.patch.object(joins, "fits_broadcast", measure), mock.patch.object(fact, "fits_broadcast", measure):
+        fact.merge_deliveries(table, records, weather, str(tmp_path / "quarantine"))
+    assert sum("offered_record_id" in call.args[0].columns for call in measure.call_args_list) == 1
+
+
 def test_many_keys_are_condensed_before_their_prefixes_are_tried(spark):
     sales = numbered_sales(spark, 100_000)
     wanted = sales.where("invoice_number < 'N0020000' OR invoice_number = 'N0099999'")
@@ -101,6 +150,18 @@ def test_compaction_gives_each_new_file_its_own_task(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(rows)
 
 
+def test_compaction_scans_only_the_files_that_it_rewrites(spark, tmp_path):
+    rows = spark.range(9, numPartitions=1).selectExpr("id", "2016 AS sales_year", "int(id / 7 + 1) AS sales_month")
+    table = VersionedTable(spark, str(tmp_path))
+    table.write(rows, schemas.MONTH, gather=False, rows_per_file=3)
+    january = table.files({("2016", "1")})
+    with mock.patch.object(table, "read_files", wraps=table.read_files) as scans:
+        compaction.compact(table, rows_per_file=10)
+        compaction.compact(table, rows_per_file=10)
+    assert [list(call.args[0]) for call in scans.call_args_list] == [january]
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 @pytest.mark.parametrize(("given", "inside"), [("1g", "33554432"), ("134217728b", "33554432"), ("16MB", "16MB")])
 def test_scans_are_only_ever_shortened_and_only_within_the_block(spark, given, inside):
     setting = "spark.sql.files.maxPartitionBytes"
