@@ -63,7 +63,8 @@ def merge_deliveries(
         any_outdated = not all(match.corrected for match in matches)
         accepted = join_lookup(offered, outdated, ["invoice_number"], "left_anti") if any_outdated else offered
         with short_scans(fact.spark):
-            fact.append(_by_month(kept, accepted), replacing=files, gather=False, rows_per_file=DEFAULT_ROWS_PER_FILE)
+            rows = _by_month(kept, accepted, _file_sizes(fact, files))
+            fact.append(rows, replacing=files, gather=False, rows_per_file=DEFAULT_ROWS_PER_FILE)
     release(offered)
     log.info("Merged deliveries into %s, rewriting %d files", fact.path, len(files))
 
@@ -96,7 +97,7 @@ def compact_fact(fact: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FIL
     """
 
     def listed(files: list[str], name: str) -> DataFrame:
-        months = ([value and int(value) for value in partition_of(file)] for file in files)
+        months = map(_month_of, files)
         return small_frame(fact.spark, months, "sales_year int, sales_month int").withColumn(name, F.lit(1))
 
     before = fact.files() + fact.retired_files()
@@ -114,9 +115,19 @@ def compact_fact(fact: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FIL
     return report.where(F.col("row_count") > 0)
 
 
-def _by_month(kept: DataFrame, accepted: DataFrame) -> DataFrame:
+def _month_of(file: str) -> list[int | None]:
+    return [value and int(value) for value in partition_of(file)]
+
+
+def _file_sizes(fact: VersionedTable, files: list[str]) -> DataFrame:
+    """The month and the row ``count`` of each file, from its name and its footer."""
+    sizes = ([*_month_of(file), count] for file, count in fact.row_counts(files).items())
+    return small_frame(fact.spark, sizes, "sales_year int, sales_month int, count long")
+
+
+def _by_month(kept: DataFrame, accepted: DataFrame, kept_files: DataFrame) -> DataFrame:
     """Both kinds of rows, arranged for a write. Those kept from large files lie by month already and stay in place."""
-    if KeyCensus(kept, MONTH).in_large_pieces:
+    if KeyCensus(kept, MONTH, kept_files).in_large_pieces:
         return stack([kept, gather_by(accepted, MONTH)])
     return gather_by(stack([kept, accepted]), MONTH)
 

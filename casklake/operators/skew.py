@@ -26,17 +26,26 @@ class KeyCensus:
 
     Keys are counted in at most 65,536 hash buckets, so neither a shuffle nor the result grows with their number.
     A bucket gets as many salts as it has tasks' worth of rows.
+
+    Rows from files that each hold one key need no pass, if ``files`` lists the keys and the row ``count`` of each.
+    A large file then counts as one piece, and so do all small files of a key, which Spark packs into few tasks.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], files: DataFrame | None = None):
         self._rows = rows
         shares = min(2 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
         typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
         self._bucket = F.pmod(F.xxhash64(*typed_keys), max(shares * _BUCKETS_PER_SALT, _MIN_BUCKETS))
 
-        pieces = rows.groupBy(self._bucket.alias("bucket"), F.spark_partition_id().alias("task")).count()
-        totals = [F.sum("count").alias("size"), F.count("*").alias("pieces"), F.max("task").alias("last_task")]
-        bulk = F.sum(F.when(F.col("count") >= _LARGE_PIECE_ROWS, F.col("count")).otherwise(0)).alias("bulk")
+        bucket, large = self._bucket.alias("bucket"), F.col("count") >= _LARGE_PIECE_ROWS
+        if files is None:
+            pieces = rows.groupBy(bucket, F.spark_partition_id().alias("task")).count()
+            piece_count = F.count("*")
+        else:
+            pieces = files.coalesce(1).select(bucket, F.monotonically_increasing_id().alias("task"), "count")
+            piece_count = F.count_if(large) + F.bool_or(~large).cast("int")
+        totals = [F.sum("count").alias("size"), piece_count.alias("pieces"), F.max("task").alias("last_task")]
+        bulk = F.sum(F.when(large, F.col("count")).otherwise(0)).alias("bulk")
         self._buckets = pieces.groupBy("bucket").agg(*totals, bulk, F.max("count").alias("largest_piece")).collect()
         share = sum(row.size for row in self._buckets) / shares
         self._hot = [(row.bucket, math.ceil(row.size / share)) for row in self._buckets if row.size > share]

@@ -99,9 +99,9 @@ class VersionedTable:
         rows = reader.parquet(*(f"{self.path}/{name}" for name in files))
         return rows.select(*schema.names, file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
-    def row_counts(self) -> dict[str, int]:
-        """The number of rows in each of the table's files, without a scan."""
-        files = self.files()
+    def row_counts(self, files: Collection[str] | None = None) -> dict[str, int]:
+        """The number of rows in each of the table's files, or of the given ones, without a scan."""
+        files = self.files() if files is None else files
         return dict(zip(files, footers.row_counts(self.spark, (f"{self.path}/{name}" for name in files))))
 
     def bounding_values(self, column: str) -> DataFrame:

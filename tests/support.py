@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from itertools import zip_longest
@@ -156,6 +157,21 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def rows_read_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job, and return how many rows its tasks read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for each in jobs for stage in each.stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 

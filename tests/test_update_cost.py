@@ -14,10 +14,10 @@ from casklake import schemas
 from casklake.maintenance import compaction, fact
 from casklake.operators import joins
 from casklake.operators.frames import small_frame, stack
-from casklake.operators.skew import gather_by
+from casklake.operators.skew import KeyCensus, gather_by
 from casklake.sources import parquet, versioned_table
 from casklake.sources.versioned_table import VersionedTable
-from tests.support import plan_of, rows_of, sales_frame, settings, weather_frame
+from tests.support import plan_of, rows_of, rows_read_by, sales_frame, settings, weather_frame
 from tests.test_maintenance import delivery, sale, stored_fact
 
 
@@ -58,6 +58,34 @@ def test_rows_kept_from_a_large_file_are_not_shuffled_with_the_delivered_ones(sp
     assert rows_of(table.read().agg(F.count("*"), F.sum("sales_usd"))) == [(60_016, 60_022)]
 
 
+def test_a_merge_reads_a_large_file_only_to_find_its_numbers_and_to_rewrite_it(spark, tmp_path):
+    weather, quarantine = weather_frame(spark, []), str(tmp_path / "quarantine")
+    odd = [sale(None, None), sale("", None), sale("A", "2016-02-05"), sale("A", "2016-03-05"), sale(None, "2016-03-05")]
+    table = stored_fact(spark, tmp_path, stack([numbered_sales(spark, 60_000), sales_frame(spark, odd)]), weather)
+    compaction.compact(table)
+    corrections = [sale("N0000005", "2016-01-05", 7), sale("", None, 3), sale("A", None, 5), sale(None, None, 9)]
+    records = delivery(spark, "2020-01-06", *corrections)
+    assert 60_000 < rows_read_by(spark, lambda: fact.merge_deliveries(table, records, weather, quarantine)) < 121_000
+    others = table.read().where("sales_month IS DISTINCT FROM 1").select("invoice_number", "sales_month", "sales_usd")
+    assert rows_of(others) == [("", None, 3), ("A", None, 5), (None, 3, 1), (None, None, 1)]
+    assert rows_of(table.read().agg(F.count("*"), F.sum("sales_usd"))) == [(60_004, 60_016)]
+
+
+@pytest.mark.parametrize(
+    ("sizes", "large"),
+    [
+        ([], False),
+        ([(1, 10_000)] * 8, False),
+        ([(None, 60_000), *[(1, 10)] * 8], True),
+        ([(None, 60_000), *((month, 10) for month in range(8))], False),
+    ],
+    ids=["no files", "only small files", "small files of one key", "small files of many keys"],
+)
+def test_a_census_of_listed_files_does_not_compute_the_rows(spark, sizes, large):
+    rows = spark.range(1).select(F.raise_error("the rows were computed").cast("int").alias("month"))
+    assert KeyCensus(rows, ["month"], small_frame(spark, sizes, "month int, count long")).in_large_pieces is large
+
+
 def test_a_few_late_lines_do_not_cause_a_shuffle_of_all_but_scattered_lines_do(spark):
     months = max(8, spark.sparkContext.defaultParallelism)
     lines, number = spark.range(months * 250_000, numPartitions=months), F.col("id")
