Scan the sales three times, not five, in deduplicate_sales

Symptom: deduplicate_sales scanned all sales five times: for the numbers, the copies, the single lines, the unnumbered lines and the conflicting ones.
Evidence: On 3.2 million sales the quarantine alone read 6,428,000 rows to write 7,376, and both lists of numbers were measured twice for their broadcasts.
Fix: One scan copies the rows with a recurring or missing number to scratch space, where they are compared and quarantined, and the joins share one measurement; if over a tenth of the rows are such, as with a hot key, nothing is copied and there are four scans.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1100 -> 1096 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.33 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5125 -> 4032 s, shuffle 1.83 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 21.56 -> 14.13 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1202 -> 955 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.39 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import nullcontext
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casklake.operators.frames import filled, run_side_by_side, stack
-from casklake.operators.joins import join_lookup
-from casklake.sources.scratch import materialize, release
+from casklake.operators.joins import fits_broadcast, join_lookup
+from casklake.sources.scratch import materialize, materialized, release
 
 _NUMBER = ["invoice_number"]
+# Writing a row costs as much as reading it several times, so a copy of more rows is dearer than the scan it saves.
+_MAX_COPIED_SHARE = 0.1
 
 
 def publish_unique_lines(sales: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -18,25 +22,40 @@ def publish_unique_lines(sales: DataFrame, table_path: str, quarantine_path: str
     All other rows go to the quarantine, repeats included, with the ``reason`` that their number is ``missing`` or
     ``conflicting``. No version of a conflict wins, because nothing tells which is newer. Both folders must be new.
     Only the numbers are shuffled, and then the few rows whose number recurs.
+
+    A row is doubtful if its number recurs or is missing. As long as such rows are few, one scan copies them to
+    scratch space, and they are compared and quarantined from there.
     """
     spark, numbered = sales.sparkSession, filled(sales, *_NUMBER)
-    repeated = _recurring_numbers(numbered)
-    copies = join_lookup(numbered, repeated, _NUMBER, "left_semi")
-    versions = materialize(copies.groupBy(*sales.columns).agg(F.count("*").alias("copy_count")))
-    conflicting = _recurring_numbers(versions)
-
-    single = join_lookup(numbered, repeated, _NUMBER, "left_anti").withColumn("copy_count", F.lit(1).cast("long"))
-    unique = stack([single, join_lookup(versions, conflicting, _NUMBER, "left_anti")])
-    faulty = {
-        "missing": sales.where(F.isnull(*_NUMBER)),
-        "conflicting": join_lookup(numbered, conflicting, _NUMBER, "left_semi"),
-    }
-    set_aside = stack(rows.withColumn("reason", F.lit(reason)) for reason, rows in faulty.items())
-    writes = [lambda: unique.write.parquet(table_path), lambda: set_aside.write.parquet(quarantine_path)]
-    run_side_by_side(spark, writes)
+    repeated, doubtful_share = _recurring_numbers(sales)
+    fits, few = fits_broadcast(repeated), doubtful_share <= _MAX_COPIED_SHARE
+    with materialized(_unnumbered_or_among(sales, repeated, fits)) if few else nullcontext(sales) as source:
+        copies = filled(source, *_NUMBER) if few else join_lookup(numbered, repeated, _NUMBER, "left_semi", fits=fits)
+        versions = materialize(copies.groupBy(*sales.columns).agg(F.count("*").alias("copy_count")))
+        conflicting, _ = _recurring_numbers(versions)
+        conflicts_fit = fits or fits_broadcast(conflicting)
+
+        single = join_lookup(numbered, repeated, _NUMBER, "left_anti", fits=fits)
+        agreed = join_lookup(versions, conflicting, _NUMBER, "left_anti", fits=conflicts_fit)
+        unique = stack([single.withColumn("copy_count", F.lit(1).cast("long")), agreed])
+        reason = F.when(F.isnull(*_NUMBER), "missing").otherwise("conflicting")
+        set_aside = _unnumbered_or_among(source, conflicting, conflicts_fit).withColumn("reason", reason)
+        writes = [lambda: unique.write.parquet(table_path), lambda: set_aside.write.parquet(quarantine_path)]
+        run_side_by_side(spark, writes)
     release(repeated, versions, conflicting)
     return spark.read.schema(unique.schema).parquet(table_path)
 
 
-def _recurring_numbers(rows: DataFrame) -> DataFrame:
-    return materialize(rows.groupBy(*_NUMBER).count().where(F.col("count") > 1).drop("count"))
+def _recurring_numbers(rows: DataFrame) -> tuple[DataFrame, float]:
+    """The numbers that several rows have, and the share of the rows that have such a number or none."""
+    count, totals = F.col("count"), Observation()
+    doubtful = F.when((count > 1) | F.isnull(*_NUMBER), count)
+    counted = rows.groupBy(*_NUMBER).count().observe(totals, (F.sum(doubtful) / F.sum(count)).alias("share"))
+    numbers = materialize(filled(counted, *_NUMBER).where(count > 1).drop("count"))
+    return numbers, totals.get["share"] or 0.0
+
+
+def _unnumbered_or_among(rows: DataFrame, numbers: DataFrame, fits: bool) -> DataFrame:
+    """The rows that have no number or one of the distinct ``numbers``, from a single scan."""
+    marked = join_lookup(rows, numbers.withColumn("_listed", F.lit(True)), _NUMBER, "left", fits=fits)
+    return marked.where(F.isnull(*_NUMBER) | F.col("_listed")).drop("_listed")
