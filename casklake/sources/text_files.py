Read only the header line to group files in ingest_headered_csv

Symptom: ingest_headered_csv read its CSV files three times, and the first pass only looked for each file's header.
Evidence: On 0.8 million sales lines that pass read 802,248 rows (222 MB), then sorted and shuffled, to return 8 header lines.
Fix: Each listed file is opened through Spark's own decompression, a few at a time as for Parquet footers, and read only up to its first line with text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 643 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.73 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 252 -> 101 MB; at 6 GB of input CPU 4360 -> 3046 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 41.92 -> 28.56 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 909 -> 621 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.73 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -6,6 +6,9 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +36,9 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+'
 # Spark's CSV parser fails the job on a line with too many fields. Shorter lines than this cannot have that many.
 _MAX_PARSED_FIELDS = 20_000
 
+_TEXT = r"[^\x00-\x20]"
+_OPEN_FILES = 16
+
 
 def text_schema(names: Iterable[str]) -> StructType:
     """A schema of string columns."""
@@ -111,21 +117,37 @@ def _split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Find each file's header in parallel. What comes back is a file listing, one row per file."""
-    headers = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & has_text(F.col("value")))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place"))
-    )
+    """Group the files by their header. A file without any text has none, and is left out."""
+    paths = sorted(map(unquote, spark.read.text(path).inputFiles()))
     files = defaultdict(list)
-    for uri, header in headers.collect():
-        literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-        files[tuple(next(csv.reader([header])))].append(literal_path)
+    for file, header in zip(paths, _first_lines(spark, paths)):
+        if header is not None:
+            literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", file)
+            files[tuple(next(csv.reader([header])))].append(literal_path)
     return files
 
 
+def _first_lines(spark: SparkSession, paths: Iterable[str]) -> list[str | None]:
+    """Each file's first line that :func:`has_text`. A scan cannot stop there, so files are opened a few at a time."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    to_path = jvm.org.apache.hadoop.fs.Path
+    to_text, to_lines = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+    open_decompressed = jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def read(name: str) -> str | None:
+        path = to_path(name)
+        # Spark skips a file without bytes, which a decompressor would take for damaged.
+        if not path.getFileSystem(settings).getFileStatus(path).getLen():
+            return None
+        with closing(to_lines(to_text(open_decompressed(settings, path), "UTF-8"))) as reader:
+            lines = iter(reader.readLine, None)
+            first = next(lines, "").removeprefix("\ufeff")
+            return next((line for line in chain([first], lines) if re.search(_TEXT, line)), None)
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(read, paths))
+
+
 def write_headered_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with a header to a new folder, keeping white space and quotes as they are."""
     rows.write.options(header=True, **CSV_DIALECT).csv(path)
@@ -164,7 +186,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def has_text(line: Column) -> Column:
     """Whether a line holds more than the white space and control codes that CSV readers skip."""
-    return line.rlike(r"[^\x00-\x20]")
+    return line.rlike(_TEXT)
 
 
 def split_line(line: Column, names: Sequence[str]) -> Column:

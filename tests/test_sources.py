@@ -20,7 +20,7 @@ from casklake.quality.quarantine import screen_lines
 from casklake.sources import archive, feeds, scratch, text_files
 from casklake.sources.location import Location
 from casklake.sources.parquet import append_missing, write_parquet
-from tests.support import assert_same_rows, data_files, day, rows_of, write_files
+from tests.support import assert_same_rows, data_files, day, rows_of, rows_read_by, write_files
 
 LINE = (
     'INV-1001,4/7/16,10,"The ""Oak"", Inc.", 1 Main St ,Bree,50010,,85,VALE,'
@@ -120,6 +120,31 @@ def test_one_type_is_inferred_for_a_column_across_all_layouts(spark, tmp_path):
     assert rows_of(table) == [(1, "1.5", 7, None), (3_000_000_000, "n/a", None, None)]
 
 
+def test_headers_are_found_without_a_scan(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "Id\n" + "1\n" * 500, "b.csv": "Name,Id\n" + "x,2\n" * 500})
+    assert rows_read_by(spark, lambda: text_files.read_headered_csv(spark, folder)) == 0
+    assert rows_read_by(spark, lambda: text_files.read_headered_csv(spark, folder, infer_types=True)) == 1_000
+
+
+def test_the_header_is_the_first_line_with_text_in_any_kind_of_file(spark, tmp_path):
+    # These odd files are made up for the test.
+    files = {
+        "marked.csv": "\ufeffId,Né\n1,a\n1,a\n",
+        "100% a+b [1].csv": "\r\n \t\r\nNé,Id\r\n,2\r\n",
+        "returns.csv": "Né,Id\rc,\r",
+        "header only.csv": "Other",
+        "blank.csv": "\n \n",
+        "empty.csv": "",
+        "empty.csv.gz": "",
+        "_hidden.csv": "Hidden\n1\n",
+    }
+    folder = write_files(tmp_path, files)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"Id\n4\n"))
+    table = text_files.read_headered_csv(spark, folder)
+    assert table.columns == ["Id", "Né", "Other"]
+    assert rows_of(table.drop("Other")) == [("1", "a"), ("1", "a"), ("2", None), ("4", None), (None, "c")]
+
+
 def test_a_byte_order_mark_is_no_fault(spark, tmp_path):
     write_files(tmp_path, {"a.json": '\ufeff[{"Date": "1/1/16"}]', "a.csv": "\ufeff" + LINE})
     assert rows_of(feeds.read_holidays(spark, str(tmp_path / "a.json"))) == [("1/1/16", None)]
