Infer text and plain fractions by form in ingest_headered_csv

Symptom: Type inference in ingest_headered_csv repeated the same pattern matches and number conversion for every field that is not an int.
Evidence: On 0.8 million sales lines the inference stage took 39 CPU seconds, while the stage that parses, types and counts the same rows took 18.
Fix: A field that is no number, or is a fraction too short to overflow, gets its type from its form; only the remaining fields are tried as bigint and double.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 904 -> 643 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.73 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 252 -> 101 MB; at 6 GB of input CPU 4360 -> 3046 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 41.92 -> 28.56 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 909 -> 621 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.73 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 252 -> 101 MB.

@@ -28,6 +28,8 @@ INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
 
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?\z"
+# Without an exponent, a number needs over 308 digits before the point to be too large for a double.
+_PLAIN_FRACTION = r"\A[+-]?\d{0,308}\.\d+\z"
 _DAY_FIRST_DATE = r"\A\d\d?/\d\d?/(?:\d\d|(?!0000)\d{4})\z"
 
 
@@ -66,6 +68,11 @@ def parse_field(text: Column, data_type: DataType) -> Column:
 
 
 def narrowest_type(text: Column) -> Column:
-    """The place in :data:`INFERRED_TYPES` of the first type that a field fits; null for a null field."""
-    fits = (F.when(F.isnotnull(parse_field(text, each)), place) for place, each in enumerate(INFERRED_TYPES))
-    return F.coalesce(*fits)
+    """The place in :data:`INFERRED_TYPES` of the first type that a field fits; null for a null field.
+
+    Most fields that are no int show their type by their form, which spares them the trial of each wider type.
+    """
+    fits = [F.when(F.isnotnull(parse_field(text, each)), place) for place, each in enumerate(INFERRED_TYPES)]
+    no_number = F.when(~text.rlike(_NUMBER), INFERRED_TYPES.index(StringType()))
+    fraction = F.when(text.rlike(_PLAIN_FRACTION), INFERRED_TYPES.index(DoubleType()))
+    return F.coalesce(fits[0], no_number, fraction, *fits[1:])
